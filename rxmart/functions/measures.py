@@ -6,7 +6,7 @@ rounded half-up to four decimals, added exactly, and turned back into doubles la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ def ticks_sql(column: str) -> str:
     return f"cast(rint({rounded} * {scale}) as bigint)"
 
 
-def _row_sum_sql(columns: Sequence[str], terms: Sequence[str]) -> str:
-    """SQL that adds ``terms`` within a row, skipping nulls; null if all ``columns`` are null."""
+def row_sum_sql(columns: Sequence[str], convert: Callable[[str], str] = str) -> str:
+    """SQL that adds converted columns within a row, skipping nulls; null if all are null."""
+    terms = [convert(column) for column in columns]
     if len(terms) == 1:
         return terms[0]
     total = " + ".join(f"coalesce({term}, 0L)" for term in terms)
@@ -44,7 +45,7 @@ def _row_sum_sql(columns: Sequence[str], terms: Sequence[str]) -> str:
 
 def sum_units(*columns: str) -> Column:
     """Aggregate: the sum of one or more whole-number SQL expressions, null without any value."""
-    return F.expr(f"sum({_row_sum_sql(columns, columns)})")
+    return F.expr(f"sum({row_sum_sql(columns)})")
 
 
 def sum_dollars_sql(*columns: str) -> str:
@@ -53,7 +54,7 @@ def sum_dollars_sql(*columns: str) -> str:
     The high and low bits of the ticks go to separate 64-bit sums. That is more than twice as fast
     as a decimal sum, and doesn't overflow on a hundred trillion rows.
     """
-    ticks = _row_sum_sql(columns, [ticks_sql(column) for column in columns])
+    ticks = row_sum_sql(columns, ticks_sql)
     high = f"cast(sum(shiftright({ticks}, {_LOW_BITS})) as decimal(20, 0)) * {1 << _LOW_BITS}"
     low = f"sum(({ticks}) & {(1 << _LOW_BITS) - 1})"
     return f"cast(({high} + {low}) * {1 / TICKS_PER_DOLLAR}bd as decimal(28, 4))"

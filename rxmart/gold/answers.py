@@ -6,6 +6,8 @@ Each drops different sales for lack of a match, so their grand totals differ;
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from rxmart.operators.projection import require_not_null
 from rxmart.operators.ranking import top_k, top_n_per_group
 from rxmart.silver.routes import align_territories, prescriber_zips
 from rxmart.silver.totals import (
+    Total,
     packs,
     sum_sales,
     sum_sales_across_prescribers,
-    sum_sales_by_period,
     with_packs,
     yearly,
 )
@@ -64,10 +66,16 @@ def market_share_of_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
 
 def brand_quarter_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per brand name, quarter and manufacturer. Packs without a brand are left out."""
-    per_pack = sum_sales_by_period(sales, ["product_id"], BY_QUARTER, yearly(*TRX))
+    return dollars_to_double(brand_quarter_totals(sales, products, yearly(*TRX)))
+
+
+def brand_quarter_totals(
+    sales: DataFrame, products: DataFrame, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Any totals for the groups of ``brand_quarter_trend``."""
+    per_pack = sum_sales(sales, ["product_id"], totals, BY_QUARTER)
     brands = packs(products, "brand_name", "prod_mnf")
-    branded = lookup_required(per_pack, brands, "product_id", "brand_name")
-    return dollars_to_double(sum_by(branded, TREND_KEYS, TRX))
+    return sum_by(lookup_required(per_pack, brands, "product_id", "brand_name"), TREND_KEYS, totals)
 
 
 def sales_by_specialty(sales: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,0 +1,16 @@
+"""The bound on what is collected to fit a model, and then broadcast to apply it."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+MAX_MODEL_CELLS = 4_000_000
+
+
+def collect_within(df: DataFrame, most: int, what: str) -> pa.Table:
+    """Collect an aggregate in full, or fail if it has more than ``most`` rows."""
+    table = df.limit(most + 1).toArrow()
+    if table.num_rows > most:
+        raise ValueError(f"a model can't be built on more than {most:,} {what}")
+    return table

@@ -80,3 +80,17 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     """Keep the row with the greatest ``version`` per key. A null version is the oldest."""
     rest = [name for name in df.columns if name not in (*keys, *version)]
     return _one_row_per_key(df, keys, F.max(F.struct(*version, *rest)))
+
+
+def mark_first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Keep all rows, and add a flag that is true for exactly one per key: the first by ``order``.
+
+    A key's rows first compete within their input partition, and only those winners meet, so a key
+    with very many rows is never gathered in one task.
+    """
+    leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
+    heats = df.withColumn("_heat", F.spark_partition_id())
+    final = heats.withColumn("_heat", F.when(~leads, F.col("_heat")))
+    return final.withColumn(name, F.col("_heat").isNull() & leads).drop("_heat")

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.skew import rows_per_task
-from rxmart.scratch import stage
+from rxmart.scratch import materialize, stage
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -39,6 +39,15 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     )
 
 
+def with_group_totals(groups: DataFrame, **totals: Column) -> DataFrame:
+    """Add ``group_size``, and the named aggregates of its ``group_id``, to each row."""
+    groups = materialize(groups)
+    per_group = groups.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), *[total.alias(name) for name, total in totals.items()]
+    )
+    return join_skewed(groups, per_group, ["group_id"], "inner")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``'s smallest node.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
-from rxmart.operators.skew import fits_broadcast, hot_keys
+from rxmart.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
 
 
 def lookup(df: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "
 def _with_salt_count(df: DataFrame, keys: list[str], hot: dict[tuple, int]) -> DataFrame:
     """Add ``_salts``: the number of tasks for a hot key, which may be null, and 1 for the rest."""
     spark = df.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(spark)
     fields = [StructField(f"_hot_{key}", df.schema[key].dataType) for key in keys]
     schema = StructType([*fields, StructField("_salts", IntegerType())])
     counts = literal_frame(spark, [(*key, min(tasks, most)) for key, tasks in hot.items()], schema)

@@ -35,11 +35,8 @@ class Running:
         Looking ahead is done as looking back in the reverse order, which Spark does in one pass.
         """
         window = Window.partitionBy(*group).orderBy(order if self.looks_back else F.desc(order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _sum_or_zero(value: ColumnOrName) -> Column:
-    return or_zero(F.sum(value))
+        result = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return or_zero(result) if self.aggregate is F.sum else result
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -48,12 +45,12 @@ def _add(left: Column, right: Column) -> Column:
 
 def sum_before(value: ColumnOrName) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, _sum_or_zero, _add, looks_back=True)
+    return Running(value, F.sum, _add, looks_back=True)
 
 
 def sum_after(value: ColumnOrName) -> Running:
     """The sum over the later rows, 0 if there are none."""
-    return Running(value, _sum_or_zero, _add, looks_back=False)
+    return Running(value, F.sum, _add, looks_back=False)
 
 
 def max_before(value: ColumnOrName) -> Running:

@@ -36,6 +36,15 @@ def conform_columns(
     return df.select(*[column.alias(name) for name, column in mapping.items()])
 
 
+def with_column_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however often later steps use it.
+
+    Spark would otherwise copy the expression into later filters and lambda bodies. It doesn't look
+    through a generator, so the value is exploded from an array of one.
+    """
+    return df.withColumn(name, F.explode(F.array(column)))
+
+
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows with a null in any of ``columns``."""
     if not columns:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions.text import ColumnOrName
+from rxmart.operators.skew import shuffle_partitions
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -36,8 +37,7 @@ def top_n_per_group(
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= n)
 
-    settings = df.sparkSession.conf
-    if n > int(settings.get(_GROUP_LIMIT_SETTING)):
-        parts = int(settings.get("spark.sql.shuffle.partitions"))
-        df = first_n(df, [*keys, F.pmod(F.hash(*df.columns), F.lit(parts))])
+    spark = df.sparkSession
+    if n > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
+        df = first_n(df, [*keys, F.pmod(F.hash(*df.columns), F.lit(shuffle_partitions(spark)))])
     return first_n(df, keys)

@@ -14,12 +14,13 @@ from rxmart.functions.measures import cast_measure
 from rxmart.functions.periods import MONTHS
 from rxmart.operators.hierarchy import flatten_hierarchy
 from rxmart.operators.joins import lookup
-from rxmart.operators.projection import conform_columns
+from rxmart.operators.projection import conform_columns, keep_allowed
 from rxmart.operators.reshape import unpivot_periods
 from rxmart.silver import rules
 from rxmart.sources.feeds import MEASURE_TYPES, MONTH_COLUMN_TYPES, month_column
 
 SALES_KEYS = ("prescriber_id", "product_id")
+CELL_KEYS = (*SALES_KEYS, "month_num")
 
 # Each measure's column in the monthly table: trx_unit is t_rx_unit, and so on.
 MONTHLY_COLUMNS = {measure: f"{measure[0]}_{measure[1:]}" for measure in MEASURE_TYPES}
@@ -90,11 +91,16 @@ def is_monthly(sales: DataFrame) -> bool:
     return "month_num" in sales.columns
 
 
-def to_monthly(sales: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Clean sales in the monthly layout, with the ``carry`` columns that were joined to them."""
+def to_monthly(
+    sales: DataFrame, carry: Sequence[str] = (), months: Sequence[int] = MONTHS
+) -> DataFrame:
+    """Clean sales in the monthly layout, with the ``carry`` columns that were joined to them.
+
+    Months that are left out of ``months`` are not read.
+    """
     if is_monthly(sales):
-        return sales
-    periods = {month: [month_column(month, name) for name in MONTHLY_COLUMNS] for month in MONTHS}
+        return keep_allowed(sales, "month_num", months)
+    periods = {month: [month_column(month, name) for name in MONTHLY_COLUMNS] for month in months}
     measures = list(MONTHLY_COLUMNS.values())
     return unpivot_periods(sales, [*SALES_KEYS, *carry], periods, measures, "month_num")
 

@@ -25,24 +25,44 @@ from rxmart.sources.feeds import MEASURE_TYPES, month_column
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a measure over some months. ``positive_only`` skips returns and idle months."""
+    """The sum of a measure over some months. Dollars come out as exact decimals."""
 
     measure: str = "trx_unit"
     months: tuple[int, ...] = MONTHS
-    positive_only: bool = False
 
     def aggregate(self, monthly: bool) -> Column:
-        """The aggregate for one of the two layouts. Dollars come out as exact decimals."""
+        """The aggregate for one of the two layouts."""
+        return self._add(self._cells(monthly))
+
+    def _cells(self, monthly: bool) -> list[str]:
+        """SQL for the values that one row has for this total."""
         if not monthly:
-            terms = [month_column(month, self.measure) for month in self.months]
-        elif self.months == MONTHS:
-            terms = [MONTHLY_COLUMNS[self.measure]]
-        else:
-            months = ", ".join(map(str, self.months))
-            terms = [f"if(month_num in ({months}), {MONTHLY_COLUMNS[self.measure]}, null)"]
-        if self.positive_only:
-            terms = [f"if({term} > 0, {term}, null)" for term in terms]
-        return sum_dollars(*terms) if MEASURE_TYPES[self.measure] == "double" else sum_units(*terms)
+            return [month_column(month, self.measure) for month in self.months]
+        cell = MONTHLY_COLUMNS[self.measure]
+        if self.months == MONTHS:
+            return [cell]
+        return [f"if(month_num in ({', '.join(map(str, self.months))}), {cell}, null)"]
+
+    def _add(self, cells: Sequence[str]) -> Column:
+        return sum_dollars(*cells) if MEASURE_TYPES[self.measure] == "double" else sum_units(*cells)
+
+
+class PositiveTotal(Total):
+    """The sum of the monthly values above zero, which leaves out returns; null if there is none."""
+
+    def counts_row(self, monthly: bool) -> Column:
+        """Whether a sales row has such a value."""
+        return F.expr(" or ".join(f"{cell} > 0" for cell in self._cells(monthly)))
+
+    def _add(self, cells: Sequence[str]) -> Column:
+        return super()._add([f"if({cell} > 0, {cell}, null)" for cell in cells])
+
+
+class ValueCount(Total):
+    """The number of monthly values that are not null."""
+
+    def _add(self, cells: Sequence[str]) -> Column:
+        return sum_units(*[f"int({cell} is not null)" for cell in cells])
 
 
 def yearly(*measures: str, prefix: str = "") -> dict[str, Total]:
@@ -50,19 +70,18 @@ def yearly(*measures: str, prefix: str = "") -> dict[str, Total]:
     return {prefix + measure: Total(measure) for measure in measures}
 
 
-def sum_sales(sales: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """One row per group with the named totals. Sums skip nulls, and are null without a value."""
-    monthly = is_monthly(sales)
-    return sales.groupBy(*keys).agg(
-        *[total.aggregate(monthly).alias(name) for name, total in totals.items()]
-    )
-
-
-def sum_sales_by_period(
-    sales: DataFrame, keys: Sequence[str], grain: Grain, totals: Mapping[str, Total]
+def sum_sales(
+    sales: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], grain: Grain | None = None
 ) -> DataFrame:
-    """One row per group and period in which it has sales rows, with that period's totals."""
-    if is_monthly(sales):
+    """One row per group with the named totals. Sums skip nulls, and are null without a value.
+
+    With a ``grain``, a group has one row for each period in which it has sales rows.
+    """
+    monthly = is_monthly(sales)
+    if grain is None:
+        aggregates = [total.aggregate(monthly).alias(name) for name, total in totals.items()]
+        return sales.groupBy(*keys).agg(*aggregates)
+    if monthly:
         labelled = sales.withColumn(grain.column, grain.label("month_num"))
         return sum_sales(require_not_null(labelled, [grain.column]), [*keys, grain.column], totals)
     side_by_side = {
@@ -83,6 +102,7 @@ def sum_sales_across_prescribers(
     keys: Sequence[str],
     totals: Mapping[str, Total],
     how: str = "inner",
+    grain: Grain | None = None,
 ) -> DataFrame:
     """Like ``sum_sales``, where some keys come from ``attributes``, with a row per prescriber.
 
@@ -90,10 +110,12 @@ def sum_sales_across_prescribers(
     summed per prescriber, so that even the largest brings only one row per group to the join.
     """
     if fits_broadcast(attributes):
-        return sum_sales(sales.join(F.broadcast(attributes), "prescriber_id", how), keys, totals)
+        described = sales.join(F.broadcast(attributes), "prescriber_id", how)
+        return sum_sales(described, keys, totals, grain)
     own_keys = [key for key in keys if key not in attributes.columns]
-    per_prescriber = sum_sales(sales, ["prescriber_id", *own_keys], totals)
-    return sum_by(per_prescriber.join(attributes, "prescriber_id", how), keys, totals)
+    per_prescriber = sum_sales(sales, ["prescriber_id", *own_keys], totals, grain)
+    groups = [*keys, grain.column] if grain else keys
+    return sum_by(per_prescriber.join(attributes, "prescriber_id", how), groups, totals)
 
 
 def packs(products: DataFrame, *attributes: str) -> DataFrame:

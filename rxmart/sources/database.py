@@ -98,7 +98,7 @@ class Database:
 
         Spark swaps the new files in after all are written, so ``df`` may read the table itself.
         """
-        receipt = self._finished(table)
+        receipt = self.finished(table)
         if not receipt.partition_by:
             raise ValueError(f"{table} has no partitions")
         writer = df.select(*receipt.columns).write.option("partitionOverwriteMode", "dynamic")
@@ -107,7 +107,7 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Read a finished table by its qualified name."""
-        receipt = self._finished(table)
+        receipt = self.finished(table)
         if not self.spark.catalog.tableExists(self.qualified(table)):
             self._register(table, receipt)
         return self._current_rows(table)
@@ -122,7 +122,8 @@ class Database:
         except json.JSONDecodeError:
             return None
 
-    def _finished(self, table: str) -> Receipt:
+    def finished(self, table: str) -> Receipt:
+        """The receipt of a table that must be finished."""
         receipt = self.receipt(table)
         if receipt is None:
             raise UnfinishedTableError(f"{self.name}.{table} is missing or only partly written")
