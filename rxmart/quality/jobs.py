@@ -47,7 +47,7 @@ def trx_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of prescriber and pack that were delivered more than once."""
-    return keys.repeated_sales_keys(Extract(spark, data_dir).sales)
+    return keys.repeated_sales_keys(Extract(spark, data_dir).raw(feeds.SALES))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rxmart.functions.periods import MONTHS
 from rxmart.operators.aggregation import row_count
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import union_by_name
-from rxmart.silver.conform import SALES_KEYS, is_monthly
+from rxmart.silver.conform import SALES_KEYS, conform_wide_sales, is_monthly
 from rxmart.silver.totals import Total
 from rxmart.sources.feeds import MONTH_COLUMN_TYPES
 
@@ -48,7 +48,7 @@ def orphan_keys(
     return union_by_name(orphans(*link) for link in links)
 
 
-def repeated_sales_keys(wide_sales: DataFrame) -> DataFrame:
+def repeated_sales_keys(raw_sales: DataFrame) -> DataFrame:
     """The pairs of prescriber and pack that were delivered more than once.
 
     ``version_count`` counts their different sets of figures, and ``copied_trx_unit`` is what exact
@@ -57,7 +57,7 @@ def repeated_sales_keys(wide_sales: DataFrame) -> DataFrame:
     """
     figures = ", ".join(f"{name} is null, {name}" for name in MONTH_COLUMN_TYPES)
     fingerprint = [F.expr(f"xxhash64({seed}, {figures})").alias(f"half_{seed}") for seed in (1, 2)]
-    versions = wide_sales.groupBy(*SALES_KEYS, *fingerprint).agg(
+    versions = conform_wide_sales(raw_sales).groupBy(*SALES_KEYS, *fingerprint).agg(
         F.count("*").alias("copies"), or_zero(Total().aggregate(monthly=False)).alias("unit")
     )
     pairs = versions.groupBy(*SALES_KEYS).agg(

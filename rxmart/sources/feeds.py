@@ -141,3 +141,4 @@ LANDED_LINES = Dataset(
     name="landed_lines",
     columns={"file_name": "string", "line_no": "bigint", "line_text": "string"},
 )
+DATASETS = (*FEEDS, RESTATEMENTS, ADDRESS_CHANGES, LANDED_LINES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,7 @@ def start_restatement_monitor(
     restatements: DataFrame,
     products: DataFrame,
     database: Database,
-    late_after_hours: int = 24,
+    late_after: timedelta = timedelta(hours=24),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of corrections per UTC day of issue and market, and how many came late.
@@ -38,7 +40,9 @@ def start_restatement_monitor(
     There is no watermark, since an entry or its copy may be any amount late and must still count
     exactly once. So the state keeps the id of every entry, spread evenly over the executors.
     """
-    is_late = F.expr(f"received_at - issued_at > interval '{late_after_hours}' hour")
+    # Subtracting the timestamps themselves would go by the session's clock, with its summer time.
+    delay_micros = F.unix_micros("received_at") - F.unix_micros("issued_at")
+    is_late = delay_micros > late_after // timedelta(microseconds=1)
     per_pack = (
         restatements.dropDuplicates(["restatement_id"])
         .groupBy(utc_date("issued_at").alias("issue_date"), clean_id("prod_id").alias("product_id"))

@@ -2,10 +2,10 @@
 
 import pytest
 
-from rxmart.operators.skew import ROWS_PER_TASK_SETTING
 from rxmart.session import build_session
 from rxmart.sources.database import Database
-from tests.support import settings
+from tests.odd_extract import write_empty_extract, write_odd_extract
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +31,8 @@ def database(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths meant for large data: no broadcasts, and keys run hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK_SETTING: 20}):
-        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            yield
+    with settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])
@@ -42,3 +40,14 @@ def either_path(request):
     """Run a test once on the plain paths and once on those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_extract(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_extract(tmp_path_factory.mktemp("empty"))

@@ -7,15 +7,25 @@ import io
 import math
 import os
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from rxmart.operators.reshape import literal_frame
+from rxmart.operators.skew import ROWS_PER_TASK_SETTING
+from rxmart.silver.conform import conform_wide_sales
 from rxmart.sources import feeds
 
-DATASETS = (*feeds.FEEDS, feeds.RESTATEMENTS, feeds.ADDRESS_CHANGES, feeds.LANDED_LINES)
+# Settings under which a few rows take the paths meant for large data: nothing is small enough to
+# broadcast, keys run hot at once, and shuffles keep their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_TASK_SETTING: 20,
+}
 
 
 def data_dir(scale: str) -> str:
@@ -35,9 +45,25 @@ def sales_row(prescriber, pack, units=None, **cells):
     return (prescriber, pack, *[cells.get(name) for name in feeds.MONTH_COLUMN_TYPES])
 
 
+def raw(spark, dataset: feeds.Dataset, *rows):
+    """Hand-built rows of a supplied dataset."""
+    return frame(spark, dataset.schema, *rows)
+
+
+def wide_sales(spark, *rows):
+    """Clean sales from rows of ``sales_row``."""
+    return conform_wide_sales(raw(spark, feeds.SALES, *rows))
+
+
+def utc(month: int, day: int = 1, hour: int = 0) -> datetime:
+    """An instant of the sales year."""
+    return datetime(2023, month, day, hour, tzinfo=timezone.utc)
+
+
 def ordered_rows(df, *columns) -> list[tuple]:
     """A frame's rows as tuples, in the order in which they come."""
-    return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
+    table = (df.select(*columns) if columns else df).toArrow()
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def assert_rows(df, *expected) -> None:
@@ -69,12 +95,22 @@ def settings(spark, values: dict):
                 spark.conf.set(key, value)
 
 
+def run_jobs(spark, jobs: dict, folder: str) -> dict[str, Future]:
+    """Run jobs side by side, which saves much time on small data, and keep each one's outcome."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job=job: job(spark, folder).toArrow())
+            for name, job in jobs.items()
+        }
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the datasets of an extract."""
     with duckdb.connect() as connection:
-        for dataset in DATASETS:
-            path = f"{folder}/{dataset.name}.parquet"
-            connection.execute(f"CREATE VIEW {dataset.name} AS SELECT * FROM '{path}'")
+        for dataset in feeds.DATASETS:
+            path = Path(folder) / f"{dataset.name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {dataset.name} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 

@@ -13,10 +13,8 @@ from rxmart.models.limits import collect_within
 from rxmart.models.recommend import recommend_brands
 from rxmart.models.segments import prescriber_segments
 from rxmart.models.specialty import predict_specialty
-from rxmart.silver.conform import conform_wide_sales
 from rxmart.silver.extract import Extract
-from rxmart.sources import feeds
-from tests.support import assert_rows, data_dir, frame, ordered_rows, run_sql, sales_row
+from tests.support import assert_rows, data_dir, frame, ordered_rows, run_sql, sales_row, wide_sales
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +27,6 @@ def monthly(folder):
     return run_sql(definition_sql("pack_sales"), folder).to_pandas()
 
 
-def wide_sales(spark, *rows):
-    return conform_wide_sales(frame(spark, feeds.SALES.schema, *rows))
-
-
 def small_products(spark):
     schema = "prd_pack_id string, market_code string, brand_name string"
     return frame(spark, schema, ("1", "HEART", "A"), ("2", "SKIN", "B"), ("3", "SKIN", "C"))
