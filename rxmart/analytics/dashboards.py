@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double
 from rxmart.functions.periods import BY_QUARTER, QUARTERS, quarter_label
+from rxmart.gold.answers import TRX
 from rxmart.operators.aggregation import sum_by
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.reshape import union_by_name
@@ -36,7 +37,7 @@ def sales_mart(
     described = with_packs(join_skewed(sales, people, ["prescriber_id"]), products, optional=_PACK)
     attributes = ["specialty", *_PLACE, *_PACK]
     quarter = quarter_label("month_num").alias("quarter")
-    return to_monthly(described, attributes).select(
+    return to_monthly(described, TRX, carry=attributes).select(
         *CELL_KEYS, quarter, *attributes, "t_rx_unit", "t_rx_vol", "t_rx_dollar"
     )
 

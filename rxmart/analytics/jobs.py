@@ -16,8 +16,10 @@ from rxmart.analytics import (
     trends,
 )
 from rxmart.gold.answers import district_sales
+from rxmart.operators.skew import spread_evenly
 from rxmart.scratch import new_folder
 from rxmart.settings import OWN_MANUFACTURER
+from rxmart.silver.conform import conform_wide_sales
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
 from rxmart.sources.database import Database
@@ -28,9 +30,8 @@ def sales_mart_export(
 ) -> DataFrame:
     """Write monthly sales with all their attributes as one flat table for dashboards."""
     extract = Extract(spark, data_dir)
-    mart = dashboards.sales_mart(
-        extract.sales, extract.prescribers, extract.addresses, extract.products
-    )
+    sales = conform_wide_sales(spread_evenly(extract.raw(feeds.SALES)))
+    mart = dashboards.sales_mart(sales, extract.prescribers, extract.addresses, extract.products)
     return dashboards.export_sales_mart(mart, output_dir or new_folder(spark, "export"))
 
 

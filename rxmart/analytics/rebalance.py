@@ -57,13 +57,20 @@ def rebalance_territories(
         serves[zip_of, start] = True
         budget = move_budget * people.sum()
         while np.abs(load - load.mean()).max() > tolerance * abs(load.mean()):
-            lightest = np.where(serves, np.inf, load)[zip_of]
             movable = np.flatnonzero((home == start) & (people <= budget) & (unit > 0))
-            relief = (load[home] - lightest.min(axis=1) - unit)[movable] * unit[movable]
+            # Each row would go to the lightest territory that doesn't serve its ZIP code yet.
+            target, unplaced = home.copy(), movable
+            for territory in np.argsort(load, kind="stable"):
+                is_taken = serves[zip_of[unplaced], territory]
+                target[unplaced[~is_taken]] = territory
+                unplaced = unplaced[is_taken]
+                if not len(unplaced):
+                    break
+            relief = ((load[home] - load[target] - unit) * unit)[movable]
             if not (relief > 0).any():
                 break
             row = movable[np.argmax(relief / people[movable])]
-            old, new = home[row], lightest[row].argmin()
+            old, new = home[row], target[row]
             home[row] = new
             load[[old, new]] += (-unit[row], unit[row])
             serves[zip_of[row], [old, new]] = (False, True)

@@ -1,9 +1,9 @@
 """Keeping the quarterly brand trend current under corrections, without summing all sales again.
 
 The trend is a fixed baseline plus one adjustment per restated cell: the latest figures minus the
-delivered ones. A batch replaces the adjustments of its cells rather than adding to a total, so it
-can be applied twice, or again after a failure at any point. Sums go with counts of their non-null
-values, which tell a total of zero from one whose last value was restated to null.
+delivered ones. A batch appends its adjustments to a log, of which only each cell's latest counts.
+So it can be applied twice, or again after a failure at any point. Sums go with counts of their
+non-null values, which tell a total of zero from one whose last value was restated to null.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.changes.merge import distinct_values, merge_into
+from rxmart.changes.merge import distinct_values
 from rxmart.changes.restatements import VERSION, clean_restatements
 from rxmart.functions.measures import dollars_to_double, or_zero
 from rxmart.functions.periods import BY_QUARTER, quarter_label
@@ -28,6 +28,10 @@ TREND_TABLE = "g_brand_sales_trend_restated"
 BASELINE_TABLE = "brand_trend_baseline"
 ADJUSTMENTS_TABLE = "brand_trend_adjustments"
 
+_CELL = (
+    "prescriber_id string, product_id string, month_num int, "
+    "issued_at timestamp, restatement_id bigint"
+)
 _FIGURES = {**yearly(*TRX), **{f"{measure}_count": ValueCount(measure) for measure in TRX}}
 
 
@@ -43,13 +47,8 @@ class IncrementalBrandTrend:
         """Store the trend of the delivered sales, and forget all corrections."""
         totals = brand_quarter_totals(self.sales, self.products, _FIGURES)
         baseline = self.database.store(totals, BASELINE_TABLE, "Brand trend before corrections")
-        cell_columns = (
-            "prescriber_id string, product_id string, month_num int, "
-            "issued_at timestamp, restatement_id bigint"
-        )
-        nothing = literal_frame(self.database.spark, [], f"{cell_columns}, {baseline.schema.toDDL()}")
-        comment = "What the latest correction of each cell adds to the brand trend"
-        self.database.store(nothing, ADJUSTMENTS_TABLE, comment, ["month_num"])
+        nothing = literal_frame(self.database.spark, [], f"{_CELL}, {baseline.schema.toDDL()}")
+        self.database.store(nothing, ADJUSTMENTS_TABLE, "What corrections add to the brand trend")
         self._publish()
 
     def apply(self, raw_restatements: DataFrame) -> None:
@@ -60,8 +59,7 @@ class IncrementalBrandTrend:
         cells = materialize(latest_by_key(entries, CELL_KEYS, VERSION))
         months = distinct_values(cells, "month_num")
         if months:
-            adjustments = self._adjustments(cells, months)
-            merge_into(self.database, ADJUSTMENTS_TABLE, adjustments, CELL_KEYS, VERSION)
+            self.database.append(self._adjustments(cells, months), ADJUSTMENTS_TABLE)
             self._publish()
 
     def read(self) -> DataFrame:
@@ -72,29 +70,20 @@ class IncrementalBrandTrend:
         """The restated minus the delivered figures. Only the restated months of sales are read."""
         of_pairs = join_skewed(self.sales, cells.select(*SALES_KEYS), SALES_KEYS, "left_semi")
         was = {f"was_{name}": total for name, total in _FIGURES.items()}
-        delivered = sum_sales(to_monthly(of_pairs, months=months), CELL_KEYS, was)
+        delivered = sum_sales(to_monthly(of_pairs, TRX, months=months), CELL_KEYS, was)
 
-        restated = {}
+        differences = []
         for measure in TRX:
-            value = F.col(MONTHLY_COLUMNS[measure])
-            restated[measure] = value.cast(delivered.schema[f"was_{measure}"].dataType)
-            restated[f"{measure}_count"] = value.isNotNull().cast("int")
-        return lookup(cells, delivered, CELL_KEYS).select(
-            *CELL_KEYS,
-            *VERSION,
-            "brand_name",
-            quarter_label("month_num").alias("quarter"),
-            "prod_mnf",
-            *[
-                (or_zero(value) - or_zero(f"was_{name}"))
-                .cast(delivered.schema[f"was_{name}"].dataType)
-                .alias(name)
-                for name, value in restated.items()
-            ],
-        )
+            value = MONTHLY_COLUMNS[measure]
+            exact = f"cast({value} as {dict(delivered.dtypes)[f'was_{measure}']})"
+            for name, now in ((measure, exact), (f"{measure}_count", f"int({value} is not null)")):
+                differences.append(f"coalesce({now}, 0) - coalesce(was_{name}, 0) AS {name}")
+        dated = lookup(cells, delivered, CELL_KEYS).withColumn("quarter", quarter_label("month_num"))
+        return dated.selectExpr(*CELL_KEYS, *VERSION, *TREND_KEYS, *differences)
 
     def _publish(self) -> None:
-        adjustments = self.database.read(ADJUSTMENTS_TABLE).withColumn("change", F.col("trx_unit"))
+        latest = latest_by_key(self.database.read(ADJUSTMENTS_TABLE), CELL_KEYS, VERSION)
+        adjustments = latest.withColumn("change", F.col("trx_unit"))
         parts = union_by_name([self.database.read(BASELINE_TABLE), adjustments], fill_missing=True)
         trend = parts.groupBy(*TREND_KEYS).agg(
             *[F.when(F.sum(f"{name}_count") > 0, F.sum(name)).alias(name) for name in TRX],

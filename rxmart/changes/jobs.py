@@ -39,7 +39,7 @@ def merge_restatements(
     """Store the monthly sales and merge the late corrections into them."""
     extract = Extract(spark, data_dir)
     table = RestatedSales(database or Database.scratch(spark))
-    table.load(extract.sales)
+    table.load(extract.monthly_sales)
     table.merge(extract.raw(RESTATEMENTS))
     return table.read()
 

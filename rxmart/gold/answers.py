@@ -134,6 +134,11 @@ def top_districts(
     ``rxmart.analytics.districts.district_ranking``.
     """
     totals = district_sales(sales, products, addresses, zip_territories, territories)
+    return top_districts_of_totals(totals, k)
+
+
+def top_districts_of_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """``top_districts``, from the result of ``district_sales``."""
     return top_k(totals, district_order(), k)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.models.limits import collect_within
+from rxmart.operators.reshape import literal_frame
 from rxmart.scratch import stage
 from rxmart.silver.totals import Total, sum_sales, with_packs
 
@@ -22,27 +23,28 @@ def prescriber_segments(
 
     A mix is the share of each market in the prescriber's units, over markets with positive units.
     """
-    in_markets = with_packs(sales, products, ["market_code"])
-    units = sum_sales(in_markets, ["prescriber_id", "market_code"], {"unit": Total()})
+    codes = products.select("market_code").dropna().distinct()
+    markets = sorted(collect_within(codes, MAX_MARKETS, "markets").column(0).to_pylist())
+    places = literal_frame(sales.sparkSession, enumerate(markets), "place int, market_code string")
+    in_markets = with_packs(sales, products.join(places, "market_code"), ["place"])
+    units = sum_sales(in_markets, ["prescriber_id", "place"], {"unit": Total()})
     profiles = units.where("unit > 0").groupBy("prescriber_id").agg(
         F.sum("unit").alias("trx_unit"),
-        F.map_from_entries(F.collect_list(F.struct("market_code", "unit"))).alias("units"),
+        F.map_from_entries(F.collect_list(F.struct("place", "unit"))).alias("units"),
     )
-    profiles = stage(profiles, "mixes")
-    written = profiles.select(F.explode(F.map_keys("units"))).distinct()
-    markets = sorted(collect_within(written, MAX_MARKETS, "markets").column(0).to_pylist())
-    if not markets:
-        return profiles.selectExpr("prescriber_id", "trx_unit", "0 AS segment", "0d AS distance")
-
-    mix = F.transform(
-        F.lit(markets), lambda market: F.nvl(F.col("units")[market], F.lit(0)) / F.col("trx_unit")
+    mix = f"transform(sequence(0, {len(markets) - 1}), i -> coalesce(units[i] / trx_unit, 0d))"
+    mixes = profiles.select("prescriber_id", "trx_unit", array_to_vector(F.expr(mix)).alias("mix"))
+    mixes = stage(mixes, "mixes")
+    if mixes.isEmpty():
+        return mixes.selectExpr("prescriber_id", "trx_unit", "0 AS segment", "0d AS distance")
+
+    learner = KMeans(
+        featuresCol="mix", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=2e-3
     )
-    mixes = profiles.select("prescriber_id", "trx_unit", array_to_vector(mix).alias("features"))
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
     assigned = learner.fit(mixes).transform(mixes)
 
-    means = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features")).alias("mean"))
-    gaps = F.zip_with(vector_to_array("features"), vector_to_array("mean"), lambda a, b: a - b)
+    means = assigned.groupBy("segment").agg(Summarizer.mean(F.col("mix")).alias("mean"))
+    gaps = F.zip_with(vector_to_array("mix"), vector_to_array("mean"), lambda a, b: a - b)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     # ``means`` has one row per segment.
     return assigned.join(F.broadcast(means), "segment").select(

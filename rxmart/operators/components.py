@@ -114,5 +114,7 @@ def _elect_leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"}
     )
     candidates = hashed.mapInArrow(join_up, "node string, leader string")
+    if tasks == 1:
+        return candidates
     best = F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))["leader"]
     return candidates.groupBy("node").agg(best.alias("leader"))

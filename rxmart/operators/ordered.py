@@ -58,6 +58,11 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest, looks_back=True)
 
 
+def min_before(value: ColumnOrName) -> Running:
+    """The least earlier value. For a struct led by the order column, it is the group's first row."""
+    return Running(value, F.min, F.least, looks_back=True)
+
+
 def min_after(value: ColumnOrName) -> Running:
     """The least later value. For the order column, it is that of the next row."""
     return Running(value, F.min, F.least, looks_back=False)

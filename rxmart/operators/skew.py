@@ -16,6 +16,10 @@ MAX_HOT_KEYS = 10_000
 # Key sizes are estimated at a rate that sees a key on the threshold about this many times.
 _SIGHTINGS_AT_THRESHOLD = 200
 
+_WORTH_SPREADING_BYTES = 4 << 20
+_FULL_TASK_BYTES = 128 << 20
+_UNEVEN_FACTOR = 2
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key's work is split over several tasks."""
@@ -42,6 +46,28 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Tell whether a Parquet scan is large enough to matter, yet falls mostly to a few tasks.
+
+    That happens because a row group can't be split. It is not checked for input that is large
+    enough to fill every core.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not _WORTH_SPREADING_BYTES <= estimated_bytes(scan) < cores * _FULL_TASK_BYTES:
+        return False
+    # Within that size there are about as many partitions as cores, and counting reads no column.
+    sizes = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) > _UNEVEN_FACTOR * sum(sizes) / cores
+
+
+def spread_evenly(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out over idle cores, before work that costs far more than a shuffle."""
+    if not leaves_cores_idle(scan):
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, F.monotonically_increasing_id())
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
     """Find the keys with too many rows for one task, and the number of tasks that each needs.
 

@@ -39,7 +39,7 @@ def unit_price_outliers(sales: DataFrame, factor: float = 5.0) -> DataFrame:
 
     Such rows are mostly slipped decimal points. Only rows with positive units and dollars count.
     """
-    sold = to_monthly(sales).where("t_rx_unit > 0 and t_rx_dollar > 0")
+    sold = to_monthly(sales, ["trx_unit", "trx_dollar"]).where("t_rx_unit > 0 and t_rx_dollar > 0")
     priced = sold.selectExpr(
         *CELL_KEYS, "t_rx_unit", "t_rx_dollar", "t_rx_dollar / t_rx_unit AS unit_price"
     )

@@ -42,7 +42,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trx_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the monthly figures whose total is not new plus refill."""
-    return figures.trx_mismatches(Extract(spark, data_dir).sales)
+    return figures.trx_mismatches(Extract(spark, data_dir).monthly_sales)
 
 
 def repeated_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.concurrency import map_concurrently
+from rxmart.functions.measures import dollars_to_double
 from rxmart.gold import answers
-from rxmart.operators.aggregation import row_count
+from rxmart.operators.aggregation import row_count, sum_by
 from rxmart.operators.joins import lookup
 from rxmart.operators.projection import require_not_null
-from rxmart.operators.ranking import top_k
-from rxmart.operators.reshape import union_by_name
-from rxmart.silver.routes import align_territories
+from rxmart.operators.reshape import literal_frame, union_by_name
+from rxmart.scratch import stage
+from rxmart.silver.conform import MONTHLY_COLUMNS, SALES_KEYS
 from rxmart.silver.totals import Total, sum_sales, with_packs
 
 
-def _units_by_match(
+def gold_reconciliation(
+    sales: DataFrame,
+    products: DataFrame,
+    prescribers: DataFrame,
+    addresses: DataFrame,
+    zip_territories: DataFrame,
+    territories: DataFrame,
+) -> DataFrame:
+    """One row per gold result, in which silver - dropped + extra - cut = gold, in TRx units.
+
+    ``dropped_unit`` lacks a match, ``extra_unit`` is counted again for a further route, and
+    ``cut_unit`` falls below a top-ten or top-five cut. The first two are worked out here, apart
+    from the gold code that gives the rest, so a row that doesn't balance reveals a fault.
+    """
+    inputs = [_folded(sales), products, prescribers, addresses, zip_territories, territories]
+    sales, products, prescribers, addresses, zip_territories, territories = map_concurrently(
+        sales.sparkSession, lambda rows: stage(rows, "reconciliation"), inputs
+    )
+    explained = _explained_units(
+        sales, products, prescribers, addresses, _route_counts(zip_territories, territories)
+    )
+    districts = answers.district_sales(sales, products, addresses, zip_territories, territories)
+    writers = answers.prescriber_totals(sales)
+    in_cities = writers.join(require_not_null(addresses, ["city"]), "prescriber_id", "semi")
+    gold = {
+        "market_share": _units(answers.market_share(sales, products), "product_trx_unit"),
+        "brand_quarter_trend": _units(answers.brand_quarter_trend(sales, products), "trx_unit"),
+        "sales_by_specialty": _units(answers.sales_by_specialty(sales, prescribers, products)),
+        "top_districts": _units_and_cut(answers.top_districts_of_totals(districts), districts),
+        "top_prescribers_by_city": _units_and_cut(
+            answers.top_prescribers_of_totals(writers, prescribers, addresses), in_cities
+        ),
+    }
+    entries = [literal_frame(sales.sparkSession, zip(gold), "query_name string"), explained]
+    entries += [units.withColumn("query_name", F.lit(name)) for name, units in gold.items()]
+    figures = ("silver_unit", "dropped_unit", "extra_unit", "cut_unit", "gold_unit")
+    return sum_by(union_by_name(entries, fill_missing=True), ["query_name"], figures).fillna(0)
+
+
+def _folded(sales: DataFrame) -> DataFrame:
+    """Each pair's year as a single month, which leaves every yearly figure as it is.
+
+    The sales are read only once, as the six passes that follow go over these narrow rows.
+    """
+    totals = {MONTHLY_COLUMNS[measure]: Total(measure) for measure in ("trx_unit", "trx_dollar")}
+    years = dollars_to_double(sum_sales(sales, SALES_KEYS, totals))
+    return years.selectExpr("*", "1 AS month_num", "int(null) AS t_rx_vol")
+
+
+def _units(result: DataFrame, column: str = "total_trx_unit") -> DataFrame:
+    return result.selectExpr(f"{column} AS gold_unit")
+
+
+def _units_and_cut(result: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Entries whose ``cut_unit`` adds up to the contenders' units less those of the result."""
+    placed = _units(result).withColumn("cut_unit", -F.col("gold_unit"))
+    entered = contenders.selectExpr("total_trx_unit AS cut_unit")
+    return union_by_name([placed, entered], fill_missing=True)
+
+
+def _route_counts(zip_territories: DataFrame, territories: DataFrame) -> DataFrame:
+    routes = zip_territories.join(require_not_null(territories, ["district_code"]), "territory_code")
+    return row_count(routes, ["zip_code"], "routes")
+
+
+def _explained_units(
     sales: DataFrame,
     products: DataFrame,
     prescribers: DataFrame,
     addresses: DataFrame,
     route_counts: DataFrame,
 ) -> DataFrame:
-    """All sales units, grouped by which lookups succeed and by their number of district routes."""
+    """Entries for each result's silver, dropped and extra units, from which lookups succeed."""
     flagged = with_packs(sales, products, optional=["brand_name", "product_name"]).withColumns(
         {"has_brand": F.isnotnull("brand_name"), "has_name": F.isnotnull("product_name")}
     )
@@ -34,64 +101,13 @@ def _units_by_match(
         F.expr("has_name and specialty is not null").alias("has_name_and_specialty"),
         F.isnotnull("city").alias("has_city"),
     ).agg(F.sum("unit").alias("unit"))
-    return lookup(per_zip, route_counts, "zip_code").fillna(0, ["routes"])
-
-
-def gold_reconciliation(
-    sales: DataFrame,
-    products: DataFrame,
-    prescribers: DataFrame,
-    addresses: DataFrame,
-    zip_territories: DataFrame,
-    territories: DataFrame,
-) -> DataFrame:
-    """One row per gold result, in which silver - dropped + extra - cut = gold, in TRx units.
-
-    ``dropped_unit`` lacks a match, ``extra_unit`` is counted again for a further route, and
-    ``cut_unit`` falls below a top-ten or top-five cut. The first two are worked out here, apart
-    from the gold code that gives the rest, so a row that doesn't balance reveals a fault.
-    """
-    in_districts = require_not_null(territories, ["district_code"])
-    routes = align_territories(
-        zip_territories.select("zip_code").distinct(), zip_territories, in_districts
-    )
-    route_counts = row_count(routes, ["zip_code"], "routes")
-    explained = _units_by_match(sales, products, prescribers, addresses, route_counts).selectExpr(
+    return lookup(per_zip, route_counts, "zip_code").selectExpr(
         "unit AS silver_unit",
         """stack(5,
             'market_share', 0L, 0L,
             'brand_quarter_trend', if(has_brand, 0, unit), 0L,
             'sales_by_specialty', if(has_name_and_specialty, 0, unit), 0L,
-            'top_districts', if(routes > 0, 0, unit), greatest(routes - 1, 0) * unit,
+            'top_districts', if(routes is null, unit, 0), (routes - 1) * unit,
             'top_prescribers_by_city', if(has_city, 0, unit), 0L
         ) AS (query_name, dropped_unit, extra_unit)""",
     )
-
-    def whole(name: str, result: DataFrame, unit: str) -> DataFrame:
-        return result.selectExpr(f"'{name}' AS query_name", f"{unit} AS gold_unit")
-
-    def cut(name: str, contenders: DataFrame, result: DataFrame) -> DataFrame:
-        entered = contenders.selectExpr(f"'{name}' AS query_name", "total_trx_unit AS cut_unit")
-        placed = whole(name, result, "total_trx_unit").withColumn("cut_unit", -F.col("gold_unit"))
-        return union_by_name([entered, placed], fill_missing=True)
-
-    districts = answers.district_sales(sales, products, addresses, zip_territories, territories)
-    writers = answers.prescriber_totals(sales)
-    in_cities = writers.join(require_not_null(addresses, ["city"]), "prescriber_id", "semi")
-    by_specialty = answers.sales_by_specialty(sales, prescribers, products)
-    top_writers = answers.top_prescribers_of_totals(writers, prescribers, addresses)
-    results = {
-        "market_share": (whole, answers.market_share(sales, products), "product_trx_unit"),
-        "brand_quarter_trend": (whole, answers.brand_quarter_trend(sales, products), "trx_unit"),
-        "sales_by_specialty": (whole, by_specialty, "total_trx_unit"),
-        "top_districts": (cut, districts, top_k(districts, answers.district_order(), 10)),
-        "top_prescribers_by_city": (cut, in_cities, top_writers),
-    }
-    names = sales.sparkSession.range(1).select(F.explode(F.lit(list(results))).alias("query_name"))
-    entries = [names, explained, *[enter(name, *rest) for name, (enter, *rest) in results.items()]]
-    figures = ("silver_unit", "dropped_unit", "extra_unit", "cut_unit", "gold_unit")
-    return (
-        union_by_name(entries, fill_missing=True)
-        .groupBy("query_name")
-        .agg(*[F.expr(f"coalesce(sum({name}), 0)").alias(name) for name in figures])
-    )

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmart import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,10 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the result can be read by column and has a true size. Loops need that:
     the size estimates of repeated joins would otherwise compound from one pass to the next.
+    The folder that this call makes is removed when the application ends.
     """
     folder = new_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, mode="errorifexists")
+    fs, written = filesystem.resolve(df.sparkSession, folder)
+    fs.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

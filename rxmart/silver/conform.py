@@ -15,7 +15,8 @@ from rxmart.functions.periods import MONTHS
 from rxmart.operators.hierarchy import flatten_hierarchy
 from rxmart.operators.joins import lookup
 from rxmart.operators.projection import conform_columns, keep_allowed
-from rxmart.operators.reshape import unpivot_periods
+from rxmart.operators.reshape import union_by_name, unpivot_periods
+from rxmart.operators.skew import leaves_cores_idle
 from rxmart.silver import rules
 from rxmart.sources.feeds import MEASURE_TYPES, MONTH_COLUMN_TYPES, month_column
 
@@ -92,17 +93,20 @@ def is_monthly(sales: DataFrame) -> bool:
 
 
 def to_monthly(
-    sales: DataFrame, carry: Sequence[str] = (), months: Sequence[int] = MONTHS
+    sales: DataFrame,
+    measures: Sequence[str] = tuple(MEASURE_TYPES),
+    carry: Sequence[str] = (),
+    months: Sequence[int] = MONTHS,
 ) -> DataFrame:
     """Clean sales in the monthly layout, with the ``carry`` columns that were joined to them.
 
-    Months that are left out of ``months`` are not read.
+    Measures and months that are left out are not read.
     """
+    ids, columns = [*SALES_KEYS, *carry], [MONTHLY_COLUMNS[name] for name in measures]
     if is_monthly(sales):
-        return keep_allowed(sales, "month_num", months)
-    periods = {month: [month_column(month, name) for name in MONTHLY_COLUMNS] for month in months}
-    measures = list(MONTHLY_COLUMNS.values())
-    return unpivot_periods(sales, [*SALES_KEYS, *carry], periods, measures, "month_num")
+        return keep_allowed(sales, "month_num", months).select(*ids, "month_num", *columns)
+    periods = {month: [month_column(month, name) for name in measures] for month in months}
+    return unpivot_periods(sales, ids, periods, columns, "month_num")
 
 
 def conform_sales(raw: DataFrame, lenient: bool = False) -> DataFrame:
@@ -112,3 +116,15 @@ def conform_sales(raw: DataFrame, lenient: bool = False) -> DataFrame:
     are never derived from new and refill ones.
     """
     return to_monthly(conform_wide_sales(raw, lenient))
+
+
+def conform_stored_sales(raw: DataFrame) -> DataFrame:
+    """``conform_sales`` for a Parquet table.
+
+    If its rows are in too few row groups for the cores, the work is divided by column instead:
+    each task unpivots two months. Every measure is still read only once.
+    """
+    if not leaves_cores_idle(raw):
+        return conform_sales(raw)
+    wide = conform_wide_sales(raw)
+    return union_by_name(to_monthly(wide, months=pair) for pair in zip(MONTHS[::2], MONTHS[1::2]))

@@ -71,3 +71,8 @@ class Extract:
     def sales(self) -> DataFrame:
         """Clean sales in the wide layout."""
         return conform.conform_wide_sales(self.raw(feeds.SALES))
+
+    @cached_property
+    def monthly_sales(self) -> DataFrame:
+        """Clean sales in the monthly layout."""
+        return conform.conform_stored_sales(self.raw(feeds.SALES))

@@ -50,7 +50,7 @@ SALES = Table(
     "sl_sales",
     "Prescriptions per prescriber, pack and month",
     (feeds.SALES.table,),
-    conform.conform_sales,
+    conform.conform_stored_sales,
 )
 
 # Each table stands after those that it reads.

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmart import filesystem
 from rxmart.functions.text import quote_name, quote_text
@@ -34,6 +35,10 @@ class Receipt:
     notes: Mapping = field(default_factory=dict)
     version: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def conform(self, df: DataFrame) -> DataFrame:
+        """Give new rows the table's columns and types, so that all its files agree."""
+        return df.select(*[F.col(quote_name(n)).cast(kind) for n, kind in self.columns.items()])
+
 
 class Database:
     """Stores each table in a folder of its own under the database's location.
@@ -93,6 +98,13 @@ class Database:
         if not self.receipt(table):
             self._issue(table, Receipt(dict(df.dtypes), (), comment))
 
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a finished table."""
+        receipt = self.finished(table)
+        writer = receipt.conform(df).write
+        writer.parquet(self.folder(table), mode="append", partitionBy=receipt.partition_by)
+        self._register(table, receipt)
+
     def replace_partitions(self, df: DataFrame, table: str) -> None:
         """Replace the partitions in which ``df`` has rows, and leave the others alone.
 
@@ -101,7 +113,7 @@ class Database:
         receipt = self.finished(table)
         if not receipt.partition_by:
             raise ValueError(f"{table} has no partitions")
-        writer = df.select(*receipt.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer = receipt.conform(df).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder(table), mode="overwrite", partitionBy=receipt.partition_by)
         self._register(table, receipt)
 

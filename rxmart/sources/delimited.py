@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rxmart import filesystem
 from rxmart.functions.text import quote_name
@@ -28,14 +28,18 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*map(normalize_header, df.columns))
 
 
-def _reader(spark: SparkSession, sep: str):
-    # Without enforceSchema, a file with another header fails instead of being read by position.
-    return spark.read.options(header=True, sep=sep, enforceSchema=False)
+def _reader(spark: SparkSession, path: str, sep: str) -> DataFrameReader:
+    """A CSV reader on which a file with another header fails, instead of being read by position.
+
+    A single file is not checked against itself, as the check trips over a header's unnamed columns.
+    """
+    is_one_file = len(spark.read.text(path).inputFiles()) == 1
+    return spark.read.options(header=True, sep=sep, enforceSchema=is_one_file)
 
 
 def scan_delimited_text(spark: SparkSession, path: str, sep: str = SEPARATOR) -> DataFrame:
     """Read a file, or a folder of files, with every column as text. Empty fields are null."""
-    return _reader(spark, sep).csv(path)
+    return _reader(spark, path, sep).csv(path)
 
 
 def scan_delimited(
@@ -48,13 +52,14 @@ def scan_delimited(
     unnoticed. Without ``types`` they are inferred, which reads everything twice and drops the
     leading zeros of a column that holds only digits.
     """
+    reader = _reader(spark, path, sep)
     if types is None:
-        return normalize_headers(_reader(spark, sep).csv(path, inferSchema=True))
+        return normalize_headers(reader.csv(path, inferSchema=True))
     schema = ", ".join(
         f"{quote_name(name)} {types.get(normalize_header(name).lower(), 'string')}"
-        for name in scan_delimited_text(spark, path, sep).columns
+        for name in reader.csv(path).columns
     )
-    return normalize_headers(_reader(spark, sep).csv(path, schema=schema, mode="FAILFAST"))
+    return normalize_headers(reader.csv(path, schema=schema, mode="FAILFAST"))
 
 
 def feed_path(spark: SparkSession, landing_dir: str, feed: Feed) -> str:

@@ -110,10 +110,9 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     file names them all, and ``fits_header`` whether it has as many fields as the header.
     """
     names = F.transform(F.split("header", _PIPE), lambda name: F.lower(_normalized(name)))
-    details = {
-        "places": F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1),
-        "width": F.size(names),
-    }
+    wanted = F.split(F.lit("|".join(columns)), _PIPE)
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    details = {"places": places, "width": F.size(names)}
     headers = stage(file_headers(lines), "headers")
     laid_out = _with_layout(lines.drop("line_no"), headers, details)
 
@@ -123,7 +122,7 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_column_once(records, "fields", split_fields(F.col("line_text"))).selectExpr(
         "file_name",
         "line_text",
-        "transform(places, place -> nullif(get(fields, int(place)), '')) AS texts",
+        "transform(places, place -> nullif(get(fields, place), '')) AS texts",
         "array_min(places) >= 0 AS has_all_columns",
         "size(fields) = width AS fits_header",
     )

@@ -37,20 +37,24 @@ def store_file_manifest(landing_dir: str, database: Database) -> DataFrame:
     return database.store(manifest, MANIFEST_TABLE, "Files found in the landing folder")
 
 
-def read_lines(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, landing_dir: str, pattern: str, larger_than: int = 0
+) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of the files that match a glob pattern.
 
     Large files are read in parts, so ``line_no`` is no count. It sorts a file's lines in their
-    order within one scan, and may differ in the next.
+    order within one scan, and may differ in the next. ``larger_than`` chooses files by their bytes.
     """
-    return spark.read.text(landing_dir, pathGlobFilter=pattern).select(
+    lines = spark.read.text(landing_dir, pathGlobFilter=pattern)
+    return lines.where(F.col("_metadata.file_size") > larger_than).select(
         _file_name().alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
         F.col("value").alias("line_text"),
     )
 
 
-def read_texts(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
-    """The ``file_name`` and whole ``text`` of the files that match a glob pattern."""
+def read_texts(spark: SparkSession, landing_dir: str, pattern: str, up_to: int) -> DataFrame:
+    """The ``file_name`` and whole ``text`` of the matching files of at most ``up_to`` bytes."""
     files = spark.read.text(landing_dir, wholetext=True, pathGlobFilter=pattern)
-    return files.select(_file_name().alias("file_name"), F.col("value").alias("text"))
+    small = files.where(F.col("_metadata.file_size") <= up_to)
+    return small.select(_file_name().alias("file_name"), F.col("value").alias("text"))

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.operators.joins import join_skewed
 from rxmart.operators.projection import with_column_once
+from rxmart.scratch import stage
 from rxmart.sources.database import Database
+from rxmart.sources.json_lists import cut_json_lists
 from rxmart.sources.landed import read_lines, read_texts
 
 LINES_TABLE = "bs_profile_lines"
@@ -33,8 +36,10 @@ def scan_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFr
     return spark.read.json(path, multiLine=multiline)
 
 
-def _flatten(texts: DataFrame, text: Column, is_list: Column) -> DataFrame:
-    """The address rows of each text, which should be one profile or, where allowed, a list."""
+def _with_profiles(texts: DataFrame, may_be_list: bool) -> DataFrame:
+    """Add the ``profiles`` in each ``text``: one, or a list of them; null if it is malformed."""
+    text = F.col("text")
+    is_list = text.rlike(r"\A\s*\[") & F.lit(may_be_list)
     # The parser stops at the end of the first value and overlooks whatever follows. Inside this
     # envelope, anything after the value either breaks the parse or keeps it from reaching "closed".
     as_list = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
@@ -50,11 +55,13 @@ def _flatten(texts: DataFrame, text: Column, is_list: Column) -> DataFrame:
         & (is_list | (F.size(profiles) == 1))
         & F.forall(profiles, F.isnotnull)
     )
-    profiles_or_null = F.when(is_sound, profiles).otherwise(F.array(F.lit(None)))
-    one_each = parsed.select("file_name", F.explode(profiles_or_null))
-    return one_each.selectExpr(
-        "file_name", "col AS profile", "posexplode_outer(col.addresses) AS (place, address)"
-    ).selectExpr(
+    return parsed.withColumn("profiles", F.when(is_sound, profiles)).drop("text", "json")
+
+
+def _address_rows(parsed: DataFrame) -> DataFrame:
+    one_each = parsed.selectExpr("file_name", "explode(coalesce(profiles, array(null))) AS profile")
+    placed = one_each.selectExpr("*", "posexplode_outer(profile.addresses) AS (place, address)")
+    return placed.selectExpr(
         "file_name",
         "profile is null AS malformed",
         "profile.prescriber_id",
@@ -68,14 +75,24 @@ def _flatten(texts: DataFrame, text: Column, is_list: Column) -> DataFrame:
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
     """Flatten lines that each hold one profile. Blank lines are skipped."""
-    line = F.col("line_text")
-    return _flatten(lines.select("file_name", line).where(line.rlike(r"\S")), line, F.lit(False))
+    texts = lines.selectExpr("file_name", "line_text AS text").where(F.col("text").rlike(r"\S"))
+    return _address_rows(_with_profiles(texts, may_be_list=False))
 
 
 def parse_profile_documents(documents: DataFrame) -> DataFrame:
     """Flatten texts that each hold a profile or a list. Nothing in a broken document counts."""
-    text = F.col("text")
-    return _flatten(documents, text, text.rlike(r"\A\s*\["))
+    return _address_rows(_with_profiles(documents, may_be_list=True))
+
+
+def parse_long_profile_documents(lines: DataFrame) -> DataFrame:
+    """``parse_profile_documents`` for lists too long for one task, which are given as lines."""
+    pieces = _with_profiles(cut_json_lists(lines), may_be_list=True).selectExpr(
+        "file_name", "slice(profiles, 1, size(profiles) - int(has_filler)) AS profiles"
+    )
+    pieces = stage(pieces, "profiles")
+    broken = pieces.where("profiles is null").distinct()
+    sound = join_skewed(pieces, broken.select("file_name"), ["file_name"], "left_anti")
+    return _address_rows(sound.union(broken))
 
 
 def load_profile_lines(landing_dir: str, database: Database) -> DataFrame:
@@ -84,7 +101,16 @@ def load_profile_lines(landing_dir: str, database: Database) -> DataFrame:
     return database.store(rows, LINES_TABLE, "Prescriber profiles delivered one per line")
 
 
-def load_profile_documents(landing_dir: str, database: Database) -> DataFrame:
-    """Store the profiles of all landed ``.json`` files."""
-    rows = parse_profile_documents(read_texts(database.spark, landing_dir, "*.json"))
+def load_profile_documents(
+    landing_dir: str, database: Database, whole_file_bytes: int = 16 << 20
+) -> DataFrame:
+    """Store the profiles of all landed ``.json`` files.
+
+    Files of up to ``whole_file_bytes`` are parsed in one piece, and longer ones by many tasks.
+    """
+    spark = database.spark
+    rows = parse_profile_documents(read_texts(spark, landing_dir, "*.json", whole_file_bytes))
+    long_files = read_lines(spark, landing_dir, "*.json", larger_than=whole_file_bytes)
+    if not long_files.isEmpty():
+        rows = rows.union(parse_long_profile_documents(long_files))
     return database.store(rows, DOCUMENTS_TABLE, "Prescriber profiles delivered as whole documents")

@@ -37,6 +37,12 @@ def test_a_record_or_header_that_does_not_fit_stops_the_read(spark, tmp_path, se
         delimited.scan_delimited(spark, path, types={"a": "int", "b": "int"}).collect()
 
 
+@pytest.mark.parametrize("types", [None, {"a": "int"}])
+def test_a_header_may_end_in_a_separator(spark, tmp_path, types):
+    path = land(tmp_path, {"feed.txt": ["a|b|", "1|x|"]})
+    assert_rows(delimited.scan_delimited(spark, path, types=types), (1, "x", None))
+
+
 def test_manifest_lists_names_as_they_are(database, tmp_path):
     path = land(tmp_path, {"a b+c%20é.bin": ["é"], "_SUCCESS": ["x"], ".a.crc": ["x"], "z": [""]})
     manifest = landed.store_file_manifest(path, database)
@@ -145,14 +151,16 @@ def test_json_lines(database, tmp_path, split_files):
     assert_rows(rows, *PROFILE_ROWS * 2, *[NO_MEMBERS] * 3, *[MALFORMED] * len(broken))
 
 
-def test_json_documents(database, tmp_path, split_files):
-    listed = json.dumps([PROFILE, {}, PROFILE], indent=2).splitlines()
-    sound = {"one.json": ["", *json.dumps(PROFILE, indent=1).splitlines()], "list.json": listed}
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "in pieces"])
+def test_json_documents(database, tmp_path, split_files, either_path, whole_file_bytes):
+    listed = json.dumps([PROFILE, {"note": '}]\\"{'}, PROFILE], indent=2).splitlines()
+    sound = {"one.json": ["", json.dumps(PROFILE).replace("{", "\n{")], "list.json": ["", *listed]}
     broken = [listed[:-1], [*listed, "]"], [*listed, ",[]"], [""], ['{"a": "b', '"}'], ["[{},]"]]
+    broken += [["[", "{}", "{}]"], ["[{},", "{}]", "[", "{}]"], ["[,", "{}]"], ["[{},", "{},", "]"]]
     broken = {f"{n}.json": lines for n, lines in enumerate(broken + [[text] for text in BROKEN])}
     path = land(tmp_path, {**sound, **broken, "none.json": [" [", "]"], "other.jsonl": ["{}"]})
     assert_rows(
-        profiles.load_profile_documents(path, database),
+        profiles.load_profile_documents(path, database, whole_file_bytes),
         *[("one.json", *row) for row in PROFILE_ROWS],
         *[("list.json", *row) for row in [*PROFILE_ROWS, NO_MEMBERS, *PROFILE_ROWS]],
         *[(name, *MALFORMED) for name in broken],

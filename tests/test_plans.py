@@ -6,7 +6,8 @@ import pytest
 
 from rxmart.analytics import dashboards, prescribers
 from rxmart.gold import answers
-from rxmart.silver.conform import conform_sales
+from rxmart.operators.skew import leaves_cores_idle, spread_evenly
+from rxmart.silver.conform import conform_sales, conform_stored_sales
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
 from tests.support import data_dir, plan_of, settings
@@ -47,6 +48,17 @@ def test_the_unpivot_is_one_scan_of_only_the_columns_used(extract):
     assert "PushedFilters: [IsNotNull(psbr_id), IsNotNull(prod_id)]" in plan_of(units)
 
 
+def test_one_row_group_is_unpivoted_by_many_tasks_to_the_same_rows(spark):
+    raw = Extract(spark, data_dir("sf0.1")).raw(feeds.SALES)
+    assert leaves_cores_idle(raw) and not leaves_cores_idle(spread_evenly(raw))
+
+    divided = conform_stored_sales(raw)
+    measures = [name for read in sales_columns_read(divided) for name in read if "month" in name]
+    assert sorted(measures) == sorted(feeds.MONTH_COLUMN_TYPES)
+    checksum = ["count(*)", "sum(hash(*))"]
+    assert divided.selectExpr(*checksum).first() == conform_sales(raw).selectExpr(*checksum).first()
+
+
 def test_gold_reads_trx_once_and_stays_in_the_jvm(extract):
     for result, measures in zip(gold_results(extract), (3, 3, 3, 3, 2)):
         assert [len(columns) for columns in sales_columns_read(result)] == [2 + 12 * measures]
