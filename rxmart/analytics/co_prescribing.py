@@ -28,7 +28,7 @@ def written_brands(
 
 
 def brand_co_prescribing(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each pair of brands with common writers, and its ``lift``: their number relative to chance."""
+    """Each pair of brands with common writers. ``lift`` is their number relative to chance."""
     everyone = Observation()
     writers = written_brands(sales, products).select("brands")
     writers = stage(writers.observe(everyone, F.count("*").alias("writers")), "writers")

@@ -42,7 +42,9 @@ def sales_mart(
     )
 
 
-def export_sales_mart(mart: DataFrame, output_dir: str, partition_by: Sequence[str] = ()):
+def export_sales_mart(
+    mart: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the mart to its own folder in ``output_dir``, replacing the last, and read it back."""
     folder = f"{output_dir}/{MART_FOLDER}"
     writer = mart.write.option("partitionOverwriteMode", "static")
@@ -66,7 +68,8 @@ def specialty_manufacturer_cube(
         made, specialties, ["specialty", "prod_mnf"], totals, "left", BY_QUARTER
     )
     sums = finest.cube(*_AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(name).alias(name) for name in totals]
+        F.grouping_id().cast("int").alias("rolled_up"),
+        *[F.sum(name).alias(name) for name in totals],
     )
     parts = union_by_name([sums, _writer_counts(made, specialties)], fill_missing=True)
     cube = sum_by(parts, ["rolled_up", *_AXES], [*totals, "writer_count"])

@@ -42,7 +42,7 @@ def geography_rollup(
 def district_ranking(
     sales: DataFrame, addresses: DataFrame, zip_territories: DataFrame, territories: DataFrame
 ) -> DataFrame:
-    """All districts ranked by yearly units, with no sale counted twice in one. Ties share a rank."""
+    """All districts by yearly units, with no sale counted twice in one. Ties share a rank."""
     in_districts = require_not_null(territories, ["district_code"])
     routed = align_territories(zip_totals(sales, addresses, _TOTALS), zip_territories, in_districts)
     once_each = routed.select("district_code", "zip_code", *_TOTALS).distinct()
@@ -53,4 +53,5 @@ def district_ranking(
 
 def top_districts_per_manufacturer(district_sales: DataFrame, n: int = 10) -> DataFrame:
     """Each manufacturer's own first ``n`` rows of ``rxmart.gold.answers.district_sales``."""
-    return top_n_per_group(district_sales, ["prod_mnf"], district_order(), n, "rank_in_manufacturer")
+    order = district_order()
+    return top_n_per_group(district_sales, ["prod_mnf"], order, n, "rank_in_manufacturer")

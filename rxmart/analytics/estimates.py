@@ -43,6 +43,7 @@ def approx_brand_writers(sales: DataFrame, products: DataFrame) -> DataFrame:
             for quarter, total in totals.items()
         ],
     )
+    quarters_of = {name: [name] for name in QUARTERS} | {"YEAR": list(QUARTERS)}
     periods = [
         F.struct(
             F.lit(period).alias("period"),
@@ -51,7 +52,7 @@ def approx_brand_writers(sales: DataFrame, products: DataFrame) -> DataFrame:
                 reduce(F.hll_union, [f"writers_{quarter}" for quarter in quarters])
             ).alias("approx_writers"),
         )
-        for period, quarters in ({name: [name] for name in QUARTERS} | {"YEAR": [*QUARTERS]}).items()
+        for period, quarters in quarters_of.items()
     ]
     return per_brand.select("brand_name", F.inline(F.array(*periods))).where("trx_unit > 0")
 
@@ -89,7 +90,7 @@ def approx_geography_reach(sketches: DataFrame, territories: DataFrame) -> DataF
 def approx_prescriber_quantiles(
     sales: DataFrame, prescribers: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of yearly dollars per prescriber in each specialty, right to 0.1% of the ranks."""
+    """Percentiles of yearly dollars per prescriber in each specialty, within 0.1% in rank."""
     totals = sum_sales(sales, ["prescriber_id"], yearly("trx_dollar"))
     described = lookup(totals.where("trx_dollar is not null"), prescribers, "prescriber_id")
     fractions = [percentile / 100 for percentile in percentiles]

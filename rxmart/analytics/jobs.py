@@ -10,6 +10,7 @@ from rxmart.analytics import (
     districts,
     estimates,
     loyalty,
+    markets,
     prescribers,
     rebalance,
     territories,
@@ -58,12 +59,30 @@ def new_refill_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.new_refill_mix(extract.sales, extract.packs)
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each brand's quarterly change in dollars into volume, price and range effects."""
+    extract = Extract(spark, data_dir)
+    return markets.price_volume_bridge(extract.sales, extract.packs)
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a few manufacturers dominate each market, quarter by quarter."""
+    extract = Extract(spark, data_dir)
+    return markets.market_concentration(extract.sales, extract.packs)
+
+
 def brand_writer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the writers that each brand gains, keeps, regains and loses every month."""
     extract = Extract(spark, data_dir)
     return loyalty.brand_writer_flow(extract.sales, extract.packs)
 
 
+def writer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how many of each month's new writers of a brand go on writing it."""
+    extract = Extract(spark, data_dir)
+    return loyalty.writer_cohort_retention(extract.sales, extract.packs)
+
+
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between leading brands from the first half of the year to the second."""
     extract = Extract(spark, data_dir)
@@ -128,6 +147,14 @@ def territory_target_list(
     )
 
 
+def suggest_zip_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a territory for each ZIP code that has sales but is missing from the ZIP map."""
+    extract = Extract(spark, data_dir)
+    return territories.suggest_zip_territories(
+        extract.sales, extract.addresses, extract.zip_territories
+    )
+
+
 def territory_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the territories that shared ZIP codes tie together."""
     return territories.territory_overlap_groups(Extract(spark, data_dir).zip_territories)
@@ -168,7 +195,7 @@ def approx_brand_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_geography_reach(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Store a sketch per territory, and estimate from those the active prescribers on each level."""
+    """Store a sketch per territory, and estimate each level's active prescribers from those."""
     extract = Extract(spark, data_dir)
     database = database or Database.scratch(spark)
     sketches = estimates.store_territory_reach(

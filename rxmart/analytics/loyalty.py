@@ -21,11 +21,11 @@ _WRITER_KINDS = {
 }
 
 
-def brand_writer_flow(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each brand's new, continuing, returning and lapsed writers, month by month.
+def _writing_months(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Twelve rows for each pattern of months in which a brand is written, with its prescribers.
 
     A prescriber writes a brand in a month if their units of its packs add up to more than zero.
-    Their year is reduced to twelve bits, and only the distinct patterns are expanded to months.
+    Their year is reduced to the bits of ``wrote``, and only distinct patterns are expanded.
     """
     per_writer = sum_sales(
         with_packs(sales, products, ["brand_name"]),
@@ -34,21 +34,41 @@ def brand_writer_flow(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     bits = " + ".join(f"if(unit_{month} > 0, {1 << month}, 0)" for month in MONTHS)
     patterns = row_count(per_writer.withColumn("wrote", F.expr(bits)), ["brand_name", "wrote"])
-    months = patterns.withColumn("month_num", F.explode(F.lit(list(MONTHS)))).selectExpr(
+    months = patterns.withColumn("month_num", F.explode(F.lit(list(MONTHS))))
+    return months.withColumn("now", F.expr("bit_get(wrote, month_num) = 1"))
+
+
+def brand_writer_flow(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each brand's new, continuing, returning and lapsed writers, month by month."""
+    months = _writing_months(sales, products).selectExpr(
         "*",
-        "bit_get(wrote, month_num) = 1 AS now",
         "bit_get(wrote, month_num - 1) = 1 AS last_month",
         "(wrote & (shiftleft(1, month_num) - 1)) > 0 AS earlier",
     )
     return months.groupBy("brand_name", "month_num").agg(
-        *[F.expr(f"sum(if({test}, row_count, 0)) AS {kind}") for kind, test in _WRITER_KINDS.items()]
+        *[F.expr(f"sum(if({sql}, row_count, 0)) AS {kind}") for kind, sql in _WRITER_KINDS.items()]
+    )
+
+
+def writer_cohort_retention(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Of those who first wrote a brand in the same month, how many write it in each later one.
+
+    The cohort of month 1 includes all who started before the year did.
+    """
+    lowest_bit = F.expr("bit_count((wrote & -wrote) - 1)")
+    writers = _writing_months(sales, products).where("wrote > 0")
+    since_start = writers.withColumn("first_month", lowest_bit).where("month_num >= first_month")
+    cohorts = since_start.groupBy("brand_name", "first_month", "month_num").agg(
+        F.sum("row_count").alias("cohort_size"),
+        F.expr("sum(if(now, row_count, 0))").alias("writer_count"),
     )
+    return cohorts.withColumn("retained_pct", unrounded_percent("writer_count", "cohort_size"))
 
 
 def brand_switching(sales: DataFrame, products: DataFrame) -> DataFrame:
     """How many prescribers went from one leading brand to another between the year's halves.
 
-    The leading brand in a market has the prescriber's most units there, above zero; ties go by name.
+    A prescriber's leading brand in a market has their most units, above zero; ties go by name.
     """
     halves = {"from_brand": Total(months=MONTHS[:6]), "to_brand": Total(months=MONTHS[6:])}
     per_brand = sum_sales(

@@ -9,7 +9,7 @@ from rxmart.functions.measures import dollars_to_double, or_zero, row_sum_sql
 from rxmart.functions.periods import QUARTERS
 from rxmart.operators.aggregation import row_count
 from rxmart.operators.components import linked_groups, with_group_totals
-from rxmart.operators.joins import join_skewed, lookup
+from rxmart.operators.joins import join_summary, lookup
 from rxmart.operators.reshape import union_by_name
 from rxmart.scratch import materialize
 from rxmart.silver import rules
@@ -17,7 +17,9 @@ from rxmart.silver.conform import SALES_KEYS
 from rxmart.silver.totals import Total, sum_sales, with_packs, yearly
 
 
-def prescriber_scorecard(sales: DataFrame, prescribers: DataFrame, addresses: DataFrame):
+def prescriber_scorecard(
+    sales: DataFrame, prescribers: DataFrame, addresses: DataFrame
+) -> DataFrame:
     """Quarterly units, yearly dollars and the leading pack of everyone with sales or a profile.
 
     A pack counts as written if its yearly units are above zero; ties for the lead go by its id.
@@ -26,6 +28,7 @@ def prescriber_scorecard(sales: DataFrame, prescribers: DataFrame, addresses: Da
     totals = {**quarters, **yearly("trx_dollar")}
     per_pack = sum_sales(sales, SALES_KEYS, totals)
     unit = F.expr(row_sum_sql(list(quarters)))
+    leading_pack = F.min(F.when(unit > 0, F.struct(-unit, "product_id")))
 
     # Profiles join in as rows of the aggregation. Unlike a full outer join, that leaves the result
     # partitioned by prescriber, ready for the join with addresses.
@@ -34,7 +37,7 @@ def prescriber_scorecard(sales: DataFrame, prescribers: DataFrame, addresses: Da
         F.max("specialty").alias("specialty"),
         *[F.sum(name).alias(name) for name in totals],
         F.count_if(unit > 0).alias("product_count"),
-        F.min(F.when(unit > 0, F.struct(-unit, "product_id")))["product_id"].alias("top_product_id"),
+        leading_pack["product_id"].alias("top_product_id"),
     )
     located = lookup(cards, addresses, "prescriber_id").select(
         "prescriber_id", "specialty", "city", "state", *totals, "product_count", "top_product_id"
@@ -60,7 +63,7 @@ def prescriber_deciles(sales: DataFrame, products: DataFrame) -> DataFrame:
         (F.sum(units).over(market.orderBy(F.desc("trx_unit"))) - units).alias("unit_ahead"),
         F.sum(units).over(market).alias("market_unit"),
     )
-    return join_skewed(writers, levels, level, "inner").selectExpr(
+    return join_summary(writers, levels, level).selectExpr(
         *writers.columns, "unit_ahead", "int(10 - 10 * unit_ahead div market_unit) AS decile"
     )
 

@@ -15,6 +15,8 @@ from rxmart.scratch import materialize
 from rxmart.silver.routes import prescriber_zips, zip_totals
 from rxmart.silver.totals import Total, sum_sales, sum_sales_across_prescribers, with_packs, yearly
 
+_POSTAL_AREA_DIGITS = 3
+
 
 def with_sharers(zip_territories: DataFrame) -> DataFrame:
     """The ZIP map with ``sharers``: the number of territories that each ZIP code lies in."""
@@ -66,7 +68,8 @@ def territory_market_share(
     overall = sum_by(per_zip, ["market_code"], units).select(
         "market_code", share.alias("overall_share_pct")
     )
-    local = sum_by(per_zip.join(zip_territories, "zip_code"), ["territory_code", "market_code"], units)
+    routed = per_zip.join(zip_territories, "zip_code")
+    local = sum_by(routed, ["territory_code", "market_code"], units)
     return local.join(overall, "market_code").select(
         *local.columns, share.alias("share_pct"), "overall_share_pct"
     )
@@ -104,14 +107,34 @@ def territory_target_list(
     return ranked.select("territory_code", "prescriber_id", "rival_unit", "target_rank")
 
 
+def suggest_zip_territories(
+    sales: DataFrame, addresses: DataFrame, zip_territories: DataFrame
+) -> DataFrame:
+    """The ZIP codes whose sales reach no territory, each with the territory it likely belongs to.
+
+    That is the one with the most ZIP codes in the same postal area, which the first three digits
+    name; ties go by code. It is null if the map has nothing in that area.
+    """
+    area = F.substring("zip_code", 1, _POSTAL_AREA_DIGITS)
+    served = zip_territories.withColumn("area", area)
+    presence = row_count(served, ["area", "territory_code"], "nearby_zip_count")
+    order = [F.desc("nearby_zip_count"), "territory_code"]
+    strongest = top_n_per_group(presence, ["area"], order, 1, "rank").drop("rank")
+
+    sold = zip_totals(sales, addresses, yearly("trx_unit"))
+    unmapped = sold.join(zip_territories, "zip_code", "anti").withColumn("area", area)
+    suggested = lookup(unmapped, strongest, "area").drop("area")
+    return suggested.withColumnRenamed("territory_code", "suggested_territory")
+
+
 def territory_overlap_groups(zip_territories: DataFrame) -> DataFrame:
     """Groups of territories that shared ZIP codes tie together, and which so share sales credit."""
     zip_territories = materialize(zip_territories)
-    groups = linked_groups(zip_territories.selectExpr("territory_code AS member", "zip_code AS shared"))
+    memberships = zip_territories.selectExpr("territory_code AS member", "zip_code AS shared")
     shared = with_sharers(zip_territories).groupBy("territory_code").agg(
         F.expr("count_if(sharers > 1)").alias("shared_zip_count")
     )
-    sized = with_group_totals(groups).selectExpr(
+    sized = with_group_totals(linked_groups(memberships)).selectExpr(
         "member AS territory_code", "group_id AS group_code", "group_size"
     )
     return sized.join(shared, "territory_code")

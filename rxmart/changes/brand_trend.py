@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxmart.changes.merge import distinct_values
 from rxmart.changes.restatements import VERSION, clean_restatements
 from rxmart.functions.measures import dollars_to_double, or_zero
-from rxmart.functions.periods import BY_QUARTER, quarter_label
+from rxmart.functions.periods import quarter_label
 from rxmart.gold.answers import TREND_KEYS, TRX, brand_quarter_totals
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import join_skewed, lookup
@@ -78,8 +78,9 @@ class IncrementalBrandTrend:
             exact = f"cast({value} as {dict(delivered.dtypes)[f'was_{measure}']})"
             for name, now in ((measure, exact), (f"{measure}_count", f"int({value} is not null)")):
                 differences.append(f"coalesce({now}, 0) - coalesce(was_{name}, 0) AS {name}")
-        dated = lookup(cells, delivered, CELL_KEYS).withColumn("quarter", quarter_label("month_num"))
-        return dated.selectExpr(*CELL_KEYS, *VERSION, *TREND_KEYS, *differences)
+        dated = cells.withColumn("quarter", quarter_label("month_num"))
+        compared = lookup(dated, delivered, CELL_KEYS)
+        return compared.selectExpr(*CELL_KEYS, *VERSION, *TREND_KEYS, *differences)
 
     def _publish(self) -> None:
         latest = latest_by_key(self.database.read(ADJUSTMENTS_TABLE), CELL_KEYS, VERSION)

@@ -63,7 +63,9 @@ def recommend_brands(
     return writers.mapInArrow(recommend, _RESULT)
 
 
-def _fit(writers: DataFrame, model_cells: int):
+def _fit(
+    writers: DataFrame, model_cells: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Learn the brands by name, the places of the signal brands, their weights, and a baseline.
 
     Signals are the brands that predictions are made from: all of them if ``model_cells`` allows,

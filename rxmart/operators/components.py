@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import join_skewed, lookup
+from rxmart.operators.joins import join_skewed, join_summary, lookup
 from rxmart.operators.skew import rows_per_task
 from rxmart.scratch import materialize, stage
 
@@ -31,7 +31,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     """
     sharing = memberships.where("shared is not null")
     hubs = sharing.groupBy("shared").agg(F.min("member").alias("b"), F.max("member").alias("last"))
-    spokes = join_skewed(sharing, hubs.where("b != last").drop("last"), ["shared"], "inner")
+    spokes = join_summary(sharing, hubs.where("b != last").drop("last"), ["shared"])
     groups = connected_components(spokes.selectExpr("member AS a", "b"))
     members = memberships.select("member").distinct()
     return lookup(members, groups.withColumnRenamed("node", "member"), "member").select(
@@ -45,7 +45,7 @@ def with_group_totals(groups: DataFrame, **totals: Column) -> DataFrame:
     per_group = groups.groupBy("group_id").agg(
         F.count("*").alias("group_size"), *[total.alias(name) for name, total in totals.items()]
     )
-    return join_skewed(groups, per_group, ["group_id"], "inner")
+    return join_summary(groups, per_group, ["group_id"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     leaders = _final_leaders(links, seed=0)
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_skewed(leaders, smallest, ["leader"], "inner").select("node", "component")
+    return join_summary(leaders, smallest, ["leader"]).select("node", "component")
 
 
 def _final_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
 from rxmart.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
+from rxmart.scratch import stage
 
 
 def lookup(df: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -55,6 +56,17 @@ def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the figures that were aggregated from them, in place of a window over their key.
+
+    Spark takes an aggregate to be about as large as its input. Unless that is small, the summary is
+    stored first, so that its true size decides whether the rows need a shuffle.
+    """
+    if not fits_broadcast(summary):
+        summary = stage(summary, "summary")
+    return join_skewed(df, summary, keys, "inner")
+
+
 def _with_salt_count(df: DataFrame, keys: list[str], hot: dict[tuple, int]) -> DataFrame:
     """Add ``_salts``: the number of tasks for a hot key, which may be null, and 1 for the rest."""
     spark = df.sparkSession

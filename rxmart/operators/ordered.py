@@ -59,7 +59,7 @@ def max_before(value: ColumnOrName) -> Running:
 
 
 def min_before(value: ColumnOrName) -> Running:
-    """The least earlier value. For a struct led by the order column, it is the group's first row."""
+    """The least earlier value. For a struct led by the order column, it is the first row."""
     return Running(value, F.min, F.least, looks_back=True)
 
 

@@ -18,7 +18,9 @@ def union_by_name(frames: Iterable[DataFrame], fill_missing: bool = False) -> Da
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str):
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few known rows as a frame that is part of the plan, with no Python task behind it."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -47,15 +47,16 @@ def probable_duplicate_prescribers(prescribers: DataFrame, addresses: DataFrame)
 
 
 def _close_names(people: DataFrame) -> DataFrame:
-    """The equal or neighbouring last names of each block, with the ``pair_count`` of their people."""
+    """Each block's equal or neighbouring last names, with the ``pair_count`` of their people."""
     names = row_count(people, [*_BLOCK, "last_name"], "bearers")
     gaps = names.withColumn("gap", F.explode(F.expr(_GAPS)))
     side_a, side_b = (
         gaps.withColumnsRenamed({name: f"{name}_{side}" for name in ("last_name", "bearers")})
         for side in "ab"
     )
+    # Spark's size estimate overlooks that each name has many gaps, so it must not broadcast them.
     neighbours = (
-        side_a.join(side_b, [*_BLOCK, "gap"])
+        side_a.join(side_b.hint("merge"), [*_BLOCK, "gap"])
         .where("last_name_a < last_name_b and levenshtein(last_name_a, last_name_b, 1) = 1")
         .selectExpr(*_NAME_PAIR, "bearers_a * bearers_b AS pair_count")
     )

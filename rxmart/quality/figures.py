@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import TICKS_PER_DOLLAR, ticks_sql
-from rxmart.operators.joins import join_skewed
+from rxmart.operators.joins import join_summary
 from rxmart.operators.ordered import exact_median
-from rxmart.scratch import stage
 from rxmart.silver.conform import CELL_KEYS, to_monthly
 from rxmart.sources.feeds import QUANTITY_TYPES
 
@@ -43,8 +42,8 @@ def unit_price_outliers(sales: DataFrame, factor: float = 5.0) -> DataFrame:
     priced = sold.selectExpr(
         *CELL_KEYS, "t_rx_unit", "t_rx_dollar", "t_rx_dollar / t_rx_unit AS unit_price"
     )
-    medians = stage(exact_median(priced, ["product_id"], "unit_price", "median_price"), "medians")
+    medians = exact_median(priced, ["product_id"], "unit_price", "median_price")
     price, median = F.col("unit_price"), F.col("median_price")
-    compared = join_skewed(priced, medians, ["product_id"], "inner")
+    compared = join_summary(priced, medians, ["product_id"])
     is_outlier = (price > median * factor) | (price < median / factor)
     return compared.where(is_outlier).select(*priced.columns, median)

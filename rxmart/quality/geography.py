@@ -26,9 +26,9 @@ _DEFECTS = {
 def geography_defects(geography: DataFrame, zip_territories: DataFrame) -> DataFrame:
     """One row per node and defect, with the number of the node's rows that have it.
 
-    A node is ``repeated`` if it has several rows. Below the top level, a row may have ``no_parent``,
-    an ``unknown_parent`` or one on the ``wrong_level``. A node that nothing on the level below
-    points at is ``childless`` or, if it is a territory, has ``no_zip``.
+    A node is ``repeated`` if it has several rows. Below the top level, a row may have
+    ``no_parent``, an ``unknown_parent`` or one on the ``wrong_level``. A node that nothing on the
+    level below points at is ``childless`` or, if it is a territory, has ``no_zip``.
     """
     nodes = geography.selectExpr(
         "geo_level", "geo_code", f"{_HEIGHT} AS height", "parent_geo_code AS parent"

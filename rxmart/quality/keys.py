@@ -17,10 +17,11 @@ from rxmart.sources.feeds import MONTH_COLUMN_TYPES
 
 def orphans(link: str, referring: DataFrame, targets: DataFrame, weight: int = 1) -> DataFrame:
     """The values of a one-column frame that another lacks, with ``weight`` times their rows."""
-    values = require_not_null(referring.toDF("key_value"), ["key_value"])
-    unmatched = row_count(values, ["key_value"]).join(targets.toDF("key_value"), "key_value", "anti")
+    key = "key_value"
+    values = row_count(require_not_null(referring.toDF(key), [key]), [key])
+    unmatched = values.join(targets.toDF(key), key, "anti")
     return unmatched.select(
-        F.lit(link).alias("link"), "key_value", (F.col("row_count") * weight).alias("row_count")
+        F.lit(link).alias("link"), key, (F.col("row_count") * weight).alias("row_count")
     )
 
 

@@ -78,8 +78,8 @@ def _units_and_cut(result: DataFrame, contenders: DataFrame) -> DataFrame:
 
 
 def _route_counts(zip_territories: DataFrame, territories: DataFrame) -> DataFrame:
-    routes = zip_territories.join(require_not_null(territories, ["district_code"]), "territory_code")
-    return row_count(routes, ["zip_code"], "routes")
+    in_districts = require_not_null(territories, ["district_code"])
+    return row_count(zip_territories.join(in_districts, "territory_code"), ["zip_code"], "routes")
 
 
 def _explained_units(

@@ -209,7 +209,7 @@ def parent_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zips_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each delivered ZIP code as the number that the ZIP map would hold, or null if it's none."""
+    """Show each delivered ZIP code as a number, as the ZIP map holds it, or else as null."""
     raw = Extract(spark, data_dir).raw(feeds.ADDRESSES)
     return _spellings(raw, "zip_code", lambda value: cast_measure(value, "int", lenient=True))
 

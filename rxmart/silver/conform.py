@@ -23,8 +23,18 @@ from rxmart.sources.feeds import MEASURE_TYPES, MONTH_COLUMN_TYPES, month_column
 SALES_KEYS = ("prescriber_id", "product_id")
 CELL_KEYS = (*SALES_KEYS, "month_num")
 
-# Each measure's column in the monthly table: trx_unit is t_rx_unit, and so on.
-MONTHLY_COLUMNS = {measure: f"{measure[0]}_{measure[1:]}" for measure in MEASURE_TYPES}
+# Each measure's column in the monthly table.
+MONTHLY_COLUMNS = {
+    "nrx_unit": "n_rx_unit",
+    "nrx_vol": "n_rx_vol",
+    "nrx_dollar": "n_rx_dollar",
+    "rrx_unit": "r_rx_unit",
+    "rrx_vol": "r_rx_vol",
+    "rrx_dollar": "r_rx_dollar",
+    "trx_unit": "t_rx_unit",
+    "trx_vol": "t_rx_vol",
+    "trx_dollar": "t_rx_dollar",
+}
 
 
 def conform_geography(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ def prescriber_zips(addresses: DataFrame) -> DataFrame:
     return addresses.select("prescriber_id", "zip_code")
 
 
-def align_territories(df: DataFrame, zip_territories: DataFrame, territories: DataFrame):
+def align_territories(
+    df: DataFrame, zip_territories: DataFrame, territories: DataFrame
+) -> DataFrame:
     """Repeat each row of ``df`` once per route of its ``zip_code``, adding the route's hierarchy.
 
     A ZIP code in two territories has two routes, even into the same district, and so has one whose

@@ -35,7 +35,7 @@ class Rules:
     """How one feed is cleaned.
 
     ``columns`` maps each clean column to its cleaning function and raw column. ``required`` and
-    ``allowed`` judge raw values, and are keyed by the reason given for a row that fails them.
+    ``allowed`` test raw values, and are keyed by the reason given for a row that fails them.
     ``key`` names the clean columns that are made unique.
     """
 

@@ -50,9 +50,12 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
+        location = location and filesystem.absolute(spark, location)
         place = f"LOCATION {quote_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} {place}")
         self.location = spark.catalog.getDatabase(quote_name(name)).locationUri
+        if location and location != filesystem.absolute(spark, self.location):
+            raise ValueError(f"the database {name} lies in {self.location}, not in {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:

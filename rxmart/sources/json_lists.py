@@ -35,8 +35,7 @@ def cut_json_lists(lines: DataFrame) -> DataFrame:
         (F.max(is_cut) == 1).alias("follows_cut"),
         F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"),
     )
+    parts = "if(follows_cut, '[', ''), lines.line_text, if(has_filler, '{}]', '')"
     return pieces.selectExpr(
-        "file_name",
-        "cuts_to_come > 0 AS has_filler",
-        r"concat_ws('\n', if(follows_cut, '[', ''), lines.line_text, if(has_filler, '{}]', '')) text",
+        "file_name", "cuts_to_come > 0 AS has_filler", rf"concat_ws('\n', {parts}) AS text"
     )

@@ -7,7 +7,7 @@ unnoticed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.operators.joins import join_skewed
@@ -32,7 +32,7 @@ _STRICT_JSON = {
 
 
 def scan_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read JSON of any shape, one record per line or one document per file, inferring its schema."""
+    """Read JSON of any shape, a record per line or a document per file, inferring its schema."""
     return spark.read.json(path, multiLine=multiline)
 
 

@@ -24,7 +24,7 @@ _IDS = ("prescriber_id", "product_id")
 
 
 def check_sales_records(lines: DataFrame) -> DataFrame:
-    """Give each record its clean ids, its measures as ``numbers`` and the first ``status`` it earns.
+    """Give each record clean ids, its measures as ``numbers`` and the first ``status`` that fits.
 
     ``missing_column``: its file lacks one of the 110 columns. ``field_count``: it has more or fewer
     fields than the header. ``bad_key``: an id is missing, or the pack is no 64-bit integer.

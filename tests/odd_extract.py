@@ -97,9 +97,8 @@ def odd_rows(seed: int) -> list[tuple[feeds.Dataset, list[tuple]]]:
     dice = _Dice(seed)
 
     def node(_):
-        level, above = dice.choice(
-            [("TERR", "DIST")] * 5 + [("DIST", "REGN")] * 2 + [("REGN", "NATION"), ("NATION", "DIST")]
-        )
+        tiers = [("TERR", "DIST")] * 5 + [("DIST", "REGN")] * 2
+        level, above = dice.pick(*tiers, ("REGN", "NATION"), ("NATION", "DIST"))
         parent = dice.pick(*[dice.untidy(dice.geo_code(above))] * 8, "-", " - ", dice.geo_code("T"))
         spelled = dice.pick(*[level] * 12, level.lower(), f" {level}", "AREA", None)
         return dice.untidy(dice.geo_code(level)), spelled, dice.text("North", "South"), parent

@@ -38,7 +38,8 @@ def test_writers_are_estimated_well_beyond_the_size_of_a_sketch(spark):
         "1 AS t_rx_unit",
     )
     products = frame(spark, "prd_pack_id string, brand_name string", ("1", "A"))
-    writers = dict(ordered_rows(approx_brand_writers(monthly, products), "period", "approx_writers"))
+    estimates = approx_brand_writers(monthly, products)
+    writers = dict(ordered_rows(estimates, "period", "approx_writers"))
     assert writers == pytest.approx(dict.fromkeys(["Q1", "Q2", "YEAR"], 300_000), rel=0.05)
 
 

@@ -46,7 +46,7 @@ def test_addresses_merge_to_the_same_table_in_any_batches(spark, database, odd_d
 
 def test_address_history_by_hand(spark):
     def change(number, street, month, zip_code="1"):
-        return (number, "p1", street, None, None, None, zip_code, street is None, utc(month), utc(12))
+        return (number, "p1", street, None, None, None, zip_code, not street, utc(month), utc(12))
 
     start = conform_addresses(raw(spark, feeds.ADDRESSES, ("P1", "Elm", None, None, None, "00001")))
     changes = [
@@ -77,7 +77,8 @@ def test_a_restatement_replaces_its_cell_and_rewrites_only_its_month(spark, data
         table.merge(raw(spark, feeds.RESTATEMENTS, *batch))
 
     rows = table.read().select("product_id", "month_num", "t_rx_unit", "restatement_id")
-    assert_rows(rows.where("month_num < 3"), ("1", 1, 9, 1), ("2", 1, 4, 3), *[("1", 2, 6, None)] * 2)
+    untouched = [("1", 2, 6, None)] * 2
+    assert_rows(rows.where("month_num < 3"), ("1", 1, 9, 1), ("2", 1, 4, 3), *untouched)
     replaced = files - set(database.read(RESTATED_TABLE).inputFiles())
     assert {Path(file).parent.name for file in replaced} == {"month_num=1"}
 

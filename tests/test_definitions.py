@@ -5,7 +5,6 @@ import pytest
 from rxmart.catalogue import all_jobs
 from rxmart.definitions import definition_files, definition_sql
 from rxmart.scratch import stage
-from rxmart.silver.conform import to_monthly
 from rxmart.silver.extract import Extract
 from tests.support import AS_IF_LARGE, assert_same_table, data_dir, run_jobs, run_sql, settings
 
@@ -27,10 +26,11 @@ def outcomes(request, spark, odd_dir, empty_dir):
     case = request.param
     folder = {"ordinary": data_dir("sf0.01"), "empty": empty_dir}.get(case, odd_dir)
     tests = [test for test in request.session.items if test.module is request.module]
-    selected = {name: JOBS[name] for name in sorted({test.callspec.params["name"] for test in tests})}
+    names = {test.callspec.params["name"] for test in tests}
+    selected = {name: job for name, job in JOBS.items() if name in names}
     with pytest.MonkeyPatch.context() as patch:
         if case == "monthly":
-            patch.setattr(Extract, "sales", stage(to_monthly(Extract(spark, folder).sales), "sales"))
+            patch.setattr(Extract, "sales", stage(Extract(spark, folder).monthly_sales, "sales"))
         with settings(spark, AS_IF_LARGE if case == "awkward" else {}):
             return folder, run_jobs(spark, selected, folder)
 

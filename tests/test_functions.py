@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -66,8 +67,10 @@ def test_percentages_are_rounded_from_doubles(spark):
 
 def test_ticks_equal_decimal_rounding(spark):
     dice = random.Random(0)
-    amounts = [dice.randint(-(10**digits), 10**digits) / 10**places
-               for digits in range(1, 12) for places in range(1, 8) for _ in range(30)]
+    amounts = [
+        dice.randint(-(10**digits), 10**digits) / 10**places
+        for digits, places, _ in product(range(1, 12), range(1, 8), range(30))
+    ]
     tick = Decimal("0.0001")
     expected = {x: int(Decimal(repr(x)).quantize(tick, ROUND_HALF_UP) / tick) for x in amounts}
     check(spark, lambda value: F.expr(ticks_sql(value)), "double", expected)

@@ -49,7 +49,7 @@ def test_manifest_lists_names_as_they_are(database, tmp_path):
     assert_rows(manifest, (path, "a b+c%20é.bin", 3), (path, "z", 1))
 
 
-def test_address_files_are_read_each_by_its_own_header(database, tmp_path, split_files, either_path):
+def test_each_address_file_is_read_by_its_header(database, tmp_path, split_files, either_path):
     header = "ZIP CODE| person code\t|remark|Address 2"
     first = [*[""] * 70, "  ", header, "007| p1 |x|a\\b", header, header, "\t", "1|p2|||surplus"]
     first += ['|"p|3"|"a\\"|b"|"say \\"hi\\" \\\\ \\n"', '""|p4|6" pipe|  ', "1|p2|||surplus"]
@@ -98,7 +98,8 @@ def test_sales_records_are_accepted_or_quarantined(database, tmp_path):
 
     def line(prescriber="p", pack="1", **cells):
         cells = {f"month_{name[1:]}": value for name, value in cells.items()}
-        return "|".join({"psbr_id": prescriber, "prod_id": pack, **cells}.get(c, "") for c in columns)
+        cells |= {"psbr_id": prescriber, "prod_id": pack}
+        return "|".join(cells.get(column, "") for column in columns)
 
     good = [
         line(" p1 ", " +007 ", m1_trx_unit="2.9", m2_trx_unit="-1.9", m3_trx_dollar=" 1.5e1 "),

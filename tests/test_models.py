@@ -130,7 +130,8 @@ def test_recommendations_foresee_adoptions(spark, folder, monthly, model_cells):
         units = rows.groupby(["prescriber_id", "brand_name"]).t_rx_unit.sum()
         return set(units[units > 0].index)
 
-    before, after = written(monthly[monthly.month_num <= 9]), written(monthly[monthly.month_num > 9])
+    before = written(monthly[monthly.month_num <= 9])
+    after = written(monthly[monthly.month_num > 9])
     brands = {brand for _, brand in before}
     candidates = len(brands) - pd.Series([writer for writer, _ in before]).value_counts()
     adoptions = {pair for pair in after - before if pair[0] in candidates and pair[1] in brands}

@@ -173,7 +173,9 @@ def test_cooccurrence_counts_equal_listing_all_pairs(spark, tile):
     dice = random.Random(3)
     items = ["", "Z", "a", "é", "я", *"bcdefg"]
     baskets = [dice.sample(items, dice.randrange(5)) for _ in range(90)] + [items]
-    pairs = Counter(p for basket in baskets for p in combinations_with_replacement(sorted(basket), 2))
+    pairs = Counter()
+    for basket in baskets:
+        pairs.update(combinations_with_replacement(sorted(basket), 2))
     df = frame(spark, "items array<string>", *zip(baskets)).repartition(2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         counts = cooccurrence_counts(df, "items", tile, baskets_per_block=20)

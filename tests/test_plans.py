@@ -62,11 +62,12 @@ def test_one_row_group_is_unpivoted_by_many_tasks_to_the_same_rows(spark):
 def test_gold_reads_trx_once_and_stays_in_the_jvm(extract):
     for result, measures in zip(gold_results(extract), (3, 3, 3, 3, 2)):
         assert [len(columns) for columns in sales_columns_read(result)] == [2 + 12 * measures]
-        assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan_of(result))
+        plan = plan_of(result)
+        assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
 def test_generated_code_stays_small_enough_to_be_compiled(spark, capsys):
-    """The JVM only interprets methods of over 8,000 bytes, which makes a scan seven times slower."""
+    """The JVM only interprets methods of over 8,000 bytes, which is seven times slower."""
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for result in gold_results(Extract(spark, data_dir("sf0.001"))):
             result.explain("codegen")

@@ -21,7 +21,8 @@ def test_the_quarantine_holds_exactly_the_rows_that_cleaning_drops(spark, databa
         feed = feed_rules.feed
         delivered = Extract(spark, odd_dir).raw(feed)
         remaining = Counter(ordered_rows(delivered))
-        remaining.subtract(tuple(json.loads(row).values()) for t, row in quarantine if t == feed.name)
+        dropped = [json.loads(row) for source, row in quarantine if source == feed.name]
+        remaining.subtract(tuple(row.values()) for row in dropped)
         assert min(remaining.values()) >= 0
 
         clean = feed_rules.conformed if feed_rules.key else feed_rules.cleaned
@@ -40,7 +41,7 @@ def test_the_reconciliation_balances(spark, odd_dir):
 def test_versions_differ_by_where_their_nulls_are(spark):
     months = [{1: 5}, {1: 5}, {1: 5}, {2: 5}, {1: 5, 2: 0}]
     rows = [sales_row("p", 1, units) for units in months] + [sales_row("p", 2)]
-    rows += [sales_row(name, 3, month_1_nrx_dollar=zero) for name, zero in (("q", 0.0), ("Q ", -0.0))]
+    rows += [sales_row("q", 3, month_1_nrx_dollar=0.0), sales_row("Q ", 3, month_1_nrx_dollar=-0.0)]
     repeats = repeated_sales_keys(raw(spark, feeds.SALES, *rows))
     assert_rows(repeats, ("P", "1", 5, 3, 25, 10), ("Q", "3", 2, 1, 0, 0))
 
@@ -68,9 +69,11 @@ def test_last_names_match_within_one_edit_of_any_kind(spark, either_path):
     people = {f"P{number}": name for number, name in enumerate(names)}
     profiles = [(key, "Ann", name) for key, name in people.items()]
     profiles += [("other", "Anne", "Lee"), ("blank", "Ann", ""), ("homeless", "Ann", "Lee")]
+    addresses = [(key, "1") for key, _, _ in profiles[:-1]]
     pairs = probable_duplicate_prescribers(
         frame(spark, "prescriber_id string, first_name string, last_name string", *profiles),
-        frame(spark, "prescriber_id string, zip_code string", *[(p[0], "1") for p in profiles[:-1]]),
+        frame(spark, "prescriber_id string, zip_code string", *addresses),
     )
-    expected = [(a, b, "1", edits(people[a], people[b])) for a, b in combinations(sorted(people), 2)]
+    all_pairs = combinations(sorted(people), 2)
+    expected = [(a, b, "1", edits(people[a], people[b])) for a, b in all_pairs]
     assert_rows(pairs, *[pair for pair in expected if pair[-1] <= 1])

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart import cli
+from rxmart.operators.projection import MissingColumnsError
 from rxmart.plans.refresh import LAYERS, load_bronze, refresh, written_in_run
 from rxmart.plans.summary import refresh_summary
-from rxmart.operators.projection import MissingColumnsError
 from rxmart.reports import previews, stakeholder
 from rxmart.sources.database import Database, UnfinishedTableError
 from rxmart.sources.delimited import MissingFeedError
@@ -130,7 +130,7 @@ def test_saved_reports_are_in_order_and_replace_only_themselves(refreshed, tmp_p
         assert pq.read_table(edition.folder(str(tmp_path))).to_pylist() == expected.to_pylist()
 
 
-def test_inferred_types_give_the_same_tables_and_a_rerun_never_appends(refreshed, database, tmp_path):
+def test_a_rerun_with_inferred_types_gives_the_same_tables(refreshed, database, tmp_path):
     landing_dir = worked_example.land(tmp_path)
     load_bronze(landing_dir, database)
     cli.main(["refresh", landing_dir, "--database", database.name, "--infer-types"])
@@ -167,7 +167,8 @@ def test_restart_and_redelivery_rebuild_only_what_is_stale(spark, refreshed, tmp
         refresh(landing_dir, failing, only_stale=True)
     assert refresh(landing_dir, database, only_stale=True) == AFTER_SALES
     assert written_in_run(database, "bs_sales") == 3
-    assert_rows(database.read("g_market_share").select("product_id", "market_share_pct"), ("1", 100))
+    shares = database.read("g_market_share").select("product_id", "market_share_pct")
+    assert_rows(shares, ("1", 100))
 
 
 def test_a_missing_feed_or_column_stops_the_refresh_before_any_write(spark, database, tmp_path):

@@ -14,7 +14,8 @@ def test_a_table_is_replaced_whole_whatever_the_overwrite_mode(spark, database):
     schema = "value int, part int"
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         database.store(frame(spark, schema, (1, 1), (2, 2)), "t", partition_by=["part"])
-        assert_rows(database.store(frame(spark, schema, (3, 1)), "t", partition_by=["part"]), (3, 1))
+        database.store(frame(spark, schema, (3, 1)), "t", partition_by=["part"])
+    assert_rows(database.read("t"), (3, 1))
     assert_rows(database.store(frame(spark, "other string", ("x",)), "t"), ("x",))
 
 
@@ -42,6 +43,15 @@ def test_tables_are_found_again_by_their_folder(spark, database):
     assert later.finished("t").notes == {"shards": 3}
 
 
+def test_a_database_stays_where_it_was_made(spark, tmp_path):
+    folder = tmp_path / "it's 100% é"
+    Database(spark, "placed", f"{folder}/").store(spark.range(1), "t")
+    assert (folder / "t" / RECEIPT_FILE).exists()
+    assert_rows(Database(spark, "placed").read("t"), (0,))
+    with pytest.raises(ValueError, match="lies in"):
+        Database(spark, "placed", str(tmp_path))
+
+
 def test_a_torn_receipt_is_no_receipt(spark, database):
     database.store(spark.range(2), "t")
     filesystem.write_text(spark, f"{database.folder('t')}/{RECEIPT_FILE}", '{"columns": {"id"')

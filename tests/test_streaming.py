@@ -74,7 +74,8 @@ def test_top_prescribers_stay_current(spark, stream, database, odd_dir):
     extract = Extract(spark, odd_dir)
     arguments = (extract.prescribers, extract.addresses, database)
     stream(feeds.SALES, halves(odd_dir, feeds.SALES), sales.start_top_prescribers, *arguments)
-    assert_defined_by(database.read(sales.TOP_PRESCRIBERS_TABLE), "top_prescribers_by_city", odd_dir)
+    ranking = database.read(sales.TOP_PRESCRIBERS_TABLE)
+    assert_defined_by(ranking, "top_prescribers_by_city", odd_dir)
 
 
 def test_a_late_change_does_not_undo_a_delete(spark, stream, database, tmp_path):
