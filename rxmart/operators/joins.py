@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
-from rxmart.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
+from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket
 from rxmart.scratch import stage
 
 
@@ -32,8 +31,8 @@ def lookup_required(df: DataFrame, dim: DataFrame, key: str, required: str) -> D
 def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that are not yet aggregated, of which one key may hold any share, to a dimension.
 
-    A dimension within the broadcast limit is broadcast. Otherwise the rows of each hot key are
-    salted over as many tasks as they need, and only those keys' dimension rows are repeated.
+    A dimension within the broadcast limit is broadcast. Otherwise the rows in a hot key's bucket
+    are salted over as many tasks as they need, and only that bucket's dimension rows are repeated.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Looking for hot keys reads the
     key columns of ``df`` once more, so ``df`` should be a scan or be materialized.
     """
@@ -42,18 +41,24 @@ def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "
     keys = list(keys)
     if fits_broadcast(dim):
         return df.join(F.broadcast(dim), keys, how)
-    hot = hot_keys(df, keys)
+    hot = hot_buckets(df, keys)
     if not hot:
         return df.join(dim, keys, how)
+    if df.select(*keys).dtypes != dim.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides to be hashed alike")
+
+    # There are at most KEY_BUCKETS rows in ``pieces``.
+    pieces = F.broadcast(literal_frame(df.sparkSession, hot.items(), "_bucket long, _pieces int"))
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = lookup(rows.withColumn("_bucket", key_bucket(keys)), pieces, "_bucket")
+        return sized.withColumn("_salt", salt).drop("_bucket", "_pieces")
 
     # The salt is the input partition, because copies of a row have nothing else to tell them apart.
-    salted = _with_salt_count(df, keys, hot).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), F.col("_salts"))
-    )
-    repeated = _with_salt_count(dim, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    in_one_piece = salted(df, F.pmod(F.spark_partition_id(), count))
+    in_every_piece = salted(dim, F.explode(F.sequence(F.lit(0), count - 1)))
+    return in_one_piece.join(in_every_piece, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,16 +70,3 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Data
     if not fits_broadcast(summary):
         summary = stage(summary, "summary")
     return join_skewed(df, summary, keys, "inner")
-
-
-def _with_salt_count(df: DataFrame, keys: list[str], hot: dict[tuple, int]) -> DataFrame:
-    """Add ``_salts``: the number of tasks for a hot key, which may be null, and 1 for the rest."""
-    spark = df.sparkSession
-    most = shuffle_partitions(spark)
-    fields = [StructField(f"_hot_{key}", df.schema[key].dataType) for key in keys]
-    schema = StructType([*fields, StructField("_salts", IntegerType())])
-    counts = literal_frame(spark, [(*key, min(tasks, most)) for key, tasks in hot.items()], schema)
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    # ``counts`` has at most MAX_HOT_KEYS rows.
-    joined = df.join(F.broadcast(counts), same_key, "left")
-    return joined.drop(*[field.name for field in fields]).fillna(1, ["_salts"])

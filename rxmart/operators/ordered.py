@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxmart.functions.measures import or_zero
 from rxmart.functions.text import ColumnOrName
 from rxmart.operators.aggregation import row_count
-from rxmart.operators.skew import hot_keys
+from rxmart.operators.skew import hot_buckets
 from rxmart.scratch import materialize
 
 
@@ -81,7 +81,7 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
         """Compute ``df``, and slice it if one of its groups is too large for a task."""
         rows = materialize(df.withColumn("_slice", F.lit(0)))
-        is_sliced = bool(hot_keys(rows, keys))
+        is_sliced = bool(hot_buckets(rows, keys))
         if is_sliced:
             # The range bounds differ from one run to the next, so the slices are stored.
             ranges = rows.repartitionByRange(*keys, order)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.rxmart.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
-# A key beyond this many holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Keys are counted in this many hash buckets, which bounds what the count shuffles and collects.
+KEY_BUCKETS = 1 << 16
 
-# Key sizes are estimated at a rate that sees a key on the threshold about this many times.
-_SIGHTINGS_AT_THRESHOLD = 200
+# A hot bucket is cut finer than one piece per partition, since several pieces may hash to the same.
+_PIECES_PER_PARTITION = 4
 
 _WORTH_SPREADING_BYTES = 4 << 20
 _FULL_TASK_BYTES = 128 << 20
@@ -68,15 +69,20 @@ def spread_evenly(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, F.monotonically_increasing_id())
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
-    """Find the keys with too many rows for one task, and the number of tasks that each needs.
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The bucket of a row's key."""
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(KEY_BUCKETS))
 
-    The figures are estimates. They steer how work is divided and never change a result.
+
+def hot_buckets(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Find the buckets of the keys with too many rows for one task, and how many pieces each needs.
+
+    In a table so large that every bucket has that many rows, only those with twice the usual number
+    are hot. The figures steer how work is divided, and never change a result.
     """
-    limit = rows_per_task(df.sparkSession)
-    rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / limit)
-    sizes = df.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(
-        F.ceil(F.count("*") / (rate * limit)).alias("_tasks")
-    )
-    largest = sizes.where("_tasks > 1").orderBy(F.desc("_tasks")).take(MAX_HOT_KEYS)
-    return {tuple(row[:-1]): row[-1] for row in largest}
+    spark = df.sparkSession
+    counts = df.groupBy(key_bucket(keys)).count()
+    large = dict(counts.where(F.col("count") > rows_per_task(spark)).collect())
+    most_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), KEY_BUCKETS // 2)
+    piece = max(rows_per_task(spark), sum(large.values()) / most_pieces)
+    return {bucket: math.ceil(rows / piece) for bucket, rows in large.items() if rows > piece}

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ class Database:
         location = location and filesystem.absolute(spark, location)
         place = f"LOCATION {quote_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} {place}")
-        self.location = spark.catalog.getDatabase(quote_name(name)).locationUri
+        self.location = unquote(spark.catalog.getDatabase(quote_name(name)).locationUri)
         if location and location != filesystem.absolute(spark, self.location):
             raise ValueError(f"the database {name} lies in {self.location}, not in {location}")
 

@@ -29,7 +29,7 @@ from rxmart.operators.ordered import (
 from rxmart.operators.profile import profile_table
 from rxmart.operators.projection import MissingColumnsError, require_columns
 from rxmart.operators.ranking import top_n_per_group
-from rxmart.operators.skew import fits_broadcast, hot_keys
+from rxmart.operators.skew import ROWS_PER_TASK_SETTING, fits_broadcast, hot_buckets
 from tests.support import assert_rows, frame, ordered_rows, plan_of, settings
 
 
@@ -85,12 +85,19 @@ def test_salted_join_equals_the_plain_join(spark, as_if_large, how):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
-    assert hot_keys(skewed_facts(spark), ["key"]) == {(0,): 15, (None,): 15}
+    assert list(hot_buckets(skewed_facts(spark), ["key"]).values()) == [15, 15]
     joined = join_skewed(skewed_facts(spark), spark.range(900).toDF("key"), ["key"])
     shares = Counter(ordered_rows(joined, "key", F.spark_partition_id()))
     assert max(shares.values()) <= 300 / 2
 
 
+def test_size_alone_makes_no_key_hot(spark):
+    rows = spark.range(9_000_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS skewed")
+    with settings(spark, {ROWS_PER_TASK_SETTING: 20}):
+        assert hot_buckets(rows, ["id"]) == {}
+        assert list(hot_buckets(rows, ["skewed"]).values()) == [11]
+
+
 def test_the_broadcast_limit_is_the_sessions(spark):
     assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(10**9))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):

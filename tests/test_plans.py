@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rxmart.analytics import dashboards, prescribers
+from rxmart.analytics import dashboards, loyalty, prescribers
 from rxmart.gold import answers
 from rxmart.operators.skew import leaves_cores_idle, spread_evenly
 from rxmart.silver.conform import conform_sales, conform_stored_sales
@@ -66,6 +66,13 @@ def test_gold_reads_trx_once_and_stays_in_the_jvm(extract):
         assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_salting_leaves_column_pruning_intact(spark, as_if_large):
+    extract = Extract(spark, data_dir("sf0.001"))
+    flow = loyalty.brand_writer_flow(extract.sales, extract.packs)
+    assert "_salt" in plan_of(flow)
+    assert [len(columns) for columns in sales_columns_read(flow)] == [2 + 12]
+
+
 def test_generated_code_stays_small_enough_to_be_compiled(spark, capsys):
     """The JVM only interprets methods of over 8,000 bytes, which is seven times slower."""
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
