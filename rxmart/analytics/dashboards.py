@@ -13,7 +13,7 @@ from rxmart.gold.answers import TRX
 from rxmart.operators.aggregation import sum_by
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.reshape import union_by_name
-from rxmart.silver.conform import CELL_KEYS, is_monthly, to_monthly
+from rxmart.silver.conform import CELL_KEYS, SALES_KEYS, is_monthly, to_monthly
 from rxmart.silver.totals import PositiveTotal, sum_sales_across_prescribers, with_packs, yearly
 
 MART_FOLDER = "sales_mart"
@@ -34,7 +34,8 @@ def sales_mart(
     people = prescribers.select("prescriber_id", "specialty").join(
         addresses.select("prescriber_id", *_PLACE), "prescriber_id", "full"
     )
-    described = with_packs(join_skewed(sales, people, ["prescriber_id"]), products, optional=_PACK)
+    located = join_skewed(sales, people, ["prescriber_id"], salt_by=SALES_KEYS)
+    described = with_packs(located, products, optional=_PACK)
     attributes = ["specialty", *_PLACE, *_PACK]
     quarter = quarter_label("month_num").alias("quarter")
     return to_monthly(described, TRX, carry=attributes).select(

@@ -68,7 +68,8 @@ class IncrementalBrandTrend:
 
     def _adjustments(self, cells: DataFrame, months: list[int]) -> DataFrame:
         """The restated minus the delivered figures. Only the restated months of sales are read."""
-        of_pairs = join_skewed(self.sales, cells.select(*SALES_KEYS), SALES_KEYS, "left_semi")
+        pairs = cells.select(*SALES_KEYS)
+        of_pairs = join_skewed(self.sales, pairs, SALES_KEYS, "left_semi", salt_by=SALES_KEYS)
         was = {f"was_{name}": total for name, total in _FIGURES.items()}
         delivered = sum_sales(to_monthly(of_pairs, TRX, months=months), CELL_KEYS, was)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.measures import percent_of
 from rxmart.functions.text import quote_name
+from rxmart.operators.skew import most_pieces, row_salt
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) -> DataFrame:
@@ -87,10 +88,10 @@ def mark_first_per_key(
 ) -> DataFrame:
     """Keep all rows, and add a flag that is true for exactly one per key: the first by ``order``.
 
-    A key's rows first compete within their input partition, and only those winners meet, so a key
-    with very many rows is never gathered in one task.
+    A key's rows first compete in salted heats, and only the winners of those meet, so a key with
+    very many rows is never gathered in one task.
     """
     leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
-    heats = df.withColumn("_heat", F.spark_partition_id())
+    heats = df.withColumn("_heat", row_salt(order, most_pieces(df.sparkSession)))
     final = heats.withColumn("_heat", F.when(~leads, F.col("_heat")))
     return final.withColumn(name, F.col("_heat").isNull() & leads).drop("_heat")

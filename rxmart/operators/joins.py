@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
-from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket
+from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket, row_salt
 from rxmart.scratch import stage
 
 
@@ -28,11 +28,19 @@ def lookup_required(df: DataFrame, dim: DataFrame, key: str, required: str) -> D
     return df.join(require_not_null(dim, [required]), key)
 
 
-def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_skewed(
+    df: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Join rows that are not yet aggregated, of which one key may hold any share, to a dimension.
 
     A dimension within the broadcast limit is broadcast. Otherwise the rows in a hot key's bucket
     are salted over as many tasks as they need, and only that bucket's dimension rows are repeated.
+    The salt comes from all columns, or from ``salt_by``, which lets Spark leave the others unread.
+
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Looking for hot keys reads the
     key columns of ``df`` once more, so ``df`` should be a scan or be materialized.
     """
@@ -49,15 +57,15 @@ def join_skewed(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "
 
     # There are at most KEY_BUCKETS rows in ``pieces``.
     pieces = F.broadcast(literal_frame(df.sparkSession, hot.items(), "_bucket long, _pieces int"))
-    count = F.coalesce("_pieces", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         sized = lookup(rows.withColumn("_bucket", key_bucket(keys)), pieces, "_bucket")
         return sized.withColumn("_salt", salt).drop("_bucket", "_pieces")
 
-    # The salt is the input partition, because copies of a row have nothing else to tell them apart.
-    in_one_piece = salted(df, F.pmod(F.spark_partition_id(), count))
-    in_every_piece = salted(dim, F.explode(F.sequence(F.lit(0), count - 1)))
+    is_cold = F.col("_pieces").isNull()
+    own_piece = F.when(is_cold, 0).otherwise(row_salt(salt_by or df.columns, F.col("_pieces")))
+    in_one_piece = salted(df, own_piece)
+    in_every_piece = salted(dim, F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
     return in_one_piece.join(in_every_piece, [*keys, "_salt"], how).drop("_salt")
 
 

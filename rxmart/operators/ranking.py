@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions.text import ColumnOrName
-from rxmart.operators.skew import shuffle_partitions
+from rxmart.operators.skew import most_pieces, row_salt
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -33,11 +33,12 @@ def top_n_per_group(
     in salted parts to the same effect. ``order`` should leave no ties.
     """
 
-    def first_n(rows: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:
+    def first_n(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= n)
 
     spark = df.sparkSession
     if n > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
-        df = first_n(df, [*keys, F.pmod(F.hash(*df.columns), F.lit(shuffle_partitions(spark)))])
+        salted = df.withColumn("_salt", row_salt(df.columns, most_pieces(spark)))
+        df = first_n(salted, [*keys, "_salt"]).drop("_salt")
     return first_n(df, keys)

@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.functions.text import quote_name
+
 ROWS_PER_TASK_SETTING = "spark.rxmart.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 # Keys are counted in this many hash buckets, which bounds what the count shuffles and collects.
 KEY_BUCKETS = 1 << 16
 
-# A hot bucket is cut finer than one piece per partition, since several pieces may hash to the same.
-_PIECES_PER_PARTITION = 4
-
 _WORTH_SPREADING_BYTES = 4 << 20
 _FULL_TASK_BYTES = 128 << 20
 _UNEVEN_FACTOR = 2
@@ -32,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """How finely a hot key is cut at most: finer than the partitions, since pieces may collide."""
+    return 4 * shuffle_partitions(spark)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -69,6 +73,15 @@ def spread_evenly(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, F.monotonically_increasing_id())
 
 
+def row_salt(columns: Sequence[str], pieces: Column | int) -> Column:
+    """A row's piece, from 0, by some of its values and its input partition.
+
+    The partition is all that tells copies of a row apart. Nothing depends on chance or row order,
+    so a task that is run again after an executor's loss sends every row to the same place.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *map(quote_name, columns)), F.lit(pieces))
+
+
 def key_bucket(keys: Sequence[str]) -> Column:
     """The bucket of a row's key."""
     return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(KEY_BUCKETS))
@@ -83,6 +96,6 @@ def hot_buckets(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     spark = df.sparkSession
     counts = df.groupBy(key_bucket(keys)).count()
     large = dict(counts.where(F.col("count") > rows_per_task(spark)).collect())
-    most_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), KEY_BUCKETS // 2)
-    piece = max(rows_per_task(spark), sum(large.values()) / most_pieces)
+    even_share = sum(large.values()) / min(most_pieces(spark), KEY_BUCKETS // 2)
+    piece = max(rows_per_task(spark), even_share)
     return {bucket: math.ceil(rows / piece) for bucket, rows in large.items() if rows > piece}

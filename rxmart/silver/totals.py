@@ -19,7 +19,7 @@ from rxmart.operators.aggregation import sum_by
 from rxmart.operators.joins import join_skewed
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.skew import fits_broadcast
-from rxmart.silver.conform import MONTHLY_COLUMNS, is_monthly
+from rxmart.silver.conform import MONTHLY_COLUMNS, SALES_KEYS, is_monthly
 from rxmart.sources.feeds import MEASURE_TYPES, month_column
 
 
@@ -131,4 +131,5 @@ def with_packs(
 ) -> DataFrame:
     """Add pack attributes to sales rows, and drop the rows that lack a ``required`` one."""
     attributes = require_not_null(packs(products, *required, *optional), required)
-    return join_skewed(sales, attributes, ["product_id"], "inner" if required else "left")
+    how = "inner" if required else "left"
+    return join_skewed(sales, attributes, ["product_id"], how, salt_by=SALES_KEYS)
