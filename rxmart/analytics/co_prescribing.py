@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.periods import MONTHS
 from rxmart.operators.cooccurrence import cooccurrence_counts
-from rxmart.scratch import stage
+from rxmart.scratch import stage, stage_and_measure
 from rxmart.silver.totals import Total, sum_sales, with_packs
 
 
@@ -29,9 +29,8 @@ def written_brands(
 
 def brand_co_prescribing(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each pair of brands with common writers. ``lift`` is their number relative to chance."""
-    everyone = Observation()
     writers = written_brands(sales, products).select("brands")
-    writers = stage(writers.observe(everyone, F.count("*").alias("writers")), "writers")
+    writers, everyone = stage_and_measure(writers, "writers", F.count("*"))
     counts = stage(cooccurrence_counts(writers, "brands"), "brand-pairs")
 
     own_counts = counts.where("item_a = item_b").drop("item_b")
@@ -41,5 +40,5 @@ def brand_co_prescribing(sales: DataFrame, products: DataFrame) -> DataFrame:
         .join(own_counts.toDF("brand_a", "a_count"), "brand_a")
         .join(own_counts.toDF("brand_b", "b_count"), "brand_b")
     )
-    lift = f"double(both_count) * {everyone.get['writers']} / (double(a_count) * b_count) AS lift"
+    lift = f"double(both_count) * {everyone} / (double(a_count) * b_count) AS lift"
     return pairs.selectExpr("brand_a", "brand_b", "both_count", "a_count", "b_count", lift)

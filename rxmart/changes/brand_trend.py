@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.changes.merge import distinct_values
 from rxmart.changes.restatements import VERSION, clean_restatements
 from rxmart.functions.measures import dollars_to_double, or_zero
 from rxmart.functions.periods import quarter_label
@@ -19,7 +18,7 @@ from rxmart.gold.answers import TREND_KEYS, TRX, brand_quarter_totals
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.reshape import literal_frame, union_by_name
-from rxmart.scratch import materialize
+from rxmart.scratch import stage_and_measure
 from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, SALES_KEYS, to_monthly
 from rxmart.silver.totals import ValueCount, sum_sales, with_packs, yearly
 from rxmart.sources.database import Database
@@ -56,8 +55,8 @@ class IncrementalBrandTrend:
         entries = with_packs(
             clean_restatements(raw_restatements), self.products, ["brand_name"], ["prod_mnf"]
         )
-        cells = materialize(latest_by_key(entries, CELL_KEYS, VERSION))
-        months = distinct_values(cells, "month_num")
+        latest = latest_by_key(entries, CELL_KEYS, VERSION)
+        cells, months = stage_and_measure(latest, "cells", F.collect_set("month_num"))
         if months:
             self.database.append(self._adjustments(cells, months), ADJUSTMENTS_TABLE)
             self._publish()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import join_skewed
 from rxmart.operators.projection import keep_allowed
-from rxmart.scratch import materialize
+from rxmart.scratch import stage_and_measure
 from rxmart.sources.database import Database
 
 
@@ -32,11 +32,6 @@ def merge_latest(
     return untouched.unionByName(latest_by_key(contenders, keys, version))
 
 
-def distinct_values(df: DataFrame, column: str) -> list:
-    """The values of a column that can have only a few, such as a month or a shard number."""
-    return sorted(row[0] for row in df.select(column).distinct().collect())
-
-
 def merge_into(
     database: Database, table: str, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> None:
@@ -46,8 +41,8 @@ def merge_into(
     """
     current = database.read(table)
     (partition,) = database.finished(table).partition_by
-    changes = materialize(latest_by_key(changes, keys, version))
-    touched = distinct_values(changes, partition)
+    latest = latest_by_key(changes, keys, version)
+    changes, touched = stage_and_measure(latest, "changes", F.collect_set(partition))
     if touched:
         merged = merge_latest(keep_allowed(current, partition, touched), changes, keys, version)
         database.replace_partitions(merged, table)

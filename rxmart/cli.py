@@ -72,12 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     command.set_defaults(action=_reports)
 
-    command = commands.add_parser("jobs", help="list the jobs that run on a Parquet extract")
+    command = commands.add_parser("jobs", help="list the jobs that can be run")
     command.set_defaults(action=_jobs)
 
-    command = commands.add_parser("run", help="run one job on a Parquet extract")
+    command = commands.add_parser("run", help="run one job")
     command.add_argument("job", choices=all_jobs(), metavar="job")
-    command.add_argument("data_dir", help="the folder with one <dataset>.parquet each")
+    command.add_argument("data_dir", help="a Parquet extract, or a refreshed database's folder")
     command.add_argument("--manufacturer")
     command.add_argument("--output", help="a new folder for the result; else its start is shown")
     command.set_defaults(action=_run)

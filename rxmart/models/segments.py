@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.models.limits import collect_within
-from rxmart.operators.reshape import literal_frame
 from rxmart.scratch import stage
 from rxmart.silver.totals import Total, sum_sales, with_packs
 
@@ -25,14 +24,14 @@ def prescriber_segments(
     """
     codes = products.select("market_code").dropna().distinct()
     markets = sorted(collect_within(codes, MAX_MARKETS, "markets").column(0).to_pylist())
-    places = literal_frame(sales.sparkSession, enumerate(markets), "place int, market_code string")
-    in_markets = with_packs(sales, products.join(places, "market_code"), ["place"])
+    place = F.array_position(F.lit(markets).cast("array<string>"), F.col("market_code"))
+    in_markets = with_packs(sales, products.withColumn("place", place), ["place"])
     units = sum_sales(in_markets, ["prescriber_id", "place"], {"unit": Total()})
     profiles = units.where("unit > 0").groupBy("prescriber_id").agg(
         F.sum("unit").alias("trx_unit"),
         F.map_from_entries(F.collect_list(F.struct("place", "unit"))).alias("units"),
     )
-    mix = f"transform(sequence(0, {len(markets) - 1}), i -> coalesce(units[i] / trx_unit, 0d))"
+    mix = f"transform(sequence(1L, {len(markets)}), i -> coalesce(units[i] / trx_unit, 0d))"
     mixes = profiles.select("prescriber_id", "trx_unit", array_to_vector(F.expr(mix)).alias("mix"))
     mixes = stage(mixes, "mixes")
     if mixes.isEmpty():

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.operators.joins import join_skewed, join_summary, lookup
 from rxmart.operators.skew import rows_per_task
-from rxmart.scratch import materialize, stage
+from rxmart.scratch import materialize, stage, stage_and_measure
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -60,10 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _final_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Give each linked ``node`` a ``leader`` that its whole component has in common."""
-    size = Observation()
     links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    links = stage(links.observe(size, F.count("*").alias("links")), "links")
-    tasks = max(1, math.ceil(size.get["links"] / rows_per_task(links.sparkSession)))
+    links, size = stage_and_measure(links, "links", F.count("*"))
+    tasks = max(1, math.ceil(size / rows_per_task(links.sparkSession)))
     leaders = stage(_elect_leaders(links, tasks, seed), "leaders")
     if tasks == 1:
         return leaders

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.projection import require_not_null, slice_equal
-from rxmart.scratch import stage
+from rxmart.scratch import stage_and_measure
 
 
 def flatten_hierarchy(nodes: DataFrame, levels: Mapping[str, str]) -> DataFrame:
@@ -43,10 +43,9 @@ def ancestors(links: DataFrame) -> DataFrame:
     )
     reach = 1
     while True:
-        progress = Observation()
         shortest = found.groupBy("code", "ancestor").agg(F.min("distance").alias("distance"))
-        known = stage(shortest.observe(progress, F.max("distance").alias("longest")), "ancestors")
-        if progress.get["longest"] != reach:
+        known, longest = stage_and_measure(shortest, "ancestors", F.max("distance"))
+        if longest != reach:
             return known
         farthest = slice_equal(known, "distance", reach).selectExpr("code", "ancestor AS via")
         onward = known.withColumnRenamed("code", "via")

@@ -14,6 +14,8 @@ from rxmart.operators.projection import slice_equal
 from rxmart.operators.ranking import sort_rows
 from rxmart.sources.database import Database
 
+_SPREADSHEET_CSV = {"header": True, "escape": '"'}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -90,7 +92,7 @@ def save_report_pack(
 
     def save(edition: Edition) -> None:
         rows = edition.report.rows(database, edition.manufacturer)
-        rows.write.save(edition.folder(output_dir), file_format, "overwrite", header=True)
+        rows.write.save(edition.folder(output_dir), file_format, "overwrite", **_SPREADSHEET_CSV)
 
     map_concurrently(database.spark, save, editions)
     return editions

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rxmart import filesystem
 
@@ -18,11 +19,14 @@ def shared_dir(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    current, named = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if named:
+        if not (current and current.startswith(f"{filesystem.absolute(spark, named)}/")):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rxmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rxmart-"))
     return context.getCheckpointDir()
 
 
@@ -49,3 +53,10 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     fs, written = filesystem.resolve(df.sparkSession, folder)
     fs.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stage_and_measure(df: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``stage``, together with one small aggregate that is taken while the rows are written."""
+    observation = Observation()
+    staged = stage(df.observe(observation, aggregate.alias("value")), label)
+    return staged, observation.get["value"]

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmart.operators.projection import require_columns
 from rxmart.silver import conform, rules
 from rxmart.sources import feeds
+from rxmart.sources.database import Receipt
 
 
 class Extract:
     """A folder with one ``<name>.parquet`` file or folder per supplied dataset.
 
+    The folder of a refreshed database serves as well, with its bronze tables as the seven feeds.
+
     The properties are lazy frames. A job reads only the datasets and columns that it uses, and
     Spark plans their cleaning as part of that job.
     """
@@ -24,9 +27,16 @@ class Extract:
 
     def raw(self, dataset: feeds.Dataset) -> DataFrame:
         """A dataset as it was delivered."""
-        rows = self.spark.read.parquet(f"{self.data_dir}/{dataset.name}.parquet")
+        rows = self.spark.read.parquet(self._path(dataset))
         return require_columns(rows, dataset.columns, dataset.name)
 
+    def _path(self, dataset: feeds.Dataset) -> str:
+        if isinstance(dataset, feeds.Feed):
+            bronze = f"{self.data_dir}/{dataset.table}"
+            if Receipt.of(self.spark, bronze):
+                return bronze
+        return f"{self.data_dir}/{dataset.name}.parquet"
+
     @cached_property
     def geography(self) -> DataFrame:
         """The valid nodes of the hierarchy."""

@@ -36,6 +36,17 @@ class Receipt:
     notes: Mapping = field(default_factory=dict)
     version: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Receipt | None:
+        """The receipt in a table's folder, or None if it is missing, withdrawn or torn."""
+        path = f"{folder}/{RECEIPT_FILE}"
+        if not filesystem.exists(spark, path):
+            return None
+        try:
+            return cls(**json.loads(filesystem.read_text(spark, path)))
+        except json.JSONDecodeError:
+            return None
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Give new rows the table's columns and types, so that all its files agree."""
         return df.select(*[F.col(quote_name(n)).cast(kind) for n, kind in self.columns.items()])
@@ -130,13 +141,7 @@ class Database:
 
     def receipt(self, table: str) -> Receipt | None:
         """The receipt of a finished table, or None."""
-        path = self._receipt_path(table)
-        if not filesystem.exists(self.spark, path):
-            return None
-        try:
-            return Receipt(**json.loads(filesystem.read_text(self.spark, path)))
-        except json.JSONDecodeError:
-            return None
+        return Receipt.of(self.spark, self.folder(table))
 
     def finished(self, table: str) -> Receipt:
         """The receipt of a table that must be finished."""

@@ -62,8 +62,7 @@ def utc(month: int, day: int = 1, hour: int = 0) -> datetime:
 
 def ordered_rows(df, *columns) -> list[tuple]:
     """A frame's rows as tuples, in the order in which they come."""
-    table = (df.select(*columns) if columns else df).toArrow()
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return _rows((df.select(*columns) if columns else df).toArrow())
 
 
 def assert_rows(df, *expected) -> None:
@@ -114,10 +113,13 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows in an order that rounding noise doesn't disturb: by the exact columns first."""
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sort in a way that rounding noise doesn't disturb: by the exact columns first."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in fields])
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
@@ -135,5 +137,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows, in any order."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    actual, expected = _in_order(actual), _in_order(expected)
+    if actual.columns == expected.columns:
+        return
+    for got, wanted in zip(_rows(actual), _rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"

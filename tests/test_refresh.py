@@ -8,6 +8,7 @@ from rxmart import cli
 from rxmart.operators.projection import MissingColumnsError
 from rxmart.plans.refresh import LAYERS, load_bronze, refresh, written_in_run
 from rxmart.plans.summary import refresh_summary
+from rxmart.quality.jobs import gold_reconciliation
 from rxmart.reports import previews, stakeholder
 from rxmart.sources.database import Database, UnfinishedTableError
 from rxmart.sources.delimited import MissingFeedError
@@ -112,6 +113,17 @@ def test_a_manufacturers_shares_are_of_the_whole_market(refreshed):
     assert ordered_rows(report, "product_id", "market_share_pct") == [("2", 20.83)]
 
 
+def test_a_job_runs_on_the_refreshed_database(spark, refreshed):
+    assert_rows(
+        gold_reconciliation(spark, refreshed.location),
+        ("market_share", 60, 0, 0, 0, 60),
+        ("brand_quarter_trend", 60, 7, 0, 0, 53),
+        ("sales_by_specialty", 60, 20, 0, 0, 40),
+        ("top_districts", 60, 15, 10, 0, 55),
+        ("top_prescribers_by_city", 60, 8, 0, 0, 52),
+    )
+
+
 def test_previews_are_in_text_order(refreshed):
     nodes = ordered_rows(previews.preview_geography(refreshed, 4), "geo_code")
     assert nodes == [("D1",), ("D2",), ("N1",), ("R1",)]
