@@ -54,5 +54,5 @@ def market_concentration(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("unit").alias("trx_unit"),
         F.expr("min(struct(-unit, prod_mnf)).prod_mnf").alias("leader"),
         unrounded_percent(F.max("unit"), F.sum("unit")).alias("leader_share_pct"),
-        F.expr("10000 * sum(pow(unit, 2)) / pow(sum(unit), 2)").alias("hhi"),
+        F.expr("10000 * double(sum(cast(unit as decimal(19)) * unit)) / pow(sum(unit), 2) AS hhi"),
     )

@@ -16,6 +16,6 @@ SELECT
     sum(unit)::BIGINT AS trx_unit,
     first(prod_mnf ORDER BY unit DESC, prod_mnf) AS leader,
     max(share) AS leader_share_pct,
-    sum(share * share) AS hhi
+    10000 * sum(unit * unit)::DOUBLE / pow(sum(unit), 2) AS hhi
 FROM sellers
 GROUP BY ALL

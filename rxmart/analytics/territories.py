@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.functions.measures import or_zero, unrounded_percent
+from rxmart.functions.measures import unrounded_percent
 from rxmart.operators.aggregation import row_count, sum_by
 from rxmart.operators.components import linked_groups, with_group_totals
 from rxmart.operators.joins import lookup
@@ -33,9 +33,15 @@ def territory_sales_allocated(
     totals = yearly("trx_unit", "trx_dollar")
     per_zip = zip_totals(sales, addresses, totals, "left")
     shares = lookup(per_zip, with_sharers(zip_territories), "zip_code").fillna(1, ["sharers"])
-    return shares.groupBy("territory_code").agg(
-        F.sum("prescriber_count").alias("prescriber_count"),
-        *[F.sum(or_zero(name).cast("double") / F.col("sharers")).alias(name) for name in totals],
+    exact = sum_by(shares, ["territory_code", "sharers"], ["prescriber_count", *totals]).fillna(0)
+
+    def divided(name: str) -> Column:
+        """Add a territory's few fractions in a fixed order, so that every run gives the same."""
+        portions = f"sort_array(collect_list(double({name}) / sharers))"
+        return F.expr(f"aggregate({portions}, 0d, (total, portion) -> total + portion) AS {name}")
+
+    return exact.groupBy("territory_code").agg(
+        F.sum("prescriber_count").alias("prescriber_count"), *map(divided, totals)
     )
 
 

@@ -14,12 +14,14 @@ from rxmart.silver.routes import prescriber_zips
 _BLOCK = ("zip_code", "first_name")
 _NAME_PAIR = (*_BLOCK, "last_name_a", "last_name_b")
 
-# A hash of what stands before and after a gap in the last name, for every gap that is one letter
-# wide or none. Two different names share a gap exactly if they are one edit apart.
-_GAPS = """
+# A hash of the block and of what stands before and after a gap in the last name, for every gap that
+# is one letter wide or none. Two different names share a gap exactly if they are one edit apart.
+_GAPS = f"""
     transform(
         sequence(0, 2 * length(last_name)),
-        i -> xxhash64(left(last_name, int(i div 2)), substr(last_name, int((i + 3) div 2)))
+        i -> xxhash64(
+            {", ".join(_BLOCK)}, left(last_name, int(i / 2)), substr(last_name, int((i + 3) / 2))
+        )
     )
 """
 
@@ -48,20 +50,28 @@ def probable_duplicate_prescribers(prescribers: DataFrame, addresses: DataFrame)
 
 def _close_names(people: DataFrame) -> DataFrame:
     """Each block's equal or neighbouring last names, with the ``pair_count`` of their people."""
-    names = row_count(people, [*_BLOCK, "last_name"], "bearers")
-    gaps = names.withColumn("gap", F.explode(F.expr(_GAPS)))
-    side_a, side_b = (
-        gaps.withColumnsRenamed({name: f"{name}_{side}" for name in ("last_name", "bearers")})
-        for side in "ab"
+    names = people.groupBy(*_BLOCK, "last_name").agg(
+        F.count("*").alias("bearers"), F.min("prescriber_id").alias("name_id")
     )
-    # Spark's size estimate overlooks that each name has many gaps, so it must not broadcast them.
-    neighbours = (
-        side_a.join(side_b.hint("merge"), [*_BLOCK, "gap"])
-        .where("last_name_a < last_name_b and levenshtein(last_name_a, last_name_b, 1) = 1")
-        .selectExpr(*_NAME_PAIR, "bearers_a * bearers_b AS pair_count")
+    # Only a hash and an id go through the join on gaps, however long the name. It must not be a
+    # broadcast, since Spark's size estimate overlooks that each name has many gaps.
+    gaps = names.selectExpr("name_id", f"explode({_GAPS})").hint("merge")
+    pairs = gaps.toDF("id_a", "gap").join(gaps.toDF("id_b", "gap"), "gap")
+    pairs = pairs.where("id_a < id_b").drop("gap").distinct()
+    for side in "ab":
+        details = names.selectExpr(f"name_id AS id_{side}", f"struct(*) AS {side}")
+        pairs = pairs.join(details, f"id_{side}")
+
+    same_block = " and ".join(f"a.{column} = b.{column}" for column in _BLOCK)
+    confirmed = pairs.where(f"{same_block} and levenshtein(a.last_name, b.last_name, 1) = 1")
+    neighbours = confirmed.selectExpr(
+        *[f"a.{column}" for column in _BLOCK],
+        "a.last_name AS last_name_a",
+        "b.last_name AS last_name_b",
+        "a.bearers * b.bearers AS pair_count",
     )
     shared = names.where("bearers > 1")
-    return neighbours.distinct().union(
+    return neighbours.union(
         shared.selectExpr(*_BLOCK, "last_name", "last_name", "bearers * bearers")
     )
 
