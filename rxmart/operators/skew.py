@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.text import quote_name
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK_SETTING = "spark.rxmart.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
@@ -28,7 +29,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The most tasks that a shuffle's rows are spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def most_pieces(spark: SparkSession) -> int:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.concurrency import map_concurrently
 from rxmart.functions.measures import dollars_to_double, or_zero, sum_dollars
+from rxmart.functions.text import quote_text
 from rxmart.gold.tables import TRX_COLUMNS
 from rxmart.operators.joins import lookup
 from rxmart.operators.profile import profile_table
@@ -26,8 +28,8 @@ def control_totals(
     figures = []
     for name, (rows, columns) in frames.items():
         unit, dollar = columns or ("null", "null")
-        narrow = rows.selectExpr(f"bigint({unit}) AS unit", f"double({dollar}) AS dollar")
-        figures.append(narrow.withColumn(key, F.lit(name)))
+        label = f"{quote_text(name)} AS {key}"
+        figures.append(rows.selectExpr(label, f"bigint({unit}) unit", f"double({dollar}) dollar"))
     totals = union_by_name(figures).groupBy(key).agg(
         F.count("*").alias("row_count"),
         F.sum("unit").alias("trx_unit"),
@@ -45,15 +47,18 @@ def refresh_summary(database: Database) -> DataFrame:
         [(layer, table, written_in_run(database, table)) for layer, table in tables],
         "layer string, table_name string, written_in_run int",
     )
-    frames = {table: (database.read(table), TRX_COLUMNS.get(table)) for _, table in tables}
+    names = [table for _, table in tables]
+    stored = map_concurrently(database.spark, database.read, names)
+    frames = {name: (rows, TRX_COLUMNS.get(name)) for name, rows in zip(names, stored)}
     return control_totals(labels, "table_name", frames)
 
 
-def column_summary(database: Database, tables: Iterable[str], statistic: str) -> DataFrame:
+def column_summary(database: Database, tables: Sequence[str], statistic: str) -> DataFrame:
     """Rows, nulls and one more statistic of ``profile_table``, per table and column."""
-    return union_by_name(
-        profile_table(database.read(table), [statistic]).select(
+
+    def summarize(table: str) -> DataFrame:
+        return profile_table(database.read(table), [statistic]).select(
             F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", statistic
         )
-        for table in tables
-    )
+
+    return union_by_name(map_concurrently(database.spark, summarize, tables))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rxmart.operators.skew import SHUFFLE_PARTITIONS_SETTING
 from rxmart.sources.database import Database
 from rxmart.sources.delimited import SEPARATOR
 from rxmart.sources.feeds import Dataset
@@ -15,6 +18,7 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "sep": SEPARATOR, "enforceSchema": False, "mode": "FAILFAST"},
 }
+_SETTING_LOCK = Lock()
 
 
 def read_arrivals(
@@ -51,15 +55,33 @@ def publish_totals(
     table: str,
     comment: str,
     interval: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """After each batch, replace a table by ``finish`` of a streaming aggregate's running totals.
 
     The totals live in Spark's state store, which rolls back with a failed batch. The table follows
     from them alone, so a replayed batch is never counted twice.
+
+    Every state partition writes a file in each batch, so by default there is one per core rather
+    than one per shuffle partition. Their number is fixed by the stream's first start.
     """
 
     def publish(all_totals: DataFrame, batch_id: int) -> None:
         database.store(finish(all_totals), table, comment, notes={"batch": batch_id})
 
     writer = resumable_writer(totals, database, table, interval)
-    return writer.outputMode("complete").foreachBatch(publish).start()
+    spark = totals.sparkSession
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        return writer.outputMode("complete").foreachBatch(publish).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting for a moment. A stream keeps a copy of the settings it starts under."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)

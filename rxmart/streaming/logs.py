@@ -34,6 +34,7 @@ def start_restatement_monitor(
     database: Database,
     late_after: timedelta = timedelta(hours=24),
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of corrections per UTC day of issue and market, and how many came late.
 
@@ -60,5 +61,11 @@ def start_restatement_monitor(
 
     comment = "Corrections per day of issue and market, with the number that came late"
     return publish_totals(
-        per_pack, per_market, database, RESTATEMENT_MONITOR_TABLE, comment, interval
+        per_pack,
+        per_market,
+        database,
+        RESTATEMENT_MONITOR_TABLE,
+        comment,
+        interval,
+        state_partitions,
     )

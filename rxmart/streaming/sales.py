@@ -44,7 +44,11 @@ def ingest_summary(database: Database) -> DataFrame:
 
 
 def start_market_share(
-    deliveries: DataFrame, products: DataFrame, database: Database, interval: str | None = None
+    deliveries: DataFrame,
+    products: DataFrame,
+    database: Database,
+    interval: str | None = None,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep the market shares of all deliveries so far in a table. The state is one row per pack."""
     return publish_totals(
@@ -54,6 +58,7 @@ def start_market_share(
         MARKET_SHARE_TABLE,
         "Each pack's share of its market, over the deliveries so far",
         interval,
+        state_partitions,
     )
 
 
@@ -63,6 +68,7 @@ def start_top_prescribers(
     addresses: DataFrame,
     database: Database,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each city's top five prescribers of all deliveries so far in a table.
 
@@ -76,4 +82,5 @@ def start_top_prescribers(
         TOP_PRESCRIBERS_TABLE,
         "Each city's top five prescribers, over the deliveries so far",
         interval,
+        state_partitions,
     )

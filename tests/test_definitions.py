@@ -3,16 +3,22 @@
 import pytest
 
 from rxmart.catalogue import all_jobs
-from rxmart.definitions import definition_files, definition_sql
+from rxmart.definitions import definition_sql
 from rxmart.scratch import stage
 from rxmart.silver.extract import Extract
 from tests.support import AS_IF_LARGE, assert_same_table, data_dir, run_jobs, run_sql, settings
 
 JOBS = all_jobs()
-DEFINITIONS = {
+
+# Jobs whose results can't be stated exactly. Their quality is tested with their packages.
+OPEN_ENDED = [
+    name
+    for name, job in JOBS.items()
+    if name.startswith(("approx_", "rebalance_")) or job.__module__.startswith("rxmart.models")
+]
+DEFINITIONS = {name: name for name in JOBS if name not in OPEN_ENDED} | {
     "build_silver_layer": "silver_column_summary",
     "build_gold_layer": "gold_column_summary",
-    **{name: name for name in JOBS if name in definition_files()},
 }
 
 
@@ -41,7 +47,7 @@ def test_job_matches_its_definition(outcomes, name):
     assert_same_table(results[name].result(), run_sql(definition_sql(DEFINITIONS[name]), folder))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
+@pytest.mark.parametrize("name", OPEN_ENDED)
 def test_estimate_or_model_has_rows_only_if_the_data_has(outcomes, empty_dir, name):
     folder, results = outcomes
     assert (results[name].result().num_rows == 0) == (folder == empty_dir)

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -66,9 +67,13 @@ def test_each_sales_row_is_ingested_once(stream, database, odd_dir):
 
 def test_market_share_stays_current(spark, stream, database, odd_dir):
     products = Extract(spark, odd_dir).products
-    stream(feeds.SALES, halves(odd_dir, feeds.SALES), sales.start_market_share, products, database)
+    start = partial(sales.start_market_share, state_partitions=3)
+    stream(feeds.SALES, halves(odd_dir, feeds.SALES), start, products, database)
     assert_defined_by(database.read(sales.MARKET_SHARE_TABLE), "market_share", odd_dir)
 
+    assert len(list(Path(urlparse(database.location).path).glob("_progress/*/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
 
 def test_top_prescribers_stay_current(spark, stream, database, odd_dir):
     extract = Extract(spark, odd_dir)
