@@ -51,7 +51,7 @@ def with_group_totals(groups: DataFrame, **totals: Column) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``'s smallest node.
 
-    ``links`` has the text columns ``a`` and ``b``.
+    ``links`` has the columns ``a`` and ``b``, both text or both whole numbers.
     """
     leaders = _final_leaders(links, seed=0)
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
@@ -109,10 +109,10 @@ def _elect_leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
             left, right = leader[left], leader[right]
         yield pa.RecordBatch.from_arrays([nodes, nodes.take(leader)], ["node", "leader"])
 
-    hashed = links.repartition(tasks, "a", "b").withColumns(
-        {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"}
-    )
-    candidates = hashed.mapInArrow(join_up, "node string, leader string")
+    dealt = links.coalesce(1) if tasks == 1 else links.repartition(tasks, "a", "b")
+    hashed = dealt.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = dict(links.dtypes)["a"]
+    candidates = hashed.mapInArrow(join_up, f"node {node_type}, leader {node_type}")
     if tasks == 1:
         return candidates
     best = F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))["leader"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
-from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket, row_salt
-from rxmart.scratch import stage
+from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket, row_salt, rows_per_task
+from rxmart.scratch import stage, stage_and_measure
 
 
 def lookup(df: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -78,3 +78,14 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Data
     if not fits_broadcast(summary):
         summary = stage(summary, "summary")
     return join_skewed(df, summary, keys, "inner")
+
+
+def stage_lookup(df: DataFrame, label: str, entries: Column | None = None) -> DataFrame:
+    """Store short rows, such as ids, that are to be joined to much longer ones.
+
+    They are counted while they are written. Up to ``spark.rxmart.rowsPerTask`` of them are marked
+    for broadcast, which spares the long rows a shuffle; more are joined like any table. If a row
+    holds a list, ``entries`` says how many rows it counts as.
+    """
+    staged, size = stage_and_measure(df, label, F.sum(F.lit(1) if entries is None else entries))
+    return F.broadcast(staged) if (size or 0) <= rows_per_task(df.sparkSession) else staged

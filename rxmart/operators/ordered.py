@@ -81,12 +81,17 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
         """Compute ``df``, and slice it if one of its groups is too large for a task."""
         rows = materialize(df.withColumn("_slice", F.lit(0)))
-        is_sliced = bool(hot_buckets(rows, keys))
-        if is_sliced:
-            # The range bounds differ from one run to the next, so the slices are stored.
-            ranges = rows.repartitionByRange(*keys, order)
-            rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(rows, tuple(keys), order, is_sliced)
+        if hot_buckets(rows, keys):
+            return cls.sliced(rows, keys, order)
+        return cls(rows, tuple(keys), order, is_sliced=False)
+
+    @classmethod
+    def sliced(cls, df: DataFrame, keys: Sequence[str], order: str) -> OrderedGroups:
+        """Range-sort ``df`` into slices, for groups known to be large. ``df`` is read twice."""
+        # The range bounds differ from one run to the next, so the slices are stored.
+        ranges = df.repartitionByRange(*keys, order)
+        rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(rows, tuple(keys), order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
