@@ -150,7 +150,7 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     key = ["doc_id", "print"]
     others = stage_lookup(prints.select(key).join(firsts, key, "left_anti"), "copies")
     texts = rows.join(others, key, "left_anti").select("doc_id", "text")
-    return texts, copies.drop("print"), total_bytes or 0
+    return texts, copies.select("doc_id", "representative"), total_bytes or 0
 
 
 def _pairs_that_share_enough(tallies: DataFrame, needs: DataFrame) -> DataFrame:
