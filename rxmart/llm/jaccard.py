@@ -3,7 +3,8 @@
 Exact copies are reduced to one representative, and the representatives' PartEnum signatures are
 matched. Most similar sets meet under rare signatures. Those in a crowd of near copies have only
 common ones; there each is first compared with one hub, and then only with members that this didn't
-connect it to. A crowd therefore costs about one comparison per member, and no link is lost.
+connect it to and that its signatures don't rule out. A crowd therefore costs a few comparisons per
+member, and no link is lost.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -72,9 +73,8 @@ class JaccardJoin:
         links = stage(self._verify(visits_for(self._pairs.union(spokes), self._shards)), "links")
         groups = stage(connected_components(links), "groups")
 
-        placed = self._postings.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
+        placed = self._postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
         visits, count = stage_and_measure(self._visits_across(placed), "visits", F.count("*"))
         if count:
             groups = connected_components(links.union(self._verify(visits)))
@@ -90,6 +90,8 @@ class JaccardJoin:
         """The visits that compare the holders of each signature that differ in ``component``.
 
         The largest component under a signature stays where it is, so its own pairs never come up.
+        Holders of equal size and equally many unique shingles are ruled out together, if these leave
+        no room for the differences that the visitor's rarer signatures already show.
         """
         sizes = postings.groupBy("signature", "component").count()
         largest = F.max(F.struct("count", "component"))["component"]
@@ -97,13 +99,16 @@ class JaccardJoin:
         mixed = mixed.where("kinds > 1").drop("kinds")
         unsettled = stage(join_summary(postings, mixed, ["signature"]), "postings")
 
-        hosts = unsettled.groupBy("signature", shard_of("doc_id", self._shards)).agg(
+        kind = F.struct("size", "unique").alias("host")
+        hosts = unsettled.groupBy("signature", shard_of("doc_id", self._shards), kind).agg(
             F.collect_list(F.struct("doc_id", "component")).alias("hosts")
         )
         partners = F.expr("filter(hosts, h -> h.component = largest OR h.component > component)")
+        apart = "unique + host.unique + greatest(before, abs(size - unique - host.size + host.unique))"
         visitors = unsettled.where("component != largest")
         return (
             join_skewed(visitors, stage(hosts, "hosts"), ["signature"], "inner")
+            .where(f"({apart}) * {100 + self._percent} <= (size + host.size) * {100 - self._percent}")
             .select("doc_id", "shard", partners["doc_id"].alias("partners"))
             .where(F.size("partners") > 0)
             .groupBy("doc_id", "shard")

@@ -175,27 +175,35 @@ def _match(bucket: pa.Table) -> pa.Table:
 
 
 def rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """List ``(signature, doc_id, hub)`` so that any two similar sets are under one signature.
+    """List each ``doc_id`` under signatures, so that any two similar sets are under a common one.
 
-    ``sets`` has ``doc_id`` and the packed feature hashes as ``content``. Each set lists its
-    signatures from the rarest on, until missing them all would take more differences than a partner
-    may have. ``hub`` is the smallest id among a signature's holders.
+    ``sets`` has ``doc_id`` and the packed feature hashes as ``content``. Of a set's ``size`` features,
+    ``unique`` are in no other set. They differ from every partner, so they are only counted and not
+    signed. The set lists its signatures from the rarest on, until missing them all would take more
+    differences than are left. ``before`` is how many it takes to miss the rarer ones, and ``hub`` is
+    the smallest id among a signature's holders.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(rows_of(batches)):
             rows = []
-            for doc_id, content in portion:
+            for doc_id, unique, content in portion:
                 features = np.frombuffer(content, np.uint64)
-                for band in scheme.bands(len(features)):
-                    signatures = scheme.signatures(features, band).view(np.int64)
-                    rows.append((doc_id, band, scheme.distance(len(features), band), signatures))
-            columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.record_batch(columns, ["doc_id", "band", "distance", "signatures"])
-
-    signed = sets.mapInArrow(sign, "doc_id long, band long, distance long, signatures array<long>")
-    held = stage(signed, "signatures").select(
-        "doc_id", "band", "distance", F.posexplode("signatures").alias("place", "signature")
+                shareable = features[~np.isin(features.view(np.int64), unique or [])]
+                size, unique = len(features), len(features) - len(shareable)
+                for band in scheme.bands(size):
+                    signatures = scheme.signatures(shareable, band).view(np.int64)
+                    rows.append((doc_id, band, size, unique, scheme.distance(size, band), signatures))
+            yield pa.record_batch([pa.array(column) for column in zip(*rows)], [*facts, "signatures"])
+
+    facts = ("doc_id", "band", "size", "unique", "distance")
+    signed = (
+        sets.join(_unique_features(sets), "doc_id", "left")
+        .select("doc_id", "unique", "content")
+        .mapInArrow(sign, ", ".join([*(f"{name} long" for name in facts), "signatures array<long>"]))
+    )
+    held = stage(signed.where("unique <= distance"), "signatures").select(
+        *facts, F.posexplode("signatures").alias("place", "signature")
     )
     counted = held.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("hub")
@@ -209,6 +217,26 @@ def rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         .repartition("doc_id")
         .withColumn("differences", differences)
         .withColumn("before", F.sum("differences").over(in_set) - F.col("differences"))
-        .where("before <= distance AND holders > 1")
-        .select("signature", "doc_id", "hub")
+        .where("unique + before <= distance AND holders > 1")
+        .select("signature", "doc_id", "hub", "size", "unique", "before")
+    )
+
+
+def _unique_features(sets: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the features that no other set has, as the list ``unique``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in in_portions(rows_of(batches)):
+            doc_ids, contents = zip(*portion)
+            features = pa.array([np.frombuffer(content, np.int64) for content in contents])
+            yield pa.record_batch([pa.array(doc_ids), features], ["doc_id", "features"])
+
+    return (
+        sets.mapInArrow(unpack, "doc_id long, features array<long>")
+        .select("doc_id", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.collect_list("feature").alias("unique"))
     )
