@@ -15,6 +15,7 @@ from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.reshape import union_by_name
 from rxmart.silver.conform import CELL_KEYS, SALES_KEYS, is_monthly, to_monthly
 from rxmart.silver.totals import PositiveTotal, sum_sales_across_prescribers, with_packs, yearly
+from rxmart.sources.versions import export
 
 MART_FOLDER = "sales_mart"
 
@@ -46,10 +47,8 @@ def sales_mart(
 def export_sales_mart(
     mart: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the mart to its own folder in ``output_dir``, replacing the last, and read it back."""
-    folder = f"{output_dir}/{MART_FOLDER}"
-    writer = mart.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    """Write the mart as the current export under ``output_dir``, and read it back."""
+    folder = export(mart, f"{output_dir}/{MART_FOLDER}", partition_by=partition_by)
     return mart.sparkSession.read.schema(mart.schema).parquet(folder).select(*mart.columns)
 
 

@@ -28,8 +28,13 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _reports(args: argparse.Namespace) -> None:
     database = _open_database(args)
-    for edition in save_report_pack(database, args.manufacturer, args.output_dir, args.format):
-        print(edition.folder(args.output_dir))
+    saved = save_report_pack(database, args.manufacturer, args.output_dir, args.format)
+    print(*saved.values(), sep="\n")
+
+
+def _unused(args: argparse.Namespace) -> None:
+    for folder in _open_database(args).unused_folders():
+        print(folder)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -53,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rxmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--database", required=True, help="its name in Spark's catalog")
+    stored.add_argument("--database", required=True, help="a schema, or catalog.schema")
     stored.add_argument("--location", help="its folder, if not under Spark's warehouse folder")
 
     command = commands.add_parser("refresh", parents=[stored], help="store all twenty tables")
@@ -72,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     command.set_defaults(action=_reports)
 
+    command = commands.add_parser(
+        "unused", parents=[stored], help="list the old table versions that may be deleted"
+    )
+    command.set_defaults(action=_unused)
+
     command = commands.add_parser("jobs", help="list the jobs that can be run")
     command.set_defaults(action=_jobs)
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import re
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """One entry of a folder listing."""
-
-    name: str
-    size_bytes: int
-    modified_millis: int
+class TornFileError(OSError):
+    """A file doesn't fit its checksum, because its write was cut short or is still running."""
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,11 +31,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
-def list_entries(spark: SparkSession, path: str) -> Iterator[FileInfo]:
-    """List what lies directly in a folder; a file lists itself."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
     fs, target = resolve(spark, path)
-    for status in fs.listStatus(target):
-        yield FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
+    fs.mkdirs(target)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths under ``folder`` that match a glob pattern."""
+    literal = re.sub(r"([]\[{}*?\\])", r"\\\1", folder)
+    fs, target = resolve(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in fs.globStatus(target) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -48,6 +50,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     stream = fs.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise TornFileError(path) from error
+        raise
     finally:
         stream.close()
 

@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.concurrency import map_concurrently
 from rxmart.plans.refresh import build_gold, build_silver
 from rxmart.plans.summary import column_summary
 from rxmart.silver.extract import Extract
 from rxmart.sources.database import Database
-from rxmart.sources.feeds import FEEDS
-
-
-def _as_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    frames = map_concurrently(spark, Extract(spark, data_dir).raw, FEEDS)
-    return {feed.table: frame for feed, frame in zip(FEEDS, frames)}
 
 
 def build_silver_layer(
@@ -22,7 +15,7 @@ def build_silver_layer(
 ) -> DataFrame:
     """Store the eight silver tables, taking the extract as the bronze layer."""
     database = database or Database.scratch(spark)
-    stored = build_silver(database, given=_as_bronze(spark, data_dir))
+    stored = build_silver(database, given=Extract(spark, data_dir).as_bronze())
     return column_summary(database, stored, "char_count")
 
 
@@ -31,5 +24,5 @@ def build_gold_layer(
 ) -> DataFrame:
     """Store the silver layer, and then the five gold tables from it."""
     database = database or Database.scratch(spark)
-    build_silver(database, given=_as_bronze(spark, data_dir))
+    build_silver(database, given=Extract(spark, data_dir).as_bronze())
     return column_summary(database, build_gold(database), "value_sum")

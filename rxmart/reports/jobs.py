@@ -84,8 +84,8 @@ def report_pack(
     editions = stakeholder.save_report_pack(database, manufacturer, output_dir)
 
     labels, saved = [], {}
-    for edition in editions:
-        folder, table = edition.folder(output_dir), edition.report.table
+    for edition, folder in editions.items():
+        table = edition.report.table
         rows = spark.read.schema(database.read(table).schema).parquet(folder)
         labels.append((folder, edition.report.name, edition.manufacturer or "ALL"))
         saved[folder] = (rows, TRX_COLUMNS[table])

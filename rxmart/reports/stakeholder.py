@@ -13,6 +13,7 @@ from rxmart.gold import tables
 from rxmart.operators.projection import slice_equal
 from rxmart.operators.ranking import sort_rows
 from rxmart.sources.database import Database
+from rxmart.sources.versions import export
 
 _SPREADSHEET_CSV = {"header": True, "escape": '"'}
 
@@ -78,21 +79,23 @@ class Edition:
     manufacturer: str | None
 
     def folder(self, output_dir: str) -> str:
-        """Where the edition is saved."""
+        """Where the edition's versions are saved."""
         audience = "all" if self.manufacturer is None else f"for_{quote(self.manufacturer, '')}"
         return f"{output_dir}/{self.report.name}/{audience}"
 
 
 def save_report_pack(
     database: Database, manufacturer: str, output_dir: str, file_format: str = "parquet"
-) -> list[Edition]:
-    """Save all nine reports, replacing earlier ones. Each is in order across its part files."""
+) -> dict[Edition, str]:
+    """Save all nine reports in place of the earlier ones, and return the folder of each one's files.
+
+    Each is in order across its part files.
+    """
     editions = [Edition(report, None) for report in REPORTS]
     editions += [Edition(report, manufacturer) for report in REPORTS if report.per_manufacturer]
 
-    def save(edition: Edition) -> None:
+    def save(edition: Edition) -> str:
         rows = edition.report.rows(database, edition.manufacturer)
-        rows.write.save(edition.folder(output_dir), file_format, "overwrite", **_SPREADSHEET_CSV)
+        return export(rows, edition.folder(output_dir), file_format=file_format, **_SPREADSHEET_CSV)
 
-    map_concurrently(database.spark, save, editions)
-    return editions
+    return dict(zip(editions, map_concurrently(database.spark, save, editions)))

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rxmart import filesystem
+from rxmart.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not (current and current.startswith(f"{filesystem.absolute(spark, named)}/")):
             context.setCheckpointDir(named)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rxmart-"))
     return context.getCheckpointDir()

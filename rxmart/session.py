@@ -28,3 +28,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the same tables and settings, but for those given. ``spark`` is not changed."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

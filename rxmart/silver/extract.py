@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmart.concurrency import map_concurrently
 from rxmart.operators.projection import require_columns
 from rxmart.silver import conform, rules
 from rxmart.sources import feeds
-from rxmart.sources.database import Receipt
+from rxmart.sources.versions import Receipt
 
 
 class Extract:
@@ -30,11 +31,16 @@ class Extract:
         rows = self.spark.read.parquet(self._path(dataset))
         return require_columns(rows, dataset.columns, dataset.name)
 
+    def as_bronze(self) -> dict[str, DataFrame]:
+        """The seven feeds as they were delivered, by the names of their bronze tables."""
+        frames = map_concurrently(self.spark, self.raw, feeds.FEEDS)
+        return {feed.table: frame for feed, frame in zip(feeds.FEEDS, frames)}
+
     def _path(self, dataset: feeds.Dataset) -> str:
         if isinstance(dataset, feeds.Feed):
-            bronze = f"{self.data_dir}/{dataset.table}"
-            if Receipt.of(self.spark, bronze):
-                return bronze
+            bronze = Receipt.of(self.spark, f"{self.data_dir}/{dataset.table}")
+            if bronze:
+                return bronze.folder
         return f"{self.data_dir}/{dataset.name}.parquet"
 
     @cached_property

@@ -1,12 +1,13 @@
-"""A database of Parquet tables in Spark's catalog."""
+"""A database of Parquet tables in one of Spark's catalogs."""
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from threading import RLock
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,58 +16,47 @@ from pyspark.sql import functions as F
 from rxmart import filesystem
 from rxmart.functions.text import quote_name, quote_text
 from rxmart.scratch import new_folder
+from rxmart.sources import versions
+from rxmart.sources.versions import Receipt
 
-RECEIPT_FILE = "_receipt.json"
+_VERSION_PROPERTY = "rxmart.version"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-class UnfinishedTableError(LookupError):
-    """A table was never stored, or its last write did not finish."""
+_table_locks: defaultdict[str, RLock] = defaultdict(RLock)
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """The record of a finished write, kept in the table's folder.
-
-    ``version`` is new with every write. ``notes`` are the writer's, such as what it read.
-    """
+class UnfinishedTableError(LookupError):
+    """No write of a table has ever finished."""
 
-    columns: Mapping[str, str]
-    partition_by: Sequence[str]
-    comment: str | None
-    notes: Mapping = field(default_factory=dict)
-    version: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Receipt | None:
-        """The receipt in a table's folder, or None if it is missing, withdrawn or torn."""
-        path = f"{folder}/{RECEIPT_FILE}"
-        if not filesystem.exists(spark, path):
-            return None
-        try:
-            return cls(**json.loads(filesystem.read_text(spark, path)))
-        except json.JSONDecodeError:
-            return None
+class Draft(NamedTuple):
+    """The written ``rows`` of a table's next version, which no reader sees yet."""
 
-    def conform(self, df: DataFrame) -> DataFrame:
-        """Give new rows the table's columns and types, so that all its files agree."""
-        return df.select(*[F.col(quote_name(n)).cast(kind) for n, kind in self.columns.items()])
+    table: str
+    receipt: Receipt
+    rows: DataFrame
 
 
 class Database:
     """Stores each table in a folder of its own under the database's location.
 
-    A table counts as finished only while it has a receipt, which is withdrawn before a write and
-    issued after it. Receipts also let a later session find the tables without a metastore.
+    ``name`` is a schema of the current catalog, or ``catalog.schema``. A table is replaced by
+    pointing it at newly written files (see ``rxmart.sources.versions``), so it stays readable during
+    a write and after a failed one. Its receipt also lets a later session find it without a metastore.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
+        self._identifier = ".".join(map(quote_name, name.split(".")))
         location = location and filesystem.absolute(spark, location)
         place = f"LOCATION {quote_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} {place}")
-        self.location = unquote(spark.catalog.getDatabase(quote_name(name)).locationUri)
-        if location and location != filesystem.absolute(spark, self.location):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier} {place}")
+        known = spark.catalog.getDatabase(self._identifier).locationUri
+        if not (known or location):
+            raise ValueError(f"the catalog keeps no folder for {name}, so it needs a location")
+        self.location = filesystem.absolute(spark, unquote(known)) if known else location
+        if location and location != self.location:
             raise ValueError(f"the database {name} lies in {self.location}, not in {location}")
 
     @classmethod
@@ -76,10 +66,10 @@ class Database:
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table."""
-        return f"{quote_name(self.name)}.{quote_name(table)}"
+        return f"{self._identifier}.{quote_name(table)}"
 
     def folder(self, table: str) -> str:
-        """The folder of a table's files."""
+        """The folder with a table's receipts and versions."""
         if not re.fullmatch(r"[A-Za-z]\w*", table):
             raise ValueError(f"{table!r} is not a valid table name")
         return f"{self.location}/{table}"
@@ -93,85 +83,158 @@ class Database:
         notes: Mapping | None = None,
     ) -> DataFrame:
         """Create or replace a table, and return its stored rows."""
-        if self.receipt(table):
-            filesystem.write_text(self.spark, self._receipt_path(table), "")
-        df.write.saveAsTable(
-            self.qualified(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            path=self.folder(table),
-            partitionOverwriteMode="static",
-        )
-        if comment:
-            self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS {quote_text(comment)}")
-        self._issue(table, Receipt(dict(df.dtypes), partition_by, comment, notes or {}))
-        return self._current_rows(table)
+        folders = self._write(df, table, partition_by)
+        return self._switch(table, Receipt(dict(df.dtypes), folders, partition_by, comment, notes or {}))
 
-    def declare(self, df: DataFrame, table: str, comment: str | None = None) -> None:
-        """Make a table with the columns of ``df`` for a stream to append to, unless it exists."""
-        if not self.receipt(table):
-            self._issue(table, Receipt(dict(df.dtypes), (), comment))
+    def draft(self, df: DataFrame, table: str, comment: str | None = None) -> Draft:
+        """Write a table's next rows, so that they can be checked before anyone sees them."""
+        receipt = Receipt(dict(df.dtypes), self._write(df, table), comment=comment)
+        return Draft(table, receipt, self.spark.read.schema(df.schema).parquet(receipt.folder))
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to a finished table."""
-        receipt = self.finished(table)
-        writer = receipt.conform(df).write
-        writer.parquet(self.folder(table), mode="append", partitionBy=receipt.partition_by)
-        self._register(table, receipt)
+    def publish(self, draft: Draft) -> DataFrame:
+        """Replace a table by its draft. No rows are moved."""
+        return self._switch(draft.table, draft.receipt)
 
-    def replace_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions in which ``df`` has rows, and leave the others alone.
+    def store_split(
+        self, df: DataFrame, column: str, tables: Mapping[str, tuple[Sequence[str], str]]
+    ) -> list[DataFrame]:
+        """Replace several tables in one write. ``column`` holds the name of each row's table.
 
-        Spark swaps the new files in after all are written, so ``df`` may read the table itself.
+        ``tables`` maps these names to their columns and comments.
         """
-        receipt = self.finished(table)
-        if not receipt.partition_by:
+        written, stored = versions.write_version(df, self.folder(next(iter(tables))), [column]), []
+        for table, (columns, comment) in tables.items():
+            folder = f"{written}/{column}={table}"
+            filesystem.make_folder(self.spark, folder)
+            types = dict(df.selectExpr(*map(quote_name, columns)).dtypes)
+            stored.append(self._switch(table, Receipt(types, {"": folder}, comment=comment)))
+        return stored
+
+    def declare(self, df: DataFrame, table: str, comment: str | None = None) -> str:
+        """The folder in which a stream appends to a table, which is made if it doesn't exist."""
+        if not self.receipt(table):
+            folder = versions.new_version(self.folder(table))
+            filesystem.make_folder(self.spark, folder)
+            self._switch(table, Receipt(dict(df.dtypes), {"": folder}, comment=comment))
+        return self.finished(table).folder
+
+    def replace_partitions(self, df: DataFrame, table: str) -> None:
+        """Replace all partitions in which ``df`` has rows at once, and leave the others alone."""
+        old = self.finished(table)
+        if not old.partition_by:
             raise ValueError(f"{table} has no partitions")
-        writer = receipt.conform(df).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(table), mode="overwrite", partitionBy=receipt.partition_by)
-        self._register(table, receipt)
+        typed = df.select(*[F.col(quote_name(name)).cast(t) for name, t in old.columns.items()])
+        folders = {**old.folders, **self._write(typed, table, old.partition_by)}
+        self._switch(table, Receipt(old.columns, folders, old.partition_by, old.comment, old.notes))
 
     def read(self, table: str) -> DataFrame:
-        """Read a finished table by its qualified name."""
-        receipt = self.finished(table)
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            self._register(table, receipt)
-        return self._current_rows(table)
+        """Read a finished table by its qualified name.
+
+        The receipt decides. If the catalog is behind it, as after a crash, it is brought up to date.
+        """
+        with _table_locks[self.folder(table)]:
+            receipt = self.finished(table)
+            if not self._is_registered(table, receipt):
+                self._register(table, receipt)
+            return self._current_rows(table)
 
     def receipt(self, table: str) -> Receipt | None:
-        """The receipt of a finished table, or None."""
+        """The receipt of a table's last finished write, or None."""
         return Receipt.of(self.spark, self.folder(table))
 
     def finished(self, table: str) -> Receipt:
-        """The receipt of a table that must be finished."""
+        """The receipt of a table that must have one."""
         receipt = self.receipt(table)
         if receipt is None:
             raise UnfinishedTableError(f"{self.name}.{table} is missing or only partly written")
         return receipt
 
-    def _receipt_path(self, table: str) -> str:
-        return f"{self.folder(table)}/{RECEIPT_FILE}"
-
-    def _issue(self, table: str, receipt: Receipt) -> None:
-        filesystem.write_text(self.spark, self._receipt_path(table), json.dumps(asdict(receipt)))
+    def unused_folders(self) -> list[str]:
+        """The replaced and abandoned versions that earlier runs left, which may be deleted."""
+        homes = filesystem.matches(self.spark, self.location, "[A-Za-z]*")
+        return versions.unused_folders(self.spark, homes)
+
+    def _write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> dict[str, str]:
+        folder = versions.write_version(df, self.folder(table), partition_by)
+        if not partition_by:
+            return {"": folder}
+        found = filesystem.matches(self.spark, folder, "/".join("*=*" for _ in partition_by))
+        return {"/".join(path.split("/")[-len(partition_by) :]): path for path in found}
+
+    def _switch(self, table: str, receipt: Receipt) -> DataFrame:
+        with _table_locks[self.folder(table)]:
+            old = self.receipt(table)
+            is_in_place = self._is_registered(table, old) and _layout(old) == _layout(receipt)
+            versions.issue(self.spark, self.folder(table), receipt)
+            if is_in_place and old.folders.keys() <= receipt.folders.keys():
+                self._repoint(table, old, receipt)
+            else:
+                self._register(table, receipt)
+            return self._current_rows(table)
 
     def _current_rows(self, table: str) -> DataFrame:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def _is_registered(self, table: str, receipt: Receipt | None) -> bool:
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        version = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_VERSION_PROPERTY)
+        if version is None and self.spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table, whose files replacing it would delete")
+        return receipt is not None and version == receipt.version
+
     def _register(self, table: str, receipt: Receipt) -> None:
-        """Make sure that the catalog knows the table and all its partitions."""
-        columns = ", ".join(f"{quote_name(name)} {kind}" for name, kind in receipt.columns.items())
-        clauses = [f"LOCATION {quote_text(self.folder(table))}"]
-        if receipt.comment:
-            clauses.append(f"COMMENT {quote_text(receipt.comment)}")
-        if receipt.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, receipt.partition_by))})")
+        """Enter a table in the catalog, whole. The one it replaces is external, and keeps its files."""
+        name = self.qualified(table)
+        entered = self.qualified(f"{table}_{uuid.uuid4().hex}") if receipt.partition_by else name
+        if entered == name:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
-            + " ".join(clauses)
+            f"CREATE TABLE {entered} {_layout(receipt)} TBLPROPERTIES {_properties(receipt)} "
+            f"LOCATION {quote_text(receipt.folders.get('', self.folder(table)))}"
         )
-        if receipt.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
+        if entered != name:
+            self._add_partitions(entered, receipt.folders)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {entered} RENAME TO {quote_name(table)}")
+
+    def _repoint(self, table: str, old: Receipt, new: Receipt) -> None:
+        name = self.qualified(table)
+        self._add_partitions(name, {p: f for p, f in new.folders.items() if p not in old.folders})
+        for partition, folder in new.folders.items():
+            if old.folders.get(partition, folder) != folder:
+                where = _partition_sql(partition)
+                self.spark.sql(f"ALTER TABLE {name} {where} SET LOCATION {quote_text(folder)}")
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {_properties(new)}")
+
+    def _add_partitions(self, name: str, folders: Mapping[str, str]) -> None:
+        added = [f"{_partition_sql(p)} LOCATION {quote_text(folder)}" for p, folder in folders.items()]
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+
+
+def _layout(receipt: Receipt) -> str:
+    columns = ", ".join(f"{quote_name(name)} {kind}" for name, kind in receipt.columns.items())
+    clauses = [f"({columns}) USING parquet"]
+    if receipt.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, receipt.partition_by))})")
+    if receipt.comment:
+        clauses.append(f"COMMENT {quote_text(receipt.comment)}")
+    return " ".join(clauses)
+
+
+def _properties(receipt: Receipt) -> str:
+    return f"({quote_text(_VERSION_PROPERTY)} = {quote_text(receipt.version)})"
+
+
+def _partition_sql(partition: str) -> str:
+    """The clause that names a partition, from its path such as ``month_num=3/shard=7``."""
+    values = []
+    for step in filter(None, partition.split("/")):
+        column, value = map(unquote, step.split("="))
+        literal = "null" if value == _NULL_PARTITION else quote_text(value)
+        values.append(f"{quote_name(column)} = {literal}")
+    return f"PARTITION ({', '.join(values)})" if values else ""

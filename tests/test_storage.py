@@ -6,7 +6,8 @@ import pytest
 
 from rxmart import filesystem
 from rxmart.scratch import CHECKPOINT_SETTING, materialize, new_folder, shared_dir
-from rxmart.sources.database import RECEIPT_FILE, Database, UnfinishedTableError
+from rxmart.sources import versions
+from rxmart.sources.database import Database, UnfinishedTableError
 from tests.support import assert_rows, frame, settings
 
 
@@ -46,19 +47,73 @@ def test_tables_are_found_again_by_their_folder(spark, database):
 def test_a_database_stays_where_it_was_made(spark, tmp_path):
     folder = tmp_path / "it's 100% é"
     Database(spark, "placed", f"{folder}/").store(spark.range(1), "t")
-    assert (folder / "t" / RECEIPT_FILE).exists()
+    assert (folder / "t" / versions.RECEIPT_FILES[0]).exists()
     assert_rows(Database(spark, "placed").read("t"), (0,))
     with pytest.raises(ValueError, match="lies in"):
         Database(spark, "placed", str(tmp_path))
 
 
-def test_a_torn_receipt_is_no_receipt(spark, database):
+def test_a_torn_receipt_leaves_the_one_before(spark, database):
+    def tear(name):
+        filesystem.write_text(spark, f"{database.folder('t')}/{name}", '{"columns": {"id"')
+
+    database.store(spark.range(1), "t")
     database.store(spark.range(2), "t")
-    filesystem.write_text(spark, f"{database.folder('t')}/{RECEIPT_FILE}", '{"columns": {"id"')
+    tear(versions.RECEIPT_FILES[1])
+    assert_rows(database.read("t"), (0,))
+    tear(versions.RECEIPT_FILES[0])
     with pytest.raises(UnfinishedTableError):
         database.read("t")
 
 
+def test_a_failed_or_unpublished_write_leaves_the_old_rows_readable(spark, database):
+    database.store(spark.range(1), "t")
+    with pytest.raises(Exception, match="bad record"):
+        database.store(spark.range(9).where("assert_true(id < 8, 'bad record') is null"), "t")
+    draft = database.draft(spark.range(5, 6), "t")
+    assert_rows(spark.table(database.qualified("t")), (0,))
+    assert_rows(database.read("t"), (0,))
+    assert_rows(database.publish(draft), (5,))
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "expected"), [(versions, "issue", 0), (Database, "_repoint", 1)]
+)
+def test_a_swap_that_is_stopped_counts_wholly_or_not_at_all(spark, database, owner, step, expected):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    database.store(frame(spark, "value int, part int", (0, 1), (0, None)), "t", None, ["part"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, die)
+        database.replace_partitions(database.read("t").selectExpr("1 AS value", "part"), "t")
+    assert_rows(database.read("t"), (expected, 1), (expected, None))
+
+
+def test_only_versions_of_this_run_are_removed(spark, database, monkeypatch):
+    def store():
+        database.store(spark.range(1), "t")
+        return database.finished("t").folder
+
+    of_earlier_run = store()
+    monkeypatch.setattr(versions, "_written_here", set())
+    folders = [of_earlier_run, store(), store(), store()]
+    assert [filesystem.exists(spark, folder) for folder in folders] == [True, False, True, True]
+    assert database.unused_folders() == [of_earlier_run]
+
+
+def test_a_managed_table_is_not_taken_over(spark, database):
+    spark.range(1).write.saveAsTable(database.qualified("theirs"))
+    with pytest.raises(ValueError, match="managed table"):
+        database.store(spark.range(2), "theirs")
+
+
+def test_a_database_may_name_its_catalog(spark, database):
+    in_catalog = Database(spark, f"spark_catalog.{database.name}")
+    in_catalog.store(frame(spark, "value int, part int", (1, 2)), "t", partition_by=["part"])
+    assert_rows(spark.sql(f"SELECT * FROM spark_catalog.{database.name}.t"), (1, 2))
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_progress"])
 def test_a_table_name_cannot_reach_outside_its_folder(spark, database, name):
     with pytest.raises(ValueError, match="not a valid table name"):
