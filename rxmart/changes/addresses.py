@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.changes.merge import merge_into
+from rxmart.changes.merge import ShardedTable, shards_for
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.ordered import OrderedGroups, max_before, min_after, sum_before
 from rxmart.operators.projection import conform_columns
@@ -53,26 +53,20 @@ class CurrentAddresses:
 
     def __init__(self, database: Database):
         self.database = database
+        self._table = ShardedTable(database, CURRENT_TABLE, _KEY)
 
-    def load(self, addresses: DataFrame, shards: int = 4) -> None:
-        """Start the table from clean addresses. Choose ``shards`` to suit its size."""
-        rows = _as_changes(addresses).withColumn("shard", self._shard(shards))
+    def load(self, addresses: DataFrame, shards: int | None = None) -> None:
+        """Start the table from clean addresses, by default in as many shards as their number needs."""
         comment = "Each prescriber's latest address, or a marker that it was withdrawn"
-        self.database.store(rows, CURRENT_TABLE, comment, ["shard"], notes={"shards": shards})
+        self._table.load(_as_changes(addresses), comment, shards or shards_for(addresses))
 
     def merge(self, raw_changes: DataFrame) -> None:
         """Apply a batch of inserts, updates and deletes. Late or repeated entries do no harm."""
-        shards = self.database.finished(CURRENT_TABLE).notes["shards"]
-        changes = clean_changes(raw_changes).withColumn("shard", self._shard(shards))
-        merge_into(self.database, CURRENT_TABLE, changes, _KEY, _VERSION)
+        self._table.merge(self._table.batch(clean_changes(raw_changes)), _KEY, _VERSION)
 
     def read(self) -> DataFrame:
         """One row per prescriber who has an address; ``change_id`` is null if it never changed."""
-        return _standing(self.database.read(CURRENT_TABLE))
-
-    @staticmethod
-    def _shard(shards: int) -> Column:
-        return F.pmod(F.xxhash64(*_KEY), F.lit(shards)).cast("int")
+        return _standing(self._table.read())
 
 
 def address_history(addresses: DataFrame, raw_changes: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Keeping the quarterly brand trend current under corrections, without summing all sales again.
 
 The trend is a fixed baseline plus one adjustment per restated cell: the latest figures minus the
-delivered ones. A batch appends its adjustments to a log, of which only each cell's latest counts.
-So it can be applied twice, or again after a failure at any point. Sums go with counts of their
-non-null values, which tell a total of zero from one whose last value was restated to null.
+delivered ones. Delivered figures and adjustments are sharded alike. A batch reads only its own
+shards of both, and moves the running totals by what it changed there.
+
+The totals note the version of the adjustments that they include. If a failure has left them behind,
+they are summed anew, so a batch can be applied twice, or again after a failure at any point. Sums go
+with counts of their non-null values, which tell a total of zero from one restated to null.
 """
 
 from __future__ import annotations
@@ -11,21 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.changes.merge import Batch, ShardedTable, shards_for
 from rxmart.changes.restatements import VERSION, clean_restatements
 from rxmart.functions.measures import dollars_to_double, or_zero
 from rxmart.functions.periods import quarter_label
 from rxmart.gold.answers import TREND_KEYS, TRX, brand_quarter_totals
-from rxmart.operators.aggregation import latest_by_key
+from rxmart.operators.aggregation import latest_by_key, sum_by
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.reshape import literal_frame, union_by_name
-from rxmart.scratch import stage_and_measure
-from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, SALES_KEYS, to_monthly
+from rxmart.scratch import stage
+from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, SALES_KEYS, only_measures, to_monthly
 from rxmart.silver.totals import ValueCount, sum_sales, with_packs, yearly
 from rxmart.sources.database import Database
 
 TREND_TABLE = "g_brand_sales_trend_restated"
 BASELINE_TABLE = "brand_trend_baseline"
+DELIVERED_TABLE = "brand_trend_delivered"
 ADJUSTMENTS_TABLE = "brand_trend_adjustments"
+TOTALS_TABLE = "brand_trend_adjustment_totals"
 
 _CELL = (
     "prescriber_id string, product_id string, month_num int, "
@@ -41,36 +47,45 @@ class IncrementalBrandTrend:
         self.database = database
         self.sales = sales
         self.products = products
+        self._delivered = ShardedTable(database, DELIVERED_TABLE, SALES_KEYS)
+        self._adjusted = ShardedTable(database, ADJUSTMENTS_TABLE, SALES_KEYS)
 
-    def load(self) -> None:
+    def load(self, shards: int | None = None) -> None:
         """Store the trend of the delivered sales, and forget all corrections."""
-        totals = brand_quarter_totals(self.sales, self.products, _FIGURES)
+        shards = shards or shards_for(self.sales)
+        self._delivered.load(only_measures(self.sales, TRX), "TRx before corrections", shards)
+        totals = brand_quarter_totals(self._delivered.read(), self.products, _FIGURES)
         baseline = self.database.store(totals, BASELINE_TABLE, "Brand trend before corrections")
         nothing = literal_frame(self.database.spark, [], f"{_CELL}, {baseline.schema.toDDL()}")
-        self.database.store(nothing, ADJUSTMENTS_TABLE, "What corrections add to the brand trend")
-        self._publish()
+        self._adjusted.load(nothing, "What each restated cell adds to the brand trend", shards)
+        self._publish([nothing])
 
     def apply(self, raw_restatements: DataFrame) -> None:
         """Bring the stored trend up to date with a batch of corrections."""
+        if self.database.finished(TOTALS_TABLE).notes != self._includes():
+            self._publish([self._adjusted.read()])
         entries = with_packs(
             clean_restatements(raw_restatements), self.products, ["brand_name"], ["prod_mnf"]
         )
-        latest = latest_by_key(entries, CELL_KEYS, VERSION)
-        cells, months = stage_and_measure(latest, "cells", F.collect_set("month_num"))
-        if months:
-            self.database.append(self._adjustments(cells, months), ADJUSTMENTS_TABLE)
-            self._publish()
+        batch = self._adjusted.batch(latest_by_key(entries, CELL_KEYS, VERSION))
+        if not batch.partitions:
+            return
+        before = stage(sum_by(self._adjusted.read(batch), TREND_KEYS, _FIGURES), "totals")
+        adjustments = stage(self._adjustments(batch), "adjustments")
+        self._adjusted.merge(batch._replace(rows=adjustments), CELL_KEYS, VERSION)
+        taken_back = before.withColumns({name: -F.col(name) for name in _FIGURES})
+        self._publish([self.database.read(TOTALS_TABLE), taken_back, self._adjusted.read(batch)])
 
     def read(self) -> DataFrame:
         """The current trend, with ``unit_change``: what corrections have added to its units."""
         return self.database.read(TREND_TABLE)
 
-    def _adjustments(self, cells: DataFrame, months: list[int]) -> DataFrame:
-        """The restated minus the delivered figures. Only the restated months of sales are read."""
-        pairs = cells.select(*SALES_KEYS)
-        of_pairs = join_skewed(self.sales, pairs, SALES_KEYS, "left_semi", salt_by=SALES_KEYS)
+    def _adjustments(self, batch: Batch) -> DataFrame:
+        """The restated minus the delivered figures of a batch's cells."""
+        pairs, near = batch.rows.select(*SALES_KEYS), self._delivered.read(batch)
+        of_pairs = join_skewed(near, pairs, SALES_KEYS, "left_semi", salt_by=SALES_KEYS)
         was = {f"was_{name}": total for name, total in _FIGURES.items()}
-        delivered = sum_sales(to_monthly(of_pairs, TRX, months=months), CELL_KEYS, was)
+        delivered = sum_sales(to_monthly(of_pairs, TRX), CELL_KEYS, was)
 
         differences = []
         for measure in TRX:
@@ -78,15 +93,23 @@ class IncrementalBrandTrend:
             exact = f"cast({value} as {dict(delivered.dtypes)[f'was_{measure}']})"
             for name, now in ((measure, exact), (f"{measure}_count", f"int({value} is not null)")):
                 differences.append(f"coalesce({now}, 0) - coalesce(was_{name}, 0) AS {name}")
-        dated = cells.withColumn("quarter", quarter_label("month_num"))
+        dated = batch.rows.withColumn("quarter", quarter_label("month_num"))
         compared = lookup(dated, delivered, CELL_KEYS)
-        return compared.selectExpr(*CELL_KEYS, *VERSION, *TREND_KEYS, *differences)
+        return compared.selectExpr(*CELL_KEYS, *VERSION, *TREND_KEYS, *differences, "shard")
+
+    def _includes(self) -> dict[str, str]:
+        return {"adjustments": self.database.finished(ADJUSTMENTS_TABLE).version}
 
-    def _publish(self) -> None:
-        latest = latest_by_key(self.database.read(ADJUSTMENTS_TABLE), CELL_KEYS, VERSION)
-        adjustments = latest.withColumn("change", F.col("trx_unit"))
-        parts = union_by_name([self.database.read(BASELINE_TABLE), adjustments], fill_missing=True)
-        trend = parts.groupBy(*TREND_KEYS).agg(
+    def _publish(self, adjustments: list[DataFrame]) -> None:
+        """Store the sum of the given adjustments as the running totals, and the trend with them."""
+        summed = sum_by(union_by_name(adjustments, fill_missing=True), TREND_KEYS, _FIGURES)
+        baseline = self.database.read(BASELINE_TABLE)
+        comment = "What all corrections so far add to the brand trend"
+        totals = self.database.store(
+            summed.to(baseline.schema), TOTALS_TABLE, comment, notes=self._includes()
+        )
+        changes = totals.withColumn("change", F.col("trx_unit"))
+        trend = union_by_name([baseline, changes], fill_missing=True).groupBy(*TREND_KEYS).agg(
             *[F.when(F.sum(f"{name}_count") > 0, F.sum(name)).alias(name) for name in TRX],
             or_zero(F.sum("change")).alias("unit_change"),
         )

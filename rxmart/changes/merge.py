@@ -1,4 +1,4 @@
-"""Merging versioned changes into a table.
+"""Merging versioned changes into a table, at a cost that follows the batch and not the table.
 
 Each row keeps the version of the change that wrote it, and the greatest version of a key wins. So
 batches may come in any order, and a batch that is applied again changes nothing.
@@ -6,43 +6,85 @@ batches may come in any order, and a batch that is applied again changes nothing
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.text import quote_text
 from rxmart.operators.aggregation import latest_by_key
-from rxmart.operators.joins import join_skewed
-from rxmart.operators.projection import keep_allowed
+from rxmart.operators.joins import without_keys
+from rxmart.operators.skew import rows_per_task
 from rxmart.scratch import stage_and_measure
 from rxmart.sources.database import Database
 
 
-def merge_latest(
-    current: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Replace all rows of each changed key by its latest change, or add that change.
-
-    Rows from the initial load have a null version. They only pass an anti-join, so a batch within
-    the broadcast limit is merged without shuffling them.
-    """
-    is_original = F.col(version[0]).isNull()
-    untouched = join_skewed(current.where(is_original), changes.select(*keys), keys, "left_anti")
-    contenders = current.where(~is_original).unionByName(changes)
-    return untouched.unionByName(latest_by_key(contenders, keys, version))
-
-
-def merge_into(
-    database: Database, table: str, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> None:
-    """Merge changes into a stored table, rewriting only the partitions that they fall in.
-
-    The table must be partitioned by one column that follows from ``keys``.
-    """
-    current = database.read(table)
-    (partition,) = database.finished(table).partition_by
-    latest = latest_by_key(changes, keys, version)
-    changes, touched = stage_and_measure(latest, "changes", F.collect_set(partition))
-    if touched:
-        merged = merge_latest(keep_allowed(current, partition, touched), changes, keys, version)
-        database.replace_partitions(merged, table)
+class Batch(NamedTuple):
+    """Stored ``rows`` with their shard, and the ``partitions`` of the table that they fall in."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+
+def shards_for(df: DataFrame, parts: int = 1) -> int:
+    """How many shards give one task's worth of rows each, if every shard is split into ``parts``."""
+    return max(1, math.ceil(df.count() / parts / rows_per_task(df.sparkSession)))
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """A stored table that is partitioned by ``split_by``, and by a hash of ``shard_by``."""
+
+    database: Database
+    name: str
+    shard_by: Sequence[str]
+    split_by: Sequence[str] = ()
+
+    def load(self, rows: DataFrame, comment: str, shards: int) -> None:
+        """Create or replace the table."""
+        placed = self._gathered(self._with_shard(rows, shards))
+        self.database.store(placed, self.name, comment, self._partition_by, {"shards": shards})
+
+    def batch(self, rows: DataFrame) -> Batch:
+        """Find where rows belong. The result also serves tables that are sharded alike."""
+        placed = self._with_shard(rows, self.database.finished(self.name).notes["shards"])
+        return Batch(*stage_and_measure(placed, "batch", F.expr(f"collect_set({self._partition})")))
+
+    def read(self, batch: Batch | None = None) -> DataFrame:
+        """All rows, or those in the partitions of a batch, for which no other file is opened."""
+        rows = self.database.read(self.name)
+        if batch is None:
+            return rows
+        wanted = ", ".join(map(quote_text, batch.partitions)) or "null"
+        return rows.where(f"{self._partition} IN ({wanted})")
+
+    def merge(self, batch: Batch, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Replace all rows of each changed key by its latest change, or add that change.
+
+        A key must have one partition. Only the batch's partitions are read and written, and they are
+        replaced together. Rows from the initial load have a null version and are not shuffled.
+        """
+        if not batch.partitions:
+            return
+        current, is_original = self.read(batch), F.col(version[0]).isNull()
+        untouched = without_keys(current.where(is_original), batch.rows.select(*keys))
+        latest = latest_by_key(current.where(~is_original).unionByName(batch.rows), keys, version)
+        self.database.replace_partitions(untouched.unionByName(self._gathered(latest)), self.name)
+
+    @property
+    def _partition_by(self) -> list[str]:
+        return [*self.split_by, "shard"]
+
+    @property
+    def _partition(self) -> str:
+        return f"concat_ws('/', {', '.join(self._partition_by)})"
+
+    def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
+        return rows.withColumn("shard", F.pmod(F.xxhash64(*self.shard_by), F.lit(shards)).cast("int"))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give each partition few files. Spark still splits one that is too large for a task."""
+        return rows.hint("rebalance", *self._partition_by)

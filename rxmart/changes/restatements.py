@@ -2,52 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.changes.merge import merge_into
+from rxmart.changes.merge import ShardedTable, shards_for
 from rxmart.functions.periods import MONTHS
 from rxmart.operators.projection import conform_columns, keep_allowed, require_not_null
 from rxmart.silver import rules
-from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, to_monthly
+from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, SALES_KEYS, is_monthly, to_monthly
 from rxmart.sources.database import Database
 
 RESTATED_TABLE = "sl_sales_restated"
 VERSION = ("issued_at", "restatement_id")
 
 
-def clean_restatements(raw: DataFrame) -> DataFrame:
-    """The entries that name a cell, as monthly sales rows with their version."""
+def clean_restatements(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The entries that name a cell, as monthly sales rows with their version and ``carry`` columns."""
     keyed = require_not_null(raw, rules.SALES.required["null_key"])
     columns = {
         **rules.SALES.expressions(),
         "month_num": F.col("month_num"),
         **{monthly: F.col(measure) for measure, monthly in MONTHLY_COLUMNS.items()},
-        **{name: F.col(name) for name in VERSION},
+        **{name: F.col(name) for name in (*VERSION, *carry)},
     }
     return conform_columns(keep_allowed(keyed, "month_num", MONTHS), columns)
 
 
 class RestatedSales:
-    """Stored monthly sales that take corrections. A merge rewrites only the months it restates."""
+    """Stored monthly sales that take corrections.
+
+    Each month is sharded by prescriber and pack, and a merge rewrites only the shards it restates.
+    """
 
     def __init__(self, database: Database):
-        self.database = database
+        self._table = ShardedTable(database, RESTATED_TABLE, SALES_KEYS, ["month_num"])
 
-    def load(self, sales: DataFrame) -> None:
-        """Start the table from clean sales."""
+    def load(self, sales: DataFrame, shards: int | None = None) -> None:
+        """Start the table from clean sales, by default in as many shards as their number needs."""
+        shards = shards or shards_for(sales, len(MONTHS) if is_monthly(sales) else 1)
         rows = to_monthly(sales).selectExpr(
             "*", "timestamp(null) AS issued_at", "bigint(null) AS restatement_id"
         )
-        comment = "Monthly sales with the latest corrections merged in"
-        self.database.store(rows, RESTATED_TABLE, comment, ["month_num"])
+        self._table.load(rows, "Monthly sales with the latest corrections merged in", shards)
 
     def merge(self, raw_restatements: DataFrame) -> None:
         """Replace all rows of each restated cell by its latest entry, or add that cell."""
-        entries = clean_restatements(raw_restatements)
-        merge_into(self.database, RESTATED_TABLE, entries, CELL_KEYS, VERSION)
+        batch = self._table.batch(clean_restatements(raw_restatements))
+        self._table.merge(batch, CELL_KEYS, VERSION)
 
     def read(self) -> DataFrame:
         """All monthly rows; ``restatement_id`` is null where the delivered figures stand."""
-        rows = self.database.read(RESTATED_TABLE)
-        return rows.select(*CELL_KEYS, *MONTHLY_COLUMNS.values(), "restatement_id")
+        return self._table.read().select(*CELL_KEYS, *MONTHLY_COLUMNS.values(), "restatement_id")

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.text import quote_name
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.reshape import literal_frame
 from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket, row_salt, rows_per_task
 from rxmart.scratch import stage, stage_and_measure
 
+# The 64-bit words of the bitmap in ``without_keys``, which is also the most rows that it has.
+_BITMAP_WORDS = 1 << 22
+
 
 def lookup(df: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Add attributes by one or several same-named keys, keeping the rows without a match."""
@@ -89,3 +93,21 @@ def stage_lookup(df: DataFrame, label: str, entries: Column | None = None) -> Da
     """
     staged, size = stage_and_measure(df, label, F.sum(F.lit(1) if entries is None else entries))
     return F.broadcast(staged) if (size or 0) <= rows_per_task(df.sparkSession) else staged
+
+
+def without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows whose key is in a stored table, shuffling few of those that stay.
+
+    Up to ``spark.rxmart.rowsPerTask`` keys are broadcast. More are hashed into a bitmap of fixed size,
+    and only the rows whose bit is set enter the join. ``df`` should be a scan.
+    """
+    if keys.count() <= rows_per_task(df.sparkSession):
+        return df.join(F.broadcast(keys), keys.columns, "left_anti")
+    hashed = f"xxhash64(1, {', '.join(map(quote_name, keys.columns))})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = df.join(F.broadcast(stage(bitmap, "bitmap")), word == F.col("_word"), "left")
+    may_match = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    doubtful, clear = (marked.where(rows).select(df["*"]) for rows in (may_match, ~may_match))
+    return clear.unionByName(join_skewed(stage(doubtful, "rows"), keys, keys.columns, "left_anti"))

@@ -102,6 +102,14 @@ def is_monthly(sales: DataFrame) -> bool:
     return "month_num" in sales.columns
 
 
+def only_measures(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Clean sales with just their keys and some measures, in the layout that they have."""
+    if is_monthly(sales):
+        return sales.select(*CELL_KEYS, *[MONTHLY_COLUMNS[name] for name in measures])
+    cells = [month_column(month, name) for month in MONTHS for name in measures]
+    return sales.selectExpr(*SALES_KEYS, *cells)
+
+
 def to_monthly(
     sales: DataFrame,
     measures: Sequence[str] = tuple(MEASURE_TYPES),
