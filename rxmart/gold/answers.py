@@ -162,7 +162,11 @@ def top_prescribers_of_totals(
 ) -> DataFrame:
     """``top_prescribers_by_city``, from the result of ``prescriber_totals``."""
     places = addresses.select("prescriber_id", "city", "state")
-    located = lookup_required(totals, places, "prescriber_id", "city")
+    return rank_in_cities(lookup_required(totals, places, "prescriber_id", "city"), prescribers, n)
+
+
+def rank_in_cities(located: DataFrame, prescribers: DataFrame, n: int = 5) -> DataFrame:
+    """``top_prescribers_of_totals``, for totals that already have their city and state."""
     order = [F.desc("total_trx_dollar"), "prescriber_id"]
     ranked = top_n_per_group(located, ["city", "state"], order, n, "rank_in_city")
     named = lookup(ranked, prescribers, "prescriber_id").select(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rxmart.operators.skew import SHUFFLE_PARTITIONS_SETTING
+from rxmart.operators.skew import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
+from rxmart.session import derived_session, is_single_machine
 from rxmart.sources.database import Database
 from rxmart.sources.delimited import SEPARATOR
 from rxmart.sources.feeds import Dataset
@@ -18,7 +17,17 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "sep": SEPARATOR, "enforceSchema": False, "mode": "FAILFAST"},
 }
-_SETTING_LOCK = Lock()
+
+# Spark passes over files that are this much older than the newest, by default a week.
+_ANY_FILE_AGE = "1000000d"
+
+# State lies on disk rather than on the heap, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
@@ -27,13 +36,23 @@ def read_arrivals(
     dataset: Dataset,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream the files that arrive anywhere under ``inbox``, with the dataset's declared schema.
+    """Stream the files that arrive anywhere under ``inbox``, however old, with a declared schema.
 
     Files must appear whole, as they do when moved in. ``csv`` stands for headed, pipe-delimited
     text with the declared columns in their order. ``files_per_batch`` paces a backlog.
+
+    The stream has a session of its own and keeps its state in RocksDB. The number of
+    ``state_partitions`` is fixed by its first start. By default it is the session's shuffle
+    partitions, and on a single machine no more than the cores.
     """
-    reader = spark.readStream.schema(dataset.schema).options(**_FORMAT_OPTIONS[file_format])
+    usual = shuffle_partitions(spark)
+    if is_single_machine(spark):
+        usual = min(usual, spark.sparkContext.defaultParallelism)
+    settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS_SETTING: str(state_partitions or usual)}
+    reader = derived_session(spark, settings).readStream.schema(dataset.schema)
+    reader = reader.options(maxFileAge=_ANY_FILE_AGE, **_FORMAT_OPTIONS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(inbox, file_format, recursiveFileLookup=True)
@@ -55,33 +74,15 @@ def publish_totals(
     table: str,
     comment: str,
     interval: str | None,
-    state_partitions: int | None,
 ) -> StreamingQuery:
-    """After each batch, replace a table by ``finish`` of a streaming aggregate's running totals.
+    """After each batch, replace a table by ``finish`` of a streaming aggregate with few groups.
 
     The totals live in Spark's state store, which rolls back with a failed batch. The table follows
     from them alone, so a replayed batch is never counted twice.
-
-    Every state partition writes a file in each batch, so by default there is one per core rather
-    than one per shuffle partition. Their number is fixed by the stream's first start.
     """
 
     def publish(all_totals: DataFrame, batch_id: int) -> None:
         database.store(finish(all_totals), table, comment, notes={"batch": batch_id})
 
     writer = resumable_writer(totals, database, table, interval)
-    spark = totals.sparkSession
-    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        return writer.outputMode("complete").foreachBatch(publish).start()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the setting for a moment. A stream keeps a copy of the settings it starts under."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    return writer.outputMode("complete").foreachBatch(publish).start()

@@ -34,12 +34,11 @@ def start_restatement_monitor(
     database: Database,
     late_after: timedelta = timedelta(hours=24),
     interval: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of corrections per UTC day of issue and market, and how many came late.
 
     There is no watermark, since an entry or its copy may be any amount late and must still count
-    exactly once. So the state keeps the id of every entry, spread evenly over the executors.
+    exactly once. So the state keeps the id of every entry, spread evenly over the executors' disks.
     """
     # Subtracting the timestamps themselves would go by the session's clock, with its summer time.
     delay_micros = F.unix_micros("received_at") - F.unix_micros("issued_at")
@@ -61,11 +60,5 @@ def start_restatement_monitor(
 
     comment = "Corrections per day of issue and market, with the number that came late"
     return publish_totals(
-        per_pack,
-        per_market,
-        database,
-        RESTATEMENT_MONITOR_TABLE,
-        comment,
-        interval,
-        state_partitions,
+        per_pack, per_market, database, RESTATEMENT_MONITOR_TABLE, comment, interval
     )

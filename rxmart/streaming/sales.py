@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxmart.changes.merge import ShardedTable, shards_for
 from rxmart.functions.measures import dollars_to_double
 from rxmart.gold import answers
+from rxmart.operators.reshape import literal_frame
+from rxmart.scratch import stage
 from rxmart.silver.conform import conform_sales, conform_wide_sales
 from rxmart.silver.totals import yearly
 from rxmart.sources.database import Database
@@ -18,6 +21,9 @@ from rxmart.streaming.arrivals import publish_totals, resumable_writer
 SALES_TABLE = "sl_sales_live"
 MARKET_SHARE_TABLE = "g_market_share_live"
 TOP_PRESCRIBERS_TABLE = "g_top_prescribers_by_city_live"
+PRESCRIBER_TOTALS_TABLE = "prescriber_totals_live"
+
+_CITY = ("city", "state")
 
 
 def start_sales_ingest(
@@ -28,9 +34,9 @@ def start_sales_ingest(
     Spark's file sink logs the files of each finished batch, and readers see only those.
     """
     monthly = conform_sales(deliveries)
-    database.declare(monthly, SALES_TABLE, "Monthly sales, appended as deliveries arrive")
+    folder = database.declare(monthly, SALES_TABLE, "Monthly sales, appended as deliveries arrive")
     writer = resumable_writer(monthly, database, SALES_TABLE, interval)
-    return writer.start(database.folder(SALES_TABLE), format="parquet", outputMode="append")
+    return writer.start(folder, format="parquet", outputMode="append")
 
 
 def ingest_summary(database: Database) -> DataFrame:
@@ -44,11 +50,7 @@ def ingest_summary(database: Database) -> DataFrame:
 
 
 def start_market_share(
-    deliveries: DataFrame,
-    products: DataFrame,
-    database: Database,
-    interval: str | None = None,
-    state_partitions: int = 8,
+    deliveries: DataFrame, products: DataFrame, database: Database, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the market shares of all deliveries so far in a table. The state is one row per pack."""
     return publish_totals(
@@ -58,7 +60,6 @@ def start_market_share(
         MARKET_SHARE_TABLE,
         "Each pack's share of its market, over the deliveries so far",
         interval,
-        state_partitions,
     )
 
 
@@ -68,19 +69,36 @@ def start_top_prescribers(
     addresses: DataFrame,
     database: Database,
     interval: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each city's top five prescribers of all deliveries so far in a table.
 
     The state holds every prescriber's total, not only the leaders': returns can take someone out
-    of the five, and later sales bring them back.
+    of the five, and later sales bring them back. A batch passes on just the totals that it changed.
+    They are merged into a table that is sharded by city, and only their cities are ranked again. Both
+    steps write whole totals, so a replayed batch changes nothing.
     """
-    return publish_totals(
-        answers.prescriber_totals(conform_wide_sales(deliveries)),
-        partial(answers.top_prescribers_of_totals, prescribers=prescribers, addresses=addresses),
-        database,
-        TOP_PRESCRIBERS_TABLE,
-        "Each city's top five prescribers, over the deliveries so far",
-        interval,
-        state_partitions,
-    )
+    totals = answers.prescriber_totals(conform_wide_sales(deliveries))
+    places = addresses.where("city is not null").select("prescriber_id", *_CITY)
+    stored = ShardedTable(database, PRESCRIBER_TOTALS_TABLE, _CITY)
+    comment = "Each city's top five prescribers, over the deliveries so far"
+
+    def located(changed: DataFrame, batch_id: int) -> DataFrame:
+        return changed.join(places, "prescriber_id").withColumn("batch", F.lit(batch_id).cast("long"))
+
+    def rank_again(changed: DataFrame, batch_id: int) -> None:
+        # All of a batch must be read for its state to be saved, which a join doesn't ensure.
+        batch = stored.batch(located(stage(changed, "totals"), batch_id))
+        stored.merge(batch, ["prescriber_id"], ["batch"])
+        cities = batch.rows.select(F.struct(*_CITY).alias("touched")).distinct()
+        is_touched = F.struct(*_CITY) == F.col("touched")
+        rivals = stored.read(batch).join(cities, is_touched, "left_semi")
+        standing = database.read(TOP_PRESCRIBERS_TABLE).join(cities, is_touched, "left_anti")
+        ranking = standing.unionByName(answers.rank_in_cities(rivals, prescribers))
+        database.store(ranking, TOP_PRESCRIBERS_TABLE, comment, notes={"batch": batch_id})
+
+    if not database.receipt(TOP_PRESCRIBERS_TABLE):
+        nobody = located(literal_frame(database.spark, [], totals.schema), 0)
+        stored.load(nobody, "Each prescriber's TRx over the deliveries so far", shards_for(places))
+        database.store(answers.rank_in_cities(nobody, prescribers), TOP_PRESCRIBERS_TABLE, comment)
+    writer = resumable_writer(totals, database, TOP_PRESCRIBERS_TABLE, interval)
+    return writer.outputMode("update").foreachBatch(rank_again).start()

@@ -1,8 +1,9 @@
 """Streams against their batch results, with a stop and a replayed batch in the middle."""
 
+import os
 import shutil
+import time
 from datetime import date
-from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,13 +11,22 @@ import pytest
 
 from rxmart.changes.addresses import CurrentAddresses
 from rxmart.definitions import definition_sql
-from rxmart.silver.conform import conform_addresses
+from rxmart.silver.conform import conform_addresses, conform_prescribers
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
 from rxmart.streaming import logs, sales
 from rxmart.streaming.arrivals import read_arrivals
 from tests import worked_example
-from tests.support import assert_rows, assert_same_table, frame, raw, run_sql, utc
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    frame,
+    ordered_rows,
+    raw,
+    run_sql,
+    sales_row,
+    utc,
+)
 
 
 @pytest.fixture
@@ -24,7 +34,8 @@ def stream(spark, database, tmp_path):
     """A function that runs a stream over two deliveries of files.
 
     After the first, the record that its batch finished is taken away, as if the application had
-    died just before writing it. The restart must then do that batch again.
+    died just before writing it. The restart must then do that batch again. The files of the second
+    delivery are a year older than those of the first.
     """
 
     def run(dataset, deliveries, start, *arguments):
@@ -32,8 +43,9 @@ def stream(spark, database, tmp_path):
         for number, files in enumerate(deliveries):
             (inbox / str(number)).mkdir(parents=True)
             for file in files:
-                shutil.copy(file, inbox / str(number))
-            query = start(read_arrivals(spark, str(inbox), dataset), *arguments)
+                modified = time.time() - number * 365 * 86_400
+                os.utime(shutil.copy(file, inbox / str(number)), (modified, modified))
+            query = start(read_arrivals(spark, str(inbox), dataset, state_partitions=3), *arguments)
             query.awaitTermination()
             assert [progress.batchId for progress in query.recentProgress] == [0, 1][: number + 1]
             if number == 0:
@@ -67,11 +79,13 @@ def test_each_sales_row_is_ingested_once(stream, database, odd_dir):
 
 def test_market_share_stays_current(spark, stream, database, odd_dir):
     products = Extract(spark, odd_dir).products
-    start = partial(sales.start_market_share, state_partitions=3)
-    stream(feeds.SALES, halves(odd_dir, feeds.SALES), start, products, database)
+    stream(feeds.SALES, halves(odd_dir, feeds.SALES), sales.start_market_share, products, database)
     assert_defined_by(database.read(sales.MARKET_SHARE_TABLE), "market_share", odd_dir)
 
-    assert len(list(Path(urlparse(database.location).path).glob("_progress/*/state/0/[0-9]"))) == 3
+    # Only RocksDB writes change logs.
+    state = Path(urlparse(database.location).path).glob("_progress/*/state/0/*/1.changelog")
+    assert len(list(state)) == 3
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -83,6 +97,30 @@ def test_top_prescribers_stay_current(spark, stream, database, odd_dir):
     assert_defined_by(ranking, "top_prescribers_by_city", odd_dir)
 
 
+def test_a_prescriber_leaves_the_top_five_and_returns(spark, database, tmp_path):
+    places = [(f"p{n}", None, None, "Here" if n < 7 else "There", None, "1") for n in range(1, 8)]
+    addresses = conform_addresses(raw(spark, feeds.ADDRESSES, *places))
+    prescribers = conform_prescribers(raw(spark, feeds.PRESCRIBERS))
+
+    def ranking_after(dollars):
+        rows = [sales_row(f"p{n}", 1, month_1_trx_dollar=amount) for n, amount in dollars.items()]
+        if rows:
+            raw(spark, feeds.SALES, *rows).coalesce(1).write.parquet(str(tmp_path), "append")
+        arrivals = read_arrivals(spark, str(tmp_path), feeds.SALES, state_partitions=2)
+        query = sales.start_top_prescribers(arrivals, prescribers, addresses, database)
+        query.awaitTermination()
+        assert len(query.recentProgress) == 1
+        ranking = database.read(sales.TOP_PRESCRIBERS_TABLE).orderBy("city", "rank_in_city")
+        return [int(total) for (total,) in ordered_rows(ranking, "total_trx_dollar")]
+
+    assert ranking_after({n: 10.0 * n for n in range(1, 8)}) == [60, 50, 40, 30, 20, 70]
+    assert ranking_after({6: -55.0}) == [50, 40, 30, 20, 10, 70]
+    assert ranking_after({6: 30.0}) == [50, 40, 35, 30, 20, 70]
+    for commit in Path(urlparse(database.location).path).glob("_progress/*/commits/*2*"):
+        commit.unlink()
+    assert ranking_after({}) == [50, 40, 35, 30, 20, 70]
+
+
 def test_a_late_change_does_not_undo_a_delete(spark, stream, database, tmp_path):
     def change(number, prescriber, street, month):
         return (number, prescriber, street, None, None, None, "1", not street, utc(month), utc(12))
