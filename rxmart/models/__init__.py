@@ -1,6 +1,6 @@
 """Models learned from clean sales.
 
-Spark reduces the sales to sums whose number doesn't grow with them, the model follows from those
-sums, and Spark applies it to every row. Forecasts learn from months 1 to 9 only, so that the last
-quarter can test them.
+Spark reduces the sales to sums, the model follows from those sums, and Spark applies it to every
+row. A model that grows with the master data stays a table and is applied by a join. Forecasts learn
+from months 1 to 9 only, so that the last quarter can test them.
 """

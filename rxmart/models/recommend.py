@@ -1,92 +1,86 @@
 """The brands that each prescriber is most likely to start writing.
 
-The model predicts each brand from the others that a prescriber writes, by ridge regression. That
-has a closed form in the counts of common writers (Steck, "Embarrassingly shallow autoencoders for
-sparse data", 2019), so learning takes a single pass over the prescribers.
+A brand speaks for another by how much more often its writers write that one than prescribers do in
+general. These weights are a table with a row for each such pair, and a prescriber's scores are a join
+with it and a sum. Every brand counts as evidence, and nothing is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.analytics.co_prescribing import written_brands
 from rxmart.functions.periods import MONTHS
-from rxmart.models.limits import MAX_MODEL_CELLS, collect_within
 from rxmart.models.series import FORECAST_ORIGIN
+from rxmart.operators.aggregation import row_count
 from rxmart.operators.cooccurrence import cooccurrence_counts
-from rxmart.scratch import stage
-
-_RESULT = "prescriber_id string, brand_rank int, brand_name string, score double"
-_RIDGE = 100.0
-
-# A brand's share of all writing orders the candidates that the regression has nothing to say about.
-_POPULARITY_WEIGHT = 0.01
-
-
-def recommend_brands(
-    sales: DataFrame, products: DataFrame, n: int = 5, model_cells: int = MAX_MODEL_CELLS
-) -> DataFrame:
-    """The ``n`` best-scoring brands that others wrote in months 1 to 9 and the prescriber did not.
+from rxmart.operators.joins import join_skewed
+from rxmart.operators.ordered import number_rows
+from rxmart.operators.ranking import top_n_per_group
+from rxmart.scratch import stage, stage_and_measure
 
-    Every such brand is scored. Ties go by name.
-    """
-    writers = stage(written_brands(sales, products, MONTHS[:FORECAST_ORIGIN]), "writers")
-    model = sales.sparkSession.sparkContext.broadcast(_fit(writers, model_cells))
+# Weights are whole multiples of this, so that their sums don't depend on the order of the rows.
+_SCORE_UNIT = 1e-12
 
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        brands, signals, weights, baseline = model.value
-        for batch in batches:
-            for rows in pa.Table.from_batches([batch]).to_batches(model_cells // len(brands)):
-                written = np.zeros((len(rows), len(brands)), bool)
-                writer = pc.list_parent_indices(rows["brands"]).to_numpy()
-                written[writer, pc.index_in(rows["brands"].flatten(), brands).to_numpy()] = True
-                scores = (written[:, signals].astype(float) @ weights + baseline).round(9)
-                scores[written] = -np.inf
-                everyone = np.arange(len(rows))
-                for rank in range(1, n + 1):
-                    best = scores.argmax(axis=1)
-                    picks = {
-                        "prescriber_id": rows["prescriber_id"],
-                        "brand_rank": np.full(len(rows), rank, np.int32),
-                        "brand_name": brands.take(best).cast(rows["prescriber_id"].type),
-                        "score": scores[everyone, best],
-                    }
-                    yield pa.RecordBatch.from_pydict(picks).filter(np.isfinite(picks["score"]))
-                    scores[everyone, best] = -np.inf
+# Imagined further writers of each brand, who keep chance meetings from weighing much.
+_SHRINKAGE = 20
 
-    return writers.mapInArrow(recommend, _RESULT)
+# A brand's share of all prescribers orders the candidates that nothing else speaks for.
+_POPULARITY_WEIGHT = 0.001
 
 
-def _fit(
-    writers: DataFrame, model_cells: int
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Learn the brands by name, the places of the signal brands, their weights, and a baseline.
+def recommend_brands(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` best-scoring brands that others wrote in months 1 to 9 and the prescriber did not.
 
-    Signals are the brands that predictions are made from: all of them if ``model_cells`` allows,
-    and otherwise those with the most writers. That bounds the model for any number of brands.
+    Ties go by name. Of the brands that none of a prescriber's own speaks for, only the ``n`` most
+    popular can make the list, so only those are looked at.
     """
-    counts = stage(cooccurrence_counts(writers, "brands"), "brand-pairs")
-    own = collect_within(counts.where("item_a = item_b"), model_cells, "brands").sort_by("item_a")
-    brands, popularity = own["item_a"].combine_chunks(), own["baskets"].to_numpy()
-    signals = np.argsort(-popularity, kind="stable")[: model_cells // max(len(brands), 1)]
-    signal_names = brands.take(signals)
-
-    both_ways = counts.union(counts.where("item_a != item_b").select("item_b", "item_a", "baskets"))
-    chosen = writers.sparkSession.createDataFrame(pa.table({"item_a": signal_names}))
-    # There are no more signals than the square root of ``model_cells``.
-    pairs = collect_within(both_ways.join(F.broadcast(chosen), "item_a"), model_cells, "weights")
-    common = np.zeros((len(signals), len(brands)))
-    cells = pc.index_in(pairs["item_a"], signal_names), pc.index_in(pairs["item_b"], brands)
-    common[cells[0].to_numpy(), cells[1].to_numpy()] = pairs["baskets"]
-
-    precision = np.linalg.inv(common[:, signals] + _RIDGE * np.eye(len(signals)))
-    weights = precision @ common
-    # A signal brand is predicted from the other signals only.
-    weights[:, signals] = np.eye(len(signals)) - precision / np.diag(precision)
-    return brands, signals, weights, _POPULARITY_WEIGHT * popularity / max(popularity.sum(), 1)
+    written = written_brands(sales, products, MONTHS[:FORECAST_ORIGIN])
+    writers, everyone = stage_and_measure(written, "writers", F.count("*"))
+    pairs = writers.select("prescriber_id", F.explode("brands").alias("brand_name"))
+    brands = row_count(pairs, ["brand_name"], "writers")
+    brands = stage(number_rows(brands, [-F.col("writers"), "brand_name"], "brand"), "brands")
+
+    # Brands are numbered from the most popular. The signal -1 - b only puts brand b up for a place.
+    own = F.collect_list("brand")
+    popular = F.slice(F.array_except(F.sequence(F.lit(0), F.size(own) + n), own), 1, n)
+    signals = (
+        join_skewed(pairs, brands, ["brand_name"], "inner")
+        .groupBy("prescriber_id")
+        .agg(F.concat(own, F.transform(popular, lambda brand: -1 - brand)).alias("signals"))
+    )
+    signals = stage(signals, "signals").repartition("prescriber_id")
+    signals = signals.select("prescriber_id", F.explode("signals").alias("signal"))
+
+    weights = stage(_weights(writers, brands, max(everyone, 1)), "weights")
+    scores = (
+        join_skewed(signals, weights, ["signal"], "inner")
+        .groupBy("prescriber_id", "brand_name")
+        .agg(
+            ((F.sum("weight") + F.max("baseline")) * _SCORE_UNIT).alias("score"),
+            F.bool_or(F.col("signal") == F.col("brand")).alias("is_written"),
+        )
+        .where("not is_written")
+    )
+    order = [F.desc("score"), "brand_name"]
+    ranked = top_n_per_group(scores, ["prescriber_id"], order, n, "brand_rank")
+    return ranked.select("prescriber_id", "brand_rank", "brand_name", "score")
+
+
+def _weights(writers: DataFrame, brands: DataFrame, everyone: int) -> DataFrame:
+    """The ``weight`` with which each ``signal`` speaks for a brand, and that brand's ``baseline``."""
+    counts = cooccurrence_counts(writers, "brands").where("item_a != item_b")
+    both_ways = counts.selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (signal_name, brand_name)", "baskets"
+    )
+    of_signal = brands.selectExpr("brand_name signal_name", "brand signal", "writers signal_writers")
+    by_chance = F.col("signal_writers") / everyone * F.col("writers")
+    weight = (F.col("baskets") - by_chance) / (F.col("signal_writers") + _SHRINKAGE)
+    learned = both_ways.join(of_signal, "signal_name").join(brands, "brand_name")
+    learned = learned.select(*brands.columns, "signal", weight.alias("weight")).where("weight > 0")
+    neutral = brands.selectExpr("*", "explode(array(brand, -1 - brand)) AS signal", "0d AS weight")
+
+    shares = {"weight": F.col("weight"), "baseline": _POPULARITY_WEIGHT * F.col("writers") / everyone}
+    whole = {name: (share / _SCORE_UNIT).cast("long") for name, share in shares.items()}
+    return learned.unionByName(neutral).withColumns(whole).drop("writers")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rxmart.models.limits import collect_within
-from rxmart.scratch import stage
+from rxmart.operators.joins import join_skewed
+from rxmart.operators.ordered import number_rows
+from rxmart.scratch import stage, stage_and_measure
 from rxmart.silver.totals import Total, sum_sales, with_packs
 
-MAX_MARKETS = 10_000
-
 
 def prescriber_segments(
     sales: DataFrame, products: DataFrame, segments: int = 8, seed: int = 0
@@ -21,19 +22,24 @@ def prescriber_segments(
     """Each prescriber's k-means ``segment``, and the ``distance`` from their mix to its mean.
 
     A mix is the share of each market in the prescriber's units, over markets with positive units.
+    It is a sparse vector, so its size doesn't depend on how many markets there are.
     """
-    codes = products.select("market_code").dropna().distinct()
-    markets = sorted(collect_within(codes, MAX_MARKETS, "markets").column(0).to_pylist())
-    place = F.array_position(F.lit(markets).cast("array<string>"), F.col("market_code"))
-    in_markets = with_packs(sales, products.withColumn("place", place), ["place"])
-    units = sum_sales(in_markets, ["prescriber_id", "place"], {"unit": Total()})
-    profiles = units.where("unit > 0").groupBy("prescriber_id").agg(
+    codes = number_rows(products.select("market_code").dropna().distinct(), ["market_code"], "place")
+    codes, markets = stage_and_measure(codes, "markets", F.count("*"))
+    in_markets = with_packs(sales, products, ["market_code"])
+    units = sum_sales(in_markets, ["prescriber_id", "market_code"], {"unit": Total()})
+    placed = join_skewed(stage(units.where("unit > 0"), "units"), codes, ["market_code"], "inner")
+    profiles = placed.groupBy("prescriber_id").agg(
         F.sum("unit").alias("trx_unit"),
-        F.map_from_entries(F.collect_list(F.struct("place", "unit"))).alias("units"),
+        F.sort_array(F.collect_list(F.struct("place", "unit"))).alias("units"),
+    )
+    mixes = profiles.selectExpr(
+        "prescriber_id",
+        "trx_unit",
+        "cast(units.place AS array<int>) AS places",
+        "transform(units.unit, unit -> unit / trx_unit) AS shares",
     )
-    mix = f"transform(sequence(1L, {len(markets)}), i -> coalesce(units[i] / trx_unit, 0d))"
-    mixes = profiles.select("prescriber_id", "trx_unit", array_to_vector(F.expr(mix)).alias("mix"))
-    mixes = stage(mixes, "mixes")
+    mixes = stage(mixes.withColumn("mix", _sparse_vector(markets, "places", "shares")), "mixes")
     if mixes.isEmpty():
         return mixes.selectExpr("prescriber_id", "trx_unit", "0 AS segment", "0d AS distance")
 
@@ -42,10 +48,19 @@ def prescriber_segments(
     )
     assigned = learner.fit(mixes).transform(mixes)
 
-    means = assigned.groupBy("segment").agg(Summarizer.mean(F.col("mix")).alias("mean"))
-    gaps = F.zip_with(vector_to_array("mix"), vector_to_array("mean"), lambda a, b: a - b)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    # ``means`` has one row per segment.
-    return assigned.join(F.broadcast(means), "segment").select(
-        "prescriber_id", "trx_unit", "segment", distance.alias("distance")
+    mean = vector_to_array(Summarizer.mean(F.col("mix"))).alias("mean")
+    means = assigned.groupBy("segment").agg(mean)
+    means = means.withColumn("squares", F.expr("aggregate(mean, 0d, (sum, m) -> sum + m * m)"))
+    in_own = "aggregate(zip_with(places, shares, (p, s) -> pow(s - mean[p], 2)), 0d, (a, b) -> a + b)"
+    in_others = "squares - aggregate(places, 0d, (sum, p) -> sum + mean[p] * mean[p])"
+    # ``means`` has one row per segment, as large as the centres that k-means itself sends out.
+    return assigned.join(F.broadcast(means), "segment").selectExpr(
+        "prescriber_id", "trx_unit", "segment", f"sqrt({in_own} + greatest({in_others}, 0)) distance"
     )
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Spark has no function that builds a sparse vector, but it parses one from its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    stored = F.struct(*[column.alias(name) for name, column in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]

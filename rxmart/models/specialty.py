@@ -2,85 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.models.limits import MAX_MODEL_CELLS, collect_within
-from rxmart.operators.joins import lookup
+from rxmart.operators.aggregation import row_count
+from rxmart.operators.joins import join_skewed, lookup
+from rxmart.operators.ranking import top_k
 from rxmart.scratch import stage
 from rxmart.silver.conform import SALES_KEYS
 from rxmart.silver.totals import with_packs
 
-_RESULT = "prescriber_id string, known_specialty string, predicted_specialty string"
-
 
 def predict_specialty(sales: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
     """The known and the predicted specialty of everyone with sales, by multinomial naive Bayes.
 
-    The model consists of counts. To predict a labelled prescriber, their own part is taken out of
-    those counts again, which gives exactly the model learned from everyone else. So the agreement
-    of the two columns is a fair measure of how well the gaps are filled.
+    The model is a table of counts, and is applied by a join, so it may have any size. A prescriber
+    is held against the specialties that others practise in one of their markets. If there is none,
+    they get the commonest.
+
+    To predict a labelled prescriber, their own part is taken out of the counts again, which gives
+    exactly the model learned from everyone else. So the agreement of the two columns is a fair measure
+    of how well the gaps are filled.
     """
-    # A list has one entry per known pack, so it is never longer than the product master.
     written = with_packs(sales.select(*SALES_KEYS), products, optional=["market_code"]).distinct()
-    markets = F.collect_list("market_code").alias("markets")
-    per_prescriber = written.groupBy("prescriber_id").agg(markets)
+    in_market = F.when(F.col("market_code").isNotNull(), F.struct("market_code", "packs"))
+    # A list has one entry per market, so it is never longer than the product master.
+    per_prescriber = (
+        row_count(written, ["prescriber_id", "market_code"], "packs")
+        .groupBy("prescriber_id")
+        .agg(F.collect_list(in_market).alias("markets"), F.sum(in_market["packs"]).alias("all_packs"))
+    )
     profiles = lookup(per_prescriber, prescribers, "prescriber_id").selectExpr(
-        "prescriber_id", "nullif(specialty, '') AS known_specialty", "markets"
+        "prescriber_id", "nullif(specialty, '') AS known_specialty", "markets", "all_packs"
     )
     profiles = stage(profiles, "profiles")
 
-    # The null market that is added to each list counts the prescribers themselves. The unlabelled
-    # are tallied too, so that the model knows every market that anyone writes in.
-    entries = profiles.selectExpr(
-        "known_specialty AS specialty", "explode(array_append(markets, null)) AS market"
+    labelled = profiles.withColumnRenamed("known_specialty", "specialty").dropna(subset="specialty")
+    specialties = labelled.groupBy("specialty").agg(
+        F.count("*").alias("members"), F.sum("all_packs").alias("all_tallies")
     )
-    tallies = entries.groupBy("specialty", "market").count()
-    tallies = collect_within(tallies, MAX_MODEL_CELLS, "pairs of specialty and market")
-    labelled = tallies.filter(pc.is_valid(tallies["specialty"]))
-    if labelled.num_rows == 0:
-        return profiles.drop("markets").withColumn("predicted_specialty", F.col("known_specialty"))
-    return _predict(profiles, labelled, tallies["market"].unique().sort(null_placement="at_end"))
+    specialties = stage(specialties, "specialties")
+    predicted = F.coalesce("likeliest", _commonest_of_the_others(specialties))
+    return lookup(profiles, _likeliest(profiles, labelled, specialties), "prescriber_id").select(
+        "prescriber_id", "known_specialty", predicted.alias("predicted_specialty")
+    )
+
 
+def _likeliest(profiles: DataFrame, labelled: DataFrame, specialties: DataFrame) -> DataFrame:
+    """Score with counts that are raised by one, so that a pair without a tally adds nothing."""
+    markets = profiles.select(F.explode("markets.market_code")).distinct().count()
+    tallies = labelled.select("specialty", F.inline("markets")).groupBy("specialty", "market_code")
+    model = stage(tallies.agg(F.sum("packs").alias("tally")).join(specialties, "specialty"), "model")
 
-def _predict(profiles: DataFrame, tallies: pa.Table, markets: pa.Array) -> DataFrame:
-    """Score the profiles with a table of specialties by markets; its last column counts people."""
-    specialties = tallies["specialty"].unique().sort()
-    if len(specialties) * len(markets) > MAX_MODEL_CELLS:
-        raise ValueError("there are too many specialties and markets for one model")
-    table = np.zeros((len(specialties), len(markets)))
-    cells = pc.index_in(tallies["specialty"], specialties), pc.index_in(tallies["market"], markets)
-    table[cells[0].to_numpy(), cells[1].to_numpy()] = tallies["count"]
-    model = profiles.sparkSession.sparkContext.broadcast((specialties, markets[:-1], table))
-    rows_at_once = max(1, MAX_MODEL_CELLS // max(table.shape))
+    entries = profiles.repartition("prescriber_id").select("*", F.inline("markets")).drop("markets")
+    own = F.col("specialty").eqNullSafe(F.col("known_specialty")).cast("int")
+    others = {
+        "tally": F.col("tally") - own * F.col("packs"),
+        "all_tallies": F.col("all_tallies") - own * F.col("all_packs"),
+        "members": F.col("members") - own,
+    }
+    evidence = F.sum((F.col("packs") * F.log1p("tally")).cast("decimal(18, 6)"))
+    prior = F.max(F.log("members") - F.col("all_packs") * F.log(F.col("all_tallies") + markets))
+    return (
+        join_skewed(entries, model, ["market_code"], "inner")
+        .withColumns(others)
+        .where("tally > 0")
+        .groupBy("prescriber_id", "specialty")
+        .agg((evidence + prior).alias("score"))
+        .groupBy("prescriber_id")
+        .agg(F.expr("min(struct(-score, specialty)).specialty").alias("likeliest"))
+    )
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, codes, counts = model.value
-        members, packs = counts[:, -1], counts[:, :-1] + 1
-        log_chances = np.log(packs / packs.sum(axis=1, keepdims=True))
-        for batch in batches:
-            for rows in pa.Table.from_batches([batch]).to_batches(rows_at_once):
-                own_packs = np.zeros((len(rows), len(codes)))
-                writer = pc.list_parent_indices(rows["markets"]).to_numpy()
-                market = pc.index_in(rows["markets"].flatten(), codes).to_numpy()
-                np.add.at(own_packs, (writer, market), 1)
-                scores = np.log(members) + own_packs @ log_chances.T
 
-                label = pc.index_in(rows["known_specialty"], names).fill_null(-1).to_numpy()
-                known = np.flatnonzero(label >= 0)
-                label, own_packs = label[known], own_packs[known]
-                others = packs[label] - own_packs
-                fit = (own_packs * np.log(others / others.sum(axis=1, keepdims=True))).sum(axis=1)
-                with np.errstate(divide="ignore"):
-                    scores[known, label] = np.log(members[label] - 1) + fit
+def _commonest_of_the_others(specialties: DataFrame) -> Column:
+    """Taking out one prescriber's label can only put the second commonest specialty in the lead."""
+    leading = top_k(specialties, [F.desc("members"), "specialty"], 2).collect()
+    counts = {row["specialty"]: row["members"] for row in leading}
 
-                best = pa.array(scores.round(9).argmax(axis=1), mask=np.isinf(scores.max(axis=1)))
-                predicted = names.take(best).cast(rows["known_specialty"].type)
-                yield rows.drop_columns("markets").append_column("predicted_specialty", predicted)
+    def commonest(without: str | None) -> Column:
+        left = [(-(count - (name == without)), name) for name, count in counts.items()]
+        return F.lit(min((pair for pair in left if pair[0]), default=(0, None))[1]).cast("string")
 
-    return profiles.mapInArrow(predict, _RESULT)
+    first = next(iter(counts), None)
+    return F.when(F.col("known_specialty") == first, commonest(first)).otherwise(commonest(None))

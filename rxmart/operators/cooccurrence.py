@@ -22,7 +22,8 @@ def cooccurrence_counts(
 
     With baskets as the rows of a 0/1 matrix X, the counts are the entries of XᵀX. Each task
     multiplies its baskets in tiles of ``tile`` baskets by ``tile`` items, so neither its memory nor
-    its work depends on how full a basket is. It passes on one partial count per pair and block.
+    its work depends on how full a basket is. Two tiles of items are multiplied only over the baskets
+    that reach into both. It passes on one partial count per pair and block.
     """
 
     def count_block(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
@@ -31,20 +32,26 @@ def cooccurrence_counts(
         basket_of = pc.list_parent_indices(lists).to_numpy()
         tile_of, place_of = np.divmod(pc.index_in(entries, items).to_numpy(), tile)
         tiles = [np.flatnonzero(tile_of == number) for number in range(-(-len(items) // tile))]
+        holders = [np.unique(basket_of[entries]) for entries in tiles]
 
-        def matrices(number: int) -> Iterator[np.ndarray]:
-            rows, places = basket_of[tiles[number]], place_of[tiles[number]]
-            for first in range(0, len(lists), tile):
+        def matrices(number: int, baskets: np.ndarray) -> Iterator[np.ndarray]:
+            entries = tiles[number][np.isin(basket_of[tiles[number]], baskets)]
+            rows, places = baskets.searchsorted(basket_of[entries]), place_of[entries]
+            for first in range(0, len(baskets), tile):
                 part = slice(*np.searchsorted(rows, [first, first + tile]))
-                matrix = np.zeros((tile, min(tile, len(items) - number * tile)), np.float32)
+                shape = min(tile, len(baskets) - first), min(tile, len(items) - number * tile)
+                matrix = np.zeros(shape, np.float32)
                 matrix[rows[part] - first, places[part]] = 1
                 yield matrix
 
         for left, right in combinations_with_replacement(range(len(tiles)), 2):
+            both = np.intersect1d(holders[left], holders[right], assume_unique=True)
+            if not len(both):
+                continue
             if left == right:
-                counts = np.triu(sum(x.T @ x for x in matrices(left)))
+                counts = np.triu(sum(x.T @ x for x in matrices(left, both)))
             else:
-                counts = sum(x.T @ y for x, y in zip(matrices(left), matrices(right)))
+                counts = sum(x.T @ y for x, y in zip(matrices(left, both), matrices(right, both)))
             a, b = np.nonzero(counts)
             pairs = [items.take(a + left * tile), items.take(b + right * tile)]
             yield pa.RecordBatch.from_arrays(

@@ -149,3 +149,9 @@ def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
     placed = OrderedGroups.of(histogram, [], "_value").with_running(above=sum_after("copies"))
     ranks = placed.rows.select("_value", (F.col("above") + 1).cast("int").alias(name))
     return df.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 0, by ascending values that leave no ties."""
+    placed = OrderedGroups.of(df.withColumn("_place", F.struct(*order)), [], "_place")
+    return placed.with_running(**{name: sum_before(F.lit(1))}).rows.drop("_place")

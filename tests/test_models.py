@@ -9,7 +9,6 @@ from rxmart.definitions import definition_sql
 from rxmart.models import jobs
 from rxmart.models.forecast import forecast_quarter_units
 from rxmart.models.lapse import writer_lapse_risk
-from rxmart.models.limits import collect_within
 from rxmart.models.recommend import recommend_brands
 from rxmart.models.segments import prescriber_segments
 from rxmart.models.specialty import predict_specialty
@@ -121,10 +120,9 @@ def test_a_prescribers_own_label_has_no_influence(spark):
     assert set(predicted().values()) == {None}
 
 
-@pytest.mark.parametrize("model_cells", [4_000_000, 10_000], ids=["all signals", "few signals"])
-def test_recommendations_foresee_adoptions(spark, folder, monthly, model_cells):
+def test_recommendations_foresee_adoptions(spark, folder, monthly):
     extract = Extract(spark, folder)
-    result = recommend_brands(extract.sales, extract.packs, model_cells=model_cells).toPandas()
+    result = recommend_brands(extract.sales, extract.packs).toPandas()
 
     def written(rows):
         units = rows.groupby(["prescriber_id", "brand_name"]).t_rx_unit.sum()
@@ -151,7 +149,17 @@ def test_fewer_candidates_than_places(spark):
     assert_rows(result.drop("score"), ("ONE", 1, "B"), ("ONE", 2, "C"))
 
 
-def test_an_oversized_model_is_refused_rather_than_cut(spark):
-    assert collect_within(spark.range(3), 3, "things").num_rows == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        collect_within(spark.range(3), 2, "things")
+def test_models_take_any_number_of_brands_markets_and_specialties(spark):
+    """Prescriber n writes only pack n / 3, and pack 12,000 is rarer than all before it."""
+    packs = spark.range(12_002).selectExpr("string(id) AS prd_pack_id")
+    products = packs.selectExpr("*", "prd_pack_id AS brand_name", "prd_pack_id AS market_code")
+    usual = spark.range(36_000).selectExpr("string(id) prescriber_id", "string(id div 3) product_id")
+    rare = frame(spark, usual.schema, ("both", "12000"), ("both", "12001"), ("one", "12000"))
+    sales = usual.union(rare).selectExpr("*", "1 AS month_num", "1 AS t_rx_unit")
+
+    suggested = recommend_brands(sales, products).where("prescriber_id = 'one'")
+    ranked = [(1, "12001"), (2, "0"), (3, "1"), (4, "10"), (5, "100")]
+    assert_rows(suggested.select("brand_rank", "brand_name"), *ranked)
+    predicted = predict_specialty(sales, usual.toDF("prescriber_id", "specialty"), products)
+    assert predicted.where("known_specialty = predicted_specialty").count() == 36_000
+    assert prescriber_segments(sales, products).count() == 36_002
