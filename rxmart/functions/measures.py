@@ -17,6 +17,9 @@ from rxmart.functions.text import ColumnOrName, as_column, quote_name
 TICKS_PER_DOLLAR = 10_000
 _LOW_BITS = 16
 
+# From here on, a double times TICKS_PER_DOLLAR may miss the nearest tick.
+_LARGE_AMOUNT = 1e11
+
 
 def cast_measure(column: ColumnOrName, dtype: str, lenient: bool = False) -> Column:
     """Cast a figure; fractions are cut toward zero. ``lenient`` turns bad values into null."""
@@ -24,7 +27,7 @@ def cast_measure(column: ColumnOrName, dtype: str, lenient: bool = False) -> Col
 
 
 def ticks_sql(column: str) -> str:
-    """SQL for a dollar amount as a whole number of ticks, which are ten-thousandths of a dollar.
+    """SQL for an ordinary dollar amount as a number of ticks, which are ten-thousandths of a dollar.
 
     ``round`` is slow, as it goes through the decimal text of a double. It is only called for the
     rare amount that has more than four decimals.
@@ -34,6 +37,16 @@ def ticks_sql(column: str) -> str:
     return f"cast(rint({rounded} * {scale}) as bigint)"
 
 
+def is_large_sql(columns: Sequence[str]) -> str:
+    """SQL that tells whether any of some dollar amounts is too large for ``ticks_sql``."""
+    return f"greatest(0d, {', '.join(f'abs({column})' for column in columns)}) >= {_LARGE_AMOUNT}d"
+
+
+def decimal_dollars_sql(column: str) -> str:
+    """SQL for a dollar amount of any size as a decimal with four places. This is the slow way."""
+    return f"cast({column} as decimal(28, 4))"
+
+
 def row_sum_sql(columns: Sequence[str], convert: Callable[[str], str] = str) -> str:
     """SQL that adds converted columns within a row, skipping nulls; null if all are null."""
     terms = [convert(column) for column in columns]
@@ -52,12 +65,17 @@ def sum_dollars_sql(*columns: str) -> str:
     """SQL for the exact decimal sum of one or more dollar expressions.
 
     The high and low bits of the ticks go to separate 64-bit sums. That is more than twice as fast
-    as a decimal sum, and doesn't overflow on a hundred trillion rows.
+    as a decimal sum, and doesn't overflow on a hundred trillion rows or below a total of 6e19 dollars.
+    The rare row with a large amount is split into these bits by decimal arithmetic.
     """
-    ticks = row_sum_sql(columns, ticks_sql)
-    high = f"cast(sum(shiftright({ticks}, {_LOW_BITS})) as decimal(20, 0)) * {1 << _LOW_BITS}"
-    low = f"sum(({ticks}) & {(1 << _LOW_BITS) - 1})"
-    return f"cast(({high} + {low}) * {1 / TICKS_PER_DOLLAR}bd as decimal(28, 4))"
+    is_large, base = is_large_sql(columns), 1 << _LOW_BITS
+    usual = f"if({is_large}, 0L, {row_sum_sql(columns, ticks_sql)})"
+    slowly = f"cast({row_sum_sql(columns, decimal_dollars_sql)} as decimal(28, 4))"
+    large = f"if({is_large}, {slowly} * {TICKS_PER_DOLLAR}, null)"
+    high = f"sum(shiftright({usual}, {_LOW_BITS}) + coalesce({large} div {base}, 0L))"
+    low = f"sum(({usual} & {base - 1}) + coalesce(bigint({large} % {base}), 0L))"
+    ticks = f"cast({high} as decimal(20, 0)) * {base} + {low}"
+    return f"cast(({ticks}) * {1 / TICKS_PER_DOLLAR}bd as decimal(28, 4))"
 
 
 def sum_dollars(*columns: str) -> Column:

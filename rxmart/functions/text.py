@@ -39,6 +39,13 @@ def clean_id(column: ColumnOrName) -> Column:
     return clean_text(as_column(column).cast("string"))
 
 
+def clean_number_id(column: ColumnOrName) -> Column:
+    """``clean_id``, where an id of only digits is a number: "007" gives "7", but "007a" stays."""
+    text = clean_id(column)
+    unpadded = F.regexp_replace(text, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
+    return F.when(text.startswith("0"), unpadded).otherwise(text)
+
+
 def clean_code(column: ColumnOrName) -> Column:
     """Trim and upper-case a code, so that its spellings match across feeds."""
     return F.upper(clean_text(column))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.functions.measures import TICKS_PER_DOLLAR, ticks_sql
+from rxmart.functions.measures import TICKS_PER_DOLLAR, decimal_dollars_sql, is_large_sql, ticks_sql
 from rxmart.operators.joins import join_summary
 from rxmart.operators.ordered import exact_median
 from rxmart.silver.conform import CELL_KEYS, to_monthly
@@ -17,20 +19,26 @@ def trx_mismatches(sales: DataFrame) -> DataFrame:
 
     Dollars are compared at four decimals, so a cent counts and floating-point noise doesn't.
     """
-    checks = []
+    checks = {}
     for quantity, dtype in QUANTITY_TYPES.items():
-        exact, scale = (ticks_sql, TICKS_PER_DOLLAR) if dtype == "double" else (str, 1)
-        new, refill, total = (f"bigint({exact(f'{kind}_rx_{quantity}')})" for kind in "nrt")
-        checks.append((f"'{quantity}'", total, f"{new} + {refill}", str(scale)))
-
-    differs = " or ".join(f"{reported} != {expected}" for _, reported, expected, _ in checks)
-    stacked = ", ".join(part for check in checks for part in check)
-    figures = to_monthly(sales).where(differs).selectExpr(
-        *CELL_KEYS, f"stack({len(checks)}, {stacked}) AS (measure, reported, expected, scale)"
-    )
-    return figures.where("reported != expected").selectExpr(
-        *CELL_KEYS, "measure", "reported / scale AS reported", "expected / scale AS expected"
-    )
+        figures = new, refill, total = [f"{kind}_rx_{quantity}" for kind in "nrt"]
+
+        def compared(exact: Callable[[str], str], scale: int) -> str:
+            reported, expected = exact(total), f"({exact(new)} + {exact(refill)})"
+            both = f"double({reported}) / {scale} reported, double({expected}) / {scale} expected"
+            return f"if({reported} != {expected}, struct({both}), null)"
+
+        if dtype == "double":
+            slow, fast = compared(decimal_dollars_sql, 1), compared(ticks_sql, TICKS_PER_DOLLAR)
+            checks[quantity] = f"if({is_large_sql(figures)}, {slow}, {fast})"
+        else:
+            checks[quantity] = compared("bigint({})".format, 1)
+
+    differs = " or ".join(f"{check} is not null" for check in checks.values())
+    stacked = ", ".join(f"'{quantity}', {check}" for quantity, check in checks.items())
+    found = to_monthly(sales).where(differs)
+    found = found.selectExpr(*CELL_KEYS, f"stack({len(checks)}, {stacked}) AS (measure, figures)")
+    return found.where("figures is not null").select(*CELL_KEYS, "measure", "figures.*")
 
 
 def unit_price_outliers(sales: DataFrame, factor: float = 5.0) -> DataFrame:

@@ -28,6 +28,7 @@ def check(spark, function, dtype, expected: dict):
         (text.clean_name, "string", {"o'BRAVE-lund  jr ": "O'brave-lund  Jr", "îLE": "Île"}),
         (text.clean_id, "string", {" 007a ": "007a"}),
         (text.clean_id, "bigint", {5_000_000_000: "5000000000"}),
+        (text.clean_number_id, "string", {" 007": "7", "00": "0", "007a": "007a", "Pk-01": "Pk-01"}),
         (text.clean_zip, "int", {2134: "02134", 21341234: "21341", None: None}),
         (text.clean_zip, "string", {"02134-1234": "02134", " ": "00000", "n/a": "00n/a"}),
         (text.sentinel_to_null, "string", {"-": None, " -": " -", "": ""}),
@@ -86,3 +87,19 @@ def test_sums_skip_nulls_and_do_not_overflow(spark):
         ("huge", 32 * 10**14, 8 * (2**31 - 1)),
         ("none", None, None),
     ]
+
+
+def test_large_amounts_add_up_exactly(spark):
+    cases = {
+        (1e15, 0.0001): "1000000000000000.0001",
+        (8e13,) * 12: "960000000000000",
+        (12345678901234.57, -12345678901234.0): "0.57",
+        (-12345678901234.57, 0.00005): "-12345678901234.5699",
+    }
+    months = [f"m{month}" for month in range(12)]
+    rows = [(total, *amounts, *[None] * (12 - len(amounts))) for amounts, total in cases.items()]
+    wide = frame(spark, ", ".join(["total string", *[f"{m} double" for m in months]]), *rows)
+    long = wide.unpivot("total", months, "month", "amount")
+    for values, columns in ((wide, months), (long, ["amount"])):
+        sums = dict(ordered_rows(values.groupBy("total").agg(sum_dollars(*columns))))
+        assert sums == {total: Decimal(total) for total in cases.values()}
