@@ -8,20 +8,20 @@ both finishes a run that stopped midway and follows up on a redelivered feed.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rxmart import filesystem
 from rxmart.concurrency import map_concurrently, submit
 from rxmart.gold.tables import GOLD_TABLES
 from rxmart.silver.tables import SILVER_TABLES
 from rxmart.sources.database import Database
 from rxmart.sources.delimited import feed_path, read_feed
 from rxmart.sources.feeds import FEEDS, Feed
+from rxmart.sources.landed import delivery_digest
 from rxmart.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -80,9 +80,11 @@ class _Run:
 
     def load(self, landing_dir: str, feeds: Sequence[Feed], infer_types: bool) -> list[str]:
         """Store feeds. All their headers are checked before the first table is touched."""
+        paths = [feed_path(self.spark, landing_dir, feed) for feed in feeds]
+        digests = map_concurrently(self.spark, partial(delivery_digest, self.spark), paths)
         origins = {
-            feed.table: {"files": self._digest(landing_dir, feed), "infer_types": infer_types}
-            for feed in feeds
+            feed.table: {"files": digest, "infer_types": infer_types}
+            for feed, digest in zip(feeds, digests)
         }
         due = [feed for feed in feeds if self._is_due(feed.table, origins[feed.table])]
 
@@ -117,12 +119,6 @@ class _Run:
         self._store(rows, table.name, table.comment, origin)
         return True
 
-    def _digest(self, landing_dir: str, feed: Feed) -> str:
-        """Identify a delivery by the names, sizes and times of its files, without reading them."""
-        path = feed_path(self.spark, landing_dir, feed)
-        listing = sorted(filesystem.list_entries(self.spark, path))
-        return hashlib.sha256(repr((path, listing)).encode()).hexdigest()
-
     def _is_due(self, table: str, origin: Mapping) -> bool:
         receipt = self.database.receipt(table) if self.only_stale else None
         return receipt is None or receipt.notes.get("built_from") != origin

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rxmart.functions.text import (
     ColumnOrName,
     clean_code,
-    clean_id,
     clean_name,
+    clean_number_id,
     clean_text,
     clean_zip,
     sentinel_to_null,
@@ -138,10 +138,10 @@ PRODUCTS = Rules(
     feeds.PRODUCTS,
     columns={
         "market_code": (clean_code, "market_cd"),
-        "prd_pack_id": (clean_id, "prd_pack_id"),
+        "prd_pack_id": (clean_number_id, "prd_pack_id"),
         "product_name": (clean_text, "product_name"),
         "strength": (clean_text, "strength"),
-        "brand_id": (clean_id, "brand_id"),
+        "brand_id": (clean_number_id, "brand_id"),
         "brand_name": (clean_code, "brand_name"),
         "prod_mnf": (clean_code, "prod_mnf"),
     },
@@ -150,7 +150,7 @@ PRODUCTS = Rules(
 )
 SALES = Rules(
     feeds.SALES,
-    columns={"prescriber_id": (clean_code, "psbr_id"), "product_id": (clean_id, "prod_id")},
+    columns={"prescriber_id": (clean_code, "psbr_id"), "product_id": (clean_number_id, "prod_id")},
     required={"null_key": ("psbr_id", "prod_id")},
 )
 ALL_RULES = (GEOGRAPHY, MARKETS, PRESCRIBERS, ADDRESSES, ZIP_TERRITORIES, PRODUCTS, SALES)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from rxmart import filesystem
 from rxmart.functions.text import quote_name
@@ -13,6 +15,9 @@ from rxmart.sources.feeds import Feed
 
 SEPARATOR = "|"
 
+_UNPARSED = "_unparsed_record"
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
 
 class MissingFeedError(FileNotFoundError):
     """A feed has not landed."""
@@ -28,12 +33,27 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*map(normalize_header, df.columns))
 
 
+def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
+    """A line's fields, without their quotes. Only lines that hold a quote take the slow way."""
+
+    def unquote(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
+        return F.when(field.rlike(rf"(?s)\A{_QUOTED}\z"), unescaped).otherwise(field)
+
+    border = re.escape(sep)
+    after_border = rf"(?s){border}({_QUOTED}(?={border}|\z)|.*?(?={border}|\z))"
+    as_written = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(after_border))
+    quoted_fields = F.transform(as_written, unquote)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, border))
+
+
 def _reader(spark: SparkSession, path: str, sep: str) -> DataFrameReader:
     """A CSV reader on which a file with another header fails, instead of being read by position.
 
     A single file is not checked against itself, as the check trips over a header's unnamed columns.
     """
-    is_one_file = len(spark.read.text(path).inputFiles()) == 1
+    is_one_file = len(spark.read.text(path)._jdf.inputFiles()) == 1
     return spark.read.options(header=True, sep=sep, enforceSchema=is_one_file)
 
 
@@ -48,18 +68,28 @@ def scan_delimited(
     """Read a file, or a folder of files, into typed columns with normalized names.
 
     ``types`` declares columns by their normalized lower-case names, wherever they stand in the
-    file; other columns are text. A record that doesn't fit stops the job, so no value is lost
-    unnoticed. Without ``types`` they are inferred, which reads everything twice and drops the
-    leading zeros of a column that holds only digits.
+    file; other columns are text. The fields that a short record lacks are null. A value that doesn't
+    fit its type, or a surplus field, stops the job, so nothing is lost unnoticed. Without ``types``
+    they are inferred, which reads everything twice and drops the leading zeros of a column that holds
+    only digits.
     """
     reader = _reader(spark, path, sep)
     if types is None:
         return normalize_headers(reader.csv(path, inferSchema=True))
-    schema = ", ".join(
-        f"{quote_name(name)} {types.get(normalize_header(name).lower(), 'string')}"
-        for name in reader.csv(path).columns
+    names = reader.csv(path).columns
+    columns = [f"{quote_name(n)} {types.get(normalize_header(n).lower(), 'string')}" for n in names]
+    schema = ", ".join([*columns, f"{_UNPARSED} string"])
+    options = {"sep": sep, "columnNameOfCorruptRecord": _UNPARSED}
+
+    # Spark flags short records together with broken ones. Padded out, only the broken still are.
+    record = F.col(_UNPARSED)
+    padded = F.concat(record, F.repeat(F.lit(sep), len(names) - F.size(split_fields(record, sep))))
+    complaint = F.format_string(
+        "the record of %s in %s doesn't fit its columns: %s", quote_name(names[0]), F.lit(path), record
     )
-    return normalize_headers(reader.csv(path, schema=schema, mode="FAILFAST"))
+    fits = F.assert_true(F.from_csv(padded, schema, options)[_UNPARSED].isNull(), complaint)
+    rows = reader.options(**options).csv(path, schema=schema)
+    return normalize_headers(rows.where(record.isNull() | fits.isNull()).drop(_UNPARSED))
 
 
 def feed_path(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
@@ -75,5 +105,5 @@ def read_feed(
 ) -> DataFrame:
     """Read a landed feed without cleaning it. A missing feed or required column is an error."""
     path = feed_path(spark, landing_dir, feed)
-    raw = scan_delimited(spark, path, types=None if infer_types else feed.columns)
+    raw = scan_delimited(spark, path, types=None if infer_types else feed.landed_types)
     return require_columns(raw, feed.columns, feed.file_name)

@@ -4,8 +4,8 @@ Spark's CSV reader applies one header to all files. Here the files are read as l
 is matched with the layout of its file, so one job reads any number of files and layouts.
 
 Empty and all-space lines are skipped. The first other line is the header, whose names match
-ignoring case and in any order. A field in double quotes may hold pipes, and there a backslash
-escapes a quote or a backslash. Empty and missing fields are null.
+ignoring case and in any order. A name or field in double quotes may hold pipes, and there a
+backslash escapes a quote or a backslash. Empty and missing fields are null.
 
 ``lines`` is a frame like that of ``rxmart.sources.landed.read_lines``.
 """
@@ -17,12 +17,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.aggregation import mark_first_per_key
 from rxmart.operators.joins import join_skewed, lookup
 from rxmart.operators.projection import with_column_once
 from rxmart.scratch import stage
 from rxmart.sources import feeds
 from rxmart.sources.database import Database
+from rxmart.sources.delimited import split_fields
 from rxmart.sources.landed import read_lines
 
 # Deliveries are named <prefix><anything>.txt.
@@ -33,26 +33,11 @@ ADDRESS_TABLE = "bs_address_deliveries"
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 _PIPE = r"\|"
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_FIELD_AFTER_PIPE = rf"(?s)\|({_QUOTED}(?=\||\z)|[^|]*)"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, without their quotes. Only lines that hold a quote take the slow way."""
-
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
-        return F.when(field.rlike(rf"(?s)\A{_QUOTED}\z"), unescaped).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD_AFTER_PIPE))
-    quoted_fields = F.transform(as_written, unquote)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, _PIPE))
-
-
 def _normalized(name: Column) -> Column:
     return F.translate(F.regexp_replace(name, _OUTER_WHITE_SPACE, ""), " ", "_")
 
@@ -62,8 +47,9 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` line."""
-    return _filled(lines).groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+    """Each file's ``header`` line, and its ``header_no``."""
+    first = F.min(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header")))
+    return _filled(lines).groupBy("file_name").agg(first.alias("line")).select("file_name", "line.*")
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -88,50 +74,43 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return header_columns(headers).withColumn("is_expected", is_expected)
 
 
-def _with_layout(lines: DataFrame, headers: DataFrame, details: Mapping[str, Column]) -> DataFrame:
-    """Give each line ``is_header_text``, and ``details`` that are worked out once per header.
+def _after_headers(lines: DataFrame, headers: DataFrame, details: Mapping[str, Column]) -> DataFrame:
+    """The lines after each ``header``, with it and with ``details`` that are worked out from it.
 
     Files are many and their distinct headers few, so each file only points at its header. That
     keeps both lookups small enough to broadcast for far longer than one would be.
     """
     layout = F.xxhash64("header").alias("layout")
-    files = headers.select("file_name", layout)
+    files = headers.select("file_name", "header_no", layout)
     layouts = headers.select(layout, "header").distinct().withColumns(dict(details))
-    numbered = join_skewed(_filled(lines), files, ["file_name"])
+    numbered = join_skewed(_filled(lines), files, ["file_name"]).where("line_no != header_no")
     described = join_skewed(numbered, layouts, ["layout"])
-    is_header_text = (F.col("line_text") == F.col("header")).alias("is_header_text")
-    return described.select("file_name", "line_text", is_header_text, *details)
+    return described.select("file_name", "line_text", "header", *details)
 
 
 def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per line after a header, even if it repeats that header.
+    """One row per line after a header, even if it repeats that header, with ``columns`` as text.
 
-    ``texts`` holds its fields in the order of ``columns``. ``has_all_columns`` tells whether its
-    file names them all, and ``fits_header`` whether it has as many fields as the header.
+    ``has_all_columns`` tells whether its file names them all, and ``fits_header`` whether it has as
+    many fields as the header. The lines are read twice: for the headers, and for the records.
     """
-    names = F.transform(F.split("header", _PIPE), lambda name: F.lower(_normalized(name)))
+    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(_normalized(name)))
     wanted = F.split(F.lit("|".join(columns)), _PIPE)
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-    details = {"places": places, "width": F.size(names)}
-    headers = stage(file_headers(lines), "headers")
-    laid_out = _with_layout(lines.drop("line_no"), headers, details)
-
-    # Lines with the header's text are all alike, so it doesn't matter which of them is left out.
-    alike = mark_first_per_key(laid_out.where("is_header_text"), ["file_name"], ["width"], "first")
-    records = laid_out.where("not is_header_text").union(alike.where("not first").drop("first"))
+    details = {"places": places, "width": F.size(names), "has_all_columns": F.array_min(places) >= 0}
+    records = _after_headers(lines, stage(file_headers(lines), "headers"), details)
     return with_column_once(records, "fields", split_fields(F.col("line_text"))).selectExpr(
         "file_name",
         "line_text",
-        "transform(places, place -> nullif(get(fields, place), '')) AS texts",
-        "array_min(places) >= 0 AS has_all_columns",
+        "has_all_columns",
         "size(fields) = width AS fits_header",
+        *[f"nullif(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(columns)],
     )
 
 
 def append_by_name(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All records with ``columns`` as text, exactly as written. A column a file lacks is null."""
-    texts = [f"texts[{place}] AS {name}" for place, name in enumerate(columns)]
-    return read_records(lines, columns).selectExpr("file_name", *texts)
+    return read_records(lines, columns).select("file_name", *columns)
 
 
 def load_address_deliveries(landing_dir: str, database: Database) -> DataFrame:
@@ -148,7 +127,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     without values is a string. Lines that repeat the header are ignored.
     """
     headers = stage(file_headers(lines), "headers")
-    records = _with_layout(lines.drop("line_no"), headers, {}).where("not is_header_text")
+    records = _after_headers(lines, headers, {}).where("line_text != header")
     cells = records.select("file_name", F.posexplode(split_fields(F.col("line_text"))))
 
     text = F.col("col")

@@ -50,6 +50,11 @@ class Feed(Dataset):
     table: str
     comment: str
 
+    @property
+    def landed_types(self) -> dict[str, str]:
+        """The types under which nothing in the text is lost: ids are text and figures doubles."""
+        return {name: "double" if name in MONTH_COLUMN_TYPES else "string" for name in self.columns}
+
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")

@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.ordered import OrderedGroups, min_before, sum_after, sum_before
 
-_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_UP_TO_NEXT_OBJECT = rf"(?s)(?:\A|\{{)(?:{_JSON_STRING}|[^{{\"]++)*+"
 
 
 def cut_json_lists(lines: DataFrame) -> DataFrame:
-    """Cut each file before every line that starts an object of its outermost list.
+    """Cut each file before every object of its outermost list, wherever in a line that starts.
 
     Each piece's ``text`` is made a list of its own. All but the last end in a comma, so they get an
     empty object as a filler, and ``has_filler``. The file is valid JSON exactly if all its pieces
     are. A file that is no list stays in one piece.
 
-    A JSON string can't span lines, so a line's depth is a running total of the brackets before it.
+    A JSON string can't span lines, so each line is split by itself before its opening braces, and a
+    fragment's depth is a running total of the brackets before it.
     """
-    line = F.col("line_text")
-    bare = F.regexp_replace(line, _JSON_STRING, "")
-    marks = {
-        "opened": F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]")),
-        "lead": F.regexp_extract(line, r"\S", 0),
-    }
-    files = OrderedGroups.of(lines.withColumns(marks), ["file_name"], "line_no").with_running(
+    spaced = F.concat(F.lit(" "), "line_text")
+    fragments = lines.select(
+        "file_name", "line_no", F.posexplode(F.regexp_extract_all(spaced, F.lit(_UP_TO_NEXT_OBJECT), 0))
+    )
+    bare = F.regexp_replace("col", f"(?s){_JSON_STRING}", "")
+    opened = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+    marked = fragments.select(
+        "file_name",
+        F.struct("line_no", "pos").alias("place"),
+        F.col("col").alias("fragment"),
+        opened.alias("opened"),
+        F.regexp_extract("col", r"\S", 0).alias("lead"),
+    )
+    files = OrderedGroups.of(marked, ["file_name"], "place").with_running(
         depth=sum_before("opened"),
-        opening=min_before(F.when(F.col("lead") != "", F.struct("line_no", "lead"))),
+        opening=min_before(F.when(F.col("lead") != "", F.struct("place", "lead"))),
     )
     is_cut = F.expr("int(depth = 1 and lead = '{' and opening.lead = '[')")
     numbered = files.with_running(cuts_to_come=sum_after(is_cut)).rows
     pieces = numbered.groupBy("file_name", "cuts_to_come").agg(
         (F.max(is_cut) == 1).alias("follows_cut"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"),
+        F.sort_array(F.collect_list(F.struct("place", "fragment"))).alias("fragments"),
     )
-    parts = "if(follows_cut, '[', ''), lines.line_text, if(has_filler, '{}]', '')"
+    parts = "if(follows_cut, '[', ''), fragments.fragment, if(has_filler, '{}]', '')"
     return pieces.selectExpr(
         "file_name", "cuts_to_come > 0 AS has_filler", rf"concat_ws('\n', {parts}) AS text"
     )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.session import derived_session
 from rxmart.sources.database import Database
 
 MANIFEST_TABLE = "bs_file_manifest"
 
+_LEAST_PARTS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def _file_name() -> Column:
     # Spark gives the name as part of a URI, where a plus sign stands for itself.
@@ -31,6 +34,13 @@ def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def delivery_digest(spark: SparkSession, path: str) -> str:
+    """Identify a file, or a folder of files, by paths, sizes and times. No file is opened."""
+    each = F.xxhash64("path", "length", "modificationTime")
+    files, hashed = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.bit_xor(each)).first()
+    return f"{files}:{hashed}"
+
+
 def store_file_manifest(landing_dir: str, database: Database) -> DataFrame:
     """Keep the list of landed files as a table."""
     manifest = file_manifest(database.spark, landing_dir)
@@ -43,9 +53,12 @@ def read_lines(
     """The ``file_name``, ``line_no`` and ``line_text`` of the files that match a glob pattern.
 
     Large files are read in parts, so ``line_no`` is no count. It sorts a file's lines in their
-    order within one scan, and may differ in the next. ``larger_than`` chooses files by their bytes.
+    order, and is the same in every scan of this frame. ``larger_than`` chooses files by their bytes.
     """
-    lines = spark.read.text(landing_dir, pathGlobFilter=pattern)
+    # The parts would otherwise follow the number of cores, which may change between two scans.
+    parts = spark.conf.get(_LEAST_PARTS_SETTING, None) or spark.sparkContext.defaultParallelism
+    session = derived_session(spark, {_LEAST_PARTS_SETTING: str(parts)})
+    lines = session.read.text(landing_dir, pathGlobFilter=pattern)
     return lines.where(F.col("_metadata.file_size") > larger_than).select(
         _file_name().alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
@@ -54,7 +67,11 @@ def read_lines(
 
 
 def read_texts(spark: SparkSession, landing_dir: str, pattern: str, up_to: int) -> DataFrame:
-    """The ``file_name`` and whole ``text`` of the matching files of at most ``up_to`` bytes."""
+    """The ``file_name`` and whole ``text`` of the matching files of at most ``up_to`` bytes.
+
+    A byte-order mark is dropped, as it is from the first of a file's lines.
+    """
     files = spark.read.text(landing_dir, wholetext=True, pathGlobFilter=pattern)
     small = files.where(F.col("_metadata.file_size") <= up_to)
-    return small.select(_file_name().alias("file_name"), F.col("value").alias("text"))
+    text = F.regexp_replace("value", r"\A\uFEFF", "")
+    return small.select(_file_name().alias("file_name"), text.alias("text"))

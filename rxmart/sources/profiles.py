@@ -7,6 +7,8 @@ unnoticed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +43,19 @@ def _with_profiles(texts: DataFrame, may_be_list: bool) -> DataFrame:
     text = F.col("text")
     is_list = text.rlike(r"\A\s*\[") & F.lit(may_be_list)
     # The parser stops at the end of the first value and overlooks whatever follows. Inside this
-    # envelope, anything after the value either breaks the parse or keeps it from reaching "closed".
+    # envelope, anything after the value either breaks the parse or displaces the seal. The text
+    # can't forge the envelope's end, as it doesn't know the seal.
+    seal = f"s{uuid.uuid4().hex}"
     as_list = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.concat(F.lit('{"lists": ['), as_list, F.lit('], "closed": true}'))
-    schema = f"lists array<array<{PROFILE_TYPE}>>, closed boolean, unparsed string"
+    envelope = F.concat(F.lit(f'{{"{seal}": ['), as_list, F.lit(f', [{{"specialty": "{seal}"}}]]}}'))
+    schema = f"{seal} array<array<{PROFILE_TYPE}>>, unparsed string"
     parsed = with_column_once(texts, "json", F.from_json(envelope, schema, _STRICT_JSON))
 
-    profiles = F.get("json.lists", 0)
+    lists = F.col("json")[seal]
+    profiles = F.get(lists, 0)
     is_sound = (
-        F.col("json.closed")
-        & F.col("json.unparsed").isNull()
-        & (F.size("json.lists") == 1)
+        F.col("json.unparsed").isNull()
+        & (F.get(F.get(lists, 1), 0)["specialty"] == seal)
         & (is_list | (F.size(profiles) == 1))
         & F.forall(profiles, F.isnotnull)
     )

@@ -8,51 +8,47 @@ from pyspark.sql import functions as F
 from rxmart.functions.measures import row_sum_sql
 from rxmart.functions.periods import MONTHS
 from rxmart.functions.text import clean_code
-from rxmart.operators.projection import with_column_once
 from rxmart.operators.reshape import union_by_name
 from rxmart.sources.database import Database
 from rxmart.sources.deliveries import read_records
-from rxmart.sources.feeds import MONTH_COLUMN_TYPES, month_column
+from rxmart.sources.feeds import MONTH_COLUMN_TYPES, SALES, month_column
 from rxmart.sources.landed import read_lines
 
 ACCEPTED_TABLE = "bs_sales_deliveries"
 QUARANTINE_TABLE = "quarantine_sales_deliveries"
 
 _WHOLE = [name for name, dtype in MONTH_COLUMN_TYPES.items() if dtype == "int"]
-_MEASURES = _WHOLE + [name for name, dtype in MONTH_COLUMN_TYPES.items() if dtype != "int"]
 _IDS = ("prescriber_id", "product_id")
 
 
 def check_sales_records(lines: DataFrame) -> DataFrame:
-    """Give each record clean ids, its measures as ``numbers`` and the first ``status`` that fits.
+    """Give each record clean ids, its measures as doubles and the first ``status`` that fits.
 
     ``missing_column``: its file lacks one of the 110 columns. ``field_count``: it has more or fewer
     fields than the header. ``bad_key``: an id is missing, or the pack is no 64-bit integer.
     ``bad_number``: a measure is no finite decimal number, or a unit or volume doesn't fit 32 bits
     once its fraction is cut. Otherwise ``ok``.
     """
-    records = read_records(lines, ["psbr_id", "prod_id", *_MEASURES])
-    records = with_column_once(records, "texts", F.col("texts"))
-    figures = f"slice(texts, 3, {len(_MEASURES)})"
-
+    measures, whole = ", ".join(MONTH_COLUMN_TYPES), ", ".join(_WHOLE)
+    pack = F.col("prod_id")
+    facts = {
+        "prescriber_id": clean_code("psbr_id"),
+        "product_id": F.when(pack.rlike(r"\A *[+-]?[0-9]+ *\z"), pack.try_cast("bigint")),
+        # The cast also takes other notations, such as 1d and 0x1p3.
+        "is_decimal": F.expr(f"concat_ws('', {measures})").rlike(r"\A[-+.0-9eE ]*+\z"),
+    }
     # Text that is no number becomes NaN, which Spark sorts above all numbers, infinity included.
-    to_number = "if(text is null, null, coalesce(try_cast(text as double), double('NaN')))"
-    numbers = F.expr(f"transform({figures}, text -> {to_number})")
-    pack = F.col("texts")[1]
-    parsed = with_column_once(records, "numbers", numbers).withColumns(
-        {
-            "prescriber_id": clean_code(F.col("texts")[0]),
-            "product_id": F.when(pack.rlike(r"\A *[+-]?[0-9]+ *\z"), pack.try_cast("bigint")),
-        }
+    numbers = [
+        f"if({name} is null, null, coalesce(try_cast({name} as double), double('NaN'))) AS {name}"
+        for name in MONTH_COLUMN_TYPES
+    ]
+    parsed = read_records(lines, list(SALES.columns)).withColumns(facts)
+    parsed = parsed.selectExpr(
+        "file_name", "line_text", "has_all_columns", "fits_header", *facts, *numbers
     )
-    whole = F.slice("numbers", 1, len(_WHOLE))
-    has_bad_number = (
-        (F.array_max(whole) >= 2**31)
-        | (F.array_min(whole) <= -(2**31) - 1)
-        | (F.array_max("numbers") >= float("inf"))
-        | (F.array_min("numbers") == float("-inf"))
-        # The cast also takes other notations, such as 1d and 0x1p3.
-        | ~F.array_join(F.expr(figures), "").rlike(r"\A[-+.0-9eE ]*+\z")
+    has_bad_number = F.expr(
+        f"not is_decimal or greatest({whole}) >= {2**31} or least({whole}) <= {-(2**31) - 1}"
+        f" or greatest({measures}) >= double('inf') or least({measures}) = double('-inf')"
     )
     status = (
         F.when(~F.col("has_all_columns"), "missing_column")
@@ -61,38 +57,37 @@ def check_sales_records(lines: DataFrame) -> DataFrame:
         .when(has_bad_number, "bad_number")
         .otherwise("ok")
     )
-    return parsed.select("file_name", status.alias("status"), *_IDS, "numbers", "line_text")
+    return parsed.withColumn("status", status).drop("has_all_columns", "fits_header", "is_decimal")
 
 
 def load_sales_deliveries(landing_dir: str, database: Database) -> DataFrame:
-    """Store the good records typed, quarantine the others as raw lines, and list them all.
+    """Store the good records typed and the others as raw lines, in one write, and list them all.
 
     The list has each record's file, status and ids, and the yearly TRx of those accepted.
     """
     checked = check_sales_records(read_lines(database.spark, landing_dir, "sales_*.txt"))
-    typed = [
-        f"{dtype}(numbers[{_MEASURES.index(name)}]) AS {name}"
-        for name, dtype in MONTH_COLUMN_TYPES.items()
-    ]
-    is_ok = F.col("status") == "ok"
-    kept = {
-        "numbers": F.when(is_ok, F.col("numbers")),
-        "line_text": F.when(~is_ok, F.col("line_text")),
-    }
-    checked = checked.withColumns(kept).persist()
-    try:
-        accepted = database.store(
-            checked.where(is_ok).selectExpr("file_name", *_IDS, *typed),
-            ACCEPTED_TABLE,
-            "Delivered sales records that fit the declared schema",
-        )
-        quarantined = database.store(
-            checked.where(~is_ok).drop("numbers"),
-            QUARANTINE_TABLE,
-            "Delivered sales lines that break the declared schema",
-        )
-    finally:
-        checked.unpersist()
+    sorted_out = checked.selectExpr(
+        "file_name",
+        "status",
+        *_IDS,
+        *[f"if(status = 'ok', {t}({name}), null) AS {name}" for name, t in MONTH_COLUMN_TYPES.items()],
+        "if(status = 'ok', null, line_text) AS line_text",
+        f"if(status = 'ok', '{ACCEPTED_TABLE}', '{QUARANTINE_TABLE}') AS target",
+    )
+    accepted, quarantined = database.store_split(
+        sorted_out,
+        "target",
+        {
+            ACCEPTED_TABLE: (
+                ["file_name", *_IDS, *MONTH_COLUMN_TYPES],
+                "Delivered sales records that fit the declared schema",
+            ),
+            QUARANTINE_TABLE: (
+                ["file_name", "status", *_IDS, "line_text"],
+                "Delivered sales lines that break the declared schema",
+            ),
+        },
+    )
 
     totals = [
         f"{row_sum_sql([month_column(month, measure) for month in MONTHS])} AS {measure}"

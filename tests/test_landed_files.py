@@ -5,7 +5,8 @@ import json
 import pytest
 
 from rxmart.sources import delimited, deliveries, feeds, landed, profiles, sales_deliveries
-from tests.support import assert_rows, ordered_rows, settings
+from rxmart.sources.json_lists import cut_json_lists
+from tests.support import assert_rows, ordered_rows, plan_of, settings
 
 
 def land(folder, files: dict) -> str:
@@ -30,10 +31,10 @@ def test_declared_types_keep_what_inference_loses(spark, tmp_path):
     assert delimited.scan_delimited_text(spark, path).first()[" Pack  Id"] == "007"
 
 
-@pytest.mark.parametrize("second_file", [["a|b", "x|2"], ["a|b", "1|2|3"], ["b|a", "2|1"]])
+@pytest.mark.parametrize("second_file", [["a|b", "x|2"], ["a|b", "x"], ["a|b", "1|2|3"], ["b|a", "2|1"]])
 def test_a_record_or_header_that_does_not_fit_stops_the_read(spark, tmp_path, second_file):
     path = land(tmp_path, {"1.txt": ["a|b", "1|2", "3|4", "5|6"], "2.txt": second_file})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|doesn't fit its columns"):
         delimited.scan_delimited(spark, path, types={"a": "int", "b": "int"}).collect()
 
 
@@ -70,6 +71,18 @@ def test_each_address_file_is_read_by_its_header(database, tmp_path, split_files
     )
 
 
+def test_a_quoted_header_names_its_columns(database, tmp_path):
+    path = land(tmp_path, {"address_1.txt": ['"a|b"|"Person Code"|"city"', '"x"|"p1"|"Rome"']})
+    stored = deliveries.load_address_deliveries(path, database)
+    assert_rows(stored.select("person_code", "city"), ("p1", "Rome"))
+
+
+def test_records_take_one_scan_after_the_headers(spark, tmp_path):
+    lines = landed.read_lines(spark, land(tmp_path, {"sales_1.txt": ["psbr_id", "p1"]}), "*.txt")
+    plan = plan_of(sales_deliveries.check_sales_records(lines))
+    assert plan.count(") Scan text") == 1 and "Window" not in plan
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path, split_files):
     cases = [
         ("-2147483648", "int"),
@@ -142,6 +155,7 @@ PROFILE_ROWS = [
 ]
 NO_MEMBERS, MALFORMED = (False, *[None] * 8), (True, *[None] * 8)
 BROKEN = ['{"prescriber_id": "p"', "{} x", "{}{}", "{},{}", "{}}", "{}]", "{}]]}", "{'a': 1}", "7"]
+BROKEN += ['{"prescriber_id":"p"}]],"x":[[1', '{}],[{}]],"x":[[1', '{}], [{"specialty": "s"}]]}']
 
 
 def test_json_lines(database, tmp_path, split_files):
@@ -156,6 +170,7 @@ def test_json_lines(database, tmp_path, split_files):
 def test_json_documents(database, tmp_path, split_files, either_path, whole_file_bytes):
     listed = json.dumps([PROFILE, {"note": '}]\\"{'}, PROFILE], indent=2).splitlines()
     sound = {"one.json": ["", json.dumps(PROFILE).replace("{", "\n{")], "list.json": ["", *listed]}
+    sound["marked.json"] = ["\ufeff[{}, {", "}]"]
     broken = [listed[:-1], [*listed, "]"], [*listed, ",[]"], [""], ['{"a": "b', '"}'], ["[{},]"]]
     broken += [["[", "{}", "{}]"], ["[{},", "{}]", "[", "{}]"], ["[,", "{}]"], ["[{},", "{},", "]"]]
     broken = {f"{n}.json": lines for n, lines in enumerate(broken + [[text] for text in BROKEN])}
@@ -164,10 +179,18 @@ def test_json_documents(database, tmp_path, split_files, either_path, whole_file
         profiles.load_profile_documents(path, database, whole_file_bytes),
         *[("one.json", *row) for row in PROFILE_ROWS],
         *[("list.json", *row) for row in [*PROFILE_ROWS, NO_MEMBERS, *PROFILE_ROWS]],
+        *[("marked.json", *NO_MEMBERS)] * 2,
         *[(name, *MALFORMED) for name in broken],
     )
 
 
+@pytest.mark.parametrize("between", [",\n", ", ", "\n, "], ids=["own line", "same line", "comma first"])
+def test_a_list_is_cut_before_each_profile_in_any_layout(spark, tmp_path, between):
+    profile = json.dumps({**PROFILE, "note": '"}, {'}, indent=1)
+    path = land(tmp_path, {"a.json": [f"[{between.join([profile] * 100)}]"]})
+    assert cut_json_lists(landed.read_lines(spark, path, "*.json")).count() == 101
+
+
 @pytest.mark.parametrize("indent", [None, 2])
 def test_json_of_any_shape(spark, tmp_path, indent):
     path = land(tmp_path, {"a.json": [json.dumps({"a": {"b": [1, 2]}}, indent=indent)]})
