@@ -9,10 +9,12 @@ from rxmart.analytics import (
     dashboards,
     districts,
     estimates,
+    goals,
     loyalty,
     markets,
     prescribers,
     rebalance,
+    sharing,
     territories,
     trends,
 )
@@ -208,3 +210,24 @@ def approx_prescriber_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate percentiles of yearly dollars per prescriber within each specialty."""
     extract = Extract(spark, data_dir)
     return estimates.approx_prescriber_quantiles(extract.sales, extract.prescribers)
+
+
+def shareable_sales_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write brand sales by specialty and place, in groups of at least five prescribers."""
+    extract = Extract(spark, data_dir)
+    groups = sharing.shareable_sales(
+        extract.sales, extract.packs, extract.prescribers, extract.addresses
+    )
+    return sharing.export_shareable_sales(groups, output_dir or new_folder(spark, "export"))
+
+
+def territory_goal_attainment(
+    spark: SparkSession, data_dir: str, manufacturer: str = OWN_MANUFACTURER
+) -> DataFrame:
+    """Share a manufacturer's fourth-quarter goal among territories, and rank them by attainment."""
+    extract = Extract(spark, data_dir)
+    return goals.territory_goal_attainment(
+        extract.sales, extract.packs, extract.addresses, extract.zip_territories, manufacturer
+    )

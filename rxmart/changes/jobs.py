@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.changes import addresses, alignment
+from rxmart.changes import addresses, alignment, closes
+from rxmart.changes.gold_feed import GoldChangeFeed
 from rxmart.changes.restatements import RestatedSales
+from rxmart.plans.refresh import build_gold, build_silver
 from rxmart.settings import SALES_YEAR
 from rxmart.silver.extract import Extract
 from rxmart.sources.database import Database
@@ -62,3 +64,22 @@ def territory_sales_as_of_month(
     return alignment.territory_sales_as_of_month(
         extract.sales, history, extract.zip_territories, year
     )
+
+
+def sales_as_reported(spark: SparkSession, data_dir: str, year: int = SALES_YEAR) -> DataFrame:
+    """Reproduce each brand's monthly sales as they stood at every month-end close."""
+    extract = Extract(spark, data_dir)
+    return closes.sales_as_reported(extract.sales, extract.raw(RESTATEMENTS), extract.packs, year)
+
+
+def gold_change_feed(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Store the silver and gold tables, apply both logs, and list the gold rows that changed."""
+    extract, database = Extract(spark, data_dir), database or Database.scratch(spark)
+    build_silver(database, given=extract.as_bronze())
+    build_gold(database)
+    feed = GoldChangeFeed(database)
+    feed.load()
+    changes = feed.apply(extract.raw(RESTATEMENTS), extract.raw(ADDRESS_CHANGES))
+    return changes.drop("row_before", "row_after")

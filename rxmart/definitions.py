@@ -2,7 +2,9 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over the datasets of an
 extract. A definition names the others that it builds on in a line such as
-``-- uses: conform_sales, conform_products``.
+``-- uses: conform_sales, conform_products``. A line such as
+``-- again: market_share with conform_sales=merge_restatements`` stands for that definition with some
+of its parts replaced by others that are in use.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_AGAIN = re.compile(r"^-- again: (\w+) with (.+)$", re.MULTILINE)
 
 
 def definition_files(*more_roots: Path) -> dict[str, Path]:
@@ -21,8 +24,14 @@ def definition_files(*more_roots: Path) -> dict[str, Path]:
 
 def definition_sql(name: str, *more_roots: Path) -> str:
     """One self-contained statement, with the definitions that it uses as named subqueries."""
-    files = definition_files(*more_roots)
-    bodies: dict[str, str] = {}
+    return _statement(name, definition_files(*more_roots), {})
+
+
+def _statement(name: str, files: dict[str, Path], stand_ins: dict[str, str]) -> str:
+    bodies = {part: f"SELECT * FROM {other}" for part, other in stand_ins.items()}
+
+    def again(line: re.Match) -> str:
+        return _statement(line[1], files, dict(pair.split("=") for pair in line[2].split(", ")))
 
     def include(wanted: str) -> None:
         if wanted not in bodies:
@@ -30,7 +39,7 @@ def definition_sql(name: str, *more_roots: Path) -> str:
             for line in _USES.findall(body):
                 for used in line.split(","):
                     include(used.strip())
-            bodies[wanted] = body
+            bodies[wanted] = _AGAIN.sub(again, body)
 
     include(name)
     subqueries = ",\n".join(f"{part} AS (\n{body}\n)" for part, body in bodies.items())

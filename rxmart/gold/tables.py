@@ -52,3 +52,12 @@ TRX_COLUMNS = {
     TOP_DISTRICTS.name: ("total_trx_unit", "total_trx_dollar"),
     TOP_PRESCRIBERS.name: ("total_trx_unit", "total_trx_dollar"),
 }
+
+# The columns that tell a table's rows apart.
+GOLD_KEYS = {
+    MARKET_SHARE.name: ("product_id",),
+    BRAND_TREND.name: answers.TREND_KEYS,
+    SPECIALTY_SALES.name: ("product_id", "specialty"),
+    TOP_DISTRICTS.name: ("district_code", "district_name", "prod_mnf"),
+    TOP_PRESCRIBERS.name: ("prescriber_id",),
+}

@@ -23,14 +23,19 @@ def _value_sum(column: str, dtype: DataType) -> str:
     return f"double(sum({column}))" if isinstance(dtype, NumericType) else "double(null)"
 
 
-_STATISTICS = {"char_count": _char_count, "value_sum": _value_sum}
+def _max_text(column: str, dtype: DataType) -> str:
+    return f"max({column})" if isinstance(dtype, StringType) else "string(null)"
+
+
+_STATISTICS = {"char_count": _char_count, "value_sum": _value_sum, "max_text": _max_text}
 
 
 def profile_table(df: DataFrame, statistics: Sequence[str] = ()) -> DataFrame:
     """One row per column, with its position, name, type, and row and null counts, in one scan.
 
-    ``statistics`` may add ``char_count``, the total length of a text column, and ``value_sum``,
-    the sum of a numeric column at four decimals. An empty table still gives every column.
+    ``statistics`` may add a text column's total length ``char_count`` and greatest value
+    ``max_text``, and a numeric column's ``value_sum`` at four decimals. An empty table still gives
+    every column.
     """
     entries = []
     for number, field in enumerate(df.schema, start=1):

@@ -53,12 +53,12 @@ def refresh_summary(database: Database) -> DataFrame:
     return control_totals(labels, "table_name", frames)
 
 
-def column_summary(database: Database, tables: Sequence[str], statistic: str) -> DataFrame:
-    """Rows, nulls and one more statistic of ``profile_table``, per table and column."""
+def column_summary(database: Database, tables: Sequence[str], *statistics: str) -> DataFrame:
+    """Rows, nulls and the named statistics of ``profile_table``, per table and column."""
 
     def summarize(table: str) -> DataFrame:
-        return profile_table(database.read(table), [statistic]).select(
-            F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", statistic
+        return profile_table(database.read(table), statistics).select(
+            F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", *statistics
         )
 
     return union_by_name(map_concurrently(database.spark, summarize, tables))

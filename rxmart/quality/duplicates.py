@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.operators.aggregation import row_count
-from rxmart.operators.joins import join_skewed
+from rxmart.operators.joins import join_skewed, join_summary
 from rxmart.operators.skew import rows_per_task, shuffle_partitions
 from rxmart.scratch import materialize, stage
 from rxmart.silver.routes import prescriber_zips
@@ -32,12 +32,7 @@ def probable_duplicate_prescribers(prescribers: DataFrame, addresses: DataFrame)
     Namesakes in a ZIP code are not compared with each other. Distinct last names are matched by an
     equi-join that finds only true neighbours, so the work follows the size of the result.
     """
-    named = prescribers.where("first_name != '' and last_name != ''")
-    located = named.join(prescriber_zips(addresses), "prescriber_id")
-    people = materialize(located.select("prescriber_id", *_BLOCK, "last_name"))
-    shared_blocks = row_count(people, _BLOCK).where("row_count > 1").select(*_BLOCK)
-    suspects = stage(join_skewed(people, shared_blocks, _BLOCK, "left_semi"), "suspects")
-
+    suspects = _suspects(prescribers, addresses)
     pairs = _people_of(_close_names(suspects), suspects)
     is_listed_once = "last_name_a != last_name_b or id_a < id_b"
     return pairs.where(is_listed_once).selectExpr(
@@ -48,6 +43,27 @@ def probable_duplicate_prescribers(prescribers: DataFrame, addresses: DataFrame)
     )
 
 
+def duplicate_links(prescribers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the same ids as all probable duplicates do, with far fewer rows.
+
+    The bearers of a name are linked to the first of them, and only those firsts to each other.
+    """
+    suspects = _suspects(prescribers, addresses)
+    firsts = suspects.groupBy(*_BLOCK, "last_name").agg(F.min("prescriber_id").alias("b"))
+    namesakes = join_summary(suspects, firsts, [*_BLOCK, "last_name"])
+    neighbours = _close_names(suspects).select("first_a", "first_b")
+    return namesakes.selectExpr("prescriber_id AS a", "b").union(neighbours)
+
+
+def _suspects(prescribers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The named prescribers who share their ZIP code and first name with another."""
+    named = prescribers.where("first_name != '' and last_name != ''")
+    located = named.join(prescriber_zips(addresses), "prescriber_id")
+    people = materialize(located.select("prescriber_id", *_BLOCK, "last_name"))
+    shared_blocks = row_count(people, _BLOCK).where("row_count > 1").select(*_BLOCK)
+    return stage(join_skewed(people, shared_blocks, _BLOCK, "left_semi"), "suspects")
+
+
 def _close_names(people: DataFrame) -> DataFrame:
     """Each block's equal or neighbouring last names, with the ``pair_count`` of their people."""
     names = people.groupBy(*_BLOCK, "last_name").agg(
@@ -69,11 +85,12 @@ def _close_names(people: DataFrame) -> DataFrame:
         "a.last_name AS last_name_a",
         "b.last_name AS last_name_b",
         "a.bearers * b.bearers AS pair_count",
+        "id_a AS first_a",
+        "id_b AS first_b",
     )
     shared = names.where("bearers > 1")
-    return neighbours.union(
-        shared.selectExpr(*_BLOCK, "last_name", "last_name", "bearers * bearers")
-    )
+    with_itself = ["last_name", "last_name", "bearers * bearers", "name_id", "name_id"]
+    return neighbours.union(shared.selectExpr(*_BLOCK, *with_itself))
 
 
 def _people_of(name_pairs: DataFrame, people: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.quality import audit, duplicates, figures, geography, keys, reconciliation
+from rxmart.quality import audit, duplicates, figures, geography, keys, mastering, reconciliation
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
 from rxmart.sources.database import Database
@@ -83,3 +83,13 @@ def probable_duplicate_prescribers(spark: SparkSession, data_dir: str) -> DataFr
     """Find the pairs of prescriber ids that probably belong to one person."""
     extract = Extract(spark, data_dir)
     return duplicates.probable_duplicate_prescribers(extract.prescribers, extract.addresses)
+
+
+def master_prescribers(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Merge the ids of each person into a master record, ranked on their combined sales."""
+    extract = Extract(spark, data_dir)
+    return mastering.master_prescribers(
+        extract.sales, extract.prescribers, extract.addresses, database or Database.scratch(spark)
+    )

@@ -1,17 +1,26 @@
 """Merging change logs: the order, the cuts and the repeats of batches must not matter."""
 
+import json
+from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
-from rxmart.changes.addresses import CurrentAddresses, address_history
-from rxmart.changes.brand_trend import IncrementalBrandTrend
+from rxmart.changes.addresses import CURRENT_TABLE, CurrentAddresses, address_history
+from rxmart.changes.brand_trend import ADJUSTMENTS_TABLE, DELIVERED_TABLE, IncrementalBrandTrend
+from rxmart.changes.closes import sales_as_reported
+from rxmart.changes.gold_feed import GoldChangeFeed
 from rxmart.changes.restatements import RESTATED_TABLE, RestatedSales
 from rxmart.definitions import definition_sql
 from rxmart.gold.answers import brand_quarter_trend
-from rxmart.silver.conform import conform_addresses
+from rxmart.operators.skew import ROWS_PER_TASK_SETTING
+from rxmart.plans.refresh import refresh
+from rxmart.silver.conform import conform_addresses, to_monthly
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
+from tests import worked_example
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -20,13 +29,14 @@ from tests.support import (
     raw,
     run_sql,
     sales_row,
+    settings,
     utc,
     wide_sales,
 )
 
 
-def restatement(number, pack, month, unit, issued):
-    return (number, " p1", pack, month, *[None] * 6, unit, None, None, issued, utc(12))
+def restatement(number, pack, month, unit, issued, received=utc(12)):
+    return (number, " p1", pack, month, *[None] * 6, unit, None, None, issued, received)
 
 
 def overlapping_batches(log, id_column):
@@ -80,7 +90,7 @@ def test_a_restatement_replaces_its_cell_and_rewrites_only_its_month(spark, data
     untouched = [("1", 2, 6, None)] * 2
     assert_rows(rows.where("month_num < 3"), ("1", 1, 9, 1), ("2", 1, 4, 3), *untouched)
     replaced = files - set(database.read(RESTATED_TABLE).inputFiles())
-    assert {Path(file).parent.name for file in replaced} == {"month_num=1"}
+    assert {Path(file).parents[1].name for file in replaced} == {"month_num=1"}
 
 
 def test_the_trend_can_fall_back_to_null_and_gain_brands(spark, database):
@@ -116,3 +126,92 @@ def test_the_incremental_trend_equals_one_summed_from_merged_sales(spark, databa
         trend.apply(batch)
     expected = ordered_rows(brand_quarter_trend(merged.read(), extract.packs))
     assert_rows(trend.read().drop("unit_change"), *expected)
+
+
+def assert_only_its_shard_is_used(spark, database, tables, key, apply_batch):
+    """Garble the files of all other shards, so that a batch fails if it opens one of them."""
+    own = f"shard={spark.sql(f'SELECT pmod(xxhash64({key}), 16)').first()[0]}"
+    before = {table: database.finished(table).folders for table in tables}
+    for folders in before.values():
+        assert len(folders) > 12
+        for folder in (folder for folder in folders.values() if not folder.endswith(own)):
+            for file in Path(urlparse(folder).path).glob("*.parquet"):
+                file.write_text("deliberately corrupted for the test")
+    apply_batch()
+    after = database.finished(tables[0]).folders
+    assert [name.split("/")[-1] for name in after if after[name] != before[tables[0]][name]] == [own]
+
+
+def test_an_address_batch_uses_only_its_shard(spark, database):
+    start = [(f"p{number}", "Elm", None, None, None, "1") for number in range(310)]
+    table = CurrentAddresses(database)
+    with settings(spark, {ROWS_PER_TASK_SETTING: 20}):
+        table.load(conform_addresses(raw(spark, feeds.ADDRESSES, *start)))
+    change = (1, "p1", "Oak", None, None, None, "1", False, utc(1), utc(1))
+    batch = raw(spark, feeds.ADDRESS_CHANGES, change)
+    assert_only_its_shard_is_used(spark, database, [CURRENT_TABLE], "'P1'", lambda: table.merge(batch))
+
+
+def test_a_restatement_batch_uses_only_its_shard(spark, database):
+    sales = wide_sales(spark, *[sales_row("p1", pack, {1: 1}) for pack in range(100)])
+    schema = "prd_pack_id string, brand_name string, prod_mnf string"
+    products = frame(spark, schema, *[(str(pack), "B", "M") for pack in range(100)])
+    table, trend = RestatedSales(database), IncrementalBrandTrend(database, sales, products)
+    table.load(to_monthly(sales, months=[1, 2]), shards=16)
+    trend.load(shards=16)
+    trend.apply(raw(spark, feeds.RESTATEMENTS, *[restatement(n, n, 1, 2, utc(4)) for n in range(100)]))
+
+    batch, key = raw(spark, feeds.RESTATEMENTS, restatement(500, 7, 1, 9, utc(5))), "'P1', '7'"
+    assert_only_its_shard_is_used(spark, database, [RESTATED_TABLE], key, lambda: table.merge(batch))
+    tables = [ADJUSTMENTS_TABLE, DELIVERED_TABLE]
+    assert_only_its_shard_is_used(spark, database, tables, key, lambda: trend.apply(batch))
+    assert_rows(trend.read().where("quarter = 'Q1'").select("trx_unit", "unit_change"), (207, 107))
+
+
+def test_the_trend_recovers_from_a_stop_after_its_merge(spark, database):
+    products = frame(spark, "prd_pack_id string, brand_name string, prod_mnf string", ("1", "B", "M"))
+    trend = IncrementalBrandTrend(database, wide_sales(spark, sales_row("p1", 1, {1: 5})), products)
+    trend.load()
+    batch = raw(spark, feeds.RESTATEMENTS, restatement(1, 1, 1, 9, utc(5)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trend, "_publish", lambda _: None)
+        trend.apply(batch)
+    trend.apply(batch)
+    assert_rows(trend.read().where("quarter = 'Q1'").select("trx_unit", "unit_change"), (9, 4))
+
+
+def test_a_close_knows_only_what_had_arrived(spark):
+    sales = wide_sales(spark, *[sales_row("p1", 1, {1: 5})] * 2)
+    products = frame(spark, "prd_pack_id string, brand_name string", ("1", "B"))
+    entries = [
+        restatement(1, 1, 99, 0, utc(1), utc(1, 31, 23)),
+        restatement(2, 1, 1, 7, utc(2, 20), utc(2, 21)),
+        restatement(3, 1, 1, 100, utc(2, 10), utc(3)),
+        restatement(4, 1, 1, None, utc(4), utc(5)),
+    ]
+    result = sales_as_reported(sales, raw(spark, feeds.RESTATEMENTS, *entries), products, 2023)
+    assert result.count() == 1 + 2 + 3 + 5
+    assert_rows(
+        result.where("month_num = 1").drop("brand_name", "month_num", "trx_dollar"),
+        (date(2023, 1, 1), 10, 0, 0),
+        (date(2023, 2, 1), 7, 1, -3),
+        (date(2023, 3, 1), 7, 1, -3),
+        (date(2023, 5, 1), 0, 1, -10),
+    )
+
+
+def test_the_change_feed_lists_whole_rows_and_is_empty_the_second_time(spark, database, tmp_path):
+    refresh(worked_example.land(tmp_path), database)
+    feed = GoldChangeFeed(database)
+    feed.load()
+    withdrawal = (1, "p2", None, None, None, None, None, True, utc(1), utc(1))
+    logs = raw(spark, feeds.RESTATEMENTS), raw(spark, feeds.ADDRESS_CHANGES, withdrawal)
+
+    ranks = feed.apply(*logs).where("table_name = 'g_top5_physicians_by_city'")
+    changes = ordered_rows(ranks, "key_1", "change_type", "row_before", "row_after")
+    assert sorted(
+        (key, kind, *[row and json.loads(row)["rank_in_city"] for row in rows])
+        for key, kind, *rows in changes
+    ) == [("P1", "update", 2, 1), ("P2", "delete", 1, None), ("P4", "update", 3, 2)]
+    assert database.read("g_top_10_districts_by_sales").count() == 2
+    assert feed.apply(*logs).isEmpty()

@@ -2,16 +2,19 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rxmart import cli
 from rxmart.operators.projection import MissingColumnsError
 from rxmart.plans.refresh import LAYERS, load_bronze, refresh, written_in_run
+from rxmart.plans.release import release_gold
 from rxmart.plans.summary import refresh_summary
 from rxmart.quality.jobs import gold_reconciliation
 from rxmart.reports import previews, stakeholder
 from rxmart.sources.database import Database, UnfinishedTableError
 from rxmart.sources.delimited import MissingFeedError
+from rxmart.sources.versions import Receipt
 from tests import worked_example
 from tests.support import assert_rows, ordered_rows
 
@@ -137,9 +140,10 @@ def test_saved_reports_are_in_order_and_replace_only_themselves(refreshed, tmp_p
 
     assert len(editions) == len(list(tmp_path.glob("*/*"))) == 9
     assert (tmp_path / "notes.txt").exists()
-    for edition in editions:
+    for edition, folder in editions.items():
         expected = edition.report.rows(refreshed, edition.manufacturer).toArrow()
-        assert pq.read_table(edition.folder(str(tmp_path))).to_pylist() == expected.to_pylist()
+        assert Receipt.of(refreshed.spark, edition.folder(str(tmp_path))).folder == folder
+        assert pq.read_table(folder).to_pylist() == expected.to_pylist()
 
 
 def test_a_rerun_with_inferred_types_gives_the_same_tables(refreshed, database, tmp_path):
@@ -191,3 +195,43 @@ def test_a_missing_feed_or_column_stops_the_refresh_before_any_write(spark, data
     with pytest.raises(MissingColumnsError, match="Sales.txt lacks .*: month_7_rrx_vol$"):
         refresh(landing_dir, database)
     assert spark.catalog.listTables(database.name) == []
+
+
+def test_fractions_lettered_ids_and_short_records_are_refreshed(database, tmp_path):
+    landing_dir = worked_example.land(tmp_path)
+    sales = [("p1", "Pk-07", {1: (3.5, -1.5, 2.25), 2: (0.9, 0, 0)}), ("p2", "002", {})]
+    lines = worked_example.sales_text(sales).splitlines()
+    (tmp_path / "Sales.txt").write_text("".join(f"{line.rstrip('|')}\n" for line in lines))
+    with (tmp_path / "ProductMaster.txt").open("a") as products:
+        products.write("m1|Pk-07|Delta 7\n")
+    refresh(landing_dir, database)
+
+    bronze = database.read("bs_sales").select("prod_id", "month_1_trx_unit", "month_12_trx_dollar")
+    assert_rows(bronze, ("Pk-07", 3.5, None), ("002", None, None))
+    assert ("02134",) in ordered_rows(database.read("bs_zip_to_terr"), "zip_code")
+    assert [row[2:8] for row in sorted(ordered_rows(database.read("g_market_share")))] == [
+        ("2", "Beta 5", "MFR_B", None, None, None),
+        ("Pk-07", "Delta 7", None, 3, -1, 2.25),
+    ]
+
+
+def test_a_faulty_release_leaves_the_last_good_one(spark, refreshed, database):
+    raw = {table: refreshed.read(table) for table in LAYERS["bronze"]}
+    sales, products = raw["bs_sales"], raw["bs_product_master"]
+
+    def release(**faults):
+        summary = release_gold(raw | faults, "spark_catalog", database.name).summary()
+        trend = summary.where(f"qualified_name = 'spark_catalog.{database.name}.{LAYERS['gold'][1]}'")
+        return ordered_rows(trend, "outcome", "built_rows", "row_count", "trx_unit")[0]
+
+    assert release(bs_sales=sales.drop("month_1_trx_unit")) == ("failed", None, 0, None)
+    assert release() == ("published", 12, 12, 53)
+    assert release(bs_product_master=products.limit(0)) == ("held", 0, 12, 53)
+    too_large = sales.withColumn("month_1_trx_unit", F.col("month_1_trx_unit") * 1e12)
+    assert release(bs_sales=too_large) == ("failed", None, 12, 53)
+    assert len([t for t in spark.catalog.listTables(database.name) if t.description]) == 5
+
+    databases = spark.sql("SHOW DATABASES").count()
+    with pytest.raises(AnalysisException):
+        release_gold(raw, "no_such_catalog", "released")
+    assert spark.sql("SHOW DATABASES").count() == databases
