@@ -34,6 +34,8 @@ _FEW_HOLDERS = 8
 # The text whose signatures make one bucket, which gives about a million of them.
 _BUCKET_BYTES = 8 << 20
 
+_TALLY_COLUMNS = ("doc_id", "band", "size", "tally", "partner")
+
 
 @dataclass(frozen=True)
 class PartEnum:
@@ -84,7 +86,8 @@ def tally_signatures(texts: DataFrame, total_bytes: int, scheme: PartEnum, width
     how many rare signatures the two do share.
 
     Signatures travel in lists, as a bucket and 32 more bits; a chance match can only add a
-    candidate. A task sends on no more copies of a signature than it takes to see that it is common.
+    candidate. Neither the sending nor the matching task keeps more copies of a signature than it takes
+    to see that it is common.
     """
     buckets = max(most_pieces(texts.sparkSession), math.ceil(total_bytes / _BUCKET_BYTES))
 
@@ -105,9 +108,8 @@ def tally_signatures(texts: DataFrame, total_bytes: int, scheme: PartEnum, width
         "bucket long, codes array<int>, holders array<long>, bands array<byte>,"
         " sets array<struct<doc_id: long, band: long, size: long, tally: long>>",
     )
-    matched = dealt.groupBy("bucket").applyInArrow(
-        _match, "doc_id long, band long, size long, tally long, partner long"
-    )
+    schema = ", ".join(f"{name} long" for name in _TALLY_COLUMNS)
+    matched = dealt.groupBy("bucket").applyInArrow(_match, schema)
     # A repeated row states its need twice, and must not be asked for twice as much.
     is_need = F.col("size").isNotNull()
     need = F.coalesce(F.max(F.when(is_need, F.col("tally"))), F.lit(0))
@@ -123,9 +125,7 @@ def _deal_out(sets: np.ndarray, signatures: list[np.ndarray], buckets: int) -> p
     holder = np.repeat(np.arange(len(sets)), [len(own) for own in signatures])
     signature = np.concatenate(signatures)
 
-    order = np.argsort(signature)
-    ascending, enough = signature[order], _FEW_HOLDERS + 1
-    surplus = order[enough:][ascending[enough:] == ascending[:-enough]]
+    surplus = _surplus(signature)
     needs = needs - np.bincount(holder[surplus], minlength=len(sets))
     signature, holder = np.delete(signature, surplus), np.delete(holder, surplus)
 
@@ -147,31 +147,42 @@ def _deal_out(sets: np.ndarray, signatures: list[np.ndarray], buckets: int) -> p
     )
 
 
-def _match(bucket: pa.Table) -> pa.Table:
-    """Take 1 off the need of a common signature's holders, and give 1 to the pairs of a rare one."""
+def _surplus(values: np.ndarray) -> np.ndarray:
+    """The places of those copies of a value that aren't needed to see that it is common."""
+    order = np.argsort(values)
+    ascending, enough = values[order], _FEW_HOLDERS + 1
+    return order[enough:][ascending[enough:] == ascending[:-enough]]
+
+
+def _match(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take 1 off the need of a common signature's holders, and give 1 to a rare one's pairs."""
 
-    def flat(name: str) -> pa.Array:
-        return bucket[name].combine_chunks().flatten()
+    def rows(**columns) -> pa.RecordBatch:
+        missing = pa.nulls(len(columns["doc_id"]), pa.int64())
+        return pa.record_batch({name: columns.get(name, missing) for name in _TALLY_COLUMNS})
+
+    def tallied(keys: np.ndarray, tally: int, **ids: np.ndarray) -> pa.RecordBatch:
+        return rows(**ids, band=keys & 0xFF, tally=np.full(len(keys), tally))
+
+    keys = holders = np.empty(0, np.int64)
+    for batch in bucket:
+        surplus = _surplus(keys)
+        yield tallied(keys[surplus], -1, doc_id=holders[surplus])
+        yield rows(**dict(zip(_TALLY_COLUMNS, batch["sets"].flatten().flatten())))
+        codes, bands, more = (batch[n].flatten().to_numpy() for n in ("codes", "bands", "holders"))
+        keys = np.append(np.delete(keys, surplus), codes.astype(np.int64) << 8 | bands)
+        holders = np.append(np.delete(holders, surplus), more)
 
-    keys = flat("codes").to_numpy().astype(np.int64) << 8 | flat("bands").to_numpy()
     order = np.argsort(keys)
-    keys, holders = keys[order], flat("holders").to_numpy()[order]
+    keys, holders = keys[order], holders[order]
     counts = np.unique(keys, return_counts=True)[1]
     is_common = np.repeat(counts > _FEW_HOLDERS, counts)
-
-    def rows(keys: np.ndarray, tally: int, **ids: np.ndarray) -> pa.Table:
-        return pa.table({**ids, "band": keys & 0xFF, "tally": np.full(len(keys), tally)})
-
-    found = [
-        pa.Table.from_struct_array(flat("sets")),
-        rows(keys[is_common], -1, doc_id=holders[is_common]),
-    ]
+    yield tallied(keys[is_common], -1, doc_id=holders[is_common])
     keys, holders = keys[~is_common], holders[~is_common]
     for step in range(1, _FEW_HOLDERS):
         at = np.flatnonzero(keys[step:] == keys[:-step])
         ends = holders[at], holders[at + step]
-        found.append(rows(keys[at], 1, doc_id=np.minimum(*ends), partner=np.maximum(*ends)))
-    return pa.concat_tables(found, promote_options="default")
+        yield tallied(keys[at], 1, doc_id=np.minimum(*ends), partner=np.maximum(*ends))
 
 
 def rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:

@@ -12,6 +12,7 @@ from rxmart.llm.jaccard import JaccardJoin, drop_near_copies
 from rxmart.llm.partenum import PartEnum
 from tests.llm.support import DOCUMENTS, edited, prose, table, with_clashing_columns, words
 from tests.support import assert_rows, ordered_rows
+from tests.support import settings as session_settings
 
 
 def shingles(text, width):
@@ -50,7 +51,9 @@ def test_groups_and_links_equal_brute_force(spark, request, width, percent, is_l
     for a, b, *_ in links:
         group.update(dict.fromkeys(united := group[a] | group[b], united))
 
-    join = JaccardJoin(table(spark, DOCUMENTS, list(texts.items())), width, percent)
+    # A bucket of signatures then comes in many batches, as it does from a large corpus.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        join = JaccardJoin(table(spark, DOCUMENTS, list(texts.items())), width, percent)
     assert_rows(join.components(), *[(n, len(sets[n]), min(group[n])) for n in texts])
     first = {text: doc_id for doc_id, text in reversed(texts.items())}
     assert_rows(join.members(), *[(doc_id, first[text]) for doc_id, text in texts.items()])
