@@ -12,6 +12,7 @@ Shingles are compared by their 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,16 +120,16 @@ class JaccardJoin:
         percent = self._percent
 
         def similar(visitor: Document, partners: list[Document]) -> Iterator[tuple]:
-            own_id, own = visitor[0], np.frombuffer(visitor[1], np.uint64)
-            for other_id, content in partners:
-                other = np.frombuffer(content, np.uint64)
-                both = int(np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other))
+            own_id, own = visitor
+            for other_id, other in partners:
+                both = int(np.sum(own.take(own.searchsorted(other), mode="clip") == other))
                 either = len(own) + len(other) - both
                 if 100 * both >= percent * either:
                     yield min(own_id, other_id), max(own_id, other_id), both, either
 
         schema = "a long, b long, intersection long, union long"
-        return compare_on_visits(visits, self._sets, self._shards, similar, schema)
+        unpack = partial(np.frombuffer, dtype=np.uint64)
+        return compare_on_visits(visits, self._sets, self._shards, unpack, similar, schema)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -27,7 +27,7 @@ from rxmart.scratch import stage
 
 SHARD_BYTES = 32 << 20
 
-# A document's id and content.
+# A document's id and prepared content.
 Document = tuple[int, Any]
 
 
@@ -52,13 +52,14 @@ def compare_on_visits(
     visits: DataFrame,
     contents: DataFrame,
     shards: int,
+    prepare: Callable[[Any], Any],
     compare: Callable[[Document, list[Document]], Iterable[tuple]],
     schema: str,
 ) -> DataFrame:
     """Return the rows of ``compare(visitor, partners)`` for each visit.
 
     ``contents`` has ``doc_id`` and ``content``. A task holds one shard at a time, and the visitors
-    stream past it.
+    stream past it. Each content goes through ``prepare`` once, however many visits it gets.
     """
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -66,11 +67,12 @@ def compare_on_visits(
         for _, rows in groupby(rows_of(batches), itemgetter(0)):
             waiting = defaultdict(list)
             for _, doc_id, partners, content in rows:
+                document = doc_id, prepare(content)
                 if partners is None:
-                    waiting[doc_id].append((doc_id, content))
+                    waiting[doc_id].append(document)
                 else:
-                    met = [document for partner in partners for document in waiting[partner]]
-                    yield from compare((doc_id, content), met)
+                    met = [host for partner in partners for host in waiting[partner]]
+                    yield from compare(document, met)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = findings(batches)

@@ -75,6 +75,7 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         visits_for(pairs, shards),
         texts.select("doc_id", F.struct("version", "text").alias("content")),
         shards,
+        lambda content: _Winnowed(content["text"], min_words, content["version"]),
         partial(_extend_seeds, min_words=min_words),
         "doc_id long, version long, earlier_id long, repeats array<struct<start: long, end: long>>,"
         " unmatched array<struct<start: long, anchor: long, words: long>>",
@@ -91,7 +92,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 class _Winnowed:
     """A text's word hashes and its seeds. Each seed serves a run of consecutive windows."""
 
-    def __init__(self, text: bytes, min_words: int) -> None:
+    def __init__(self, text: bytes, min_words: int, version: int | None = None) -> None:
+        self.version = version
         self.words = word_hashes(text)
         self.window_count = max(len(self.words) - min_words + 1, 0)
         anchor_words = (min_words + 1) // 2
@@ -137,12 +139,11 @@ def _with_first_holder(seeds: DataFrame, key: list[str]) -> DataFrame:
 
 def _extend_seeds(visitor: Document, partners: list[Document], min_words: int) -> Iterator[tuple]:
     """For each partner, its maximal repeats of the visitor, and the seeded windows outside them."""
-    earlier_id, earlier = visitor[0], _Winnowed(visitor[1]["text"], min_words)
+    earlier_id, earlier = visitor
     if not earlier.window_count:
         return
     anchors, first, places = np.unique(earlier.anchors, return_index=True, return_counts=True)
-    for doc_id, content in partners:
-        later = _Winnowed(content["text"], min_words)
+    for doc_id, later in partners:
         bounds = np.append(later.first_windows, later.window_count)
         twin = np.minimum(anchors.searchsorted(later.anchors), len(anchors) - 1)
         is_seed = anchors[twin] == later.anchors
@@ -168,7 +169,7 @@ def _extend_seeds(visitor: Document, partners: list[Document], min_words: int) -
             words = run_hashes(later.words[rest[0] : rest[-1] + min_words], min_words)
             columns = rest, later.anchors[seed_of[rest]], words.view(np.int64)[rest - rest[0]]
             unmatched = list(zip(*(column.tolist() for column in columns)))
-        yield doc_id, content["version"], earlier_id, repeats, unmatched
+        yield doc_id, later.version, earlier_id, repeats, unmatched
 
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> int:
