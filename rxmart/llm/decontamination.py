@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import join_skewed, stage_lookup
+from rxmart.operators.joins import join_skewed, join_summary, stage_lookup
+from rxmart.operators.projection import with_column_once
 from rxmart.scratch import stage
 
 # Hashes beyond the least number, so that a stock phrase in an item doesn't make a candidate.
@@ -35,15 +36,17 @@ def find_items(
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    items = stage(_sketched_items(benchmark, width, percent, min_words), "items")
+    shingles = stage(_item_shingles(benchmark, width, percent, min_words), "shingles")
+    sketches = stage(_sketches(shingles), "sketches")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
 
     # At most ``width`` rows, and one unless there are items shorter than a shingle.
-    cutoffs = items.groupBy("width").agg(F.max(F.array_max("sketch"))).collect() or [(width, 0)]
-    found = [
-        _search(texts, items.where(F.col("width") == own_width), own_width, cutoff)
-        for own_width, cutoff in cutoffs
-    ]
+    cutoffs = sketches.groupBy("width").agg(F.max("hash")).collect() or [(width, 0)]
+    found = []
+    for own_width, cutoff in cutoffs:
+        is_own = F.col("width") == own_width
+        candidates = _candidates(texts, sketches.where(is_own), own_width, cutoff)
+        found.append(_verify(texts, candidates, shingles.where(is_own), own_width))
     matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
     return matches.agg(F.max("containment").alias("containment"))
 
@@ -77,71 +80,74 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _runs(words: str, width: int) -> Column:
-    """Every run of ``width`` words, as a struct."""
-    count = F.greatest(F.size(words) - width + 1, F.lit(0))
-    return F.arrays_zip(*[F.slice(words, 1 + at, count).alias(f"w{at}") for at in range(width)])
+def _with_runs(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by a row for each ``run`` of ``width`` words, with its ``hash``."""
+    count = F.greatest(F.size("words") - width + 1, F.lit(0))
+    runs = F.arrays_zip(*[F.slice("words", 1 + at, count).alias(f"w{at}") for at in range(width)])
+    cut = texts.withColumn("words", _words("text")).withColumn("run", F.explode(runs))
+    return cut.drop("text", "words").withColumn("hash", F.xxhash64("run"))
 
 
-def _shingles(words: str, width: Column) -> Column:
-    """The distinct runs of ``width`` words, as text."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    runs = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-    return F.array_distinct(runs)
-
-
-def _sketched_items(benchmark: DataFrame, width: int, percent: int, min_words: int) -> DataFrame:
-    """Each distinct item with its ``shingles``, how many a match ``may_lack``, and its ``sketch``."""
+def _item_shingles(benchmark: DataFrame, width: int, percent: int, min_words: int) -> DataFrame:
+    """Each distinct ``item``'s shingles, with their number and how many a match ``may_lack``."""
 
     def may_lack(size: Column) -> Column:
-        return F.floor(size.cast("long") * (100 - percent) / 100).cast("int")
-
-    items = (
-        benchmark.select("item_id", _words("text").alias("words"))
-        .where(F.size("words") >= max(min_words, 1))
-        .distinct()
-        .withColumn("width", F.least(F.size("words"), F.lit(width)))
-        .withColumn("shingles", _shingles("words", F.col("width")))
-    )
-    partition_top = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles"))))
-    # An array of words hashes like the struct of them that a document is cut into.
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
-    return items.select(
+        return F.floor(size.cast("long") * (100 - percent) / 100)
+
+    own_width = F.least(F.size("words"), F.lit(width))
+    starts = F.sequence(F.lit(1), F.size("words") - own_width + 1)
+    runs = F.array_distinct(F.transform(starts, lambda start: F.slice("words", start, own_width)))
+    partition_top = F.pow(F.lit(2), F.ceil(F.log2(F.size("runs"))))
+    items = benchmark.select("item_id", _words("text").alias("words")).distinct()
+    items = items.where(F.size("words") >= max(min_words, 1))
+    shingles = with_column_once(items, "runs", runs).select(
         "item_id",
         F.xxhash64("item_id", "words").alias("item"),
-        "width",
-        "shingles",
-        may_lack(F.size("shingles")).alias("may_lack"),
-        F.slice(F.sort_array(hashes), 1, may_lack(partition_top) + _SPARE_HASHES).alias("sketch"),
+        own_width.alias("width"),
+        F.size("runs").alias("size"),
+        may_lack(F.size("runs")).alias("may_lack"),
+        F.least(may_lack(partition_top) + _SPARE_HASHES, F.size("runs")).alias("sketch_size"),
+        "runs",
     )
+    # An array of words hashes like the struct of them that a document is cut into.
+    shingles = shingles.withColumn("shingle", F.explode("runs")).drop("runs")
+    return shingles.withColumn("hash", F.xxhash64("shingle"))
 
 
-def _search(texts: DataFrame, items: DataFrame, width: int, cutoff: int) -> DataFrame:
-    """Find and verify the items whose shingles have ``width`` words."""
-    needed = (F.size("sketch") - F.col("may_lack")).alias("needed")
-    index = items.select("item", needed, F.explode("sketch").alias("hash"))
-    probes = (
-        texts.select("doc_id", _words("text").alias("words"))
-        .select("doc_id", F.explode(_runs("words", width)).alias("run"))
-        .select("doc_id", F.xxhash64("run").alias("hash"))
-        .where(F.col("hash") <= cutoff)
-    )
-    candidates = (
-        probes.join(stage_lookup(index, "sketches"), "hash")
-        .groupBy("doc_id", "item", "needed")
-        .count()
-        .where(F.col("count") >= F.col("needed"))
-        .select("doc_id", "item")
-    )
-    suspects = texts.join(stage_lookup(candidates, "candidates"), "doc_id")
-    compared = join_skewed(
-        stage(suspects, "suspects"), items.drop("sketch"), ["item"], "inner", salt_by=["doc_id"]
+def _sketches(shingles: DataFrame) -> DataFrame:
+    """Each item's smallest hashes, and how many of them are ``needed`` for a match.
+
+    Shingles that many items share come last, so that a question's template doesn't pair each of these
+    items with each document that uses it.
+    """
+    counted = join_summary(shingles, shingles.groupBy("hash").count(), ["hash"])
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("count", "hash"))
+    smallest = counted.withColumn("rank", rank).where("rank <= sketch_size")
+    return smallest.selectExpr("item", "width", "hash", "sketch_size - may_lack AS needed")
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, width: int, cutoff: int) -> DataFrame:
+    """Each ``doc_id`` with the items of whose sketches it holds enough."""
+    probes = _with_runs(texts, width).where(F.col("hash") <= cutoff)
+    hits = probes.join(stage_lookup(sketches, "sketches"), "hash").groupBy("doc_id", "item", "needed")
+    return stage(hits.count().where("count >= needed").select("doc_id", "item"), "candidates")
+
+
+def _verify(texts: DataFrame, candidates: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """Count the shingles in common. A document is cut once, even if it holds a whole benchmark."""
+    suspects = stage_lookup(candidates.select("doc_id").distinct(), "suspects")
+    suspects = texts.join(suspects, "doc_id").withColumn("version", F.xxhash64("text"))
+    held = (
+        _with_runs(suspects, width)
+        .join(stage_lookup(shingles.select("hash").distinct(), "hashes"), "hash")
+        .select("doc_id", "version", F.array("run.*").alias("shingle"))
+        .distinct()
     )
-    held = F.size(F.array_intersect("shingles", _shingles("words", F.lit(width))))
-    # As a generator's output, the words are cut once and not again for each shingle.
     return (
-        compared.withColumn("words", F.explode(F.array(_words("text"))))
-        .withColumn("held", held)
-        .where(F.size("shingles") - F.col("held") <= F.col("may_lack"))
-        .select("doc_id", "item_id", (F.col("held") / F.size("shingles")).alias("containment"))
+        join_skewed(candidates, shingles, ["item"], "inner")
+        .join(held, ["doc_id", "shingle"])
+        .groupBy("doc_id", "version", "item", "item_id", "size", "may_lack")
+        .count()
+        .where("size - count <= may_lack")
+        .selectExpr("doc_id", "item_id", "count / size AS containment")
     )

@@ -53,3 +53,10 @@ def test_odd_rows_and_short_items(spark):
     kept = drop_contaminated(docs, matches)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), *zip(clean))
+
+
+def test_a_dump_of_the_benchmark_is_found_and_its_template_is_harmless(spark):
+    items = [(n, f"which of the following is true of {prose(20, n)}") for n in range(2000)]
+    rows = [(0, "\n".join(text for _, text in items)), (1, "Which of the following is true of cats?")]
+    found = find_items(table(spark, DOCUMENTS, rows), table(spark, ITEMS, items))
+    assert_rows(found, *[(0, item_id, 1.0) for item_id, _ in items])
