@@ -2,7 +2,7 @@
 
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk and
 are max-pooled there. The chunks' features are averaged by length, and a dense layer turns them into
-one probability. The network needs no tokenizer or language, and has about 20,000 weights.
+one probability. The network needs no tokenizer or language, and has about 25,000 weights.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from rxmart.llm.adam import Adam
 from rxmart.llm.words import in_portions, utf8
 from rxmart.scratch import stage
 
-FILTERS, FILTER_BYTES, CHUNK_STRIDE, HIDDEN_UNITS = 16, 5, 128, 8
+FILTERS, FILTER_BYTES, CHUNK_STRIDE, HIDDEN_UNITS = 32, 3, 128, 8
 
-_CHUNKS_AT_ONCE = 32
+_CHUNKS_AT_ONCE = 16
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.02
-_FILTER_DECAY = 1e-3
+_FILTER_DECAY = 0.01
 
 
 class _Chunks(NamedTuple):
-    """The chunks of some texts, where each text's begin, and each chunk's share of its text."""
+    """The chunks of some texts, how many each text has, and each chunk's share of its text."""
 
     content: np.ndarray
     counts: np.ndarray
