@@ -130,7 +130,9 @@ class _LineReader(HTMLParser):
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         around = self._open[-1]
-        is_furniture = around.is_furniture or _is_furniture(tag, dict(attrs), around.in_article)
+        # A wrapper may be named after the sidebar that it holds beside the main element.
+        is_inside = around.is_furniture and tag != "main"
+        is_furniture = is_inside or _is_furniture(tag, dict(attrs), around.in_article)
         self._open.append(_Element(tag, is_furniture, around.in_article or tag in _ARTICLES))
         self._open_tags[tag] += 1
 
