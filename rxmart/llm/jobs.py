@@ -111,3 +111,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the benchmark."""
     docs = read_table(spark, folder, "documents")
     return contamination_report(docs, find_items(docs, read_table(spark, folder, "benchmark")))
+
+
+JOBS = (
+    page_texts,
+    url_verdicts,
+    quality_scores,
+    pseudo_likelihoods,
+    near_copy_groups,
+    repeated_passages,
+    benchmark_leaks,
+    source_mix,
+    chat_texts,
+    nearest_vectors,
+)

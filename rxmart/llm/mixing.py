@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.words import word_count
 from rxmart.operators.joins import join_skewed, stage_lookup
-from rxmart.operators.ordered import OrderedGroups, sum_after, sum_before
+from rxmart.operators.ordered import OrderedGroups, number_rows, sum_after, sum_before
 from rxmart.scratch import stage
 
 
@@ -38,9 +38,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Give each ``source``, by code point with null last, the next ``weight`` of a cycle."""
-    sources = sizes.select("source").distinct()
-    sources = sources.withColumn("place", F.struct(F.isnull("source"), "source"))
-    ranked = OrderedGroups.of(sources, [], "place").with_running(rank=sum_before(F.lit(1))).rows
+    ranked = number_rows(sizes.select("source").distinct(), [F.isnull("source"), "source"], "rank")
     weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 

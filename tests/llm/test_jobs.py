@@ -13,14 +13,14 @@ import pytest
 import corpus_pipeline
 from rxmart.definitions import definition_sql
 from rxmart.llm import jobs
+from rxmart.llm.__main__ import main
 from rxmart.scratch import stage
 from tests.llm.support import table, with_clashing_columns
 from tests.support import assert_same_table, data_dir, ordered_rows, run_jobs
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages", "conversations")
 DEFINED = ("near_copy_groups", "repeated_passages", "nearest_vectors", "benchmark_leaks")
-OTHERS = ("chat_texts", "source_mix", "quality_scores", "url_verdicts", "pseudo_likelihoods")
-JOBS = {name: getattr(jobs, name) for name in (*DEFINED, *OTHERS, "page_texts")}
+JOBS = {job.__name__: job for job in jobs.JOBS}
 
 
 def given(name):
@@ -68,6 +68,11 @@ def test_page_texts_are_their_articles(results):
         assert texts[page["page_id"]] == "\n".join(filter(None, blocks))
 
 
+def test_a_job_is_run_from_the_command_line(results, tmp_path):
+    main(["page_texts", data_dir("sf0.01"), str(tmp_path / "texts")])
+    assert_same_table(pq.read_table(tmp_path / "texts"), results["page_texts"].result())
+
+
 def test_an_empty_corpus_gives_empty_results(spark, results, tmp_path):
     for name in TABLES:
         pq.write_table(given(name).slice(0, 0), tmp_path / f"{name}.parquet")
@@ -81,12 +86,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     folder = data_dir("sf0.01")
     labelled = given("documents").join(given("labels"), "doc_id").sort_by("doc_id").to_pylist()
     good = [row["text"].split() for row in labelled if row["quality"] and row["n_chars"] > 2500]
-    # Made-up documents: good ones read backwards still look good, and repeat nothing.
-    a, b, c, d = (" ".join(reversed(words)) for words in good[:4])
+    bad = next(row["text"].split() for row in labelled if "###" in row["text"])
+    # Made-up documents: read backwards, texts keep their quality and repeat nothing.
+    a, b, c, d, junk = (" ".join(reversed(words)) for words in [*good[:4], bad])
     item = given("benchmark")["text"][0].as_py().title()
     texts = {
         -9: a,
-        -8: b.replace(" ", "### "),
+        -8: junk,
         -7: f"{a} The end.",
         -6: f"{c}\n{' '.join(a.split()[100:160])}",
         -5: f"{d} {item}",
