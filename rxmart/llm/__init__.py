@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models.
 
 Documents are frames with a whole-number ``doc_id`` and a ``text``. Each operator reads only the
-columns that it names, so others may have any name. Nothing else in the library imports this package.
+columns that it names, so others may have any name. Nothing else in the library imports this
+package.
 """
 
 import sys

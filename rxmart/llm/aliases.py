@@ -29,7 +29,7 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def url_host(url: ColumnOrName) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, if any, with A-Z lower-cased."""
     host = F.translate(F.regexp_extract(url, _URL_PARTS, 1), _LETTERS.upper(), _LETTERS)
     return F.coalesce(host, F.lit(""))
 
@@ -71,7 +71,9 @@ def _resolved(base: Column, target: Column) -> Column:
     scheme = F.concat(F.substring_index(base, "://", 1), F.lit(":"))
     site = F.concat(scheme, F.lit("//"), url_host(base))
     folder = F.split(F.regexp_replace(url_path(base), r"/[^/]*\z", ""), "/")
-    relative = F.array_join(F.aggregate(F.split(target, "/"), folder.cast("array<string>"), step), "/")
+    relative = F.array_join(
+        F.aggregate(F.split(target, "/"), folder.cast("array<string>"), step), "/"
+    )
     return (
         F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
         .when(target.startswith("//"), F.concat(scheme, target))
@@ -82,7 +84,7 @@ def _resolved(base: Column, target: Column) -> Column:
 
 
 def alias_classes(aliases: DataFrame) -> DataFrame:
-    """Give the page key of each linked ``url`` or ``target``, as ``node``, its class's ``leader``."""
+    """Each linked ``url`` or ``target``, by its page key as ``node``, with its ``leader``."""
     links = aliases.select(page_key("url").alias("a"), page_key("target").alias("b"))
     levels = []
     while True:

@@ -21,7 +21,7 @@ from rxmart.scratch import stage
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands around a turn's role and text, and whose turns are learned. The default is ChatML."""
+    """What stands around a turn's role and text, ChatML by default, and whose turns to learn."""
 
     before_role: str = "<|im_start|>"
     before_text: str = "\n"

@@ -2,10 +2,10 @@
 
 The Jaccard similarity of a question and a book that quotes it is near zero, so only the item is
 sketched: by its smallest shingle hashes, of which a document holds about the same share as of all
-its shingles. Items are partitioned by size, as in LSH Ensemble (Zhu and others, 2016). A partition's
-sketches are longer than the number of shingles that its largest item may lack, so no contained item
-is missed, and a document only probes with hashes that are small enough to be in one. Candidates are
-verified on the shingles themselves. All of it runs in Spark's built-in functions.
+its shingles. Items are partitioned by size, as in LSH Ensemble (Zhu and others, 2016). A
+partition's sketches are longer than the number of shingles that its largest item may lack, so no
+contained item is missed, and a document only probes with hashes that are small enough to be in one.
+Candidates are verified on the shingles themselves. All of it runs in Spark's built-in functions.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ def find_items(
     """List each ``doc_id`` that holds ``percent`` % or more of the shingles of an ``item_id``.
 
     ``containment`` is that share. Words are runs of letters, marks and digits in lower case, so
-    punctuation and layout don't hide an item. An item with fewer than ``width`` words must occur as a
-    whole, and one with fewer than ``min_words`` is no evidence of a leak and matches nothing. Neither
-    do null texts and rows without a ``doc_id``. Rows that share an id are matched one by one, and the
-    best of them counts.
+    punctuation and layout don't hide an item. An item with fewer than ``width`` words must occur as
+    a whole, and one with fewer than ``min_words`` is no evidence of a leak and matches nothing.
+    Neither do null texts and rows without a ``doc_id``. Rows that share an id are matched one by
+    one, and the best of them counts.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
@@ -52,7 +52,7 @@ def find_items(
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Say for each row's ``doc_id`` whether it is ``contaminated``, by the result of ``find_items``.
+    """Say for each row's ``doc_id`` whether it is ``contaminated``, from what ``find_items`` found.
 
     ``n_items`` counts its items, and ``item_id`` is the one with the highest ``containment``, ties
     going to the smallest id. A clean document has no item and a containment of 0.
@@ -117,8 +117,8 @@ def _item_shingles(benchmark: DataFrame, width: int, percent: int, min_words: in
 def _sketches(shingles: DataFrame) -> DataFrame:
     """Each item's smallest hashes, and how many of them are ``needed`` for a match.
 
-    Shingles that many items share come last, so that a question's template doesn't pair each of these
-    items with each document that uses it.
+    Shingles that many items share come last, so that a question's template doesn't pair each of
+    these items with each document that uses it.
     """
     counted = join_summary(shingles, shingles.groupBy("hash").count(), ["hash"])
     rank = F.row_number().over(Window.partitionBy("item").orderBy("count", "hash"))
@@ -129,8 +129,9 @@ def _sketches(shingles: DataFrame) -> DataFrame:
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int, cutoff: int) -> DataFrame:
     """Each ``doc_id`` with the items of whose sketches it holds enough."""
     probes = _with_runs(texts, width).where(F.col("hash") <= cutoff)
-    hits = probes.join(stage_lookup(sketches, "sketches"), "hash").groupBy("doc_id", "item", "needed")
-    return stage(hits.count().where("count >= needed").select("doc_id", "item"), "candidates")
+    hits = probes.join(stage_lookup(sketches, "sketches"), "hash")
+    enough = hits.groupBy("doc_id", "item", "needed").count().where("count >= needed")
+    return stage(enough.select("doc_id", "item"), "candidates")
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, shingles: DataFrame, width: int) -> DataFrame:

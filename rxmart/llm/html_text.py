@@ -3,7 +3,8 @@
 Markup is stripped so that each block of text becomes a line, and each border between containers a
 blank line. Text lengths are summed over a sliding window of lines. The article shows as a surge of
 that sum and ends where it dives to nothing; menus and scattered labels never surge. Parts that the
-markup itself names as furniture are blanked first, since a footer may be longer than a short article.
+markup itself names as furniture are blanked first, since a footer may be longer than a short
+article.
 """
 
 from __future__ import annotations
@@ -54,9 +55,10 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 100)
     """Replace ``html`` by the page's main ``text`` and its length ``n_chars``, in code points.
 
     Text is kept from each rise at which ``window`` lines reach ``surge_chars`` characters outside
-    links, to the next dive. On a page that never reaches them, its highest sum is the surge. Character
-    references are decoded, white space in a block becomes one space, and blocks are joined by line
-    breaks. Null or empty html gives the empty text, and broken markup is read as far as it goes.
+    links, to the next dive. On a page that never reaches them, its highest sum is the surge.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line breaks. Null or empty html gives the empty text, and broken markup is read as far
+    as it goes.
 
     Every row comes back with its other columns, of which a ``text`` or ``n_chars`` is replaced.
     """

@@ -30,8 +30,8 @@ from rxmart.scratch import stage, stage_and_measure
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles are ``percent`` % alike or more.
 
-    A-Z are lower-cased. A text with fewer words is one shingle; a null or blank text has none and is
-    linked with nothing. Rows without a ``doc_id`` take no part. Rows that share one are a single
+    A-Z are lower-cased. A text with fewer words is one shingle; a null or blank text has none and
+    is linked with nothing. Rows without a ``doc_id`` take no part. Rows that share one are a single
     document, and if their texts differ, the one with the least fingerprint counts.
 
     Creating the join runs the search for candidates, which ``links`` and ``components`` both use.
@@ -56,7 +56,7 @@ class JaccardJoin:
         self._postings = stage(rarest_signatures(in_crowds, scheme), "postings")
 
     def members(self) -> DataFrame:
-        """Each ``doc_id``, with the smallest id that has the same text as its ``representative``."""
+        """Each ``doc_id``, with the smallest id of the same text as its ``representative``."""
         return self._copies
 
     def links(self) -> DataFrame:
@@ -69,7 +69,7 @@ class JaccardJoin:
         return self._verify(visits).distinct()
 
     def components(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_shingles``, and the smallest id it reaches as ``component_id``."""
+        """Each ``doc_id`` with ``n_shingles``, and its group's least id as ``component_id``."""
         spokes = self._postings.where("hub != doc_id").selectExpr("hub AS a", "doc_id AS b")
         links = stage(self._verify(visits_for(self._pairs.union(spokes), self._shards)), "links")
         groups = stage(connected_components(links), "groups")
@@ -91,12 +91,14 @@ class JaccardJoin:
         """The visits that compare the holders of each signature that differ in ``component``.
 
         The largest component under a signature stays where it is, so its own pairs never come up.
-        Holders of equal size and equally many unique shingles are ruled out together, if these leave
-        no room for the differences that the visitor's rarer signatures already show.
+        Holders of equal size and equally many unique shingles are ruled out together, if these
+        leave no room for the differences that the visitor's rarer signatures already show.
         """
         sizes = postings.groupBy("signature", "component").count()
         largest = F.max(F.struct("count", "component"))["component"]
-        mixed = sizes.groupBy("signature").agg(largest.alias("largest"), F.count("*").alias("kinds"))
+        mixed = sizes.groupBy("signature").agg(
+            largest.alias("largest"), F.count("*").alias("kinds")
+        )
         mixed = mixed.where("kinds > 1").drop("kinds")
         unsettled = stage(join_summary(postings, mixed, ["signature"]), "postings")
 
@@ -105,11 +107,13 @@ class JaccardJoin:
             F.collect_list(F.struct("doc_id", "component")).alias("hosts")
         )
         partners = F.expr("filter(hosts, h -> h.component = largest OR h.component > component)")
-        apart = "unique + host.unique + greatest(before, abs(size - unique - host.size + host.unique))"
+        size_gap = "abs((size - unique) - (host.size - host.unique))"
+        apart = f"unique + host.unique + greatest(before, {size_gap})"
+        allowed = f"(size + host.size) * {100 - self._percent} div {100 + self._percent}"
         visitors = unsettled.where("component != largest")
         return (
             join_skewed(visitors, stage(hosts, "hosts"), ["signature"], "inner")
-            .where(f"({apart}) * {100 + self._percent} <= (size + host.size) * {100 - self._percent}")
+            .where(f"{apart} <= {allowed}")
             .select("doc_id", "shard", partners["doc_id"].alias("partners"))
             .where(F.size("partners") > 0)
             .groupBy("doc_id", "shard")

@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses to earlier ones in passages of 50 words, and a digest of the rest."""
+    """What each document loses in repeats of 50 words or more, and a digest of the rest."""
     shortened = remove_repeats(read_table(spark, folder, "documents"), min_words=50)
     digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     return shortened.select("doc_id", "n_words", "n_removed", digest)

@@ -122,14 +122,16 @@ def train_masked_model(
 ) -> MaskedModel:
     """Learn from every ``text`` of ``docs``, ``epochs`` times over; repeated rows count each time.
 
-    The vocabulary has ``side`` squared tokens. The network sees ``reach`` words on each side and has
-    ``units`` hidden units. The tasks' copies are averaged ``shares`` times per epoch, so the weights
-    depend on how the rows are partitioned, but not on chance. Without any words, all tokens stay about
-    equally likely.
+    The vocabulary has ``side`` squared tokens. The network sees ``reach`` words on each side and
+    has ``units`` hidden units. The tasks' copies are averaged ``shares`` times per epoch, so the
+    weights depend on how the rows are partitioned, but not on chance. Without any words, all tokens
+    stay about equally likely.
     """
     texts = docs.select(utf8("text").alias("text"))
     vocabulary = count_vocabulary(texts, side * side, shared=side)
-    model = MaskedModel(vocabulary, WindowNetwork.from_counts(vocabulary.counts, reach, units, seed))
+    model = MaskedModel(
+        vocabulary, WindowNetwork.from_counts(vocabulary.counts, reach, units, seed)
+    )
     for step in range(epochs * shares):
         share = F.pmod(F.xxhash64(F.lit(seed + step // shares), "text"), F.lit(shares))
         model = model.trained_on(texts.where(share == step % shares), seed + step)
@@ -137,7 +139,7 @@ def train_masked_model(
 
 
 def count_vocabulary(texts: DataFrame, size: int, shared: int) -> Vocabulary:
-    """Count all words of a column of UTF-8 texts. At least ``shared`` tokens are left to rare ones."""
+    """Count all words of a column of UTF-8 texts. Rare ones get at least ``shared`` tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(rows_of(batches), _COUNTED_AT_ONCE):
@@ -158,7 +160,9 @@ def count_vocabulary(texts: DataFrame, size: int, shared: int) -> Vocabulary:
     counts[: len(frequent)] = [row["count"] for row in frequent]
     for at, occurrences, distinct in rare.agg(F.sum("count"), F.count("*")).collect():
         counts[at], spellings[at] = occurrences, distinct
-    return Vocabulary({bytes(row["word"]): at for at, row in enumerate(frequent)}, counts, spellings)
+    return Vocabulary(
+        {bytes(row["word"]): at for at, row in enumerate(frequent)}, counts, spellings
+    )
 
 
 def _pieces(starts, words, weights) -> pa.RecordBatch:

@@ -90,10 +90,10 @@ def plan_mix(
     """Plan a mix of ``budget`` words, by default as many as all documents have.
 
     ``sizes`` comes from ``measure_documents``, and ``weights`` has ``source`` and ``weight``. A
-    source without a positive weight gets nothing. No document is used more than ``max_epochs`` times;
-    what a source can't supply within that is shared among the others by weight. Documents are taken
-    whole, so a source misses its target by about a document, and those without words are never
-    taken. The plan depends only on the rows and the ``seed``.
+    source without a positive weight gets nothing. No document is used more than ``max_epochs``
+    times; what a source can't supply within that is shared among the others by weight. Documents
+    are taken whole, so a source misses its target by about a document, and those without words are
+    never taken. The plan depends only on the rows and the ``seed``.
     """
     # A struct makes the null source a key like any other.
     keyed = sizes.withColumn("queue", F.struct("source"))

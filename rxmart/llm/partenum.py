@@ -80,14 +80,14 @@ class PartEnum:
 def tally_signatures(texts: DataFrame, total_bytes: int, scheme: PartEnum, width: int) -> DataFrame:
     """Match the signatures of all ``(doc_id, text)`` rows in one shuffle.
 
-    Per ``doc_id`` and ``band``, there is one row with a null ``partner``. It has the set's ``size``,
-    and as ``tally`` how many rare signatures a similar set must share with it, given that all its
-    common ones might be shared too. The other rows have a ``partner`` of higher id, and as ``tally``
-    how many rare signatures the two do share.
+    Per ``doc_id`` and ``band``, there is one row with a null ``partner``. It has the set's
+    ``size``, and as ``tally`` how many rare signatures a similar set must share with it, given that
+    all its common ones might be shared too. The other rows have a ``partner`` of higher id, and as
+    ``tally`` how many rare signatures the two do share.
 
     Signatures travel in lists, as a bucket and 32 more bits; a chance match can only add a
-    candidate. Neither the sending nor the matching task keeps more copies of a signature than it takes
-    to see that it is common.
+    candidate. Neither the sending nor the matching task keeps more copies of a signature than it
+    takes to see that it is common.
     """
     buckets = max(most_pieces(texts.sparkSession), math.ceil(total_bytes / _BUCKET_BYTES))
 
@@ -188,11 +188,11 @@ def _match(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """List each ``doc_id`` under signatures, so that any two similar sets are under a common one.
 
-    ``sets`` has ``doc_id`` and the packed feature hashes as ``content``. Of a set's ``size`` features,
-    ``unique`` are in no other set. They differ from every partner, so they are only counted and not
-    signed. The set lists its signatures from the rarest on, until missing them all would take more
-    differences than are left. ``before`` is how many it takes to miss the rarer ones, and ``hub`` is
-    the smallest id among a signature's holders.
+    ``sets`` has ``doc_id`` and the packed feature hashes as ``content``. Of a set's ``size``
+    features, ``unique`` are in no other set. They differ from every partner, so they are only
+    counted and not signed. The set lists its signatures from the rarest on, until missing them all
+    would take more differences than are left. ``before`` is how many it takes to miss the rarer
+    ones, and ``hub`` is the smallest id among a signature's holders.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,14 +204,20 @@ def rarest_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
                 size, unique = len(features), len(features) - len(shareable)
                 for band in scheme.bands(size):
                     signatures = scheme.signatures(shareable, band).view(np.int64)
-                    rows.append((doc_id, band, size, unique, scheme.distance(size, band), signatures))
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], [*facts, "signatures"])
+                    rows.append(
+                        (doc_id, band, size, unique, scheme.distance(size, band), signatures)
+                    )
+            yield pa.record_batch(
+                [pa.array(column) for column in zip(*rows)], [*facts, "signatures"]
+            )
 
     facts = ("doc_id", "band", "size", "unique", "distance")
     signed = (
         sets.join(_unique_features(sets), "doc_id", "left")
         .select("doc_id", "unique", "content")
-        .mapInArrow(sign, ", ".join([*(f"{name} long" for name in facts), "signatures array<long>"]))
+        .mapInArrow(
+            sign, ", ".join([*(f"{name} long" for name in facts), "signatures array<long>"])
+        )
     )
     held = stage(signed.where("unique <= distance"), "signatures").select(
         *facts, F.posexplode("signatures").alias("place", "signature")

@@ -1,8 +1,8 @@
 """A quality classifier that reads raw bytes with a small convolutional network.
 
-A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk and
-are max-pooled there. The chunks' features are averaged by length, and a dense layer turns them into
-one probability. The network needs no tokenizer or language, and has about 25,000 weights.
+A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk
+and are max-pooled there. The chunks' features are averaged by length, and a dense layer turns them
+into one probability. The network needs no tokenizer or language, and has about 25,000 weights.
 """
 
 from __future__ import annotations
@@ -134,9 +134,9 @@ def train_quality_model(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The network is fitted on a sample of whole texts, drawn by hash, that stays within ``max_rows``
-    and ``max_bytes``; nothing more is collected. Other labels and null ids are ignored, repeated rows
-    count once, and labels that disagree are averaged. Without any example, every text scores 0.5.
-    The same rows and ``seed`` give the same model.
+    and ``max_bytes``; nothing more is collected. Other labels and null ids are ignored, repeated
+    rows count once, and labels that disagree are averaged. Without any example, every text scores
+    0.5. The same rows and ``seed`` give the same model.
     """
     texts, targets = _sample(docs, labels, max_rows, max_bytes, seed)
     random = np.random.default_rng(seed)

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, by seed and extend.
 
-Each window of ``min_words`` words picks an anchor: the run of half as many words with the least hash
-(winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows pick the same anchor, so every
+Each window of ``min_words`` words picks an anchor: the run of half as many words with the least
+hash (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows pick the same anchor, so every
 repeat holds a seed. A document is joined to the first holder of each of its anchors, never to all
 holders, and each seed is extended both ways to a maximal repeat.
 
@@ -30,12 +30,12 @@ _WINDOWS_AT_ONCE = 1 << 16
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut each word that lies in ``min_words`` consecutive words which a smaller ``doc_id`` has too.
+    """Cut each word in a run of ``min_words`` words that a smaller ``doc_id`` has too.
 
     Every row comes back, with ``text`` shortened and its other columns as they were. ``n_words``
     counts the words before the cut, ``n_removed`` those cut, and ``removed`` lists the maximal cut
-    stretches by word positions ``start`` (from 0) and ``end`` (exclusive). These three replace input
-    columns of the same name. White space between kept words is unchanged.
+    stretches by word positions ``start`` (from 0) and ``end`` (exclusive). These three replace
+    input columns of the same name. White space between kept words is unchanged.
 
     Repeats are judged on the input, and those within one document stay. A null text stays null and
     has no words. A row without a ``doc_id`` loses nothing and takes nothing from others. Rows that
@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marked = rows.join(stretches, is_own, "left").select(
         rows["*"], F.coalesce(stretches["removed"], F.array()).alias("removed")
     )
-    cut = F.arrow_udf(_cut_all, "text binary, n_words long")(F.col("text").cast("binary"), "removed")
+    cut_all = F.arrow_udf(_cut_all, "text binary, n_words long")
+    cut = cut_all(F.col("text").cast("binary"), "removed")
     return marked.withColumn("text", cut).withColumns(
         {
             "text": F.col("text.text").cast("string"),
@@ -67,7 +68,9 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}")
     texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), utf8("text").alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        utf8("text").alias("text"),
     )
     pairs, total_bytes = _pair_with_first_holders(texts.drop("version"), min_words)
     shards = shard_count(docs.sparkSession, total_bytes)

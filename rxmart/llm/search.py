@@ -28,11 +28,12 @@ def top_k_search(
     skip_own: bool = False,
     postings_per_task: int = 1 << 20,
 ) -> DataFrame:
-    """Each ``query_id``'s ``k`` highest inner products, as ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each ``query_id``'s ``k`` highest inner products: ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both frames have a ``vec_id``, and equally long lists of distinct ``terms`` and their ``weights``,
-    all whole numbers. Weights may be negative, and a missing term weighs 0, so an empty vector scores
-    0 with all. Ties go to the smaller id. With ``skip_own``, a query doesn't find its own id.
+    Both frames have a ``vec_id``, and equally long lists of distinct ``terms`` and their
+    ``weights``, all whole numbers. Weights may be negative, and a missing term weighs 0, so an
+    empty vector scores 0 with all. Ties go to the smaller id. With ``skip_own``, a query doesn't
+    find its own id.
 
     Rows with a null anywhere take no part. Of rows that share an id, the first by terms and weights
     counts. Weights so large that a score might not fit 64 bits raise an error.

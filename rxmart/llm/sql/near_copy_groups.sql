@@ -4,8 +4,9 @@ WITH RECURSIVE placed AS (
         generate_subscripts(lower_words, 1) AS place
     FROM document_words
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w
+    ) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 3, 1)

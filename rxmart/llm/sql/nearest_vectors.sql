@@ -9,7 +9,8 @@ WITH components AS (
     WHERE q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
     GROUP BY ALL
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 5

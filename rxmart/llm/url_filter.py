@@ -22,7 +22,7 @@ class Rule(NamedTuple):
 
 
 def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    """A short list of rules as a frame. Long lists can be read from any table with these columns."""
+    """A short list of rules as a frame. Long lists can be read from a table."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
     typed = rows.cast("array<struct<verdict: string, host: string, path: string>>")
     return spark.range(0, 1, 1, 1).select(F.inline(typed))
@@ -35,12 +35,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     redirects or from ``declared_aliases``; neither end need be among the pages.
 
     A page's ``rule`` is the longest that fits its ``host`` and ``path``; among equally long ones,
-    allow wins. That rule gives the ``verdict``. A page without one is blocked if any URL in its class
-    of aliases is, and ``blocked_alias`` names the first. An allow rule thus shields its own pages,
-    but not their aliases, so nobody escapes a block by pointing at an allowed site.
+    allow wins. That rule gives the ``verdict``. A page without one is blocked if any URL in its
+    class of aliases is, and ``blocked_alias`` names the first. An allow rule thus shields its own
+    pages, but not their aliases, so nobody escapes a block by pointing at an allowed site.
 
-    Every row comes back, repeated ones too. A null URL, or one without ``://``, has an empty host and
-    path and is allowed. Aliases with such an end, and rules with a null in them, are ignored.
+    Every row comes back, repeated ones too. A null URL, or one without ``://``, has an empty host
+    and path and is allowed. Aliases with such an end, and rules with a null in them, are ignored.
     """
     rules = rules.select("verdict", "host", "path").dropna()
     classes = alias_classes(aliases)
@@ -52,13 +52,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     judged = _with_rule(pages.select("page_id", "url"), rules).withColumn("node", page_key("url"))
     inherited = F.when(F.col("verdict").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), "allow").otherwise("block"))
-    return join_skewed(judged, tainted, ["node"]).select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("blocked_alias")
-    )
+    decided = verdict.alias("verdict"), inherited.alias("blocked_alias")
+    joined = join_skewed(judged, tainted, ["node"])
+    return joined.select("page_id", "host", "path", "rule", *decided)
 
 
 def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, and the ``rule`` that wins there with its ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, and the winning ``rule`` and ``verdict``.
 
     Each distinct address looks up its domains, cut to each path length that they have a rule for.
     These are equi-joins, so the work doesn't grow with the number of rules, even of one domain.

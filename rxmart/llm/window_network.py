@@ -1,9 +1,9 @@
 """A network that predicts a hidden token from the tokens on both sides of it.
 
 Each place in the window has its own embeddings, whose sum feeds a hidden layer. The output is a
-softmax in two levels (Goodman, "Classes for fast maximum entropy training", 2001): the vocabulary is
-a square, and the network predicts the token's row and then its column within that row. The result is
-a true distribution at the cost of two short softmaxes.
+softmax in two levels (Goodman, "Classes for fast maximum entropy training", 2001): the vocabulary
+is a square, and the network predicts the token's row and then its column within that row. The
+result is a true distribution at the cost of two short softmaxes.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ class WindowNetwork(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, reach: int, units: int, seed: int) -> WindowNetwork:
-        """A network that sees ``reach`` tokens on each side, and starts out near their frequencies."""
+        """A network that sees ``reach`` tokens on each side, and starts from their frequencies."""
         side = math.isqrt(len(counts))
         square = counts.reshape(side, side) + 0.5
         random = np.random.default_rng(seed)
@@ -103,7 +103,9 @@ class WindowNetwork(NamedTuple):
         order = np.argsort(windows.tokens)
         tokens, context = windows.take(order)
         rows, columns = np.divmod(tokens, len(self.row_bias))
-        units = np.tanh(sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, context)))
+        units = np.tanh(
+            sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, context))
+        )
         by_row = self.row_weights @ units.T
         by_row += self.row_bias[:, None]
         by_column = np.empty_like(by_row)

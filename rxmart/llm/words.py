@@ -44,7 +44,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def in_portions(rows: Iterable[tuple], limit: int = 2 << 20) -> Iterator[list[tuple]]:
-    """Gather rows that end in bytes into lists of about ``limit`` bytes, to bound working memory."""
+    """Gather rows that end in bytes into lists of about ``limit`` bytes, to bound memory."""
     portion, size = [], 0
     for row in rows:
         portion.append(row)

@@ -1 +1 @@
-"""Tests of the operators that prepare training text. All texts, chats and pages here are made up."""
+"""Tests of the text operators. All texts, chats and pages here are made up."""

@@ -47,5 +47,6 @@ def edited(base: list[str], edits: int, generator: random.Random) -> str:
     copy = list(base)
     for _ in range(edits):
         at = generator.randrange(len(copy))
-        copy[at : at + generator.randrange(2)] = [f"e{generator.randrange(4)}"] * generator.randrange(2)
+        added = [f"e{generator.randrange(4)}"] * generator.randrange(2)
+        copy[at : at + generator.randrange(2)] = added
     return " ".join(copy)

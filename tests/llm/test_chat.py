@@ -35,15 +35,20 @@ def test_rendering_marks_what_the_assistant_says(spark):
     turns = table(spark, SCHEMA, [(1, n, *turn) for n, turn in enumerate(said)])
     [(text, learned)] = ordered_rows(format_chats(turns), "text", "learned")
     assert text == "".join(f"<|im_start|>{role}\n{own}<|im_end|>\n" for role, own in said)
-    assert [text[span["start"] : span["end"]] for span in learned] == ["Ja!<|im_end|>", "<|im_end|>"]
+    marked = [text[span["start"] : span["end"]] for span in learned]
+    assert marked == ["Ja!<|im_end|>", "<|im_end|>"]
 
 
 def test_odd_rows_and_parts(spark):
     long = "x" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (1, -1, "user", long)]
+    rows = [
+        (1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (1, -1, "user", long)
+    ]
     rows += [(None, 0, "user", "lost"), (2, 0, "ab", "c"), (3, 0, "a", "bc")]
     rows += [(4, 0, "user", "one"), (4, 0, "user", "two")]
-    result = format_chats(with_clashing_columns(table(spark, SCHEMA, rows)), PLAIN, turns_per_part=2)
+    result = format_chats(
+        with_clashing_columns(table(spark, SCHEMA, rows)), PLAIN, turns_per_part=2
+    )
     texts = {(c, part): text for c, part, text in ordered_rows(result, "conv_id", "part", "text")}
     assert texts.pop((4, 0)) in ("user:one;user:two;", "user:two;user:one;")
     assert texts == {

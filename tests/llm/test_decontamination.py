@@ -19,7 +19,9 @@ def test_matches_equal_brute_force(spark, either_path):
     items = [words(size, size) for size in (5, 6, 9, 14, 20, 21, 36, 37, 68, 69, 200)]
     docs = []
     for number in range(300):
-        quotes = [edited(item, 1 + len(item) // 14, generator) for item in generator.sample(items, 2)]
+        quotes = [
+            edited(item, 1 + len(item) // 14, generator) for item in generator.sample(items, 2)
+        ]
         docs.append(f"{quotes[0]} {prose(generator.randrange(400), -number - 1)} {quotes[1]}")
     wanted = [shingles(" ".join(item)) for item in items]
     shares = [
@@ -57,6 +59,8 @@ def test_odd_rows_and_short_items(spark):
 
 def test_a_dump_of_the_benchmark_is_found_and_its_template_is_harmless(spark):
     items = [(n, f"which of the following is true of {prose(20, n)}") for n in range(2000)]
-    rows = [(0, "\n".join(text for _, text in items)), (1, "Which of the following is true of cats?")]
+    rows = [
+        (0, "\n".join(text for _, text in items)), (1, "Which of the following is true of cats?")
+    ]
     found = find_items(table(spark, DOCUMENTS, rows), table(spark, ITEMS, items))
     assert_rows(found, *[(0, item_id, 1.0) for item_id, _ in items])

@@ -33,7 +33,9 @@ PAGES = {
         "<div class='ad'><div><div>Buy</div></div></div><p hidden>No<p>End.</article>",
         f"Title\n{FIRST}\nEnd.",
     ),
-    "a wrapper named after its sidebar": ("<div class=sidebar-wrap>No<main>Yes</main></div>", "Yes"),
+    "a wrapper named after its sidebar": (
+        "<div class=sidebar-wrap>No<main>Yes</main></div>", "Yes"
+    ),
     "scripts, styles and remarks": (
         '<title>T</title><style>p{}</style><script>"</p><p>no"</script><p>A<!-- <p>no -->B</p>',
         "AB",

@@ -21,7 +21,9 @@ def shingles(text, width):
 
 
 def all_links(sets, percent):
-    sized = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    sized = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
     return [link for link in sized if link[3] and 100 * link[2] >= percent * link[3]]
 
 
@@ -31,7 +33,9 @@ def crowded_texts():
     texts = []
     for size, copies in [(8, 12), (33, 30), (66, 3), (67, 60), (130, 80), (258, 2), (520, 25)]:
         base = words(size, size)
-        texts += [edited(base, generator.randrange(2 + size // 22), generator) for _ in range(copies)]
+        texts += [
+            edited(base, generator.randrange(2 + size // 22), generator) for _ in range(copies)
+        ]
     chain = words(400, "chain")
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{prose(80, 'licence')} {prose(own, own)}" for own in range(1, 45)]

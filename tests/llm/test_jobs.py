@@ -49,7 +49,9 @@ def test_quality_is_predicted_for_held_out_documents(results):
 
 
 def test_junk_is_less_likely_than_good_text(results):
-    scored = pd.merge(results["pseudo_likelihoods"].result().to_pandas(), given("labels").to_pandas())
+    scored = pd.merge(
+        results["pseudo_likelihoods"].result().to_pandas(), given("labels").to_pandas()
+    )
     junk, good = scored.groupby("quality").perplexity.median()
     assert junk > 2 * good
 

@@ -40,7 +40,9 @@ def test_capped_sources_pass_their_share_on(spark, either_path):
 
 
 def test_the_plan_depends_on_the_seed_and_not_on_row_order(spark):
-    weights = table(spark, "source string, weight double", [("B", 1), (None, 3), ("a", 0), ("z", 9)])
+    weights = table(
+        spark, "source string, weight double", [("B", 1), (None, 3), ("a", 0), ("z", 9)]
+    )
 
     def schedule(rows, seed):
         mix = plan_mix(measure_documents(table(spark, SCHEMA, rows)), weights, 2000, seed=seed)

@@ -106,7 +106,9 @@ def test_the_language_model_takes_odd_rows(spark):
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
     result = train_masked_model(docs).score(docs)
     assert_rows(
-        result.selectExpr("doc_id", "n_words", "sign(log_likelihood)", "perplexity between 1 and 1e9"),
+        result.selectExpr(
+            "doc_id", "n_words", "sign(log_likelihood)", "perplexity between 1 and 1e9"
+        ),
         *[(doc_id, 0, 0, None) for doc_id in (1, 2)],
         *[(doc_id, n, -1, True) for doc_id, n in [(None, 1), (3, 2), (3, 2), (4, 400_000)]],
     )

@@ -66,8 +66,9 @@ def test_odd_rows_and_white_space(spark):
         (9, long, "", 150_000, [(0, 150_000)]),
     ]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [case[:2] for case in cases]))
-    result = remove_repeats(docs).selectExpr("doc_id", "text", "n_words", "string(removed)", "version")
-    shown = str.maketrans("()", "{}")
-    assert_rows(
-        result, *[(n, kept, size, str(cut).translate(shown), "x") for n, _, kept, size, cut in cases]
+    result = remove_repeats(docs).selectExpr(
+        "doc_id", "text", "n_words", "string(removed)", "version"
     )
+    shown = str.maketrans("()", "{}")
+    expected = [(n, kept, size, str(cut).translate(shown), "x") for n, _, kept, size, cut in cases]
+    assert_rows(result, *expected)

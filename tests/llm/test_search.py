@@ -18,19 +18,25 @@ def test_result_equals_brute_force(spark, kind):
     generator = random.Random(kind)
     vectors = {}
     for vec_id in range(-50, 350):
-        terms = range(12) if kind == "dense" else generator.sample(range(60), generator.randrange(6))
+        few = generator.sample(range(60), generator.randrange(6))
+        terms = range(12) if kind == "dense" else few
         vectors[vec_id] = {term: generator.randint(-3, 4) for term in terms}
     vectors.update(dict.fromkeys(range(0, 350, 3), vectors[1]))
 
     expected = []
     for query_id in range(-50, 350, 10):
         scores = [
-            (-sum(weight * other.get(term, 0) for term, weight in vectors[query_id].items()), vec_id)
+            (
+                -sum(weight * other.get(term, 0) for term, weight in vectors[query_id].items()),
+                vec_id,
+            )
             for vec_id, other in vectors.items()
             if vec_id != query_id
         ]
         expected += [(query_id, n, v, -s) for n, (s, v) in enumerate(sorted(scores)[:7], start=1)]
-    corpus = table(spark, SCHEMA, [(n, list(own), list(own.values())) for n, own in vectors.items()])
+    corpus = table(
+        spark, SCHEMA, [(n, list(own), list(own.values())) for n, own in vectors.items()]
+    )
     queries = corpus.where("vec_id % 10 = 0")
     assert_rows(search.top_k_search(queries, corpus, 7, True, postings_per_task=400), *expected)
 
@@ -44,7 +50,9 @@ def test_the_postings_of_a_weak_term_are_not_traversed(monkeypatch):
         traverse(postings, scores, factor)
 
     monkeypatch.setattr(search._Postings, "traverse", counting)
-    ids, scores = search._Shard(pa.Table.from_pylist(rows)).best(np.array([0, 8]), np.array([1, 1]), 3)
+    ids, scores = search._Shard(pa.Table.from_pylist(rows)).best(
+        np.array([0, 8]), np.array([1, 1]), 3
+    )
     assert (list(ids), list(scores), traversed) == ([7, 107, 207], [51] * 3, [10])
 
 
@@ -57,7 +65,9 @@ def test_odd_rows(spark):
 
 
 def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
-    rows = [(0, [1, -0.001]), (1, [0.5, 0.5]), (50, None), (100, [None, 1]), (150, [float("nan"), 1])]
+    rows = [
+        (0, [1, -0.001]), (1, [0.5, 0.5]), (50, None), (100, [None, 1]), (150, [float("nan"), 1])
+    ]
     rows += [(2, [float("inf"), 1]), (3, [1, float("-inf")])]
     embeddings = table(spark, "vec_id long, embedding array<float>", rows)
     embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))

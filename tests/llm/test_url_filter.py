@@ -46,7 +46,9 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark, either_path):
 
     pages = table(spark, PAGES, list(enumerate(blocked + allowed)))
     result = filter_urls(pages, rule_table(spark, URL_RULES), table(spark, ALIASES, aliases))
-    verdicts = [row[1:] for row in sorted(ordered_rows(result, "page_id", "verdict", "blocked_alias"))]
+    verdicts = [
+        row[1:] for row in sorted(ordered_rows(result, "page_id", "verdict", "blocked_alias"))
+    ]
     assert verdicts == [("block", "a.com/de/bad")] * len(blocked) + [("allow", None)] * len(allowed)
 
 
@@ -71,10 +73,12 @@ def test_aliases_are_read_from_markup(spark):
         "<LINK HREF='/top' REL=canonical>": "http://a.test/top",
         '<link rel="canonical" href="//c.test/y"/>': "http://c.test/y",
         '<meta http-equiv="Refresh" content="0; URL=../up/./z">': "http://a.test/one/up/z",
-        "<meta content=\"5;url='next.html'\" http-equiv=refresh>": "http://a.test/one/two/next.html",
+        "<meta content=\"5;url='b.html'\" http-equiv=refresh>": "http://a.test/one/two/b.html",
         '<link rel="canonical" href="?p=2">': "http://a.test/one/two/page?p=2",
     }
-    silent = [None, "", '<link rel="stylesheet" href="/s">', '<meta http-equiv=refresh content="30">']
+    silent = [
+        None, "", '<link rel="stylesheet" href="/s">', '<meta http-equiv=refresh content="30">'
+    ]
     silent += ['<!-- <link rel="canonical" href="/no"> --><script>"<link rel=canonical href=/no>"']
     rows = [("http://a.test/one/two/page?q", html) for html in [*declared, *silent]]
     found = declared_aliases(table(spark, "url string, html string", rows))
