@@ -57,8 +57,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """List the documents in training order, with sources that weigh 1, 2 and 3 in turn.
 
-    The mix is as long as its input and uses a document up to three times; ``epoch`` and ``position``
-    are added. Rows without words or without an id are left out, and repeated rows count once.
+    The mix is as long as its input and uses a document up to three times; ``epoch`` and
+    ``position`` are added. Rows without words or without an id are left out, and repeated rows
+    count once.
     """
     sizes = measure_documents(docs)
     return plan_mix(sizes, cyclic_weights(sizes)).stream(docs)
