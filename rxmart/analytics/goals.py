@@ -28,17 +28,21 @@ def territory_goal_attainment(
     """Set each territory's goal from its first nine months, and rank them by the share reached.
 
     The overall goal is an average quarter of the territories with positive units. They share it in
-    proportion and in whole units, with the leftover going to the largest remainders, ties by code. A
-    sale counts in full for each territory of its ZIP code. Without a goal there is no share or rank.
+    proportion and in whole units, with the leftover going to the largest remainders, ties by code.
+    A sale counts in full for each territory of its ZIP code. Without a goal there is no share or
+    rank.
     """
     own = with_packs(sales, slice_equal(products, "prod_mnf", manufacturer), ["prod_mnf"])
     per_zip = sum_sales_across_prescribers(own, prescriber_zips(addresses), ["zip_code"], _TOTALS)
-    totals = sum_by(per_zip.join(zip_territories, "zip_code"), ["territory_code"], _TOTALS).fillna(0)
-    totals, base = stage_and_measure(totals, "territories", F.expr("sum(greatest(base_unit, 0))"))
+    totals = sum_by(per_zip.join(zip_territories, "zip_code"), ["territory_code"], _TOTALS)
+    positive_units = F.expr("sum(greatest(base_unit, 0))")
+    totals, base = stage_and_measure(totals.fillna(0), "territories", positive_units)
 
     goal, divisor = (base or 0) // _BASE_QUARTERS, base or 1
     claim = f"cast(greatest(base_unit, 0) as decimal(19)) * {goal}"
-    shares = totals.selectExpr("*", f"{claim} div {divisor} AS whole", f"{claim} % {divisor} AS rest")
+    shares = totals.selectExpr(
+        "*", f"{claim} div {divisor} AS whole", f"{claim} % {divisor} AS rest"
+    )
     leftover = goal - (shares.agg(F.sum("whole")).first()[0] or 0)
     goals = number_rows(shares, [-F.col("rest"), "territory_code"], "place")
     goals = goals.withColumn("goal_unit", F.col("whole") + (F.col("place") < leftover).cast("int"))

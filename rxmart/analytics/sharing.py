@@ -33,10 +33,12 @@ def shareable_sales(
     without their specialty; ``coarse_level`` counts what is left out. Those still too few are
     withheld. Nobody's sales of a brand appear twice, so no group can be told from differences.
     """
-    pairs = sum_sales(with_packs(sales, products, ["brand_name"]), ["prescriber_id", "brand_name"], _TOTALS)
-    described = lookup(lookup(pairs.where("trx_unit > 0"), prescribers, "prescriber_id"), addresses, "prescriber_id")
+    branded = with_packs(sales, products, ["brand_name"])
+    pairs = sum_sales(branded, ["prescriber_id", "brand_name"], _TOTALS).where("trx_unit > 0")
+    described = lookup(lookup(pairs, prescribers, "prescriber_id"), addresses, "prescriber_id")
     groups = described.groupBy("brand_name", *_DETAILS).agg(
-        F.count("*").alias("prescriber_count"), *[or_zero(F.sum(name)).alias(name) for name in _TOTALS]
+        F.count("*").alias("prescriber_count"),
+        *[or_zero(F.sum(name)).alias(name) for name in _TOTALS],
     )
     groups = stage(groups, "groups")
 

@@ -11,9 +11,11 @@ WITH pairs AS (
     GROUP BY ALL
     HAVING unit > 0
 ), by_city AS (
-    SELECT *, count(*) OVER (PARTITION BY brand_name, specialty, state, city) < 5 AS past_0 FROM pairs
+    SELECT *, count(*) OVER (PARTITION BY brand_name, specialty, state, city) < 5 AS past_0
+    FROM pairs
 ), by_state AS (
-    SELECT *, past_0 AND count(*) OVER (PARTITION BY brand_name, specialty, state, past_0) < 5 AS past_1
+    SELECT *,
+        past_0 AND count(*) OVER (PARTITION BY brand_name, specialty, state, past_0) < 5 AS past_1
     FROM by_city
 ), by_specialty AS (
     SELECT *, past_1 AND count(*) OVER (PARTITION BY brand_name, specialty, past_1) < 5 AS past_2

@@ -56,7 +56,7 @@ class CurrentAddresses:
         self._table = ShardedTable(database, CURRENT_TABLE, _KEY)
 
     def load(self, addresses: DataFrame, shards: int | None = None) -> None:
-        """Start the table from clean addresses, by default in as many shards as their number needs."""
+        """Start the table from clean addresses, by default in as many shards as they need."""
         comment = "Each prescriber's latest address, or a marker that it was withdrawn"
         self._table.load(_as_changes(addresses), comment, shards or shards_for(addresses))
 

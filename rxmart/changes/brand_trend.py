@@ -5,8 +5,8 @@ delivered ones. Delivered figures and adjustments are sharded alike. A batch rea
 shards of both, and moves the running totals by what it changed there.
 
 The totals note the version of the adjustments that they include. If a failure has left them behind,
-they are summed anew, so a batch can be applied twice, or again after a failure at any point. Sums go
-with counts of their non-null values, which tell a total of zero from one restated to null.
+they are summed anew, so a batch can be applied twice, or again after a failure at any point. Sums
+go with counts of their non-null values, which tell a total of zero from one restated to null.
 """
 
 from __future__ import annotations

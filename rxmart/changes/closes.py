@@ -24,11 +24,11 @@ def sales_as_reported(
 ) -> DataFrame:
     """Each brand's months so far at each close, with the corrections received until then.
 
-    There is a close for every UTC month in which an entry arrived. ``restated_count`` counts the cells
-    that stood corrected, and ``unit_revision`` is what that added to the delivered units.
+    There is a close for every UTC month in which an entry arrived. ``restated_count`` counts the
+    cells that stood corrected, and ``unit_revision`` is what that added to the delivered units.
 
-    Sales are not merged once per close. Each correction is reduced to the span of closes in which it
-    stands, and only brand totals are spread over the closes.
+    Sales are not merged once per close. Each correction is reduced to the span of closes in which
+    it stands, and only brand totals are spread over the closes.
     """
     entries = raw_restatements.withColumn("since", F.trunc(utc_date("received_at"), "month"))
     # One value per calendar month.
@@ -40,7 +40,9 @@ def sales_as_reported(
     delivered = sum_sales(sales, ["product_id"], _TOTALS, BY_MONTH)
     parts = union_by_name([delivered, restated, _withdrawn(sales, standing)], fill_missing=True)
     branded = lookup_required(parts, packs(products, "brand_name"), "product_id", "brand_name")
-    spans = sum_by(branded, ["brand_name", "month_num", "since", "until"], [*_TOTALS, "restated_count"])
+    spans = sum_by(
+        branded, ["brand_name", "month_num", "since", "until"], [*_TOTALS, "restated_count"]
+    )
 
     at_closes = (
         spans.withColumn("close_month", F.explode(F.lit(closes).cast("array<date>")))
@@ -55,7 +57,7 @@ def sales_as_reported(
 
 
 def _standing_entries(entries: DataFrame) -> DataFrame:
-    """The entries that were their cell's latest on arrival, and the close ``until`` which they were.
+    """The entries that were their cell's latest on arrival, and ``until`` which close.
 
     A cell is first reduced to one entry per close, which bounds its window.
     """

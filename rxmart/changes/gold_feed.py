@@ -71,7 +71,7 @@ def row_changes(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         return [value(F.col(side)).alias(f"{name}_{side}") for side in ("before", "after")]
 
     key_values = [F.col("key")[name] for name in key] + [F.lit(None)] * len(KEY_COLUMNS)
-    kind = "case when before is null then 'insert' when after is null then 'delete' else 'update' end"
+    kind = "if(before is null, 'insert', if(after is null, 'delete', 'update'))"
     unit, dollar = TRX_COLUMNS[table]
     paired = keyed(before, "before").join(keyed(after, "after"), "key", "full")
     return paired.where("before is distinct from after").select(

@@ -30,7 +30,7 @@ class Batch(NamedTuple):
 
 
 def shards_for(df: DataFrame, parts: int = 1) -> int:
-    """How many shards give one task's worth of rows each, if every shard is split into ``parts``."""
+    """How many shards it takes for each of a shard's ``parts`` to be one task's work."""
     return max(1, math.ceil(df.count() / parts / rows_per_task(df.sparkSession)))
 
 
@@ -64,8 +64,8 @@ class ShardedTable:
     def merge(self, batch: Batch, keys: Sequence[str], version: Sequence[str]) -> None:
         """Replace all rows of each changed key by its latest change, or add that change.
 
-        A key must have one partition. Only the batch's partitions are read and written, and they are
-        replaced together. Rows from the initial load have a null version and are not shuffled.
+        A key must have one partition. Only the batch's partitions are read and written, and they
+        are replaced together. Rows from the initial load have a null version and are not shuffled.
         """
         if not batch.partitions:
             return
@@ -83,7 +83,9 @@ class ShardedTable:
         return f"concat_ws('/', {', '.join(self._partition_by)})"
 
     def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
-        return rows.withColumn("shard", F.pmod(F.xxhash64(*self.shard_by), F.lit(shards)).cast("int"))
+        return rows.withColumn(
+            "shard", F.pmod(F.xxhash64(*self.shard_by), F.lit(shards)).cast("int")
+        )
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Give each partition few files. Spark still splits one that is too large for a task."""

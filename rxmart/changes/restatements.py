@@ -19,7 +19,7 @@ VERSION = ("issued_at", "restatement_id")
 
 
 def clean_restatements(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The entries that name a cell, as monthly sales rows with their version and ``carry`` columns."""
+    """The entries that name a cell, as monthly sales rows with their version and ``carry``."""
     keyed = require_not_null(raw, rules.SALES.required["null_key"])
     columns = {
         **rules.SALES.expressions(),

@@ -1,4 +1,4 @@
--- The business rows that differ once the merged sales and addresses stand in for the delivered ones.
+-- The business rows that differ once the merged sales and addresses replace the delivered ones.
 -- uses: gold_rows, merge_restatements, merge_address_changes
 SELECT
     table_name, key[1] AS key_1, key[2] AS key_2, key[3] AS key_3,

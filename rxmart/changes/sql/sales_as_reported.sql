@@ -34,5 +34,6 @@ SELECT
 FROM merged
 JOIN conform_products ON product_id = prd_pack_id
 LEFT JOIN delivered USING (brand_name, month_num)
-WHERE brand_name IS NOT NULL AND 12 * 2023 + month_num <= 12 * year(close_month) + month(close_month)
+WHERE brand_name IS NOT NULL
+    AND 12 * 2023 + month_num <= 12 * year(close_month) + month(close_month)
 GROUP BY 1, 2, 3

@@ -1,10 +1,9 @@
 """Plain SQL definitions of what the jobs return, against which the Spark code is tested.
 
-Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over the datasets of an
-extract. A definition names the others that it builds on in a line such as
-``-- uses: conform_sales, conform_products``. A line such as
-``-- again: market_share with conform_sales=merge_restatements`` stands for that definition with some
-of its parts replaced by others that are in use.
+Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over the datasets of an extract.
+A definition names the others that it builds on in a line such as ``-- uses: conform_sales,
+conform_products``. A line such as ``-- again: market_share with conform_sales=merge_restatements``
+stands for that definition with some of its parts replaced by others that are in use.
 """
 
 from __future__ import annotations

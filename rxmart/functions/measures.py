@@ -27,7 +27,7 @@ def cast_measure(column: ColumnOrName, dtype: str, lenient: bool = False) -> Col
 
 
 def ticks_sql(column: str) -> str:
-    """SQL for an ordinary dollar amount as a number of ticks, which are ten-thousandths of a dollar.
+    """SQL for an ordinary dollar amount in ticks, which are ten-thousandths of a dollar.
 
     ``round`` is slow, as it goes through the decimal text of a double. It is only called for the
     rare amount that has more than four decimals.
@@ -65,8 +65,8 @@ def sum_dollars_sql(*columns: str) -> str:
     """SQL for the exact decimal sum of one or more dollar expressions.
 
     The high and low bits of the ticks go to separate 64-bit sums. That is more than twice as fast
-    as a decimal sum, and doesn't overflow on a hundred trillion rows or below a total of 6e19 dollars.
-    The rare row with a large amount is split into these bits by decimal arithmetic.
+    as a decimal sum, and doesn't overflow on a hundred trillion rows or below a total of 6e19
+    dollars. The rare row with a large amount is split into these bits by decimal arithmetic.
     """
     is_large, base = is_large_sql(columns), 1 << _LOW_BITS
     usual = f"if({is_large}, 0L, {row_sum_sql(columns, ticks_sql)})"

@@ -1,8 +1,8 @@
 """The brands that each prescriber is most likely to start writing.
 
 A brand speaks for another by how much more often its writers write that one than prescribers do in
-general. These weights are a table with a row for each such pair, and a prescriber's scores are a join
-with it and a sum. Every brand counts as evidence, and nothing is collected.
+general. These weights are a table with a row for each such pair, and a prescriber's scores are a
+join with it and a sum. Every brand counts as evidence, and nothing is collected.
 """
 
 from __future__ import annotations
@@ -69,18 +69,22 @@ def recommend_brands(sales: DataFrame, products: DataFrame, n: int = 5) -> DataF
 
 
 def _weights(writers: DataFrame, brands: DataFrame, everyone: int) -> DataFrame:
-    """The ``weight`` with which each ``signal`` speaks for a brand, and that brand's ``baseline``."""
+    """Each ``signal``'s ``weight`` for a brand, and that brand's ``baseline``."""
     counts = cooccurrence_counts(writers, "brands").where("item_a != item_b")
     both_ways = counts.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (signal_name, brand_name)", "baskets"
     )
-    of_signal = brands.selectExpr("brand_name signal_name", "brand signal", "writers signal_writers")
+    of_signal = brands.selectExpr(
+        "brand_name signal_name", "brand signal", "writers signal_writers"
+    )
     by_chance = F.col("signal_writers") / everyone * F.col("writers")
     weight = (F.col("baskets") - by_chance) / (F.col("signal_writers") + _SHRINKAGE)
     learned = both_ways.join(of_signal, "signal_name").join(brands, "brand_name")
     learned = learned.select(*brands.columns, "signal", weight.alias("weight")).where("weight > 0")
     neutral = brands.selectExpr("*", "explode(array(brand, -1 - brand)) AS signal", "0d AS weight")
 
-    shares = {"weight": F.col("weight"), "baseline": _POPULARITY_WEIGHT * F.col("writers") / everyone}
+    shares = {
+        "weight": F.col("weight"), "baseline": _POPULARITY_WEIGHT * F.col("writers") / everyone
+    }
     whole = {name: (share / _SCORE_UNIT).cast("long") for name, share in shares.items()}
     return learned.unionByName(neutral).withColumns(whole).drop("writers")

@@ -24,7 +24,9 @@ def prescriber_segments(
     A mix is the share of each market in the prescriber's units, over markets with positive units.
     It is a sparse vector, so its size doesn't depend on how many markets there are.
     """
-    codes = number_rows(products.select("market_code").dropna().distinct(), ["market_code"], "place")
+    codes = number_rows(
+        products.select("market_code").dropna().distinct(), ["market_code"], "place"
+    )
     codes, markets = stage_and_measure(codes, "markets", F.count("*"))
     in_markets = with_packs(sales, products, ["market_code"])
     units = sum_sales(in_markets, ["prescriber_id", "market_code"], {"unit": Total()})
@@ -51,16 +53,18 @@ def prescriber_segments(
     mean = vector_to_array(Summarizer.mean(F.col("mix"))).alias("mean")
     means = assigned.groupBy("segment").agg(mean)
     means = means.withColumn("squares", F.expr("aggregate(mean, 0d, (sum, m) -> sum + m * m)"))
-    in_own = "aggregate(zip_with(places, shares, (p, s) -> pow(s - mean[p], 2)), 0d, (a, b) -> a + b)"
+    gaps = "zip_with(places, shares, (p, share) -> share - mean[p])"
+    in_own = f"aggregate({gaps}, 0d, (sum, gap) -> sum + gap * gap)"
     in_others = "squares - aggregate(places, 0d, (sum, p) -> sum + mean[p] * mean[p])"
+    distance = f"sqrt({in_own} + greatest({in_others}, 0)) AS distance"
     # ``means`` has one row per segment, as large as the centres that k-means itself sends out.
     return assigned.join(F.broadcast(means), "segment").selectExpr(
-        "prescriber_id", "trx_unit", "segment", f"sqrt({in_own} + greatest({in_others}, 0)) distance"
+        "prescriber_id", "trx_unit", "segment", distance
     )
 
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """Spark has no function that builds a sparse vector, but it parses one from its stored form."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
-    stored = F.struct(*[column.alias(name) for name, column in fields.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+    stored = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    text = F.expr(f"to_json(struct({stored} AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

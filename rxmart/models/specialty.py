@@ -21,8 +21,8 @@ def predict_specialty(sales: DataFrame, prescribers: DataFrame, products: DataFr
     they get the commonest.
 
     To predict a labelled prescriber, their own part is taken out of the counts again, which gives
-    exactly the model learned from everyone else. So the agreement of the two columns is a fair measure
-    of how well the gaps are filled.
+    exactly the model learned from everyone else. So the agreement of the two columns is a fair
+    measure of how well the gaps are filled.
     """
     written = with_packs(sales.select(*SALES_KEYS), products, optional=["market_code"]).distinct()
     in_market = F.when(F.col("market_code").isNotNull(), F.struct("market_code", "packs"))
@@ -30,7 +30,9 @@ def predict_specialty(sales: DataFrame, prescribers: DataFrame, products: DataFr
     per_prescriber = (
         row_count(written, ["prescriber_id", "market_code"], "packs")
         .groupBy("prescriber_id")
-        .agg(F.collect_list(in_market).alias("markets"), F.sum(in_market["packs"]).alias("all_packs"))
+        .agg(
+            F.collect_list(in_market).alias("markets"), F.sum(in_market["packs"]).alias("all_packs")
+        )
     )
     profiles = lookup(per_prescriber, prescribers, "prescriber_id").selectExpr(
         "prescriber_id", "nullif(specialty, '') AS known_specialty", "markets", "all_packs"
@@ -52,7 +54,9 @@ def _likeliest(profiles: DataFrame, labelled: DataFrame, specialties: DataFrame)
     """Score with counts that are raised by one, so that a pair without a tally adds nothing."""
     markets = profiles.select(F.explode("markets.market_code")).distinct().count()
     tallies = labelled.select("specialty", F.inline("markets")).groupBy("specialty", "market_code")
-    model = stage(tallies.agg(F.sum("packs").alias("tally")).join(specialties, "specialty"), "model")
+    model = stage(
+        tallies.agg(F.sum("packs").alias("tally")).join(specialties, "specialty"), "model"
+    )
 
     entries = profiles.repartition("prescriber_id").select("*", F.inline("markets")).drop("markets")
     own = F.col("specialty").eqNullSafe(F.col("known_specialty")).cast("int")

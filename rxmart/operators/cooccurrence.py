@@ -22,8 +22,8 @@ def cooccurrence_counts(
 
     With baskets as the rows of a 0/1 matrix X, the counts are the entries of XᵀX. Each task
     multiplies its baskets in tiles of ``tile`` baskets by ``tile`` items, so neither its memory nor
-    its work depends on how full a basket is. Two tiles of items are multiplied only over the baskets
-    that reach into both. It passes on one partial count per pair and block.
+    its work depends on how full a basket is. Two tiles of items are multiplied only over the
+    baskets that reach into both. It passes on one partial count per pair and block.
     """
 
     def count_block(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:

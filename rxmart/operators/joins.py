@@ -98,8 +98,8 @@ def stage_lookup(df: DataFrame, label: str, entries: Column | None = None) -> Da
 def without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows whose key is in a stored table, shuffling few of those that stay.
 
-    Up to ``spark.rxmart.rowsPerTask`` keys are broadcast. More are hashed into a bitmap of fixed size,
-    and only the rows whose bit is set enter the join. ``df`` should be a scan.
+    Up to ``spark.rxmart.rowsPerTask`` keys are broadcast. More are hashed into a bitmap of fixed
+    size, and only the rows whose bit is set enter the join. ``df`` should be a scan.
     """
     if keys.count() <= rows_per_task(df.sparkSession):
         return df.join(F.broadcast(keys), keys.columns, "left_anti")

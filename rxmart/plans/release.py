@@ -1,7 +1,7 @@
 """Releasing the five business tables to the database that their readers use.
 
-A release is built aside and checked before any of its tables becomes visible. One that can't be built,
-or that looks like the result of a missing delivery, leaves the last good release as it is.
+A release is built aside and checked before any of its tables becomes visible. One that can't be
+built, or that looks like the result of a missing delivery, leaves the last good release as it is.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from rxmart.plans.summary import control_totals
 from rxmart.silver import tables as silver
 from rxmart.silver.conform import conform_wide_sales
 from rxmart.sources.database import Database, Draft
+from rxmart.sources.table import Table
+from rxmart.sources.versions import discard
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,12 @@ class Release:
         """One row per business table, with the control totals that the target has now."""
         spark, labels, frames = self.target.spark, [], {}
         for name in (table.name for table in GOLD_TABLES):
-            labels.append((name, f"{self.target.name}.{name}", self.outcome, self.built_rows.get(name)))
-            is_there = self.target.receipt(name)
-            rows = (self.target.read(name), TRX_COLUMNS[name]) if is_there else (spark.range(0), None)
-            frames[name] = rows
+            qualified = f"{self.target.name}.{name}"
+            labels.append((name, qualified, self.outcome, self.built_rows.get(name)))
+            if self.target.receipt(name):
+                frames[name] = self.target.read(name), TRX_COLUMNS[name]
+            else:
+                frames[name] = spark.range(0), None
         schema = "table_name string, qualified_name string, outcome string, built_rows bigint"
         return control_totals(literal_frame(spark, labels, schema), "table_name", frames)
 
@@ -65,6 +69,8 @@ def release_gold(
     built_rows = {draft.table: draft.rows.count() for draft in drafts}
     emptied = [name for name, count in built_rows.items() if not count and target.receipt(name)]
     if any(not target.read(name).isEmpty() for name in emptied):
+        for draft in drafts:
+            discard(spark, draft.receipt.folder)
         return Release(target, "held", built_rows)
     for draft in drafts:
         target.publish(draft)
@@ -74,9 +80,11 @@ def release_gold(
 def draft_gold(database: Database, clean: Mapping[str, DataFrame]) -> list[Draft]:
     """Write the next version of each gold table from silver tables, given by name."""
     frames = {table: table.build(*[clean[name] for name in table.inputs]) for table in GOLD_TABLES}
-    return map_concurrently(
-        database.spark, lambda table: database.draft(frames[table], table.name, table.comment), GOLD_TABLES
-    )
+
+    def draft(table: Table) -> Draft:
+        return database.draft(frames[table], table.name, table.comment)
+
+    return map_concurrently(database.spark, draft, GOLD_TABLES)
 
 
 def _cleaned(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.text import quote_name
 from rxmart.operators.aggregation import mark_first_per_key, row_count, sum_by
-from rxmart.operators.joins import join_skewed
+from rxmart.operators.joins import join_skewed, join_summary
 from rxmart.operators.reshape import union_by_name
 from rxmart.scratch import materialize
 from rxmart.silver.rules import ALL_RULES, Rules
@@ -61,8 +61,10 @@ def dropped_rows(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
         if rules.key:
             contenders.append(rules.accepted(raw).select(*_comparable(rules), raw_row))
     if contenders:
-        order = ["attributes", "raw_row"]
-        ranked = mark_first_per_key(union_by_name(contenders), _KEY, order, "survives")
+        rows = union_by_name(contenders)
+        repeated = row_count(rows, _KEY).where("row_count > 1").drop("row_count")
+        rivals = join_summary(rows, repeated, _KEY)
+        ranked = mark_first_per_key(rivals, _KEY, ["attributes", "raw_row"], "survives")
         losers = ranked.where("not survives")
         dropped.append(losers.selectExpr("source_table", "'duplicate' AS outcome", "raw_row"))
     return union_by_name(dropped)

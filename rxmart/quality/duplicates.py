@@ -44,7 +44,7 @@ def probable_duplicate_prescribers(prescribers: DataFrame, addresses: DataFrame)
 
 
 def duplicate_links(prescribers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that connect the same ids as all probable duplicates do, with far fewer rows.
+    """A few pairs ``(a, b)`` that connect the same ids as all probable duplicates do.
 
     The bearers of a name are linked to the first of them, and only those firsts to each other.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double
@@ -23,9 +23,9 @@ def master_prescribers(
 ) -> DataFrame:
     """Store each id's ``master_id`` and each person's record, and return every id with its record.
 
-    Ids that chains of probable duplicates join are one person, who goes by the smallest of them. Each
-    name and the specialty come from the first id that has one. Sales are added up over all ids, and
-    ``rank_in_city`` is the place among the top five at the master id's address, if any.
+    Ids that chains of probable duplicates join are one person, who goes by the smallest of them.
+    Each name and the specialty come from the first id that has one. Sales are added up over all
+    ids, and ``rank_in_city`` is the place among the top five at the master id's address, if any.
     """
     totals = stage(prescriber_totals(sales), "totals")
     known = stage(prescribers.join(totals, "prescriber_id", "full"), "prescribers")
@@ -35,9 +35,9 @@ def master_prescribers(
     ids = database.store(ids, ID_MAP_TABLE, "The master id of each prescriber id")
 
     profile = rules.PRESCRIBERS.attributes
-    records = known.join(ids, "prescriber_id").groupBy(F.col("master_id")).agg(
+    records = known.join(ids, "prescriber_id").groupBy("master_id").agg(
         F.count("*").alias("id_count"),
-        *[F.expr(f"min_by({name}, if({name} != '', prescriber_id, null)) AS {name}") for name in profile],
+        *map(_first_filled, profile),
         *[F.sum(name).alias(name) for name in PRESCRIBER_TOTALS],
     )
     records = stage(records, "persons").withColumnRenamed("master_id", "prescriber_id")
@@ -55,3 +55,7 @@ def master_prescribers(
     )
     masters = database.store(dollars_to_double(masters), MASTER_TABLE, "One record per person")
     return join_skewed(ids, masters, ["master_id"]).select("prescriber_id", *masters.columns)
+
+
+def _first_filled(name: str) -> Column:
+    return F.min_by(name, F.when(F.col(name) != "", F.col("prescriber_id"))).alias(name)

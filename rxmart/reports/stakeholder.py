@@ -87,7 +87,7 @@ class Edition:
 def save_report_pack(
     database: Database, manufacturer: str, output_dir: str, file_format: str = "parquet"
 ) -> dict[Edition, str]:
-    """Save all nine reports in place of the earlier ones, and return the folder of each one's files.
+    """Save all nine reports in place of the earlier ones, and return each one's folder.
 
     Each is in order across its part files.
     """

@@ -31,7 +31,7 @@ def build_session(
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with the same tables and settings, but for those given. ``spark`` is not changed."""
+    """A session with the same tables and settings, but for those given."""
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():

@@ -41,8 +41,9 @@ class Database:
     """Stores each table in a folder of its own under the database's location.
 
     ``name`` is a schema of the current catalog, or ``catalog.schema``. A table is replaced by
-    pointing it at newly written files (see ``rxmart.sources.versions``), so it stays readable during
-    a write and after a failed one. Its receipt also lets a later session find it without a metastore.
+    pointing it at newly written files (see ``rxmart.sources.versions``), so it stays readable
+    during a write and after a failed one. Its receipt also lets a later session find it without a
+    metastore.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -84,7 +85,9 @@ class Database:
     ) -> DataFrame:
         """Create or replace a table, and return its stored rows."""
         folders = self._write(df, table, partition_by)
-        return self._switch(table, Receipt(dict(df.dtypes), folders, partition_by, comment, notes or {}))
+        return self._switch(
+            table, Receipt(dict(df.dtypes), folders, partition_by, comment, notes or {})
+        )
 
     def draft(self, df: DataFrame, table: str, comment: str | None = None) -> Draft:
         """Write a table's next rows, so that they can be checked before anyone sees them."""
@@ -130,7 +133,8 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """Read a finished table by its qualified name.
 
-        The receipt decides. If the catalog is behind it, as after a crash, it is brought up to date.
+        The receipt decides. If the catalog is behind it, as after a crash, it is brought up to
+        date.
         """
         with _table_locks[self.folder(table)]:
             receipt = self.finished(table)
@@ -181,13 +185,14 @@ class Database:
         name = self.qualified(table)
         if not self.spark.catalog.tableExists(name):
             return False
-        version = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_VERSION_PROPERTY)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        version = properties.get(_VERSION_PROPERTY)
         if version is None and self.spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table, whose files replacing it would delete")
         return receipt is not None and version == receipt.version
 
     def _register(self, table: str, receipt: Receipt) -> None:
-        """Enter a table in the catalog, whole. The one it replaces is external, and keeps its files."""
+        """Enter a table in the catalog, whole. The one it replaces keeps its files."""
         name = self.qualified(table)
         entered = self.qualified(f"{table}_{uuid.uuid4().hex}") if receipt.partition_by else name
         if entered == name:
@@ -211,7 +216,9 @@ class Database:
         self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {_properties(new)}")
 
     def _add_partitions(self, name: str, folders: Mapping[str, str]) -> None:
-        added = [f"{_partition_sql(p)} LOCATION {quote_text(folder)}" for p, folder in folders.items()]
+        added = [
+            f"{_partition_sql(p)} LOCATION {quote_text(folder)}" for p, folder in folders.items()
+        ]
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 

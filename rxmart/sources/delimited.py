@@ -68,10 +68,10 @@ def scan_delimited(
     """Read a file, or a folder of files, into typed columns with normalized names.
 
     ``types`` declares columns by their normalized lower-case names, wherever they stand in the
-    file; other columns are text. The fields that a short record lacks are null. A value that doesn't
-    fit its type, or a surplus field, stops the job, so nothing is lost unnoticed. Without ``types``
-    they are inferred, which reads everything twice and drops the leading zeros of a column that holds
-    only digits.
+    file; other columns are text. The fields that a short record lacks are null. A value that
+    doesn't fit its type, or a surplus field, stops the job, so nothing is lost unnoticed. Without
+    ``types`` they are inferred, which reads everything twice and drops the leading zeros of a
+    column that holds only digits.
     """
     reader = _reader(spark, path, sep)
     if types is None:
@@ -84,9 +84,8 @@ def scan_delimited(
     # Spark flags short records together with broken ones. Padded out, only the broken still are.
     record = F.col(_UNPARSED)
     padded = F.concat(record, F.repeat(F.lit(sep), len(names) - F.size(split_fields(record, sep))))
-    complaint = F.format_string(
-        "the record of %s in %s doesn't fit its columns: %s", quote_name(names[0]), F.lit(path), record
-    )
+    message = "the record of %s in %s doesn't fit its columns: %s"
+    complaint = F.format_string(message, quote_name(names[0]), F.lit(path), record)
     fits = F.assert_true(F.from_csv(padded, schema, options)[_UNPARSED].isNull(), complaint)
     rows = reader.options(**options).csv(path, schema=schema)
     return normalize_headers(rows.where(record.isNull() | fits.isNull()).drop(_UNPARSED))

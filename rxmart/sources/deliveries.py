@@ -49,7 +49,8 @@ def _filled(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header`` line, and its ``header_no``."""
     first = F.min(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header")))
-    return _filled(lines).groupBy("file_name").agg(first.alias("line")).select("file_name", "line.*")
+    firsts = _filled(lines).groupBy("file_name").agg(first.alias("line"))
+    return firsts.select("file_name", "line.*")
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return header_columns(headers).withColumn("is_expected", is_expected)
 
 
-def _after_headers(lines: DataFrame, headers: DataFrame, details: Mapping[str, Column]) -> DataFrame:
+def _after_headers(
+    lines: DataFrame, headers: DataFrame, details: Mapping[str, Column]
+) -> DataFrame:
     """The lines after each ``header``, with it and with ``details`` that are worked out from it.
 
     Files are many and their distinct headers few, so each file only points at its header. That
@@ -97,7 +100,9 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = F.transform(split_fields(F.col("header")), lambda name: F.lower(_normalized(name)))
     wanted = F.split(F.lit("|".join(columns)), _PIPE)
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-    details = {"places": places, "width": F.size(names), "has_all_columns": F.array_min(places) >= 0}
+    details = {
+        "places": places, "width": F.size(names), "has_all_columns": F.array_min(places) >= 0
+    }
     records = _after_headers(lines, stage(file_headers(lines), "headers"), details)
     return with_column_once(records, "fields", split_fields(F.col("line_text"))).selectExpr(
         "file_name",

@@ -21,10 +21,10 @@ def cut_json_lists(lines: DataFrame) -> DataFrame:
     A JSON string can't span lines, so each line is split by itself before its opening braces, and a
     fragment's depth is a running total of the brackets before it.
     """
+    # The space keeps the first match from being empty, which would pass over a leading brace.
     spaced = F.concat(F.lit(" "), "line_text")
-    fragments = lines.select(
-        "file_name", "line_no", F.posexplode(F.regexp_extract_all(spaced, F.lit(_UP_TO_NEXT_OBJECT), 0))
-    )
+    split = F.regexp_extract_all(spaced, F.lit(_UP_TO_NEXT_OBJECT), 0)
+    fragments = lines.select("file_name", "line_no", F.posexplode(split))
     bare = F.regexp_replace("col", f"(?s){_JSON_STRING}", "")
     opened = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
     marked = fragments.select(

@@ -37,8 +37,9 @@ def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
 def delivery_digest(spark: SparkSession, path: str) -> str:
     """Identify a file, or a folder of files, by paths, sizes and times. No file is opened."""
     each = F.xxhash64("path", "length", "modificationTime")
-    files, hashed = spark.read.format("binaryFile").load(path).agg(F.count("*"), F.bit_xor(each)).first()
-    return f"{files}:{hashed}"
+    files = spark.read.format("binaryFile").load(path)
+    count, hashed = files.agg(F.count("*"), F.bit_xor(each)).first()
+    return f"{count}:{hashed}"
 
 
 def store_file_manifest(landing_dir: str, database: Database) -> DataFrame:
@@ -53,7 +54,8 @@ def read_lines(
     """The ``file_name``, ``line_no`` and ``line_text`` of the files that match a glob pattern.
 
     Large files are read in parts, so ``line_no`` is no count. It sorts a file's lines in their
-    order, and is the same in every scan of this frame. ``larger_than`` chooses files by their bytes.
+    order, and is the same in every scan of this frame. ``larger_than`` chooses files by their
+    bytes.
     """
     # The parts would otherwise follow the number of cores, which may change between two scans.
     parts = spark.conf.get(_LEAST_PARTS_SETTING, None) or spark.sparkContext.defaultParallelism

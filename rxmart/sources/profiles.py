@@ -47,7 +47,9 @@ def _with_profiles(texts: DataFrame, may_be_list: bool) -> DataFrame:
     # can't forge the envelope's end, as it doesn't know the seal.
     seal = f"s{uuid.uuid4().hex}"
     as_list = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.concat(F.lit(f'{{"{seal}": ['), as_list, F.lit(f', [{{"specialty": "{seal}"}}]]}}'))
+    envelope = F.concat(
+        F.lit(f'{{"{seal}": ['), as_list, F.lit(f', [{{"specialty": "{seal}"}}]]}}')
+    )
     schema = f"{seal} array<array<{PROFILE_TYPE}>>, unparsed string"
     parsed = with_column_once(texts, "json", F.from_json(envelope, schema, _STRICT_JSON))
 

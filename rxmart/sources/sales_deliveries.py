@@ -66,11 +66,15 @@ def load_sales_deliveries(landing_dir: str, database: Database) -> DataFrame:
     The list has each record's file, status and ids, and the yearly TRx of those accepted.
     """
     checked = check_sales_records(read_lines(database.spark, landing_dir, "sales_*.txt"))
+    typed = [
+        f"if(status = 'ok', {dtype}({name}), null) AS {name}"
+        for name, dtype in MONTH_COLUMN_TYPES.items()
+    ]
     sorted_out = checked.selectExpr(
         "file_name",
         "status",
         *_IDS,
-        *[f"if(status = 'ok', {t}({name}), null) AS {name}" for name, t in MONTH_COLUMN_TYPES.items()],
+        *typed,
         "if(status = 'ok', null, line_text) AS line_text",
         f"if(status = 'ok', '{ACCEPTED_TABLE}', '{QUARANTINE_TABLE}') AS target",
     )

@@ -72,10 +72,10 @@ def start_top_prescribers(
 ) -> StreamingQuery:
     """Keep each city's top five prescribers of all deliveries so far in a table.
 
-    The state holds every prescriber's total, not only the leaders': returns can take someone out
-    of the five, and later sales bring them back. A batch passes on just the totals that it changed.
-    They are merged into a table that is sharded by city, and only their cities are ranked again. Both
-    steps write whole totals, so a replayed batch changes nothing.
+    The state holds every prescriber's total, not only the leaders': returns can take someone out of
+    the five, and later sales bring them back. A batch passes on just the totals that it changed.
+    They are merged into a table that is sharded by city, and only their cities are ranked again.
+    Both steps write whole totals, so a replayed batch changes nothing.
     """
     totals = answers.prescriber_totals(conform_wide_sales(deliveries))
     places = addresses.where("city is not null").select("prescriber_id", *_CITY)
@@ -83,7 +83,9 @@ def start_top_prescribers(
     comment = "Each city's top five prescribers, over the deliveries so far"
 
     def located(changed: DataFrame, batch_id: int) -> DataFrame:
-        return changed.join(places, "prescriber_id").withColumn("batch", F.lit(batch_id).cast("long"))
+        return changed.join(places, "prescriber_id").withColumn(
+            "batch", F.lit(batch_id).cast("long")
+        )
 
     def rank_again(changed: DataFrame, batch_id: int) -> None:
         # All of a batch must be read for its state to be saved, which a join doesn't ensure.

@@ -139,7 +139,8 @@ def assert_only_its_shard_is_used(spark, database, tables, key, apply_batch):
                 file.write_text("deliberately corrupted for the test")
     apply_batch()
     after = database.finished(tables[0]).folders
-    assert [name.split("/")[-1] for name in after if after[name] != before[tables[0]][name]] == [own]
+    rewritten = [name for name in after if after[name] != before[tables[0]][name]]
+    assert [name.split("/")[-1] for name in rewritten] == [own]
 
 
 def test_an_address_batch_uses_only_its_shard(spark, database):
@@ -149,7 +150,9 @@ def test_an_address_batch_uses_only_its_shard(spark, database):
         table.load(conform_addresses(raw(spark, feeds.ADDRESSES, *start)))
     change = (1, "p1", "Oak", None, None, None, "1", False, utc(1), utc(1))
     batch = raw(spark, feeds.ADDRESS_CHANGES, change)
-    assert_only_its_shard_is_used(spark, database, [CURRENT_TABLE], "'P1'", lambda: table.merge(batch))
+    assert_only_its_shard_is_used(
+        spark, database, [CURRENT_TABLE], "'P1'", lambda: table.merge(batch)
+    )
 
 
 def test_a_restatement_batch_uses_only_its_shard(spark, database):
@@ -159,17 +162,23 @@ def test_a_restatement_batch_uses_only_its_shard(spark, database):
     table, trend = RestatedSales(database), IncrementalBrandTrend(database, sales, products)
     table.load(to_monthly(sales, months=[1, 2]), shards=16)
     trend.load(shards=16)
-    trend.apply(raw(spark, feeds.RESTATEMENTS, *[restatement(n, n, 1, 2, utc(4)) for n in range(100)]))
+    trend.apply(
+        raw(spark, feeds.RESTATEMENTS, *[restatement(n, n, 1, 2, utc(4)) for n in range(100)])
+    )
 
     batch, key = raw(spark, feeds.RESTATEMENTS, restatement(500, 7, 1, 9, utc(5))), "'P1', '7'"
-    assert_only_its_shard_is_used(spark, database, [RESTATED_TABLE], key, lambda: table.merge(batch))
+    assert_only_its_shard_is_used(
+        spark, database, [RESTATED_TABLE], key, lambda: table.merge(batch)
+    )
     tables = [ADJUSTMENTS_TABLE, DELIVERED_TABLE]
     assert_only_its_shard_is_used(spark, database, tables, key, lambda: trend.apply(batch))
     assert_rows(trend.read().where("quarter = 'Q1'").select("trx_unit", "unit_change"), (207, 107))
 
 
 def test_the_trend_recovers_from_a_stop_after_its_merge(spark, database):
-    products = frame(spark, "prd_pack_id string, brand_name string, prod_mnf string", ("1", "B", "M"))
+    products = frame(
+        spark, "prd_pack_id string, brand_name string, prod_mnf string", ("1", "B", "M")
+    )
     trend = IncrementalBrandTrend(database, wide_sales(spark, sales_row("p1", 1, {1: 5})), products)
     trend.load()
     batch = raw(spark, feeds.RESTATEMENTS, restatement(1, 1, 1, 9, utc(5)))

@@ -28,7 +28,11 @@ def check(spark, function, dtype, expected: dict):
         (text.clean_name, "string", {"o'BRAVE-lund  jr ": "O'brave-lund  Jr", "îLE": "Île"}),
         (text.clean_id, "string", {" 007a ": "007a"}),
         (text.clean_id, "bigint", {5_000_000_000: "5000000000"}),
-        (text.clean_number_id, "string", {" 007": "7", "00": "0", "007a": "007a", "Pk-01": "Pk-01"}),
+        (
+            text.clean_number_id,
+            "string",
+            {" 007": "7", "00": "0", "007a": "007a", "Pk-01": "Pk-01"},
+        ),
         (text.clean_zip, "int", {2134: "02134", 21341234: "21341", None: None}),
         (text.clean_zip, "string", {"02134-1234": "02134", " ": "00000", "n/a": "00n/a"}),
         (text.sentinel_to_null, "string", {"-": None, " -": " -", "": ""}),

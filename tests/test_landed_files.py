@@ -31,7 +31,9 @@ def test_declared_types_keep_what_inference_loses(spark, tmp_path):
     assert delimited.scan_delimited_text(spark, path).first()[" Pack  Id"] == "007"
 
 
-@pytest.mark.parametrize("second_file", [["a|b", "x|2"], ["a|b", "x"], ["a|b", "1|2|3"], ["b|a", "2|1"]])
+@pytest.mark.parametrize(
+    "second_file", [["a|b", "x|2"], ["a|b", "x"], ["a|b", "1|2|3"], ["b|a", "2|1"]]
+)
 def test_a_record_or_header_that_does_not_fit_stops_the_read(spark, tmp_path, second_file):
     path = land(tmp_path, {"1.txt": ["a|b", "1|2", "3|4", "5|6"], "2.txt": second_file})
     with pytest.raises(Exception, match="FAILED_READ_FILE|doesn't fit its columns"):
@@ -184,7 +186,9 @@ def test_json_documents(database, tmp_path, split_files, either_path, whole_file
     )
 
 
-@pytest.mark.parametrize("between", [",\n", ", ", "\n, "], ids=["own line", "same line", "comma first"])
+@pytest.mark.parametrize(
+    "between", [",\n", ", ", "\n, "], ids=["own line", "same line", "comma first"]
+)
 def test_a_list_is_cut_before_each_profile_in_any_layout(spark, tmp_path, between):
     profile = json.dumps({**PROFILE, "note": '"}, {'}, indent=1)
     path = land(tmp_path, {"a.json": [f"[{between.join([profile] * 100)}]"]})

@@ -153,7 +153,9 @@ def test_models_take_any_number_of_brands_markets_and_specialties(spark):
     """Prescriber n writes only pack n / 3, and pack 12,000 is rarer than all before it."""
     packs = spark.range(12_002).selectExpr("string(id) AS prd_pack_id")
     products = packs.selectExpr("*", "prd_pack_id AS brand_name", "prd_pack_id AS market_code")
-    usual = spark.range(36_000).selectExpr("string(id) prescriber_id", "string(id div 3) product_id")
+    usual = spark.range(36_000).selectExpr(
+        "string(id) prescriber_id", "string(id div 3) product_id"
+    )
     rare = frame(spark, usual.schema, ("both", "12000"), ("both", "12001"), ("one", "12000"))
     sales = usual.union(rare).selectExpr("*", "1 AS month_num", "1 AS t_rx_unit")
 

@@ -17,7 +17,7 @@ from rxmart.operators.aggregation import (
 from rxmart.operators.components import linked_groups
 from rxmart.operators.cooccurrence import cooccurrence_counts
 from rxmart.operators.hierarchy import ancestors
-from rxmart.operators.joins import join_skewed, lookup, lookup_required
+from rxmart.operators.joins import join_skewed, lookup, lookup_required, stage_lookup, without_keys
 from rxmart.operators.ordered import (
     OrderedGroups,
     exact_median,
@@ -196,3 +196,12 @@ def test_profile_of_awkward_column_names(spark):
         (1, "a.b", "string", 3, 1, 2, None),
         (2, "it's", "double", 3, 1, None, 0.3),
     )
+
+
+def test_keys_are_dropped_alike_by_broadcast_and_by_bitmap(spark, either_path):
+    rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id")
+    keys = spark.range(0, 900, 2).selectExpr("nullif(id, 0) AS key")
+    kept = [(n,) for n in range(600) if n % 2 or n % 300 == 0]
+    assert_rows(without_keys(rows, keys).select("id"), *kept)
+    plan = plan_of(rows.join(stage_lookup(keys, "keys"), "key"))
+    assert ("BroadcastHashJoin" in plan) == (either_path == "small")

@@ -221,7 +221,9 @@ def test_a_faulty_release_leaves_the_last_good_one(spark, refreshed, database):
 
     def release(**faults):
         summary = release_gold(raw | faults, "spark_catalog", database.name).summary()
-        trend = summary.where(f"qualified_name = 'spark_catalog.{database.name}.{LAYERS['gold'][1]}'")
+        trend = summary.where(
+            f"qualified_name = 'spark_catalog.{database.name}.{LAYERS['gold'][1]}'"
+        )
         return ordered_rows(trend, "outcome", "built_rows", "row_count", "trx_unit")[0]
 
     assert release(bs_sales=sales.drop("month_1_trx_unit")) == ("failed", None, 0, None)

@@ -47,7 +47,9 @@ def test_market_concentration(spark, products):
 
 
 def test_writer_cohort_retention(spark, products):
-    months = {"a": {10: 1, 11: 1}, "b": {10: 1, 12: 1}, "c": {10: 2, 12: 1}, "d": {10: 1}, "e": {12: 4}}
+    months = {
+        "a": {10: 1, 11: 1}, "b": {10: 1, 12: 1}, "c": {10: 2, 12: 1}, "d": {10: 1}, "e": {12: 4}
+    }
     sales = wide_sales(spark, *[sales_row(name, 1, units) for name, units in months.items()])
     assert_rows(
         writer_cohort_retention(sales, products),
@@ -63,7 +65,9 @@ def test_suggest_zip_territories(spark):
     zips = frame(spark, ZIPS, ("A", "02199"), ("B", "02199"), ("C", "99999"), ("D", "02101"))
     served = frame(spark, MAP, ("02101", "T2"), ("02102", "T2"), ("02103", "T1"))
     assert_rows(
-        suggest_zip_territories(sales, zips, served), ("02199", 2, 4, "T2", 2), ("99999", 1, 2, None, None)
+        suggest_zip_territories(sales, zips, served),
+        ("02199", 2, 4, "T2", 2),
+        ("99999", 1, 2, None, None),
     )
 
 
@@ -115,9 +119,8 @@ def test_goals_are_shared_by_largest_remainders(spark, products):
     units = {"a": {1: 14, 10: 5}, "b": {1: 14, 10: 2}, "c": {9: 4, 12: 1}, "d": {1: -3, 11: 9}}
     rows = [sales_row(name, 1, own) for name, own in units.items()] + [sales_row("c", 2, {1: 99})]
     same = [(name, name) for name in "ABCD"]
-    result = territory_goal_attainment(
-        wide_sales(spark, *rows), products, frame(spark, ZIPS, *same), frame(spark, MAP, *same), "OURS"
-    )
+    routes = frame(spark, ZIPS, *same), frame(spark, MAP, *same)
+    result = territory_goal_attainment(wide_sales(spark, *rows), products, *routes, "OURS")
     assert_rows(
         result,
         ("A", 14, 5, 5, 100, 1),
