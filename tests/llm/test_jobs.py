@@ -86,7 +86,7 @@ def test_an_empty_corpus_gives_empty_results(spark, results, tmp_path):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     folder = data_dir("sf0.01")
-    labelled = given("documents").join(given("labels"), "doc_id").sort_by("doc_id").to_pylist()
+    labelled = given("labels").join(given("documents"), "doc_id").sort_by("doc_id").to_pylist()
     good = [row["text"].split() for row in labelled if row["quality"] and row["n_chars"] > 2500]
     bad = next(row["text"].split() for row in labelled if "###" in row["text"])
     # Made-up documents: read backwards, texts keep their quality and repeat nothing.
