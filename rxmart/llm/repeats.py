@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.pairing import Document, compare_on_visits, shard_count, visits_for
-from rxmart.llm.words import WHITE_SPACE, in_portions, rows_of, run_hashes, utf8, word_hashes
+from rxmart.llm.words import (
+    WHITE_SPACE,
+    in_portions,
+    rows_of,
+    run_hashes,
+    utf8,
+    word_count,
+    word_hashes,
+)
 from rxmart.operators.joins import join_summary, stage_lookup
 from rxmart.scratch import stage, stage_and_measure
 
@@ -48,15 +56,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marked = rows.join(stretches, is_own, "left").select(
         rows["*"], F.coalesce(stretches["removed"], F.array()).alias("removed")
     )
-    cut_all = F.arrow_udf(_cut_all, "text binary, n_words long")
-    cut = cut_all(F.col("text").cast("binary"), "removed")
-    return marked.withColumn("text", cut).withColumns(
+    counted = marked.withColumns(
         {
-            "text": F.col("text.text").cast("string"),
-            "n_words": F.col("text.n_words"),
+            "n_words": word_count("text"),
             "n_removed": F.expr("aggregate(removed, 0L, (sum, s) -> sum + s.end - s.start)"),
         }
     )
+    shortened = F.when(F.size("removed") > 0, _without(F.col("text"), F.col("removed")))
+    return counted.withColumn("text", F.coalesce(shortened, "text"))
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -201,22 +208,18 @@ def _merge(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _cut_all(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept, counts = [], []
-    for text, stretches in rows_of([pa.record_batch([texts, removed], ["text", "removed"])]):
-        kept.append(_cut(text, stretches) if stretches else text)
-        counts.append(len(text.split()) if text else 0)
-    columns = pa.array(kept, pa.binary()), pa.array(counts, pa.int64())
-    return pa.StructArray.from_arrays(columns, ["text", "n_words"])
-
-
-def _cut(text: bytes, stretches: list[dict]) -> bytes:
+def _without(text: Column, stretches: Column) -> Column:
     """Take out stretches of words, each with the white space after it, or before it at the end."""
-    in_word = np.isin(np.frombuffer(b" " + text, np.uint8), list(WHITE_SPACE.encode()), invert=True)
-    starts = np.append(np.flatnonzero(in_word[1:] & ~in_word[:-1]), len(text))
-    pieces, resume = [], 0
-    for stretch in stretches:
-        pieces.append(text[resume : starts[stretch["start"]]])
-        resume = starts[stretch["end"]]
-    kept = b"".join(pieces)
-    return kept + text[resume:] if resume < len(text) else kept.rstrip()
+
+    def cut(words: Column) -> Column:
+        firsts = F.array_prepend(stretches["end"], 0)
+        ends = F.array_append(stretches["start"], F.size(words))
+        runs = F.zip_with(firsts, ends, lambda first, end: F.slice(words, first + 1, end - first))
+        indent = F.regexp_extract(text, f"[{WHITE_SPACE}]*", 0)
+        kept = F.concat(indent, F.array_join(F.flatten(runs), ""))
+        ends_early = F.array_max(firsts) == F.size(words)
+        return F.when(ends_early, F.rtrim(kept, F.lit(WHITE_SPACE))).otherwise(kept)
+
+    # As the argument of a lambda, the text is split once and not again for each stretch.
+    spaced_words = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), 0)
+    return F.transform(F.array(spaced_words), cut)[0]

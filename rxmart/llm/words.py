@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from rxmart.operators.reshape import literal_frame
+from rxmart.session import derived_session
+
 # The same six characters that ``bytes.split`` cuts at.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def word_count(text: str) -> Column:
     """The number of words in a column's text; null has none."""
@@ -36,6 +41,16 @@ def fingerprint(*columns: str) -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python a few megabytes at a time.
+
+    Each task holds several copies of a batch outside the heap, which small executors have little
+    room for. The caller's session is not changed.
+    """
+    session = derived_session(df.sparkSession, {_BATCH_BYTES_SETTING: str(4 << 20)})
+    return literal_frame(session, [], df.schema).union(df)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """A task's rows as tuples, unpacked a few at a time."""
     for batch in batches:
