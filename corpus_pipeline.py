@@ -16,6 +16,7 @@ from rxmart.llm.jobs import LEAST_QUALITY, read_table, training_labels
 from rxmart.llm.mixing import cyclic_weights, measure_documents, plan_mix
 from rxmart.llm.quality import train_quality_model
 from rxmart.llm.repeats import remove_repeats
+from rxmart.llm.words import in_small_batches
 from rxmart.scratch import stage
 
 
@@ -25,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null is scored as the empty text, and repeated rows fare alike. Without labels, all rows stay.
     """
     model = train_quality_model(docs, training_labels(spark, sf_dir))
-    return docs.where(model.score() >= LEAST_QUALITY)
+    return in_small_batches(docs).where(model.score() >= LEAST_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows without words or without an id stay, and so do all rows of an id that stays.
     """
-    return drop_near_copies(docs, width=5, percent=80)
+    return drop_near_copies(in_small_batches(docs), width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. Rows that lose nothing stay as they are, among them
     those without words or without an id.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), min_words=50)
+    rows = in_small_batches(docs).select("doc_id", "text", F.struct("*").alias("row"))
+    cut = remove_repeats(rows, min_words=50)
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = {"text": F.col("text"), "n_chars": length}
     columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
