@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.pairing import Document, compare_on_visits, shard_count, shard_of, visits_for
 from rxmart.llm.partenum import PartEnum, rarest_signatures, tally_signatures
-from rxmart.llm.words import fingerprint, in_portions, rows_of, shingle_set, utf8
+from rxmart.llm.words import fingerprint, in_portions, rows_of, shingle_sets, utf8
 from rxmart.operators.components import connected_components
 from rxmart.operators.joins import join_skewed, join_summary, stage_lookup
 from rxmart.scratch import stage, stage_and_measure
@@ -49,7 +49,7 @@ class JaccardJoin:
         crowded = needs.where("tally <= 0").select("doc_id")
 
         wanted = crowded.union(self._pairs.select(F.explode(F.array("a", "b")))).distinct()
-        sets = _shingle_sets(texts.join(stage_lookup(wanted, "wanted"), "doc_id"), width)
+        sets = _packed_sets(texts.join(stage_lookup(wanted, "wanted"), "doc_id"), width)
         self._sets, set_bytes = stage_and_measure(sets, "sets", F.sum(F.length("content")))
         self._shards = shard_count(docs.sparkSession, set_bytes)
         in_crowds = self._sets.join(stage_lookup(crowded, "crowded"), "doc_id", "left_semi")
@@ -172,13 +172,13 @@ def _pairs_that_share_enough(tallies: DataFrame, needs: DataFrame) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
-def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+def _packed_sets(texts: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` once, with its packed shingle hashes as ``content``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(rows_of(batches)):
             doc_ids, contents = zip(*portion)
-            packed = [shingle_set(text, width).tobytes() for text in contents]
+            packed = [features.tobytes() for features in shingle_sets(contents, width)]
             yield pa.record_batch([pa.array(doc_ids), pa.array(packed)], ["doc_id", "content"])
 
     return texts.distinct().mapInArrow(shingle, "doc_id long, content binary")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.llm.words import in_portions, rows_of, scramble, shingle_set
+from rxmart.llm.words import in_portions, rows_of, scramble, shingle_sets
 from rxmart.operators.joins import join_summary
 from rxmart.operators.skew import most_pieces
 from rxmart.scratch import stage
@@ -94,8 +94,8 @@ def tally_signatures(texts: DataFrame, total_bytes: int, scheme: PartEnum, width
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(rows_of(batches)):
             sets, signatures = [], []
-            for doc_id, text in portion:
-                features = shingle_set(text, width)
+            doc_ids, contents = zip(*portion)
+            for doc_id, features in zip(doc_ids, shingle_sets(contents, width)):
                 size = len(features)
                 for band in scheme.bands(size):
                     sets.append((doc_id, band, size, scheme.least_shared(size, band)))

@@ -85,7 +85,7 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         visits_for(pairs, shards),
         texts.select("doc_id", F.struct("version", "text").alias("content")),
         shards,
-        lambda content: _Winnowed(content["text"], min_words, content["version"]),
+        lambda content: _Winnowed(*word_hashes([content["text"]]), min_words, content["version"]),
         partial(_extend_seeds, min_words=min_words),
         "doc_id long, version long, earlier_id long, repeats array<struct<start: long, end: long>>,"
         " unmatched array<struct<start: long, anchor: long, words: long>>",
@@ -102,9 +102,9 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 class _Winnowed:
     """A text's word hashes and its seeds. Each seed serves a run of consecutive windows."""
 
-    def __init__(self, text: bytes, min_words: int, version: int | None = None) -> None:
+    def __init__(self, words: np.ndarray, min_words: int, version: int | None = None) -> None:
         self.version = version
-        self.words = word_hashes(text)
+        self.words = words
         self.window_count = max(len(self.words) - min_words + 1, 0)
         anchor_words = (min_words + 1) // 2
         runs = run_hashes(self.words, anchor_words).view(np.int64)
@@ -126,8 +126,8 @@ def _pair_with_first_holders(texts: DataFrame, min_words: int) -> tuple[DataFram
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(rows_of(batches)):
             rows = []
-            for doc_id, text in portion:
-                anchors, places = np.unique(_Winnowed(text, min_words).anchors, return_counts=True)
+            for (doc_id, text), words in zip(portion, word_hashes([text for _, text in portion])):
+                anchors, places = np.unique(_Winnowed(words, min_words).anchors, return_counts=True)
                 rows.append((doc_id, len(text), anchors, places))
             columns = [pa.array(column) for column in zip(*rows)]
             yield pa.record_batch(columns, ["doc_id", "bytes", "anchor", "places"])

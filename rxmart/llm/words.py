@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from rxmart.operators.reshape import literal_frame
 from rxmart.session import derived_session
 
-# The same six characters that ``bytes.split`` cuts at.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -71,10 +71,26 @@ def in_portions(rows: Iterable[tuple], limit: int = 2 << 20) -> Iterator[list[tu
         yield portion
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    words = text.split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each word. All are read together, eight bytes at a time."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        piece = eights[at] & _FIRST_BYTES.take(left, mode="clip")
+        return scramble(piece + left.view(np.uint64) * _GOLDEN_RATIO)
+
+    hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, firsts = np.repeat(long, further), further.cumsum() - further
+    offsets = 8 * (np.arange(1, len(word) + 1) - np.repeat(firsts, further))
+    hashes[long] += np.add.reduceat(hashed(starts[word] + offsets, lengths[word] - offsets), firsts)
+    ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts])).tolist()
+    return [hashes[first:end] for first, end in zip([0, *ends], ends)]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -92,11 +108,11 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return scramble(np.correlate(words, factors))
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted, distinct hashes of a text's runs of ``width`` words, with A-Z lower-cased.
+def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct hashes of each text's runs of ``width`` words, with A-Z lower-cased.
 
     A shorter text is one shingle as a whole, and a text without words has none.
     """
-    words = word_hashes(text.lower())
-    shingles = np.sort(run_hashes(words, min(width, len(words))))
-    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+    for words in word_hashes([text.lower() for text in texts]):
+        shingles = np.sort(run_hashes(words, min(width, len(words))))
+        yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
