@@ -19,10 +19,18 @@ class Adam:
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         """Take one step of about ``rate`` per weight."""
         self._steps += 1
-        rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        # The running sums are not scaled to averages, which the rate makes up for.
+        mean_scale = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
+        square_scale = (1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self._steps)
         for (array, mean, square), gradient in zip(self._state, gradients):
-            # The offset keeps the averages of unused weights from decaying into slow subnormals.
-            gradient = gradient.astype(array.dtype, copy=False) + 1e-15
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            array -= rate * mean / (np.sqrt(square) + 1e-6)
+            # The offset keeps the sums of unused weights from decaying into slow subnormals.
+            work = np.add(gradient, 1e-15, dtype=array.dtype)
+            mean *= _MEAN_DECAY
+            mean += work
+            square *= _SQUARE_DECAY
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += 1e-5
+            np.divide(mean, work, out=work)
+            work *= rate * mean_scale / square_scale**0.5
+            array -= work

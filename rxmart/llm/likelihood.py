@@ -11,43 +11,44 @@ of the documents starts from that average. Only the model, whose size is fixed,
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.llm.adam import Adam
 from rxmart.llm.window_network import WindowNetwork, Windows
-from rxmart.llm.words import in_portions, rows_of, utf8
+from rxmart.llm.words import in_portions, rows_of, utf8, word_hashes
 from rxmart.scratch import stage
 
 _WINDOWS_PER_STEP = 4096
 _LEARNING_RATE = 0.01
 _WEIGHTS_PER_PIECE = 1024
-_COUNTED_AT_ONCE = 16 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent words have a token each. All others share the last tokens, by hash.
 
-    ``counts`` has each token's occurrences in the corpus, and ``spellings`` its distinct words.
+    ``frequent`` has their hashes. ``counts`` has each token's occurrences in the corpus, and
+    ``spellings`` its distinct words.
     """
 
-    frequent: dict[bytes, int]
+    frequent: np.ndarray
     counts: np.ndarray
     spellings: np.ndarray
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The token of each word."""
-        known, first = self.frequent, len(self.frequent)
-        shared = len(self.counts) - first
-        tokens = [known[w] if w in known else first + crc32(w) % shared for w in text.split()]
-        return np.array(tokens, np.int32)
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """For each text, the token of each word."""
+        hashes, first = word_hashes(texts), len(self.frequent)
+        words = np.concatenate(hashes).view(np.int64)
+        own = pc.index_in(words, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        tokens = np.where(own < 0, first + words % (len(self.counts) - first), own)
+        return np.split(tokens, np.cumsum([len(text) for text in hashes[:-1]], dtype=int))
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class MaskedModel:
         return replace(self, network=self.network.with_weights(weights))
 
     def _windows(self, rows: list[tuple]) -> tuple[Windows, list[int]]:
-        texts = [self.vocabulary.encode(row[-1]) for row in rows]
+        texts = self.vocabulary.encode([row[-1] for row in rows])
         return self.network.windows(texts), [len(text) for text in texts]
 
 
@@ -142,27 +143,22 @@ def count_vocabulary(texts: DataFrame, size: int, shared: int) -> Vocabulary:
     """Count all words of a column of UTF-8 texts. Rare ones get at least ``shared`` tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(rows_of(batches), _COUNTED_AT_ONCE):
-            counts = Counter()
-            for (text,) in portion:
-                counts.update(text.split())
-            columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-            yield pa.record_batch(columns, ["word", "count"])
-
-    words = texts.mapInArrow(count, "word binary, count long")
+        for portion in in_portions(rows_of(batches)):
+            words = np.concatenate(word_hashes([text for (text,) in portion])).view(np.int64)
+            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "count"])
+
+    words = texts.mapInArrow(count, "word long, count long")
     words = stage(words.groupBy("word").agg(F.sum("count").alias("count")), "words")
     top = words.orderBy(F.desc("count"), "word").limit(size - shared)
     frequent = top.collect()
-    token = F.crc32("word") % (size - len(frequent)) + len(frequent)
+    token = F.pmod("word", F.lit(size - len(frequent))) + len(frequent)
     rare = words.join(F.broadcast(top), "word", "left_anti").groupBy(token)
 
     counts, spellings = np.zeros(size), np.ones(size)
     counts[: len(frequent)] = [row["count"] for row in frequent]
     for at, occurrences, distinct in rare.agg(F.sum("count"), F.count("*")).collect():
         counts[at], spellings[at] = occurrences, distinct
-    return Vocabulary(
-        {bytes(row["word"]): at for at, row in enumerate(frequent)}, counts, spellings
-    )
+    return Vocabulary(np.array([row["word"] for row in frequent], np.int64), counts, spellings)
 
 
 def _pieces(starts, words, weights) -> pa.RecordBatch:

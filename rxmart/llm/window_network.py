@@ -27,13 +27,15 @@ class Windows(NamedTuple):
 
 
 class WindowNetwork(NamedTuple):
-    """The weights. The last embedding of each place stands for the edge of the text."""
+    """The weights.
+
+    The last embedding of each place stands for the edge of the text. The hidden layer has a further
+    unit that is always 1, so the last weight of each output is its bias.
+    """
 
     embeddings: np.ndarray
     row_weights: np.ndarray
-    row_bias: np.ndarray
     column_weights: np.ndarray
-    column_bias: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, reach: int, units: int, seed: int) -> WindowNetwork:
@@ -41,13 +43,13 @@ class WindowNetwork(NamedTuple):
         side = math.isqrt(len(counts))
         square = counts.reshape(side, side) + 0.5
         random = np.random.default_rng(seed)
-        weights = (
-            random.normal(0, 0.05, (2 * reach, len(counts) + 1, units)),
-            random.normal(0, 0.1, (side, units)),
-            np.log(square.sum(axis=1) / square.sum()),
-            random.normal(0, 0.1, (side, side, units)),
-            np.log(square / square.sum(axis=1, keepdims=True)),
-        )
+
+        def outputs(counts: np.ndarray) -> np.ndarray:
+            bias = np.log(counts / counts.sum(axis=-1, keepdims=True))[..., None]
+            return np.concatenate([random.normal(0, 0.1, (*counts.shape, units)), bias], axis=-1)
+
+        embeddings = random.normal(0, 0.05, (2 * reach, len(counts) + 1, units))
+        weights = embeddings, outputs(square.sum(axis=1)), outputs(square)
         return cls(*(array.astype(np.float32) for array in weights))
 
     def flattened(self) -> np.ndarray:
@@ -62,7 +64,7 @@ class WindowNetwork(NamedTuple):
     def windows(self, texts: Sequence[np.ndarray]) -> Windows:
         """The window of every token of some texts, in order. None reaches into another text."""
         reach, edge = len(self.embeddings) // 2, self.embeddings.shape[1] - 1
-        margin = np.full(reach, edge, np.int32)
+        margin = np.full(reach, edge)
         stream = np.concatenate([margin, *(piece for text in texts for piece in (text, margin))])
         at = np.flatnonzero(stream != edge)
         shifts = [shift for shift in range(-reach, reach + 1) if shift]
@@ -84,34 +86,32 @@ class WindowNetwork(NamedTuple):
         at_row[rows, each] -= 1
         at_column[columns, each] -= 1
 
-        at_units = at_row.T @ self.row_weights
-        column_weights, column_bias = map(np.zeros_like, (self.column_weights, self.column_bias))
+        at_units, column_weights = np.empty_like(units), np.zeros_like(self.column_weights)
         for row, own in _runs(rows):
-            at_units[own] += at_column[:, own].T @ self.column_weights[row]
-            column_weights[row] = at_column[:, own] @ units[own]
-            column_bias[row] = at_column[:, own].sum(axis=1)
-        at_units *= 1 - units * units
-
-        embeddings, width = np.zeros_like(self.embeddings), units.shape[1]
-        for table, seen in zip(embeddings, windows.context[:, order]):
-            cells = seen[:, None] * width + np.arange(width)
-            np.add.at(table.ravel(), cells.ravel(), at_units.ravel())
-        return [embeddings, at_row @ units, at_row.sum(axis=1), column_weights, column_bias]
+            errors = at_column[:, own]
+            np.matmul(errors.T, self.column_weights[row], out=at_units[own])
+            np.matmul(errors, units[own], out=column_weights[row])
+        at_units += at_row.T @ self.row_weights
+        at_sums = (at_units * (1 - units * units))[:, :-1].ravel()
+
+        embeddings = np.zeros_like(self.embeddings)
+        cells = np.arange(embeddings[0].size).reshape(embeddings[0].shape)
+        for table, seen in zip(embeddings, windows.take(order).context):
+            np.add.at(table.ravel(), cells.take(seen, axis=0).ravel(), at_sums)
+        return [embeddings, at_row @ units, column_weights]
 
     def _forward(self, windows: Windows) -> tuple[np.ndarray, ...]:
         """Sort the windows by token, so that those of one row can share a matrix product."""
         order = np.argsort(windows.tokens)
         tokens, context = windows.take(order)
-        rows, columns = np.divmod(tokens, len(self.row_bias))
-        units = np.tanh(
-            sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, context))
-        )
+        rows, columns = np.divmod(tokens, len(self.row_weights))
+        sums = sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, context))
+        units = np.ones((len(order), self.row_weights.shape[1]), sums.dtype)
+        units[:, :-1] = np.tanh(sums)
         by_row = self.row_weights @ units.T
-        by_row += self.row_bias[:, None]
         by_column = np.empty_like(by_row)
         for row, own in _runs(rows):
-            logits = self.column_weights[row] @ units[own].T
-            np.add(logits, self.column_bias[row, :, None], out=by_column[:, own])
+            np.matmul(self.column_weights[row], units[own].T, out=by_column[:, own])
         return order, rows, columns, units, _softmax(by_row), _softmax(by_column)
 
 
