@@ -26,7 +26,7 @@ from rxmart.llm.words import in_portions, rows_of, utf8, word_hashes
 from rxmart.scratch import stage
 
 _WINDOWS_PER_STEP = 4096
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.03
 _WEIGHTS_PER_PIECE = 1024
 
 
