@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.words import fingerprint
+from rxmart.llm.columns import fingerprint
 from rxmart.operators.joins import join_skewed, stage_lookup
 from rxmart.operators.ordered import OrderedGroups, Running, sum_after, sum_before
 from rxmart.scratch import stage

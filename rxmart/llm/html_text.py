@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.words import utf8
+from rxmart.llm.columns import utf8
 
 # HTML elements by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.llm.columns import fingerprint, utf8
 from rxmart.llm.pairing import Document, compare_on_visits, shard_count, shard_of, visits_for
 from rxmart.llm.partenum import PartEnum, rarest_signatures, tally_signatures
-from rxmart.llm.words import fingerprint, in_portions, rows_of, shingle_sets, utf8
+from rxmart.llm.words import in_portions, rows_of, shingle_sets
 from rxmart.operators.components import connected_components
 from rxmart.operators.joins import join_skewed, join_summary, stage_lookup
 from rxmart.scratch import stage, stage_and_measure

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.aliases import declared_aliases
 from rxmart.llm.chat import format_chats
+from rxmart.llm.columns import single_spaced
 from rxmart.llm.decontamination import contamination_report, find_items
 from rxmart.llm.html_text import extract_main_text
 from rxmart.llm.jaccard import JaccardJoin
@@ -16,7 +17,6 @@ from rxmart.llm.quality import train_quality_model
 from rxmart.llm.repeats import remove_repeats
 from rxmart.llm.search import top_k_search
 from rxmart.llm.url_filter import Rule, filter_urls, rule_table
-from rxmart.llm.words import single_spaced
 
 # A document is taken for good from this score on, so that a doubtful one stays.
 LEAST_QUALITY = 0.3

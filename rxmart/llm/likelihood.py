@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.llm.adam import Adam
+from rxmart.llm.columns import utf8
 from rxmart.llm.window_network import WindowNetwork, Windows
-from rxmart.llm.words import in_portions, rows_of, utf8, word_hashes
+from rxmart.llm.words import in_portions, rows_of, word_hashes
 from rxmart.scratch import stage
 
 _WINDOWS_PER_STEP = 4096

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.llm.words import word_count
+from rxmart.llm.columns import word_count
 from rxmart.operators.joins import join_skewed, stage_lookup
 from rxmart.operators.ordered import OrderedGroups, number_rows, sum_after, sum_before
 from rxmart.scratch import stage

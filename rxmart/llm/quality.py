@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.adam import Adam
-from rxmart.llm.words import in_portions, utf8
+from rxmart.llm.columns import utf8
+from rxmart.llm.words import in_portions
 from rxmart.scratch import stage
 
 FILTERS, FILTER_BYTES, CHUNK_STRIDE, HIDDEN_UNITS = 32, 3, 128, 8

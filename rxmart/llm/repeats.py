@@ -21,16 +21,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmart.llm.columns import WHITE_SPACE, utf8, word_count
 from rxmart.llm.pairing import Document, compare_on_visits, shard_count, visits_for
-from rxmart.llm.words import (
-    WHITE_SPACE,
-    in_portions,
-    rows_of,
-    run_hashes,
-    utf8,
-    word_count,
-    word_hashes,
-)
+from rxmart.llm.words import in_portions, rows_of, run_hashes, word_hashes
 from rxmart.operators.joins import join_summary, stage_lookup
 from rxmart.scratch import stage, stage_and_measure
 

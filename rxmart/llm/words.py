@@ -1,4 +1,4 @@
-"""Words, and hashes of runs of words. A word is whatever stands between ASCII white space."""
+"""Reading texts inside a task: their rows in bounded portions, and hashes of their words."""
 
 from __future__ import annotations
 
@@ -6,41 +6,16 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rxmart.operators.reshape import literal_frame
 from rxmart.session import derived_session
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def word_count(text: str) -> Column:
-    """The number of words in a column's text; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
-
-
-def single_spaced(text: str) -> Column:
-    """A column's words joined by one space; null gives the empty text."""
-    untidy = f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.strip(' ')}]"
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), untidy, " "))
-
-
-def utf8(text: str) -> Column:
-    """A column's text as bytes; null gives none."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def fingerprint(*columns: str) -> Column:
-    """A 128-bit hash of some columns, which tells null from empty and one column from the next."""
-    values = [value for name in columns for value in (F.isnull(name), F.col(name))]
-    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
-
-
 def in_small_batches(df: DataFrame) -> DataFrame:
     """The same rows, in a session that hands them to Python a few megabytes at a time.
 
