@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.text import quote_name
 from rxmart.operators.projection import require_not_null
-from rxmart.operators.reshape import literal_frame
 from rxmart.operators.skew import fits_broadcast, hot_buckets, key_bucket, row_salt, rows_per_task
 from rxmart.scratch import stage, stage_and_measure
 
@@ -60,7 +59,8 @@ def join_skewed(
         raise TypeError(f"{keys} must have the same types on both sides to be hashed alike")
 
     # There are at most KEY_BUCKETS rows in ``pieces``.
-    pieces = F.broadcast(literal_frame(df.sparkSession, hot.items(), "_bucket long, _pieces int"))
+    values = ", ".join(f"({bucket}L, {count})" for bucket, count in hot.items())
+    pieces = F.broadcast(df.sparkSession.sql(f"VALUES {values} AS pieces(_bucket, _pieces)"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         sized = lookup(rows.withColumn("_bucket", key_bucket(keys)), pieces, "_bucket")
