@@ -71,7 +71,7 @@ class MaskedModel:
                 windows, lengths = self._windows(portion)
                 scores = -np.log(self.vocabulary.spellings)[windows.tokens]
                 for first in range(0, len(scores), _WINDOWS_PER_STEP):
-                    some = slice(first, first + _WINDOWS_PER_STEP)
+                    some = np.arange(first, min(first + _WINDOWS_PER_STEP, len(scores)))
                     scores[some] += self.network.log_probabilities(windows.take(some))
                 sums = np.bincount(np.repeat(range(len(lengths)), lengths), scores, len(lengths))
                 doc_ids = pa.array([doc_id for doc_id, _ in portion], pa.int64())

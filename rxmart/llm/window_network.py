@@ -3,27 +3,32 @@
 Each place in the window has its own embeddings, whose sum feeds a hidden layer. The output is a
 softmax in two levels (Goodman, "Classes for fast maximum entropy training", 2001): the vocabulary
 is a square, and the network predicts the token's row and then its column within that row. The
-result is a true distribution at the cost of two short softmaxes.
+result is a true distribution at the cost of two short softmaxes. The last row is for words that get
+their column by a hash, which no context can foretell, so its columns are equally likely.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 
+_SAFE_LOGIT = 60
+
 
 class Windows(NamedTuple):
-    """Hidden ``tokens``, and for each place in the window the ``context`` tokens around them."""
+    """Hidden ``tokens``, and for each a row of the ``context`` tokens around it."""
 
     tokens: np.ndarray
     context: np.ndarray
 
-    def take(self, chosen: np.ndarray | slice) -> Windows:
+    def take(self, chosen: np.ndarray) -> Windows:
         """Some of the windows."""
-        return Windows(self.tokens[chosen], self.context[:, chosen])
+        return Windows(self.tokens.take(chosen), self.context.take(chosen, axis=0))
 
 
 class WindowNetwork(NamedTuple):
@@ -65,54 +70,63 @@ class WindowNetwork(NamedTuple):
         """The window of every token of some texts, in order. None reaches into another text."""
         reach, edge = len(self.embeddings) // 2, self.embeddings.shape[1] - 1
         margin = np.full(reach, edge)
-        stream = np.concatenate([margin, *(piece for text in texts for piece in (text, margin))])
+        pieces = [margin, *(piece for text in texts for piece in (text, margin))]
+        stream = np.concatenate(pieces, dtype=np.int32)
         at = np.flatnonzero(stream != edge)
-        shifts = [shift for shift in range(-reach, reach + 1) if shift]
-        return Windows(stream[at], np.stack([stream[at + shift] for shift in shifts]))
+        around = [stream.take(at + shift) for shift in range(-reach, reach + 1) if shift]
+        return Windows(stream.take(at), np.stack(around, axis=1))
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each hidden token's probability."""
-        order, rows, columns, _, by_row, by_column = self._forward(windows)
-        each = np.arange(len(order))
+        order = np.argsort(windows.tokens)
+        rows, columns, _, by_row, by_column = self._forward(windows.take(order))
+        each, chances = np.arange(len(order)), np.full(len(order), 1 / len(by_row))
+        chances[: len(columns)] = by_column[columns, each[: len(columns)]] / by_column.sum(axis=0)
+        chances *= by_row[rows, each] / by_row.sum(axis=0)
         result = np.empty(len(order))
-        chances = by_row[rows, each].astype(float) * by_column[columns, each]
         result[order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
         return result
 
     def gradients(self, windows: Windows) -> list[np.ndarray]:
         """The gradient of the summed negative log-probability, for each array of weights."""
-        order, rows, columns, units, at_row, at_column = self._forward(windows)
-        each = np.arange(len(order))
-        at_row[rows, each] -= 1
-        at_column[columns, each] -= 1
-
-        at_units, column_weights = np.empty_like(units), np.zeros_like(self.column_weights)
-        for row, own in _runs(rows):
+        windows = windows.take(np.argsort(windows.tokens))
+        rows, columns, units, at_row, at_column = self._forward(windows)
+        for errors, right in ((at_row, rows), (at_column, columns)):
+            errors *= 1 / errors.sum(axis=0)
+            errors[right, np.arange(len(right))] -= 1
+
+        at_units, column_weights = np.zeros_like(units), np.zeros_like(self.column_weights)
+        for row, own in _runs(rows[: len(columns)]):
             errors = at_column[:, own]
             np.matmul(errors.T, self.column_weights[row], out=at_units[own])
             np.matmul(errors, units[own], out=column_weights[row])
-        at_units += at_row.T @ self.row_weights
-        at_sums = (at_units * (1 - units * units))[:, :-1].ravel()
+        at_sums = at_row.T @ self.row_weights[:, :-1]
+        at_sums += at_units[:, :-1]
+        at_sums *= 1 - np.square(units[:, :-1])
 
         embeddings = np.zeros_like(self.embeddings)
         cells = np.arange(embeddings[0].size).reshape(embeddings[0].shape)
-        for table, seen in zip(embeddings, windows.take(order).context):
-            np.add.at(table.ravel(), cells.take(seen, axis=0).ravel(), at_sums)
+        for table, seen in zip(embeddings, windows.context.T):
+            np.add.at(table.ravel(), cells.take(seen, axis=0).ravel(), at_sums.ravel())
         return [embeddings, at_row @ units, column_weights]
 
     def _forward(self, windows: Windows) -> tuple[np.ndarray, ...]:
-        """Sort the windows by token, so that those of one row can share a matrix product."""
-        order = np.argsort(windows.tokens)
-        tokens, context = windows.take(order)
-        rows, columns = np.divmod(tokens, len(self.row_weights))
-        sums = sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, context))
-        units = np.ones((len(order), self.row_weights.shape[1]), sums.dtype)
-        units[:, :-1] = np.tanh(sums)
-        by_row = self.row_weights @ units.T
-        by_column = np.empty_like(by_row)
-        for row, own in _runs(rows):
+        """The tokens' rows and learned columns, the hidden units, and the odds at both levels.
+
+        The windows must be sorted by token, so that those of one row can share a matrix product.
+        """
+        side, width = self.row_weights.shape
+        rows, columns = np.divmod(windows.tokens, side)
+        columns = columns[: rows.searchsorted(side - 1)]
+        seen = map(partial(np.take, axis=0), self.embeddings, windows.context.T)
+        sums = reduce(operator.iadd, seen)
+        units = np.ones((len(rows), width), sums.dtype)
+        units[:, :-1] = np.tanh(sums, out=sums)
+        by_row = _odds(self.row_weights @ units.T)
+        by_column = np.empty((side, len(columns)), sums.dtype)
+        for row, own in _runs(rows[: len(columns)]):
             np.matmul(self.column_weights[row], units[own].T, out=by_column[:, own])
-        return order, rows, columns, units, _softmax(by_row), _softmax(by_column)
+        return rows, columns, units, by_row, _odds(by_column)
 
 
 def _runs(ascending: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -123,9 +137,8 @@ def _runs(ascending: np.ndarray) -> Iterator[tuple[int, slice]]:
             start += count
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """Exponentiate in place. The columns are first shifted if they might overflow."""
+    if logits.max(initial=0) > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+    return np.exp(logits, out=logits)

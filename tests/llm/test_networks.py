@@ -47,7 +47,7 @@ def test_window_gradients_and_that_probabilities_add_up():
     gradients = network.gradients(windows)
     assert_gradients(network, gradients, lambda: -network.log_probabilities(windows).sum())
 
-    every_token = Windows(np.arange(16), np.repeat(windows.context[:, 9:10], 16, axis=1))
+    every_token = Windows(np.arange(16), np.repeat(windows.context[9:10], 16, axis=0))
     assert np.exp(network.log_probabilities(every_token)).sum() == pytest.approx(1)
 
 
