@@ -4,6 +4,9 @@ Each source is a queue of its shuffled documents, shuffled anew for each further
 virtual finish time is its source's words so far over that source's target. Sorted by that time,
 every start of the stream holds the sources in proportion, so it can be cut at any budget.
 
+A long document that would finish beyond its source's target would hold up all those behind it, and
+starve the source. It therefore steps back to the end of its epoch, behind the shorter ones.
+
 Only ids and sizes are sorted, in ranges, so no source passes through one task and neither the
 sources nor the documents are collected.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.columns import word_count
@@ -20,6 +23,9 @@ from rxmart.operators.joins import join_skewed, stage_lookup
 from rxmart.operators.ordered import OrderedGroups, number_rows, sum_after, sum_before
 from rxmart.scratch import stage
 
+# A document is long if it is more than this share of its source's target.
+_LONG_SHARE = 0.01
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Store each ``doc_id`` with its ``source`` and its ``size`` in words.
@@ -92,8 +98,9 @@ def plan_mix(
     ``sizes`` comes from ``measure_documents``, and ``weights`` has ``source`` and ``weight``. A
     source without a positive weight gets nothing. No document is used more than ``max_epochs``
     times; what a source can't supply within that is shared among the others by weight. Documents
-    are taken whole, so a source misses its target by about a document, and those without words are
-    never taken. The plan depends only on the rows and the ``seed``.
+    are taken whole, so a source may fall short of its target: by 1 % at most, or else by less than
+    the shortest document left in its epoch. Those without words are never taken. The plan depends
+    only on the rows and the ``seed``.
     """
     # A struct makes the null source a key like any other.
     keyed = sizes.withColumn("queue", F.struct("source"))
@@ -102,21 +109,28 @@ def plan_mix(
     targets = stage(_targets(keyed, weights, budget, max_epochs), "targets")
     documents = stage(join_skewed(keyed, targets, ["queue"]).drop("queue"), "sizes")
 
-    shuffled = F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
-    queued = (
+    uses = (
         documents.where("size > 0 AND target > 0")
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        .select("doc_id", "version", "size", "source", "target", "epoch", shuffled.alias("place"))
+        .select("doc_id", "version", "size", "source", "target", "epoch")
     )
-    queues = OrderedGroups.sliced(queued, ["source"], "place").with_running(sent=sum_before("size"))
-    finish = (F.col("sent") + F.col("size")) / F.col("target")
-    timed = queues.rows.select(
-        "doc_id", "version", "size", "epoch", F.struct(finish, "place").alias("finish")
+    holds_up = (F.col("finish") > 1) & (F.col("size") > _LONG_SHARE * F.col("target"))
+    shuffled = _with_finish(uses, F.lit(0), seed)
+    timed = _with_finish(shuffled, F.when(holds_up, F.col("size")).otherwise(0), seed).select(
+        "doc_id", "version", "size", "epoch", F.struct("finish", "doc_id", "epoch").alias("finish")
     )
     merged = OrderedGroups.sliced(timed, [], "finish").with_running(position=sum_before("size"))
     return Mix(documents, merged.rows.where(F.col("position") < budget).drop("finish"))
 
 
+def _with_finish(uses: DataFrame, delay: Column, seed: int) -> DataFrame:
+    """Queue each source's uses by epoch, ``delay`` and chance, and set their virtual ``finish``."""
+    place = F.struct("epoch", delay, F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
+    queues = OrderedGroups.sliced(uses.withColumn("place", place), ["source"], "place")
+    queued = queues.with_running(sent=sum_before("size")).rows
+    return queued.withColumn("finish", F.expr("(sent + size) / target")).drop("place", "sent")
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Each ``queue`` with its ``source_size`` and ``target``: its weight times a common level.
 

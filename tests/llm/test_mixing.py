@@ -54,6 +54,14 @@ def test_the_plan_depends_on_the_seed_and_not_on_row_order(spark):
     assert {rows[doc_id][2] for _, doc_id in planned} == {"B", None}
 
 
+def test_long_documents_do_not_starve_their_source(spark):
+    rows = [(n, "word " * 10, ("books", "notes")[n % 2]) for n in range(400)]
+    rows += [(n, "word " * 5000, "books") for n in range(400, 440)]
+    weights = table(spark, "source string, weight double", [("books", 1), ("notes", 1)])
+    mix = plan_mix(measure_documents(table(spark, SCHEMA, rows)), weights, budget=2000)
+    assert_rows(mix.usage().groupBy("source").sum("taken"), ("books", 1000), ("notes", 1000))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "s"), (2, "\t ", "blank"), (None, "no id", "s"), (3, prose(100_000, 0), "s")]
     rows += [(4, "a\xa0b c", "s"), (4, "a\xa0b c", "s"), (4, "short", "s")]
