@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk
 and are max-pooled there. The chunks' features are averaged by length, and a dense layer turns them
 into one probability. The network needs no tokenizer or language, and has about 25,000 weights.
+
+A filter is too narrow to see a word said twice, so beside its bytes it reads their *echo*: how soon
+the same bytes come again.
 """
 
 from __future__ import annotations
@@ -21,15 +24,20 @@ from rxmart.llm.words import in_portions
 from rxmart.scratch import stage
 
 FILTERS, FILTER_BYTES, CHUNK_STRIDE, HIDDEN_UNITS = 32, 3, 128, 8
+ECHO_BYTES, LONGEST_ECHO = 6, 24
+
+# Where in a chunk's row a filter reads, from its own position: its bytes, and then their echo.
+_TAPS = (*range(FILTER_BYTES), CHUNK_STRIDE + FILTER_BYTES - 1)
 
 _CHUNKS_AT_ONCE = 16
+_ECHO_CHUNKS_AT_ONCE = 256
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.02
 _FILTER_DECAY = 0.01
 
 
 class _Chunks(NamedTuple):
-    """The chunks of some texts, how many each text has, and each chunk's share of its text."""
+    """Each chunk's bytes and echoes, how many chunks each text has, and their shares of it."""
 
     content: np.ndarray
     counts: np.ndarray
@@ -37,8 +45,8 @@ class _Chunks(NamedTuple):
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> _Chunks:
-        """Chunks overlap by a filter's width less one, so every run of bytes is seen once."""
-        size = CHUNK_STRIDE + FILTER_BYTES - 1
+        """Chunks overlap by as much as a filter reads ahead, so every position is seen once."""
+        size = CHUNK_STRIDE + LONGEST_ECHO + ECHO_BYTES - 1
         content, shares = [], []
         for text in texts:
             length = max(len(text), 1)
@@ -47,6 +55,8 @@ class _Chunks(NamedTuple):
             content.append(np.ndarray((len(rest), size), np.uint8, padded, 0, (CHUNK_STRIDE, 1)))
             shares.append(np.minimum(rest, CHUNK_STRIDE) / length)
         counts = np.array([len(own) for own in shares])
+        cuts = range(_ECHO_CHUNKS_AT_ONCE, counts.sum(), _ECHO_CHUNKS_AT_ONCE)
+        content = [_with_echoes(some) for some in np.split(np.concatenate(content), cuts)]
         return cls(np.concatenate(content), counts, np.concatenate(shares)[:, None])
 
     def average(self, features: np.ndarray) -> np.ndarray:
@@ -54,8 +64,22 @@ class _Chunks(NamedTuple):
         return np.add.reduceat(features * self.shares, self.counts.cumsum() - self.counts)
 
 
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """Each chunk's bytes, followed by how far on each position's run of bytes recurs, or else 0."""
+    starts = CHUNK_STRIDE + LONGEST_ECHO
+    runs = np.zeros((len(chunks), starts), np.uint64)
+    for offset in range(ECHO_BYTES):
+        runs = runs << 8 | chunks[:, offset : offset + starts]
+    own, echoes = runs[:, :CHUNK_STRIDE], np.zeros((len(chunks), CHUNK_STRIDE), np.uint8)
+    for distance in range(LONGEST_ECHO, 0, -1):
+        echoes[own == runs[:, distance : distance + CHUNK_STRIDE]] = distance
+    is_padding = own == 0
+    echoes[is_padding] = 0
+    return np.hstack([chunks[:, : _TAPS[-1]], echoes])
+
+
 class QualityModel(NamedTuple):
-    """The network's weights. ``filters`` is indexed by offset, byte value and filter."""
+    """The network's weights. ``filters`` is indexed by tap, the value read there, and filter."""
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -67,7 +91,7 @@ class QualityModel(NamedTuple):
     def untrained(cls, random: np.random.Generator) -> QualityModel:
         """A network that gives every text 0.5."""
         return cls(
-            random.normal(0, 0.05, (FILTER_BYTES, 256, FILTERS)).astype(np.float32),
+            random.normal(0, 0.05, (len(_TAPS), 256, FILTERS)).astype(np.float32),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
             np.zeros(HIDDEN_UNITS),
             np.zeros(HIDDEN_UNITS),
@@ -103,8 +127,8 @@ class QualityModel(NamedTuple):
         at_peaks = np.repeat(at_units @ self.hidden.T, chunks.counts, axis=0)
         at_peaks *= chunks.shares * (peaks > 0)
         at_filters = np.zeros(self.filters.shape)
-        for offset, table in enumerate(at_filters):
-            seen = np.take_along_axis(chunks.content, places + offset, axis=1)
+        for tap, table in zip(_TAPS, at_filters):
+            seen = np.take_along_axis(chunks.content, places + tap, axis=1)
             np.add.at(table, (seen, np.arange(FILTERS)), at_peaks)
         at_hidden = [features.T @ at_units, at_units.sum(axis=0)]
         return [at_filters, *at_hidden, at_output @ units, at_output.sum(keepdims=True)]
@@ -114,8 +138,8 @@ class QualityModel(NamedTuple):
         for first in range(0, len(chunks.content), _CHUNKS_AT_ONCE):
             block = chunks.content[first : first + _CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
             total = self.filters[0].take(block[:CHUNK_STRIDE], axis=0)
-            for offset in range(1, FILTER_BYTES):
-                total += self.filters[offset].take(block[offset : offset + CHUNK_STRIDE], axis=0)
+            for tap, table in zip(_TAPS[1:], self.filters[1:]):
+                total += table.take(block[tap : tap + CHUNK_STRIDE], axis=0)
             yield total
 
     def _combine(self, chunks: _Chunks, peaks: np.ndarray) -> tuple[np.ndarray, ...]:

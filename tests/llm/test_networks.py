@@ -70,6 +70,31 @@ def test_quality_is_judged_on_the_whole_text_and_odd_rows_are_scored(spark):
     assert bad < 0.1 and good > 0.9 and 0 <= null <= 1 and null == pytest.approx(empty)
 
 
+def test_echoes_match_brute_force_across_chunks():
+    generator = random.Random(0)
+    texts = [bytes(generator.choices(b"ab", k=size)) for size in (0, 5, 128, 129, 40_000)]
+    chunks = quality._Chunks.of(texts)
+    rows = np.split(chunks.content[:, -quality.CHUNK_STRIDE :], chunks.counts.cumsum()[:-1])
+    for text, echoes in zip(texts, rows):
+        expected = np.zeros(echoes.size)
+        for at in range(len(text) - quality.ECHO_BYTES):
+            ahead = text[at : at + quality.LONGEST_ECHO + quality.ECHO_BYTES]
+            expected[at] = max(ahead.find(ahead[: quality.ECHO_BYTES], 1), 0)
+        assert np.array_equal(echoes.ravel(), expected)
+
+
+def test_words_said_twice_are_told_from_the_same_words_said_once(spark):
+    # The stutter is deliberately corrupted text, made up for the test.
+    def stutter(count, seed):
+        return " ".join(f"{word} {word}" for word in prose(count // 2, seed).split())
+
+    docs = table(spark, DOCUMENTS, [(n, (stutter, prose)[n % 2](60, n)) for n in range(200)])
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(100)])
+    score = train_quality_model(docs, labels, steps=100).score()
+    unseen = ordered_rows(docs.where("doc_id >= 100").select("doc_id", score))
+    assert all(round(score) == doc_id % 2 for doc_id, score in unseen)
+
+
 def test_the_training_sample_stays_within_its_bounds(spark):
     docs = table(spark, DOCUMENTS, [(n, "x" * 100) for n in range(50)])
     labels = table(spark, LABELS, [(n, 1) for n in range(500)])
