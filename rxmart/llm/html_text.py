@@ -4,15 +4,15 @@ Markup is stripped so that each block of text becomes a line, and each border be
 blank line. Text lengths are summed over a sliding window of lines. The article shows as a surge of
 that sum and ends where it dives to nothing; menus and scattered labels never surge. Parts that the
 markup itself names as furniture are blanked first, since a footer may be longer than a short
-article.
+article. If that leaves no surge, the page is read again with the wrappers of its headline in place.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -44,9 +44,13 @@ _FURNITURE_NAME = re.compile(
     r"(?:^|\s)(?!(?:has|with|no|tag|category)[-_])(?:\S*[-_])?"
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
     r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related"
-    r"|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])"
+    r"|share|side-?bar|social|sponsor\w*|subscribe)(?![a-z])"
 )
 
+# Names of the site's own header, as against that of an article.
+_HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|global|top)[-_]?)?header(?!\S)")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
+
 # Where a page marks its article, text elsewhere counts for this much in the distribution.
 _OUTSIDE_WEIGHT = 0.1
 
@@ -55,7 +59,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 100)
     """Replace ``html`` by the page's main ``text`` and its length ``n_chars``, in code points.
 
     Text is kept from each rise at which ``window`` lines reach ``surge_chars`` characters outside
-    links, to the next dive. On a page that never reaches them, its highest sum is the surge.
+    links, to the next dive. On a page that never reaches them, its highest sum is the surge. An
+    ``h1`` above the first surge is kept if the page's title starts with it and the text has none.
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line breaks. Null or empty html gives the empty text, and broken markup is read as far
     as it goes.
@@ -67,11 +72,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 100)
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array) -> pa.Array:
-        texts = []
-        for html in htmls:
-            lines = _LineReader(window).read(html.as_py().decode(errors="replace"))
-            texts.append("\n".join(_between_surges_and_dives(lines, window, surge_chars)))
-        return pa.array(texts, pa.string())
+        decoded = (html.as_py().decode("utf-8-sig", errors="replace") for html in htmls)
+        return pa.array([_main_text(html, window, surge_chars) for html in decoded], pa.string())
 
     extracted = pages.withColumn("text", main_texts(utf8("html"))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -81,35 +83,68 @@ class _Line(NamedTuple):
     text: str = ""
     plain_chars: int = 0
     in_article: bool = False
-
-
-def _between_surges_and_dives(lines: list[_Line], window: int, surge_chars: int) -> Iterator[str]:
+    is_headline: bool = False
+
+
+def _main_text(html: str, window: int, surge_chars: int) -> str:
+    reader = _LineReader(window)
+    lines = reader.read(html)
+    kept, is_sure = _between_surges_and_dives(lines, window, surge_chars)
+    if not is_sure and reader.wrappers:
+        unwrapped = _LineReader(window, frozenset(reader.wrappers)).read(html)
+        wider, is_sure = _between_surges_and_dives(unwrapped, window, surge_chars)
+        if is_sure:
+            lines, kept = unwrapped, wider
+
+    texts = [lines[at].text for at in kept]
+    if kept and not any(lines[at].is_headline for at in kept):
+        above = (line.text for line in lines[: kept[0]] if line.is_headline)
+        texts[:0] = list(filter(reader.title.startswith, above))[-1:]
+    return "\n".join(texts)
+
+
+def _between_surges_and_dives(
+    lines: list[_Line], window: int, surge_chars: int
+) -> tuple[list[int], bool]:
+    """The places of the main lines, and whether a full surge or a marked article bears them out."""
     if not lines:
-        return
-    outside = _OUTSIDE_WEIGHT if any(line.in_article for line in lines) else 1
+        return [], False
+    is_marked = any(line.in_article for line in lines)
+    outside = _OUTSIDE_WEIGHT if is_marked else 1
     lengths = [line.plain_chars * (1 if line.in_article else outside) for line in lines]
     sums = np.convolve(lengths, np.ones(window))
-    surge = min(surge_chars, sums.max())
+    surge, kept = min(surge_chars, sums.max()), []
     edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
     for rise, dive in edges.reshape(-1, 2):
         if sums[rise:dive].max() >= surge:
-            yield from (line.text for line in lines[rise:dive] if line.text)
+            # The sum dives only once the last line of text has left the window.
+            kept += [at for at in range(rise, dive - window + 1) if lines[at].text]
+    return kept, is_marked or surge == surge_chars
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, numbered in page order, with what it inherits from those around it."""
 
     tag: str = ""
+    number: int = 0
     is_furniture: bool = False
     in_article: bool = False
 
 
 class _LineReader(HTMLParser):
-    """Strips a page to lines. Inside a marked article, no gap is wide enough to be a dive."""
+    """Strips a page to lines. Inside a marked article, no gap is wide enough to be a dive.
 
-    def __init__(self, window: int) -> None:
+    ``wrappers`` gathers the elements around a headline that only their names or a form have
+    blanked. Those given as ``spared`` aren't taken for furniture.
+    """
+
+    def __init__(self, window: int, spared: frozenset[int] = frozenset()) -> None:
         super().__init__()
+        self.title = ""
+        self.wrappers: set[int] = set()
         self._window = window
+        self._spared = spared
+        self._numbers = count(1)
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._lines: list[_Line] = []
@@ -118,7 +153,7 @@ class _LineReader(HTMLParser):
 
     def read(self, html: str) -> list[_Line]:
         # Browsers take a marked section for a comment, where this parser would give up.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.replace("<![", "<!-["))
         self.close()
         self._end_line()
         return self._lines
@@ -131,11 +166,16 @@ class _LineReader(HTMLParser):
             self.handle_endtag("p")
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self.handle_endtag(tag)
-        around = self._open[-1]
+        around, number = self._open[-1], next(self._numbers)
+        if tag == "h1" and around.is_furniture:
+            self._note_wrappers()
         # A wrapper may be named after the sidebar that it holds beside the main element.
         is_inside = around.is_furniture and tag != "main"
-        is_furniture = is_inside or _is_furniture(tag, dict(attrs), around.in_article)
-        self._open.append(_Element(tag, is_furniture, around.in_article or tag in _ARTICLES))
+        is_furniture = is_inside or _is_furniture(
+            tag, dict(attrs), around.in_article, number in self._spared
+        )
+        in_article = around.in_article or tag in _ARTICLES
+        self._open.append(_Element(tag, number, is_furniture, in_article))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,11 +186,19 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_furniture:
+        if element.tag == "title":
+            self.title = self.title or " ".join(data.split())
+        elif not element.is_furniture:
             self._pieces.append(data)
             if element.in_article or not self._open_tags["a"]:
                 self._plain_chars += len(data.strip())
 
+    def _note_wrappers(self) -> None:
+        for element in reversed(self._open):
+            if not element.is_furniture or element.number in self.wrappers:
+                break
+            self.wrappers.add(element.number)
+
     def _pass_border(self, tag: str) -> bool:
         if tag not in _PARAGRAPHS and tag not in _CONTAINERS:
             return False
@@ -165,17 +213,25 @@ class _LineReader(HTMLParser):
                 gap = self._window
             else:
                 gap = min(self._gap, self._window - in_article)
-            line = _Line(text, min(self._plain_chars, len(text)), in_article)
+            plain_chars = min(self._plain_chars, len(text))
+            line = _Line(text, plain_chars, in_article, is_headline=self._open_tags["h1"] > 0)
             self._lines += [*[_Line()] * gap, line]
             self._gap = 0
         self._pieces, self._plain_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in _FURNITURE and not (tag == "header" and in_article):
+def _is_furniture(
+    tag: str, attributes: dict[str, str | None], in_article: bool, is_wrapper: bool
+) -> bool:
+    is_exempt = (tag == "header" and in_article) or (tag == "form" and is_wrapper)
+    if tag in _FURNITURE and not is_exempt:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     style = (attributes.get("style") or "").replace(" ", "")
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-    return "hidden" in attributes or "display:none" in style or bool(_FURNITURE_NAME.search(names))
+    if "hidden" in attributes or "display:none" in style:
+        return True
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = _CAMEL_HUMP.sub("-", names).lower()
+    is_named = _FURNITURE_NAME.search(names) or (not in_article and _HEADER_NAME.search(names))
+    return bool(is_named) and not is_wrapper

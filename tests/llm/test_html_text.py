@@ -36,6 +36,36 @@ PAGES = {
     "a wrapper named after its sidebar": (
         "<div class=sidebar-wrap>No<main>Yes</main></div>", "Yes"
     ),
+    "links right after the text": (
+        f"<p>{FIRST}<p><a>Source</a><p>{SECOND}<ul><li><a>Home</a><li><a>About</a></ul>",
+        f"{FIRST}\nSource\n{SECOND}",
+    ),
+    "a form around the whole page": (
+        f"Skip<form><nav>{SECOND}</nav><article><h1>Title</h1><p>Hi.</article></form>",
+        "Title\nHi.",
+    ),
+    "a layout named after its sidebar": (
+        f"<div class='layout sidebar-left'><div><h1>Title</h1><p>{FIRST}</div>"
+        f"<div class=sidebar>{SECOND}</div></div>",
+        f"Title\n{FIRST}",
+    ),
+    "headlines within furniture": (
+        f"<div class=masthead><h1>Site</h1></div><aside><h1>More</h1>{FIRST}</aside>"
+        f"<div hidden><h1>Offer</h1>{SECOND}</div><p>A short note.",
+        "A short note.",
+    ),
+    "a headline apart from its text": (
+        "<title>Big news | Site</title><div><h1>Site</h1></div><div><div><h1>Big  news</h1></div>"
+        f"</div><div><div><p>{FIRST}</div></div>",
+        f"Big news\n{FIRST}",
+    ),
+    "names in camel case": (
+        f"<div id=siteHeader>{SECOND}</div><div class=hasComments><div class=post-header>Title"
+        f"</div><p>{FIRST}<div class=commentList>{SECOND}</div><p id=sideBar>{SECOND}</div>",
+        f"Title\n{FIRST}",
+    ),
+    "a byte-order mark": ("\ufeff<p>Text", "Text"),
+    "many nested headlines": ("<form>" + "<div><h1>" * 20_000, ""),
     "scripts, styles and remarks": (
         '<title>T</title><style>p{}</style><script>"</p><p>no"</script><p>A<!-- <p>no -->B</p>',
         "AB",
