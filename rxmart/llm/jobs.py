@@ -17,6 +17,7 @@ from rxmart.llm.quality import train_quality_model
 from rxmart.llm.repeats import remove_repeats
 from rxmart.llm.search import top_k_search
 from rxmart.llm.url_filter import Rule, filter_urls, rule_table
+from rxmart.llm.words import in_small_batches
 
 # A document is taken for good from this score on, so that a doubtful one stays.
 LEAST_QUALITY = 0.3
@@ -98,7 +99,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like the whole corpus."""
     docs = read_table(spark, folder, "documents")
-    return train_masked_model(docs).score(docs)
+    return train_masked_model(in_small_batches(docs)).score_corpus()
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

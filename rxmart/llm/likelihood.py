@@ -1,95 +1,87 @@
 """Scoring documents by masked pseudo-likelihood (Salazar and others, 2020).
 
 Each word is hidden in turn and predicted from both sides by a ``WindowNetwork``. The sum of these
-conditional log-probabilities is high for text that reads like the corpus.
+conditional log-probabilities is high for text that reads like the corpus. The network predicts the
+word's token, and the ``Vocabulary``, which has every word's count, gives its share of that token.
 
 The model learns from every word of the corpus, by iterative parameter mixing (McDonald, Hall and
 Mann, 2010): each task trains a copy on its documents, Spark averages the copies, and the next share
-of the documents starts from that average. Only the model, whose size is fixed, is collected.
+of the documents starts from that average. Only the network, whose size is fixed, is collected.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.llm.adam import Adam
-from rxmart.llm.columns import utf8
+from rxmart.llm.vocabulary import Portions, Vocabulary, count_vocabulary
 from rxmart.llm.window_network import WindowNetwork, Windows
-from rxmart.llm.words import in_portions, rows_of, word_hashes
-from rxmart.scratch import stage
+from rxmart.llm.words import in_portions, rows_of
 
 _WINDOWS_PER_STEP = 4096
 _LEARNING_RATE = 0.03
 _WEIGHTS_PER_PIECE = 1024
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent words have a token each. All others share the last tokens, by hash.
-
-    ``frequent`` has their hashes. ``counts`` has each token's occurrences in the corpus, and
-    ``spellings`` its distinct words.
-    """
-
-    frequent: np.ndarray
-    counts: np.ndarray
-    spellings: np.ndarray
-
-    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """For each text, the token of each word."""
-        hashes, first = word_hashes(texts), len(self.frequent)
-        words = np.concatenate(hashes).view(np.int64)
-        own = pc.index_in(words, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        tokens = np.where(own < 0, first + words % (len(self.counts) - first), own)
-        return np.split(tokens, np.cumsum([len(text) for text in hashes[:-1]], dtype=int))
-
-
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, and the network that predicts its tokens."""
+    """A vocabulary, the network that predicts its tokens, and the encoded corpus behind both."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    corpus: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Give each row's ``doc_id`` its ``n_words``, ``log_likelihood`` and ``perplexity``.
 
-        Words that share a token share its probability equally. A null or blank text has no words, a
-        log-likelihood of 0 and no perplexity. Every row comes back, whatever its id.
+        Words that share a token share its probability by their counts, and a word that the corpus
+        lacks has the probability of the token for all such words. A null or blank text has no
+        words, a log-likelihood of 0 and no perplexity. Every row comes back, whatever its id.
         """
+        return self._score(self.vocabulary.encode(Portions.of(docs)))
+
+    def score_corpus(self) -> DataFrame:
+        """Like ``score``, for the documents that were learned from.
+
+        In the shares by which a document is scored, each of its own words counts only once.
+        """
+        return self._score(self.corpus)
+
+    def _score(self, encoded: DataFrame) -> DataFrame:
+        network, token_type = self.network, self.vocabulary.token_type
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in in_portions(rows_of(batches)):
-                windows, lengths = self._windows(portion)
-                scores = -np.log(self.vocabulary.spellings)[windows.tokens]
+                windows, lengths = _windows(network, portion, token_type)
+                scores = np.empty(len(windows.tokens))
                 for first in range(0, len(scores), _WINDOWS_PER_STEP):
                     some = np.arange(first, min(first + _WINDOWS_PER_STEP, len(scores)))
-                    scores[some] += self.network.log_probabilities(windows.take(some))
+                    scores[some] = network.log_probabilities(windows.take(some))
                 sums = np.bincount(np.repeat(range(len(lengths)), lengths), scores, len(lengths))
-                doc_ids = pa.array([doc_id for doc_id, _ in portion], pa.int64())
-                columns = [doc_ids, pa.array(lengths), pa.array(sums, pa.float64())]
+                doc_ids, shares, _ = zip(*portion)
+                columns = [pa.array(doc_ids, pa.int64()), pa.array(lengths), sums + shares]
                 yield pa.record_batch(columns, ["doc_id", "n_words", "log_likelihood"])
 
-        texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        texts = encoded.select("doc_id", "log_share", "tokens")
         scored = texts.mapInArrow(score_texts, "doc_id long, n_words long, log_likelihood double")
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
     def trained_on(self, texts: DataFrame, seed: int) -> MaskedModel:
-        """Train one copy per task on a column of UTF-8 texts, and average them by words seen."""
+        """Train one copy per task on a column of encoded texts, and average them by words seen."""
+        initial, token_type = self.network, self.vocabulary.token_type
 
         def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network = self.network.with_weights(self.network.flattened())
+            network = initial.with_weights(initial.flattened())
             optimizer, random, seen = Adam(network), np.random.default_rng(seed), 0
             for portion in in_portions(rows_of(batches)):
-                windows, _ = self._windows(portion)
+                windows, _ = _windows(network, portion, token_type)
                 shuffled = random.permutation(len(windows.tokens))
                 for first in range(0, len(shuffled), _WINDOWS_PER_STEP):
                     some = windows.take(shuffled[first : first + _WINDOWS_PER_STEP])
@@ -108,10 +100,6 @@ class MaskedModel:
         weights = np.concatenate([piece["weights"] for piece in pieces])
         return replace(self, network=self.network.with_weights(weights))
 
-    def _windows(self, rows: list[tuple]) -> tuple[Windows, list[int]]:
-        texts = self.vocabulary.encode([row[-1] for row in rows])
-        return self.network.windows(texts), [len(text) for text in texts]
-
 
 def train_masked_model(
     docs: DataFrame,
@@ -124,42 +112,29 @@ def train_masked_model(
 ) -> MaskedModel:
     """Learn from every ``text`` of ``docs``, ``epochs`` times over; repeated rows count each time.
 
-    The vocabulary has ``side`` squared tokens. The network sees ``reach`` words on each side and
-    has ``units`` hidden units. The tasks' copies are averaged ``shares`` times per epoch, so the
-    weights depend on how the rows are partitioned, but not on chance. Without any words, all tokens
-    stay about equally likely.
+    The vocabulary keeps every word, in ``side`` squared tokens. The network sees ``reach`` words on
+    each side and has ``units`` hidden units. The tasks' copies are averaged ``shares`` times per
+    epoch, so the weights depend on how the rows are partitioned, but not on chance. Without any
+    words, all tokens stay about equally likely.
     """
-    texts = docs.select(utf8("text").alias("text"))
-    vocabulary = count_vocabulary(texts, side * side, shared=side)
-    model = MaskedModel(
-        vocabulary, WindowNetwork.from_counts(vocabulary.counts, reach, units, seed)
-    )
+    if "doc_id" not in map(str.lower, docs.columns):
+        docs = docs.withColumn("doc_id", F.lit(None))
+    portions = Portions.of(docs)
+    vocabulary = count_vocabulary(portions, side * side, shared=side)
+    network = WindowNetwork.from_counts(vocabulary.counts, reach, units, seed)
+    model = MaskedModel(vocabulary, network, vocabulary.encode(portions, counted=True))
+    texts = model.corpus.select("tokens")
     for step in range(epochs * shares):
-        share = F.pmod(F.xxhash64(F.lit(seed + step // shares), "text"), F.lit(shares))
+        share = F.pmod(F.xxhash64(F.lit(seed + step // shares), "tokens"), F.lit(shares))
         model = model.trained_on(texts.where(share == step % shares), seed + step)
     return model
 
 
-def count_vocabulary(texts: DataFrame, size: int, shared: int) -> Vocabulary:
-    """Count all words of a column of UTF-8 texts. Rare ones get at least ``shared`` tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(rows_of(batches)):
-            words = np.concatenate(word_hashes([text for (text,) in portion])).view(np.int64)
-            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "count"])
-
-    words = texts.mapInArrow(count, "word long, count long")
-    words = stage(words.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    top = words.orderBy(F.desc("count"), "word").limit(size - shared)
-    frequent = top.collect()
-    token = F.pmod("word", F.lit(size - len(frequent))) + len(frequent)
-    rare = words.join(F.broadcast(top), "word", "left_anti").groupBy(token)
-
-    counts, spellings = np.zeros(size), np.ones(size)
-    counts[: len(frequent)] = [row["count"] for row in frequent]
-    for at, occurrences, distinct in rare.agg(F.sum("count"), F.count("*")).collect():
-        counts[at], spellings[at] = occurrences, distinct
-    return Vocabulary(np.array([row["word"] for row in frequent], np.int64), counts, spellings)
+def _windows(
+    network: WindowNetwork, rows: list[tuple], token_type: np.dtype
+) -> tuple[Windows, list[int]]:
+    texts = [np.frombuffer(row[-1], token_type) for row in rows]
+    return network.windows(texts), [len(text) for text in texts]
 
 
 def _pieces(starts, words, weights) -> pa.RecordBatch:

@@ -3,8 +3,7 @@
 Each place in the window has its own embeddings, whose sum feeds a hidden layer. The output is a
 softmax in two levels (Goodman, "Classes for fast maximum entropy training", 2001): the vocabulary
 is a square, and the network predicts the token's row and then its column within that row. The
-result is a true distribution at the cost of two short softmaxes. The last row is for words that get
-their column by a hash, which no context can foretell, so its columns are equally likely.
+result is a true distribution at the cost of two short softmaxes.
 """
 
 from __future__ import annotations
@@ -80,8 +79,8 @@ class WindowNetwork(NamedTuple):
         """The natural logarithm of each hidden token's probability."""
         order = np.argsort(windows.tokens)
         rows, columns, _, by_row, by_column = self._forward(windows.take(order))
-        each, chances = np.arange(len(order)), np.full(len(order), 1 / len(by_row))
-        chances[: len(columns)] = by_column[columns, each[: len(columns)]] / by_column.sum(axis=0)
+        each = np.arange(len(order))
+        chances = by_column[columns, each].astype(float) / by_column.sum(axis=0)
         chances *= by_row[rows, each] / by_row.sum(axis=0)
         result = np.empty(len(order))
         result[order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
@@ -96,7 +95,7 @@ class WindowNetwork(NamedTuple):
             errors[right, np.arange(len(right))] -= 1
 
         at_units, column_weights = np.zeros_like(units), np.zeros_like(self.column_weights)
-        for row, own in _runs(rows[: len(columns)]):
+        for row, own in _runs(rows):
             errors = at_column[:, own]
             np.matmul(errors.T, self.column_weights[row], out=at_units[own])
             np.matmul(errors, units[own], out=column_weights[row])
@@ -111,20 +110,19 @@ class WindowNetwork(NamedTuple):
         return [embeddings, at_row @ units, column_weights]
 
     def _forward(self, windows: Windows) -> tuple[np.ndarray, ...]:
-        """The tokens' rows and learned columns, the hidden units, and the odds at both levels.
+        """The tokens' rows and columns, the hidden units, and the odds at both levels.
 
         The windows must be sorted by token, so that those of one row can share a matrix product.
         """
         side, width = self.row_weights.shape
         rows, columns = np.divmod(windows.tokens, side)
-        columns = columns[: rows.searchsorted(side - 1)]
         seen = map(partial(np.take, axis=0), self.embeddings, windows.context.T)
         sums = reduce(operator.iadd, seen)
         units = np.ones((len(rows), width), sums.dtype)
         units[:, :-1] = np.tanh(sums, out=sums)
         by_row = _odds(self.row_weights @ units.T)
         by_column = np.empty((side, len(columns)), sums.dtype)
-        for row, own in _runs(rows[: len(columns)]):
+        for row, own in _runs(rows):
             np.matmul(self.column_weights[row], units[own].T, out=by_column[:, own])
         return rows, columns, units, by_row, _odds(by_column)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from rxmart.llm import quality
 from rxmart.llm.likelihood import train_masked_model
 from rxmart.llm.quality import QualityModel, train_quality_model
+from rxmart.llm.vocabulary import Portions, count_vocabulary
 from rxmart.llm.window_network import WindowNetwork, Windows
+from rxmart.llm.words import word_hashes
 from tests.llm.support import DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import assert_rows, ordered_rows
 
@@ -126,6 +129,72 @@ def test_the_language_model_learns_from_both_sides(spark):
     assert 30 < shuffled < foreign
 
 
+def test_rare_words_are_as_likely_as_their_own_counts_say(spark):
+    # Forty words for sixteen tokens, so most must share one. Word n comes n times.
+    corpus = table(spark, DOCUMENTS, [(n, f"w{n}") for n in range(1, 41) for _ in range(n)])
+    docs = table(spark, DOCUMENTS, [(n, f"w{n}") for n in range(41)])
+    scored = train_masked_model(corpus.select("text"), side=4).score(docs)
+    chances = dict(ordered_rows(scored.selectExpr("doc_id", "exp(log_likelihood)")))
+    assert chances[2] / chances[1] == pytest.approx(2)
+    assert chances[28] / chances[10] == pytest.approx(2.8)
+    assert chances[0] < chances[1]
+    assert sum(chances.values()) == pytest.approx(1, abs=1e-5)
+
+
+def test_repeats_within_a_document_raise_a_words_count_but_not_its_class(spark):
+    texts = ["once", "echo " * 8, *["spread"] * 8, *[prose(12, 0)] * 9]
+    docs = table(spark, DOCUMENTS, list(enumerate(texts)))
+    rare = count_vocabulary(Portions.of(docs), size=16, shared=4).words.where("count < 9")
+    assert_rows(rare.select("count", "documents", "token"), (1, 1, 12), (8, 1, 12), (8, 8, 14))
+
+
+def test_the_context_tells_how_rare_a_word_is(spark):
+    texts = [f"a once{n}" for n in range(60_000)] + [f"b often{n % 100}" for n in range(60_000)]
+    texts += [f"c{n % 10}" for n in range(20_000)]
+    model = train_masked_model(table(spark, DOCUMENTS, list(enumerate(texts))), side=4, epochs=4)
+    docs = table(spark, DOCUMENTS, list(enumerate(["a once0", "a often0", "b once0", "b often0"])))
+    scored = sorted(ordered_rows(model.score(docs), "doc_id", "log_likelihood"))
+    a_once, a_often, b_once, b_often = (score for _, score in scored)
+    assert a_once > b_once + 2 and b_often > a_often + 2
+
+    last_row = Windows(np.arange(12, 16), np.zeros((4, 4), int))
+    assert np.ptp(model.network.log_probabilities(last_row)) > 1
+
+
+def test_language_model_scores_match_a_word_by_word_sum(spark, either_path):
+    generator = random.Random(0)
+    names, weights = [f"w{n}" for n in range(30)], [1 / (n + 1) for n in range(30)]
+    texts = [generator.choices(names, weights, k=10 * n) for n in range(30)]
+    docs = table(spark, DOCUMENTS, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    # Each partition is a portion, and this many of them ask for enough words to need salts.
+    model = train_masked_model(docs.repartition(30), side=4)
+
+    counts = Counter(word for text in texts for word in text)
+    hashes = word_hashes([" ".join(names).encode()])[0].view(np.int64)
+    spelled = dict(zip(hashes.tolist(), names))
+    kept = ordered_rows(model.vocabulary.words, "word", "count", "token")
+    assert {spelled[word]: count for word, count, _ in kept} == counts
+    tokens = {spelled[word]: token for word, _, token in kept}
+
+    def by_hand(text, counted):
+        known = counts - Counter(text) + Counter(set(text)) if counted else counts
+        totals = Counter(tokens[word] for word in known.elements())
+        windows = model.network.windows([np.array([tokens[word] for word in text], int)])
+        shares = sum(math.log(known[word] / totals[tokens[word]]) for word in text)
+        return model.network.log_probabilities(windows).sum() + shares
+
+    for scored, counted in ((model.score_corpus(), True), (model.score(docs), False)):
+        expected = {n: by_hand(text, counted) for n, text in enumerate(texts)}
+        assert dict(ordered_rows(scored, "doc_id", "log_likelihood")) == pytest.approx(expected)
+
+
+def test_a_language_model_without_words_still_scores(spark):
+    model = train_masked_model(table(spark, DOCUMENTS, [(1, None), (2, " ")]), side=4)
+    assert_rows(model.score_corpus(), (1, 0, 0, None), (2, 0, 0, None))
+    scored = model.score(table(spark, DOCUMENTS, [(1, "a b c")]))
+    assert scored.first()["perplexity"] == pytest.approx(16, rel=0.2)
+
+
 def test_the_language_model_takes_odd_rows(spark):
     rows = [(1, None), (2, " "), (None, "é"), (3, "a b"), (3, "a b"), (4, prose(400_000, 0))]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
