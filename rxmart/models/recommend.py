@@ -1,23 +1,30 @@
 """The brands that each prescriber is most likely to start writing.
 
 A brand speaks for another by how much more often its writers write that one than prescribers do in
-general. These weights are a table with a row for each such pair, and a prescriber's scores are a
-join with it and a sum. Every brand counts as evidence, and nothing is collected.
+general. These weights are a table with a row for each such pair, and a prescriber's scores are sums
+of them. Every brand counts as evidence, and nothing is collected.
+
+There are about as many scores as prescribers times brands, so they never become rows. A block of
+prescribers meets the weights for a tile of brands, and only each one's best few leave that task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.analytics.co_prescribing import written_brands
 from rxmart.functions.periods import MONTHS
 from rxmart.models.series import FORECAST_ORIGIN
-from rxmart.operators.aggregation import row_count
+from rxmart.operators.aggregation import row_count, sum_by
 from rxmart.operators.cooccurrence import cooccurrence_counts
 from rxmart.operators.joins import join_skewed
 from rxmart.operators.ordered import number_rows
 from rxmart.operators.ranking import top_n_per_group
+from rxmart.operators.skew import rows_per_task
 from rxmart.scratch import stage, stage_and_measure
 
 # Weights are whole multiples of this, so that their sums don't depend on the order of the rows.
@@ -29,6 +36,9 @@ _SHRINKAGE = 20
 # A brand's share of all prescribers orders the candidates that nothing else speaks for.
 _POPULARITY_WEIGHT = 0.001
 
+# The most brands in a tile, and the most prescribers or signals that a task adds up at once.
+_TILE = 512
+
 
 def recommend_brands(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` best-scoring brands that others wrote in months 1 to 9 and the prescriber did not.
@@ -50,19 +60,10 @@ def recommend_brands(sales: DataFrame, products: DataFrame, n: int = 5) -> DataF
         .groupBy("prescriber_id")
         .agg(F.concat(own, F.transform(popular, lambda brand: -1 - brand)).alias("signals"))
     )
-    signals = stage(signals, "signals").repartition("prescriber_id")
+    signals = stage(signals, "signals")
     signals = signals.select("prescriber_id", F.explode("signals").alias("signal"))
 
-    weights = stage(_weights(writers, brands, max(everyone, 1)), "weights")
-    scores = (
-        join_skewed(signals, weights, ["signal"], "inner")
-        .groupBy("prescriber_id", "brand_name")
-        .agg(
-            ((F.sum("weight") + F.max("baseline")) * _SCORE_UNIT).alias("score"),
-            F.bool_or(F.col("signal") == F.col("brand")).alias("is_written"),
-        )
-        .where("not is_written")
-    )
+    scores = _best_per_tile(signals, _weights(writers, brands, max(everyone, 1)), n)
     order = [F.desc("score"), "brand_name"]
     ranked = top_n_per_group(scores, ["prescriber_id"], order, n, "brand_rank")
     return ranked.select("prescriber_id", "brand_rank", "brand_name", "score")
@@ -88,3 +89,71 @@ def _weights(writers: DataFrame, brands: DataFrame, everyone: int) -> DataFrame:
     }
     whole = {name: (share / _SCORE_UNIT).cast("long") for name, share in shares.items()}
     return learned.unionByName(neutral).withColumns(whole).drop("writers")
+
+
+def _best_per_tile(signals: DataFrame, weights: DataFrame, n: int) -> DataFrame:
+    """Each prescriber's ``n`` best candidates in every tile of brands that their signals reach.
+
+    A tile has about ``spark.rxmart.rowsPerTask`` weights at most, and a block as many signals. So
+    repeating a tile for each of its blocks adds no more to the shuffle than the signals do.
+    """
+    limit = rows_per_task(signals.sparkSession)
+    needed = F.expr(f"greatest(count(*) div {limit}, max(brand) div {_TILE}) + 1")
+    weights, tiles = stage_and_measure(weights, "weights", needed)
+    weights = weights.withColumn("tile", F.col("brand") % tiles)
+
+    reach = weights.select("signal", "tile").distinct()
+    load = sum_by(row_count(signals, ["signal"]).join(reach, "signal"), ["tile"], ["row_count"])
+    blocks = stage(load.selectExpr("tile", f"ceil(row_count / {limit}) AS blocks"), "blocks")
+    routes = stage(reach.join(blocks, "tile"), "routes")
+
+    in_one_block = join_skewed(signals, routes, ["signal"], "inner").selectExpr(
+        *signals.columns, "tile", "pmod(xxhash64(prescriber_id), blocks) AS block"
+    )
+    in_every_block = weights.join(blocks, "tile").selectExpr(
+        *weights.columns, "explode(sequence(0L, blocks - 1)) AS block"
+    )
+    met = in_one_block.groupBy("tile", "block").cogroup(in_every_block.groupBy("tile", "block"))
+    return met.applyInArrow(
+        lambda block, tile: _score_block(block, tile, n),
+        "prescriber_id string, brand_name string, score double",
+    )
+
+
+def _score_block(signals: pa.Table, weights: pa.Table, n: int) -> pa.Table:
+    """Add up one tile's weights for one block's signals, and keep each prescriber's best ``n``."""
+    signals, weights = signals.sort_by("prescriber_id"), weights.sort_by("signal")
+    ids, names = signals["prescriber_id"].unique(), weights["brand_name"].unique().sort()
+    row_of = pc.index_in(signals["prescriber_id"], ids).to_numpy()
+    column_of = pc.index_in(weights["brand_name"], names).to_numpy()
+    signal, weight = weights["signal"].to_numpy(), weights["weight"].to_numpy()
+    is_own = signal == weights["brand"].to_numpy()
+    baseline = np.zeros(len(names), np.int64)
+    baseline[column_of] = weights["baseline"].to_numpy()
+    starts = signal.searchsorted(signals["signal"].to_numpy())
+    counts = signal.searchsorted(signals["signal"].to_numpy(), "right") - starts
+
+    places = len(ids), min(n, len(names))
+    best, best_score = np.empty(places, np.int32), np.empty(places)
+    for first in range(0, len(ids), _TILE):
+        rows = np.arange(min(_TILE, len(ids) - first))
+        sums = np.tile(baseline, len(rows))
+        is_reached, is_written = np.zeros((2, len(sums)), bool)
+        low, high = row_of.searchsorted(np.array([first, first + _TILE], row_of.dtype))
+        for part in (slice(at, min(at + _TILE, high)) for at in range(low, high, _TILE)):
+            sizes = counts[part]
+            found = np.arange(sizes.sum()) + np.repeat(starts[part] + sizes - sizes.cumsum(), sizes)
+            cells = np.repeat(row_of[part] - first, sizes) * len(names) + column_of[found]
+            np.add.at(sums, cells, weight[found])
+            is_reached[cells] = is_written[cells[is_own[found]]] = True
+        scores = np.where(is_reached & ~is_written, sums * _SCORE_UNIT, -np.inf)
+        scores = scores.reshape(len(rows), len(names))
+        for place in range(places[1]):
+            # The columns are in the order of their names, so the first maximum wins a tie.
+            best[first + rows, place] = columns = scores.argmax(axis=1)
+            best_score[first + rows, place] = scores[rows, columns]
+            scores[rows, columns] = -np.inf
+
+    filled = np.nonzero(np.isfinite(best_score))
+    kept = [ids.take(filled[0]), names.take(best[filled]), best_score[filled]]
+    return pa.table(kept, ["prescriber_id", "brand_name", "score"])

@@ -80,6 +80,22 @@ def plan_of(df) -> str:
     return text.getvalue()
 
 
+def largest_metric(df, name: str) -> int:
+    """Run a frame, and give the largest value that a metric has in any step of its plan."""
+
+    def values(step):
+        for inner in ("executedPlan", "plan"):
+            if inner in dir(step):
+                yield from values(getattr(step, inner)())
+        if step.metrics().contains(name):
+            yield step.metrics().apply(name).value()
+        for number in range(step.children().size()):
+            yield from values(step.children().apply(number))
+
+    df.collect()
+    return max(values(df._jdf.queryExecution().executedPlan()))
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict):
     """Change session settings for a block."""

@@ -12,8 +12,20 @@ from rxmart.models.lapse import writer_lapse_risk
 from rxmart.models.recommend import recommend_brands
 from rxmart.models.segments import prescriber_segments
 from rxmart.models.specialty import predict_specialty
+from rxmart.operators.skew import ROWS_PER_TASK_SETTING
 from rxmart.silver.extract import Extract
-from tests.support import assert_rows, data_dir, frame, ordered_rows, run_sql, sales_row, wide_sales
+from tests.support import (
+    AS_IF_LARGE,
+    assert_rows,
+    data_dir,
+    frame,
+    largest_metric,
+    ordered_rows,
+    run_sql,
+    sales_row,
+    settings,
+    wide_sales,
+)
 
 
 @pytest.fixture(scope="module")
@@ -149,6 +161,38 @@ def test_fewer_candidates_than_places(spark):
     assert_rows(result.drop("score"), ("ONE", 1, "B"), ("ONE", 2, "C"))
 
 
+def scattered_sales(spark, prescribers, brands):
+    """Sales and products, in which each prescriber writes up to eight arbitrary brands."""
+    sales = spark.range(8 * prescribers).selectExpr(
+        "string(id div 8) prescriber_id", f"string(pmod(hash(id), {brands})) product_id"
+    )
+    products = spark.range(brands).selectExpr("string(id) prd_pack_id", "string(id) brand_name")
+    return sales.selectExpr("*", "1 AS month_num", "1 AS t_rx_unit"), products
+
+
+def test_recommending_makes_no_row_per_prescriber_and_brand(spark):
+    result = recommend_brands(*scattered_sales(spark, 2_000, 100))
+    assert 5 * 2_000 <= largest_metric(result, "numOutputRows") < 20 * 2_000
+
+
+@pytest.mark.parametrize("limits", [{}, {**AS_IF_LARGE, ROWS_PER_TASK_SETTING: 500}])
+def test_recommendations_are_the_best_of_all_scores(spark, limits):
+    sales, products = scattered_sales(spark, 700, 60)
+    rows = sales.toPandas()
+    wrote = pd.crosstab(rows.prescriber_id, rows.product_id).clip(upper=1)
+    writers = wrote.sum().to_numpy()
+    lift = (wrote.T @ wrote - writers[:, None] / 700 * writers) / (writers[:, None] + 20)
+    weights = (lift.clip(lower=0) / 1e-12).astype("int64")
+    scores = (wrote @ weights + (0.001 * writers / 700 / 1e-12).astype("int64")) * 1e-12
+    expected = [
+        (prescriber, rank, *candidate)
+        for prescriber, own in scores.where(wrote == 0).iterrows()
+        for rank, candidate in enumerate(own.nlargest(5).items(), 1)
+    ]
+    with settings(spark, limits):
+        assert_rows(recommend_brands(sales, products), *expected)
+
+
 def test_models_take_any_number_of_brands_markets_and_specialties(spark):
     """Prescriber n writes only pack n / 3, and pack 12,000 is rarer than all before it."""
     packs = spark.range(12_002).selectExpr("string(id) AS prd_pack_id")
