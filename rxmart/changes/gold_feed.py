@@ -43,7 +43,9 @@ class GoldChangeFeed:
         self._for_each_log(lambda name: self._merged[name].merge(logs[name]))
 
         clean = {table.name: database.read(table.name) for table in silver.SILVER_TABLES}
-        drafts = draft_gold(database, clean | {name: t.read() for name, t in self._merged.items()})
+        clean[silver.SALES.name] = self._merged[silver.SALES.name].read(by_shard=True)
+        clean[silver.ADDRESSES.name] = self._merged[silver.ADDRESSES.name].read()
+        drafts = draft_gold(database, clean)
         changes = [row_changes(name, database.read(name), rows) for name, _, rows in drafts]
         comment = "The gold rows that the last update changed, as they were before and after"
         stored = database.store(union_by_name(changes), CHANGES_TABLE, comment)

@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 from rxmart.functions.text import quote_text
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import without_keys
+from rxmart.operators.reshape import union_by_name
 from rxmart.operators.skew import rows_per_task
 from rxmart.scratch import stage_and_measure
 from rxmart.sources.database import Database
 
+# The most scans in the plan of ``read_by_shard``. Further shards share them.
+_MOST_SCANS = 128
+
+# A scan keeps no rows, so its tasks may take this many times ``spark.rxmart.rowsPerTask``.
+_SCAN_FACTOR = 8
+
 
 class Batch(NamedTuple):
     """Stored ``rows`` with their shard, and the ``partitions`` of the table that they fall in."""
@@ -61,6 +68,24 @@ class ShardedTable:
         wanted = ", ".join(map(quote_text, batch.partitions)) or "null"
         return rows.where(f"{self._partition} IN ({wanted})")
 
+    def read_by_shard(self) -> DataFrame:
+        """All rows, with those of a shard in few tasks. They are counted to size these tasks.
+
+        Spark otherwise deals out the files by their size, which parts the rows of a key. A sum
+        across ``split_by`` then finds next to nothing to add up before its shuffle.
+        """
+        spark, rows, scan = self.database.spark, self.read(), F.col("shard") % _MOST_SCANS
+        sizes = dict(rows.groupBy(scan).count().collect())
+        if len(sizes) < 2:
+            return rows
+        per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+        per_task = min(per_core, _SCAN_FACTOR * rows_per_task(spark))
+        # Spark runs a union of one-task frames in a single task, so each gets at least two.
+        return union_by_name(
+            rows.where(scan == number).coalesce(max(2, round(size / per_task)))
+            for number, size in sorted(sizes.items())
+        )
+
     def merge(self, batch: Batch, keys: Sequence[str], version: Sequence[str]) -> None:
         """Replace all rows of each changed key by its latest change, or add that change.
 

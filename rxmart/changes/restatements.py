@@ -52,6 +52,10 @@ class RestatedSales:
         batch = self._table.batch(clean_restatements(raw_restatements))
         self._table.merge(batch, CELL_KEYS, VERSION)
 
-    def read(self) -> DataFrame:
-        """All monthly rows; ``restatement_id`` is null where the delivered figures stand."""
-        return self._table.read().select(*CELL_KEYS, *MONTHLY_COLUMNS.values(), "restatement_id")
+    def read(self, by_shard: bool = False) -> DataFrame:
+        """All monthly rows; ``restatement_id`` is null where the delivered figures stand.
+
+        ``by_shard`` keeps the months of a prescriber and pack together, for sums over the year.
+        """
+        rows = self._table.read_by_shard() if by_shard else self._table.read()
+        return rows.select(*CELL_KEYS, *MONTHLY_COLUMNS.values(), "restatement_id")

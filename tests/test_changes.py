@@ -25,6 +25,7 @@ from tests.support import (
     assert_rows,
     assert_same_table,
     frame,
+    largest_metric,
     ordered_rows,
     raw,
     run_sql,
@@ -93,6 +94,18 @@ def test_a_restatement_replaces_its_cell_and_rewrites_only_its_month(spark, data
     assert {Path(file).parents[1].name for file in replaced} == {"month_num=1"}
 
 
+def test_restated_months_are_added_up_before_the_shuffle(spark, database):
+    sales = wide_sales(spark, *[sales_row(f"p{n}", 1, {1: n, 12: 1}) for n in range(400)])
+    table = RestatedSales(database)
+    table.load(sales, shards=6)
+    rows = table.read(by_shard=True)
+
+    assert_same_table(rows.toArrow(), table.read().toArrow())
+    assert rows.rdd.getNumPartitions() == 2 * 6
+    years = rows.groupBy("prescriber_id", "product_id").sum("t_rx_unit")
+    assert largest_metric(years, "shuffleRecordsWritten") == 2 * 400
+
+
 def test_the_trend_can_fall_back_to_null_and_gain_brands(spark, database):
     schema = "prd_pack_id string, brand_name string, prod_mnf string"
     products = frame(spark, schema, ("1", "OLD", None), ("2", "NEW", "M"))
