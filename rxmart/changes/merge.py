@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,9 @@ from rxmart.functions.text import quote_text
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import without_keys
 from rxmart.operators.reshape import union_by_name
-from rxmart.operators.skew import rows_per_task
+from rxmart.operators.skew import rows_per_task, scan_settings
 from rxmart.scratch import stage_and_measure
+from rxmart.session import derived_session
 from rxmart.sources.database import Database
 
 # The most scans in the plan of ``read_by_shard``. Further shards share them.
@@ -94,11 +95,22 @@ class ShardedTable:
         """
         if not batch.partitions:
             return
-        current, is_original = self.read(batch), F.col(version[0]).isNull()
+        current, is_original = self._read_to_rewrite(batch), F.col(version[0]).isNull()
         untouched = without_keys(current.where(is_original), batch.rows.select(*keys))
         latest = latest_by_key(current.where(~is_original).unionByName(batch.rows), keys, version)
         self.database.replace_partitions(untouched.unionByName(self._gathered(latest)), self.name)
 
+    def _read_to_rewrite(self, batch: Batch) -> DataFrame:
+        """``read``, in tasks small enough for the sort by which a write finds their partitions."""
+        spark, rows = self.database.spark, self.read(batch)
+        settings = scan_settings(rows)
+        if not settings:
+            return rows
+        session = derived_session(spark, settings)
+        session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+        database = Database(session, self.database.name, self.database.location)
+        return replace(self, database=database).read(batch)
+
     @property
     def _partition_by(self) -> list[str]:
         return [*self.split_by, "shard"]

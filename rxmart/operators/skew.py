@@ -20,6 +20,7 @@ KEY_BUCKETS = 1 << 16
 _WORTH_SPREADING_BYTES = 4 << 20
 _FULL_TASK_BYTES = 128 << 20
 _UNEVEN_FACTOR = 2
+_FILES_PER_TASK = 32
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -52,6 +53,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
+def scan_settings(scan: DataFrame) -> dict[str, str]:
+    """The settings, if any are needed, that give a scan's tasks about ``rows_per_task`` rows.
+
+    Spark fills a task by the bytes of its files, in which Parquet may hold many times that number.
+    A row group still goes to one task whole.
+    """
+    spark = scan.sparkSession
+    tasks = scan.count() / rows_per_task(spark)
+    if tasks <= 1:
+        return {}
+    task_bytes = math.ceil(estimated_bytes(scan) / tasks)
+    if task_bytes >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return {}
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.openCostInBytes": str(task_bytes // _FILES_PER_TASK),
+    }
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Tell whether a Parquet scan is large enough to matter, yet falls mostly to a few tasks.
 

@@ -94,6 +94,25 @@ def test_a_restatement_replaces_its_cell_and_rewrites_only_its_month(spark, data
     assert {Path(file).parents[1].name for file in replaced} == {"month_num=1"}
 
 
+@pytest.mark.parametrize("entries", [96, 150])
+def test_a_merge_rewrites_a_large_table_in_small_tasks(spark, database, monkeypatch, entries):
+    task_rows, replace_partitions = [], database.replace_partitions
+
+    def count_and_replace(rows, name):
+        task_rows.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        replace_partitions(rows, name)
+
+    monkeypatch.setattr(database, "replace_partitions", count_and_replace)
+    log = [restatement(n, n, n % 12 + 1, 9, utc(5)) for n in range(entries)]
+    table = RestatedSales(database)
+    with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
+        table.load(wide_sales(spark, *[sales_row("p1", pack) for pack in range(300)]))
+        table.merge(raw(spark, feeds.RESTATEMENTS, *log))
+
+    assert max(task_rows) <= 2 * 100
+    assert_rows(table.read().agg(F.count("*"), F.sum("t_rx_unit")), (12 * 300, 9 * entries))
+
+
 def test_restated_months_are_added_up_before_the_shuffle(spark, database):
     sales = wide_sales(spark, *[sales_row(f"p{n}", 1, {1: n, 12: 1}) for n in range(400)])
     table = RestatedSales(database)
