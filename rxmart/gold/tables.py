@@ -1,6 +1,9 @@
 """The five stored tables of the gold layer."""
 
+from pyspark.sql import DataFrame
+
 from rxmart.gold import answers
+from rxmart.silver.conform import is_monthly
 from rxmart.silver.tables import (
     ADDRESSES,
     PRESCRIBERS,
@@ -9,6 +12,7 @@ from rxmart.silver.tables import (
     TERRITORIES,
     ZIP_TERRITORIES,
 )
+from rxmart.silver.totals import stage_sums
 from rxmart.sources.table import Table
 
 MARKET_SHARE = Table(
@@ -61,3 +65,20 @@ GOLD_KEYS = {
     TOP_DISTRICTS.name: ("district_code", "district_name", "prod_mnf"),
     TOP_PRESCRIBERS.name: ("prescriber_id",),
 }
+
+
+def gold_sales(sales: DataFrame) -> dict[Table, DataFrame]:
+    """The sales to build each gold table from, such that monthly rows are read only once.
+
+    Wide rows already hold a year each, so they are passed on as they are.
+    """
+    if not is_monthly(sales):
+        return dict.fromkeys(GOLD_TABLES, sales)
+    sums = stage_sums(sales, answers.TRX)
+    return {
+        MARKET_SHARE: sums.by_month,
+        BRAND_TREND: sums.by_month,
+        SPECIALTY_SALES: sums.by_prescriber,
+        TOP_DISTRICTS: sums.by_prescriber,
+        TOP_PRESCRIBERS: sums.by_prescriber,
+    }

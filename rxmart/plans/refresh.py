@@ -12,12 +12,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from rxmart.concurrency import map_concurrently, submit
-from rxmart.gold.tables import GOLD_TABLES
-from rxmart.silver.tables import SILVER_TABLES
+from rxmart.gold.tables import GOLD_TABLES, gold_sales
+from rxmart.silver.tables import SALES, SILVER_TABLES
 from rxmart.sources.database import Database
 from rxmart.sources.delimited import feed_path, read_feed
 from rxmart.sources.feeds import FEEDS, Feed
@@ -77,6 +78,8 @@ class _Run:
         self.only_stale = only_stale
         tables = [table for layer in LAYERS.values() for table in layer]
         self.number = 1 + max(written_in_run(database, table) or 0 for table in tables)
+        self._gold_sales: dict[Table, DataFrame] = {}
+        self._gold_sales_lock = Lock()
 
     def load(self, landing_dir: str, feeds: Sequence[Feed], infer_types: bool) -> list[str]:
         """Store feeds. All their headers are checked before the first table is touched."""
@@ -115,10 +118,19 @@ class _Run:
         origin = {name: self.database.receipt(name).version for name in stored}
         if not self._is_due(table.name, origin):
             return False
+        if table in GOLD_TABLES:
+            frames[SALES.name] = self._sales_for(table, frames[SALES.name])
         rows = table.build(*[frames[name] for name in table.inputs])
         self._store(rows, table.name, table.comment, origin)
         return True
 
+    def _sales_for(self, table: Table, sales: DataFrame) -> DataFrame:
+        """The first gold table that is due sums the sales for all of this run."""
+        with self._gold_sales_lock:
+            if not self._gold_sales:
+                self._gold_sales = gold_sales(sales)
+            return self._gold_sales[table]
+
     def _is_due(self, table: str, origin: Mapping) -> bool:
         receipt = self.database.receipt(table) if self.only_stale else None
         return receipt is None or receipt.notes.get("built_from") != origin

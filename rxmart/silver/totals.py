@@ -2,13 +2,15 @@
 
 All functions here accept both layouts and give the same result for them: the stored monthly
 table, and the wide rows of ``conform_wide_sales``. Wide rows are summed without being unpivoted,
-so joins and aggregations see a twelfth of the rows.
+so joins and aggregations see a twelfth of the rows. Several results can also share one pass over
+the monthly table, by starting from ``stage_sums``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,13 @@ from rxmart.operators.aggregation import sum_by
 from rxmart.operators.joins import join_skewed
 from rxmart.operators.projection import require_not_null
 from rxmart.operators.skew import fits_broadcast
-from rxmart.silver.conform import MONTHLY_COLUMNS, SALES_KEYS, is_monthly
+from rxmart.scratch import stage
+from rxmart.silver.conform import CELL_KEYS, MONTHLY_COLUMNS, SALES_KEYS, is_monthly
 from rxmart.sources.feeds import MEASURE_TYPES, month_column
 
+# The prefix of the measures in ``SummedSales``.
+_SUMMED = "_summed_"
+
 
 @dataclass(frozen=True)
 class Total:
@@ -34,6 +40,12 @@ class Total:
         """The aggregate for one of the two layouts."""
         return self._add(self._cells(monthly))
 
+    def aggregate_sums(self) -> Column:
+        """The aggregate for rows of ``SummedSales``."""
+        if self != Total(self.measure):
+            raise ValueError(f"{self} needs single monthly values, which sums no longer have")
+        return F.sum(_SUMMED + self.measure)
+
     def _cells(self, monthly: bool) -> list[str]:
         """SQL for the values that one row has for this total."""
         if not monthly:
@@ -70,6 +82,32 @@ def yearly(*measures: str, prefix: str = "") -> dict[str, Total]:
     return {prefix + measure: Total(measure) for measure in measures}
 
 
+class SummedSales(NamedTuple):
+    """Exact sums per pack. Each frame stands in for the sales in ``yearly`` totals by its keys."""
+
+    by_prescriber: DataFrame
+    by_month: DataFrame
+
+
+def stage_sums(monthly_sales: DataFrame, measures: Sequence[str]) -> SummedSales:
+    """Sum each pack's sales by prescriber and by month in one pass, and keep the sums for reuse."""
+    totals = yearly(*measures, prefix=_SUMMED)
+    pack_month = ("product_id", "month_num")
+    sums = monthly_sales.groupingSets([SALES_KEYS, pack_month], *CELL_KEYS).agg(
+        F.grouping("month_num").cast("boolean").alias("is_yearly"),
+        *[total.aggregate(monthly=True).alias(name) for name, total in totals.items()],
+    )
+    staged = stage(sums, "sums")
+    return SummedSales(
+        by_prescriber=staged.where("is_yearly").select(*SALES_KEYS, *totals),
+        by_month=staged.where("not is_yearly").select(*pack_month, *totals),
+    )
+
+
+def _is_summed(sales: DataFrame) -> bool:
+    return any(name.startswith(_SUMMED) for name in sales.columns)
+
+
 def sum_sales(
     sales: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], grain: Grain | None = None
 ) -> DataFrame:
@@ -77,9 +115,12 @@ def sum_sales(
 
     With a ``grain``, a group has one row for each period in which it has sales rows.
     """
-    monthly = is_monthly(sales)
+    monthly, summed = is_monthly(sales), _is_summed(sales)
     if grain is None:
-        aggregates = [total.aggregate(monthly).alias(name) for name, total in totals.items()]
+        aggregates = [
+            (total.aggregate_sums() if summed else total.aggregate(monthly)).alias(name)
+            for name, total in totals.items()
+        ]
         return sales.groupBy(*keys).agg(*aggregates)
     if monthly:
         labelled = sales.withColumn(grain.column, grain.label("month_num"))
@@ -108,10 +149,13 @@ def sum_sales_across_prescribers(
 
     Attributes within the broadcast limit are attached on the way. Otherwise the sales are first
     summed per prescriber, so that even the largest brings only one row per group to the join.
+    ``SummedSales`` skip that shuffle, as they have only one row per prescriber and pack.
     """
     if fits_broadcast(attributes):
         described = sales.join(F.broadcast(attributes), "prescriber_id", how)
         return sum_sales(described, keys, totals, grain)
+    if _is_summed(sales):
+        return sum_sales(sales.join(attributes, "prescriber_id", how), keys, totals, grain)
     own_keys = [key for key in keys if key not in attributes.columns]
     per_prescriber = sum_sales(sales, ["prescriber_id", *own_keys], totals, grain)
     groups = [*keys, grain.column] if grain else keys

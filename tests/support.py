@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 import os
+import uuid
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -96,6 +97,22 @@ def largest_metric(df, name: str) -> int:
     return max(values(df._jdf.queryExecution().executedPlan()))
 
 
+def rows_read(spark, action) -> int:
+    """Run an action, and give the number of rows that its tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting the rows read")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # In a long session Spark soon forgets skipped stages, which have read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict):
     """Change session settings for a block."""

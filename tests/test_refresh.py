@@ -6,17 +6,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rxmart import cli
+from rxmart.gold.tables import GOLD_TABLES
 from rxmart.operators.projection import MissingColumnsError
-from rxmart.plans.refresh import LAYERS, load_bronze, refresh, written_in_run
+from rxmart.plans.refresh import LAYERS, build_gold, load_bronze, refresh, written_in_run
 from rxmart.plans.release import release_gold
 from rxmart.plans.summary import refresh_summary
 from rxmart.quality.jobs import gold_reconciliation
 from rxmart.reports import previews, stakeholder
+from rxmart.scratch import stage
+from rxmart.silver.conform import to_monthly
+from rxmart.silver.totals import PositiveTotal, Total, stage_sums, sum_sales
 from rxmart.sources.database import Database, UnfinishedTableError
 from rxmart.sources.delimited import MissingFeedError
 from rxmart.sources.versions import Receipt
 from tests import worked_example
-from tests.support import assert_rows, ordered_rows
+from tests.support import assert_rows, frame, ordered_rows, rows_read, sales_row, wide_sales
 
 ALL_TABLES = [table for layer in LAYERS.values() for table in layer]
 AFTER_SALES = ["sl_sales", *LAYERS["gold"]]
@@ -154,6 +158,52 @@ def test_a_rerun_with_inferred_types_gives_the_same_tables(refreshed, database,
     assert totals(database) == totals(refreshed)
 
 
+def silver_with(database, sales):
+    return {table: database.read(table) for table in LAYERS["silver"]} | {"sl_sales": sales}
+
+
+def test_the_gold_tables_share_one_pass_over_monthly_sales(spark, refreshed, database):
+    wide = wide_sales(spark, *[sales_row(f"p{n}", 1, {1: n}) for n in range(200)])
+    clean = silver_with(refreshed, stage(to_monthly(wide), "sales"))
+    assert rows_read(spark, lambda: build_gold(database, clean)) // (12 * 200) == 1
+
+
+def test_shared_sums_give_the_same_gold_rows_for_odd_sales(spark, refreshed, database, either_path):
+    # Made up for the test: null keys, copies, unknown months, and amounts that doubles add wrongly.
+    sales = frame(
+        spark,
+        "prescriber_id string, product_id string, month_num int, "
+        "t_rx_unit int, t_rx_vol int, t_rx_dollar double",
+        *[("P1", "1", 1, 2**31 - 1, None, 0.00005)] * 2,
+        ("P1", "1", 2, -1, 0, 3e15),
+        ("P1", "2", 2, 1, 0, -3e15),
+        ("P2", "2", 7, None, None, None),
+        ("P2", "1", None, 3, 30, 0.1),
+        ("P3", "3", 13, 4, 40, 0.2),
+        (None, "1", 4, 5, 50, -3e15),
+        (None, "2", None, 6, 60, 1.5),
+        ("P4", None, 5, 7, 70, 2.5),
+    )
+    clean = silver_with(refreshed, sales)
+    build_gold(database, clean)
+    for table in GOLD_TABLES:
+        alone = table.build(*[clean[name] for name in table.inputs])
+        assert database.read(table.name).dtypes == alone.dtypes
+        assert_rows(database.read(table.name), *ordered_rows(alone))
+
+
+def test_no_monthly_sales_give_five_empty_gold_tables(refreshed, database):
+    clean = silver_with(refreshed, refreshed.read("sl_sales").limit(0))
+    assert [database.read(table).count() for table in build_gold(database, clean)] == [0] * 5
+
+
+@pytest.mark.parametrize("total", [PositiveTotal(), Total(months=(1, 2))])
+def test_shared_sums_refuse_a_total_that_needs_single_values(refreshed, total):
+    sums = stage_sums(refreshed.read("sl_sales"), ["trx_unit"])
+    with pytest.raises(ValueError, match="single monthly values"):
+        sum_sales(sums.by_prescriber, ["product_id"], {"unit": total})
+
+
 class FailsInMonthlySales(Database):
     """A database whose write of monthly sales fails after some rows."""
 
