gold_change_feed: read the merged sales once for the new gold tables

Symptom: Bringing the gold tables up to date went over the merged monthly sales six times.
Evidence: On the large input, one count to size the tasks and five scans, one per gold table, made up 43.0 of the 117.9 million rows read.
Fix: The drafts of the gold tables start from one set of shared sums, and the tasks that read a shard are sized by its files instead of by a count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2022 -> 1871 s, shuffle 3.95 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 6.46 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10468 -> 8416 s, shuffle 32.40 -> 30.60 GB, spill 0.00 -> 0.00 GB, read 69.82 -> 40.50 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2160 -> 1746 s, shuffle 3.91 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 6.42 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,7 @@ from rxmart.functions.text import quote_text
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import without_keys
 from rxmart.operators.reshape import union_by_name
-from rxmart.operators.skew import rows_per_task, scan_settings
+from rxmart.operators.skew import estimated_bytes, rows_per_task, scan_settings
 from rxmart.scratch import stage_and_measure
 from rxmart.session import derived_session
 from rxmart.sources.database import Database
@@ -26,9 +26,12 @@ from rxmart.sources.database import Database
 # The most scans in the plan of ``read_by_shard``. Further shards share them.
 _MOST_SCANS = 128
 
-# A scan keeps no rows, so its tasks may take this many times ``spark.rxmart.rowsPerTask``.
+# A scan keeps no rows, so its tasks may take this many partitions, each sized as one task's work.
 _SCAN_FACTOR = 8
 
+# This bounds such a task in a table that has outgrown its shards.
+_MOST_SCAN_BYTES = 128 << 20
+
 
 class Batch(NamedTuple):
     """Stored ``rows`` with their shard, and the ``partitions`` of the table that they fall in."""
@@ -70,21 +73,23 @@ class ShardedTable:
         return rows.where(f"{self._partition} IN ({wanted})")
 
     def read_by_shard(self) -> DataFrame:
-        """All rows, with those of a shard in few tasks. They are counted to size these tasks.
+        """All rows, with those of a shard in few tasks, which are sized by the shard's files.
 
         Spark otherwise deals out the files by their size, which parts the rows of a key. A sum
         across ``split_by`` then finds next to nothing to add up before its shuffle.
         """
         spark, rows, scan = self.database.spark, self.read(), F.col("shard") % _MOST_SCANS
-        sizes = dict(rows.groupBy(scan).count().collect())
-        if len(sizes) < 2:
+        receipt = self.database.finished(self.name)
+        scans = min(receipt.notes["shards"], _MOST_SCANS)
+        if scans < 2 or not receipt.folders:
             return rows
-        per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-        per_task = min(per_core, _SCAN_FACTOR * rows_per_task(spark))
+        parts = [rows.where(scan == number) for number in range(scans)]
+        sizes = [estimated_bytes(part) for part in parts]
+        tasks = max(spark.sparkContext.defaultParallelism, len(receipt.folders) / _SCAN_FACTOR)
+        per_task = min(sum(sizes) / tasks, _MOST_SCAN_BYTES)
         # Spark runs a union of one-task frames in a single task, so each gets at least two.
         return union_by_name(
-            rows.where(scan == number).coalesce(max(2, round(size / per_task)))
-            for number, size in sorted(sizes.items())
+            part.coalesce(max(2, round(size / per_task))) for part, size in zip(parts, sizes)
         )
 
     def merge(self, batch: Batch, keys: Sequence[str], version: Sequence[str]) -> None:

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from rxmart.concurrency import map_concurrently
-from rxmart.gold.tables import GOLD_TABLES, TRX_COLUMNS
+from rxmart.gold.tables import GOLD_TABLES, TRX_COLUMNS, gold_sales
 from rxmart.operators.projection import MissingColumnsError
 from rxmart.operators.reshape import literal_frame
 from rxmart.plans.summary import control_totals
@@ -79,7 +79,10 @@ def release_gold(
 
 def draft_gold(database: Database, clean: Mapping[str, DataFrame]) -> list[Draft]:
     """Write the next version of each gold table from silver tables, given by name."""
-    frames = {table: table.build(*[clean[name] for name in table.inputs]) for table in GOLD_TABLES}
+    frames = {}
+    for table, sales in gold_sales(clean[silver.SALES.name]).items():
+        inputs = {**clean, silver.SALES.name: sales}
+        frames[table] = table.build(*[inputs[name] for name in table.inputs])
 
     def draft(table: Table) -> Draft:
         return database.draft(frames[table], table.name, table.comment)

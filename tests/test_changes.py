@@ -16,7 +16,8 @@ from rxmart.changes.restatements import RESTATED_TABLE, RestatedSales
 from rxmart.definitions import definition_sql
 from rxmart.gold.answers import brand_quarter_trend
 from rxmart.operators.skew import ROWS_PER_TASK_SETTING
-from rxmart.plans.refresh import refresh
+from rxmart.plans.refresh import LAYERS, refresh
+from rxmart.plans.release import draft_gold
 from rxmart.silver.conform import conform_addresses, to_monthly
 from rxmart.silver.extract import Extract
 from rxmart.sources import feeds
@@ -28,6 +29,7 @@ from tests.support import (
     largest_metric,
     ordered_rows,
     raw,
+    rows_read,
     run_sql,
     sales_row,
     settings,
@@ -125,6 +127,38 @@ def test_restated_months_are_added_up_before_the_shuffle(spark, database):
     assert largest_metric(years, "shuffleRecordsWritten") == 2 * 400
 
 
+def test_gold_drafts_read_the_restated_sales_once(spark, database, tmp_path):
+    refresh(worked_example.land(tmp_path), database)
+    clean = {name: database.read(name) for name in LAYERS["silver"]}
+    table = RestatedSales(database)
+    table.load(wide_sales(spark, *[sales_row(f"p{n}", 1, {1: n}) for n in range(200)]), shards=2)
+
+    def draft():
+        draft_gold(database, clean | {"sl_sales": table.read(by_shard=True)})
+
+    assert rows_read(spark, draft) // (12 * 200) == 1
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_reading_by_shard_copes_with_empty_shards_copies_and_null_keys(spark, database, copies):
+    sales = wide_sales(spark, *[sales_row("p1", 1, {1: 5})] * copies)
+    table = RestatedSales(database)
+    table.load(sales.withColumn("prescriber_id", F.lit(None).cast("string")), shards=5)
+    rows = table.read(by_shard=True)
+    assert rows.count() == 12 * copies
+    assert_rows(rows, *ordered_rows(table.read()))
+
+
+def test_a_shard_with_a_hot_key_is_read_by_more_tasks(spark, database):
+    ordinary = [sales_row(f"p{n}", 1) for n in range(20)]
+    hot = wide_sales(spark, sales_row("hot", 1)).crossJoin(spark.range(5000))
+    figures = {feeds.month_column(month, "trx_unit"): F.hash("id") for month in range(1, 13)}
+    table = RestatedSales(database)
+    table.load(wide_sales(spark, *ordinary).union(hot.withColumns(figures).drop("id")), shards=3)
+    hot_rows = table.read(by_shard=True).where("prescriber_id = 'HOT'")
+    assert hot_rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_the_trend_can_fall_back_to_null_and_gain_brands(spark, database):
     schema = "prd_pack_id string, brand_name string, prod_mnf string"
     products = frame(spark, schema, ("1", "OLD", None), ("2", "NEW", "M"))
