@@ -7,6 +7,7 @@ batches may come in any order, and a batch that is applied again changes nothing
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rxmart.functions.text import quote_text
 from rxmart.operators.aggregation import latest_by_key
 from rxmart.operators.joins import without_keys
-from rxmart.operators.reshape import union_by_name
+from rxmart.operators.reshape import literal_frame, union_by_name
 from rxmart.operators.skew import estimated_bytes, rows_per_task, scan_settings
 from rxmart.scratch import stage_and_measure
 from rxmart.session import derived_session
@@ -32,6 +33,10 @@ _SCAN_FACTOR = 8
 # This bounds such a task in a table that has outgrown its shards.
 _MOST_SCAN_BYTES = 128 << 20
 
+# Spark's default type for timestamps has no statistics that Parquet could filter by. With this one,
+# a merge's search for earlier changes skips the row groups in which every version is null.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class Batch(NamedTuple):
     """Stored ``rows`` with their shard, and the ``partitions`` of the table that they fall in."""
@@ -40,9 +45,10 @@ class Batch(NamedTuple):
     partitions: list[str]
 
 
-def shards_for(df: DataFrame, parts: int = 1) -> int:
+def shards_for(df: DataFrame, parts: int = 1, row_count: int | None = None) -> int:
     """How many shards it takes for each of a shard's ``parts`` to be one task's work."""
-    return max(1, math.ceil(df.count() / parts / rows_per_task(df.sparkSession)))
+    row_count = df.count() if row_count is None else row_count
+    return max(1, math.ceil(row_count / parts / rows_per_task(df.sparkSession)))
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,9 @@ class ShardedTable:
 
     def load(self, rows: DataFrame, comment: str, shards: int) -> None:
         """Create or replace the table."""
+        # A union runs in the session of its first frame.
+        session = derived_session(rows.sparkSession, _WRITE_SETTINGS)
+        rows = literal_frame(session, [], rows.schema).union(rows)
         placed = self._gathered(self._with_shard(rows, shards))
         self.database.store(placed, self.name, comment, self._partition_by, {"shards": shards})
 
@@ -92,30 +101,41 @@ class ShardedTable:
             part.coalesce(max(2, round(size / per_task))) for part, size in zip(parts, sizes)
         )
 
-    def merge(self, batch: Batch, keys: Sequence[str], version: Sequence[str]) -> None:
+    def merge(
+        self,
+        batch: Batch,
+        keys: Sequence[str],
+        version: Sequence[str],
+        row_count: int | None = None,
+    ) -> None:
         """Replace all rows of each changed key by its latest change, or add that change.
 
         A key must have one partition. Only the batch's partitions are read and written, and they
         are replaced together. Rows from the initial load have a null version and are not shuffled.
+        The table's ``row_count``, if known, spares a count when the batch touches all of it.
         """
         if not batch.partitions:
             return
-        current, is_original = self._read_to_rewrite(batch), F.col(version[0]).isNull()
+        current, is_original = self._read_to_rewrite(batch, row_count), F.col(version[0]).isNull()
         untouched = without_keys(current.where(is_original), batch.rows.select(*keys))
         latest = latest_by_key(current.where(~is_original).unionByName(batch.rows), keys, version)
         self.database.replace_partitions(untouched.unionByName(self._gathered(latest)), self.name)
 
-    def _read_to_rewrite(self, batch: Batch) -> DataFrame:
+    def _read_to_rewrite(self, batch: Batch, row_count: int | None) -> DataFrame:
         """``read``, in tasks small enough for the sort by which a write finds their partitions."""
         spark, rows = self.database.spark, self.read(batch)
-        settings = scan_settings(rows)
-        if not settings:
-            return rows
-        session = derived_session(spark, settings)
+        settings = scan_settings(rows, row_count if self._is_covered_by(batch) else None)
+        session = derived_session(spark, {**settings, **_WRITE_SETTINGS})
         session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
         database = Database(session, self.database.name, self.database.location)
         return replace(self, database=database).read(batch)
 
+    def _is_covered_by(self, batch: Batch) -> bool:
+        """Tell whether the table has partitions, and a batch touches all of them."""
+        # What a receipt calls month_num=3/shard=7, a batch calls 3/7.
+        stored = {re.sub(r"\w+=", "", name) for name in self.database.finished(self.name).folders}
+        return bool(stored) and stored <= set(batch.partitions)
+
     @property
     def _partition_by(self) -> list[str]:
         return [*self.split_by, "shard"]

@@ -38,19 +38,25 @@ class RestatedSales:
 
     def __init__(self, database: Database):
         self._table = ShardedTable(database, RESTATED_TABLE, SALES_KEYS, ["month_num"])
+        # Known from a load until the next merge. It sizes tasks, and never changes a result.
+        self._row_count: int | None = None
 
     def load(self, sales: DataFrame, shards: int | None = None) -> None:
         """Start the table from clean sales, by default in as many shards as their number needs."""
-        shards = shards or shards_for(sales, len(MONTHS) if is_monthly(sales) else 1)
         rows = to_monthly(sales).selectExpr(
             "*", "timestamp(null) AS issued_at", "bigint(null) AS restatement_id"
         )
+        months_per_row = 1 if is_monthly(sales) else len(MONTHS)
+        row_count = None if shards else sales.count() * months_per_row
+        shards = shards or shards_for(rows, len(MONTHS), row_count)
         self._table.load(rows, "Monthly sales with the latest corrections merged in", shards)
+        self._row_count = row_count
 
     def merge(self, raw_restatements: DataFrame) -> None:
         """Replace all rows of each restated cell by its latest entry, or add that cell."""
         batch = self._table.batch(clean_restatements(raw_restatements))
-        self._table.merge(batch, CELL_KEYS, VERSION)
+        self._table.merge(batch, CELL_KEYS, VERSION, self._row_count)
+        self._row_count = None
 
     def read(self, by_shard: bool = False) -> DataFrame:
         """All monthly rows; ``restatement_id`` is null where the delivered figures stand.

@@ -53,14 +53,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
-def scan_settings(scan: DataFrame) -> dict[str, str]:
+def scan_settings(scan: DataFrame, row_count: int | None = None) -> dict[str, str]:
     """The settings, if any are needed, that give a scan's tasks about ``rows_per_task`` rows.
 
     Spark fills a task by the bytes of its files, in which Parquet may hold many times that number.
-    A row group still goes to one task whole.
+    A row group still goes to one task whole. The rows are counted unless ``row_count`` is given.
     """
     spark = scan.sparkSession
-    tasks = scan.count() / rows_per_task(spark)
+    tasks = (scan.count() if row_count is None else row_count) / rows_per_task(spark)
     if tasks <= 1:
         return {}
     task_bytes = math.ceil(estimated_bytes(scan) / tasks)

@@ -115,6 +115,36 @@ def test_a_merge_rewrites_a_large_table_in_small_tasks(spark, database, monkeypa
     assert_rows(table.read().agg(F.count("*"), F.sum("t_rx_unit")), (12 * 300, 9 * entries))
 
 
+def test_a_merge_reads_the_delivered_rows_once(spark, database):
+    table, size = RestatedSales(database), 12 * 200
+    table.load(wide_sales(spark, *[sales_row("p1", pack) for pack in range(200)]))
+    log = raw(spark, feeds.RESTATEMENTS, *[restatement(n, n, n + 1, 9, utc(5)) for n in range(12)])
+
+    assert rows_read(spark, lambda: table.merge(log)) // size == 1
+    # A later merge has to count the rows as well.
+    assert rows_read(spark, lambda: table.merge(log)) // size == 2
+
+
+def test_merges_keep_null_keys_and_copies_and_order_incomplete_versions(spark, database):
+    sales = wide_sales(spark, *[sales_row("p1", pack, {1: 5}) for pack in (1, 2, 3, 4)] * 2)
+    table = RestatedSales(database)
+    table.load(sales.withColumn("product_id", F.expr("nullif(product_id, '4')")))
+
+    # Made up for the test: entries without an id, a time or a pack, and times a microsecond apart.
+    just_after = utc(5).replace(microsecond=1)
+    first = [(None, 1, 1, 11, utc(5)), (2, 2, 1, 12, None), (3, 3, 1, 13, just_after)]
+    second = [(4, 1, 1, 21, utc(4)), (1, 2, 1, 22, None), (6, 3, 1, 23, utc(5))]
+    for entries in (first * 2, [], [*second, (7, None, 1, 24, utc(5))]):
+        table.merge(raw(spark, feeds.RESTATEMENTS, *[restatement(*entry) for entry in entries]))
+    assert_rows(
+        table.read().where("month_num = 1").select("product_id", "t_rx_unit", "restatement_id"),
+        ("1", 11, None),
+        ("2", 22, 1),
+        ("3", 13, 3),
+        *[(None, 5, None)] * 2,
+    )
+
+
 def test_restated_months_are_added_up_before_the_shuffle(spark, database):
     sales = wide_sales(spark, *[sales_row(f"p{n}", 1, {1: n, 12: 1}) for n in range(400)])
     table = RestatedSales(database)
